@@ -21,8 +21,8 @@ def format_basket(items: ColumnOrName, brackets: bool = True) -> Column:
 
 def parse_basket(line: ColumnOrName, trim: bool = True) -> Column:
     """Read the non-empty names of a bare, quoted or bracketed line, keeping their order and repeats."""
-    name = "[^, ](?:[^,]*[^, ])?" if trim else "[^,]+"
-    return F.regexp_extract_all(F.regexp_replace(line, r'["\[\]]', ""), F.lit(name), 0)
+    names = F.split(F.regexp_replace(line, r'["\[\]]', ""), ",")
+    return F.array_remove(F.transform(names, lambda name: F.trim(name)) if trim else names, "")
 
 
 def as_itemset(items: ColumnOrName) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 import re
 import string
+from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column
@@ -50,14 +51,14 @@ def english_stop_words() -> tuple[str, ...]:
     return tuple(StopWordsRemover.loadDefaultStopWords("english"))
 
 
-def is_stop_word(token: ColumnOrName, stop_words: tuple[str, ...] | None = None) -> Column:
-    """Tell whether a lower-case token is a stop word, by default an English one."""
-    return as_column(token).isin(*(english_stop_words() if stop_words is None else stop_words))
+def is_stop_word(token: str, stop_words: Sequence[str] | None = None) -> Column:
+    """Tell whether the column ``token`` holds a lower-case stop word, by default an English one."""
+    return F.expr(_is_among(f"`{token}`", stop_words))
 
 
-def remove_stop_words(tokens: ColumnOrName, stop_words: tuple[str, ...] | None = None) -> Column:
-    """Drop stop words from an array of tokens, keeping the order and repeats of the rest."""
-    return F.filter(tokens, lambda token: ~is_stop_word(token, stop_words))
+def remove_stop_words(tokens: str, stop_words: Sequence[str] | None = None) -> Column:
+    """Drop stop words from the array column ``tokens``, keeping the order and repeats of the rest."""
+    return F.expr(f"filter(`{tokens}`, token -> NOT {_is_among('token', stop_words)})")
 
 
 def ngram_starts(tokens: str, n: int) -> Column:
@@ -78,6 +79,11 @@ def ngrams(tokens: str, n: int = 3) -> Column:
     return F.transform(ngram_starts(tokens, n), lambda start: ngram_at(tokens, start, n))
 
 
+def contains_phrase(text: ColumnOrName, phrase: Column) -> Column:
+    """Tell whether ``phrase`` is a substring. Spark searches bytes about twice as fast as strings."""
+    return F.contains(as_column(text).cast("binary"), phrase.cast("binary"))
+
+
 def fuse_phrases(text: ColumnOrName, phrases: ColumnOrName) -> Column:
     """Turn the spaces of each phrase to underscores wherever it occurs, one phrase after another.
 
@@ -86,6 +92,13 @@ def fuse_phrases(text: ColumnOrName, phrases: ColumnOrName) -> Column:
 
     def fuse(current: Column, phrase: Column) -> Column:
         fused = F.replace(current, phrase, F.replace(phrase, F.lit(" "), F.lit("_")))
-        return F.when(current.contains(phrase), fused).otherwise(current)
+        return F.when(contains_phrase(current, phrase), fused).otherwise(current)
 
     return F.aggregate(phrases, as_column(text), fuse)
+
+
+def _is_among(token: str, stop_words: Sequence[str] | None) -> str:
+    """Write the test as SQL, which takes one call to the JVM where ``isin`` takes several per word."""
+    words = english_stop_words() if stop_words is None else stop_words
+    literals = ["'" + word.replace("\\", "\\\\").replace("'", "\\'") + "'" for word in words]
+    return f"({token} IN ({', '.join(literals)}))" if literals else "false"

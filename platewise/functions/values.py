@@ -13,6 +13,7 @@ ColumnOrName = Column | str
 _DECIMAL = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _INTEGER = r"\A\s*+[+-]?\d++\s*+\z"
 _ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
+_NOT_A_NUMBER = r"(?i)\A *+nan *+\z"
 _SECONDS_PER_DAY = 86_400
 
 
@@ -25,7 +26,10 @@ def finite_number(value: ColumnOrName) -> Column:
     """Read a double. ``4``, ``4.0`` and `` 4`` are one number; ``NaN``, ``1e999`` and ``4d`` are null."""
     text = as_column(value).cast("string")
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) < float("inf")), number)
+    # Nearly every rating is a single digit, which is read several times faster without the pattern.
+    is_digit = (F.octet_length(text) == 1) & text.between("0", "9")
+    is_finite = text.rlike(_DECIMAL) & (F.abs(number) < float("inf"))
+    return F.when(is_digit, F.ascii(text) - float(ord("0"))).when(is_finite, number)
 
 
 def whole_number(value: ColumnOrName) -> Column:
@@ -43,7 +47,7 @@ def calendar_date(value: ColumnOrName) -> Column:
 def is_missing(value: ColumnOrName) -> Column:
     """Tell whether a value is null or spells ``NaN``, in any case. Blank text is not missing."""
     text = as_column(value).cast("string")
-    return text.isNull() | F.trim(text).isin("NaN", "NAN", "NAn", "Nan", "nAN", "nAn", "naN", "nan")
+    return text.isNull() | text.rlike(_NOT_A_NUMBER)
 
 
 def utc_date(timestamp: ColumnOrName) -> Column:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.values import nine_decimals
 from platewise.operators.joins import balanced_join
-from platewise.operators.ranking import dense_ids, top_k_per_group
+from platewise.operators.ranking import dense_ids
 from platewise.storage import materialize
 
 POSITIONS_PER_PAGE = 1_024
@@ -44,29 +44,39 @@ def cold_start_outcomes(train: DataFrame, heldout: DataFrame) -> DataFrame:
 def best_rated_unvisited(
     ratings: DataFrame, users: DataFrame, k: int = 10, min_ratings: int = 5, page_size: int = POSITIONS_PER_PAGE
 ) -> DataFrame:
-    """Give each user the ``k`` best-rated restaurants they have not rated: ``user_id, rank, business_id,
-    mean_rating``.
+    """List for each user the ``k`` best-rated restaurants that they have not rated.
 
-    All users share one ranking. Someone with n visits finds ``k`` free places within its first n + k,
-    so the work is linear in users and ratings. A prolific user's share is split into pages.
+    The result has ``user_id, rank, business_id, mean_rating``. All users share one ranking, in which
+    someone with n visits finds ``k`` free places among the first n + k. The work is thus linear in users
+    and ratings. The ranking is read in pages, and only a user who has exhausted the first gets more.
     """
+    page_size = max(page_size, k)
     means = ratings.groupBy("business_id").agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("n"))
     order = [nine_decimals("mean_rating").desc(), "business_id"]
     ranking = dense_ids(means.where(F.col("n") >= min_ratings).drop("n"), order, "position", start=0)
 
     visits = balanced_join(ratings.select("user_id", "business_id"), ranking.drop("mean_rating"), "business_id")
-    page_of_visit = F.floor(F.col("position") / page_size).cast("int").alias("page")
-    taken = materialize(visits.groupBy("user_id", page_of_visit).agg(F.collect_set("position").alias("taken")))
-    n_visits = taken.groupBy("user_id").agg(F.sum(F.size("taken")).alias("n_visits"))
-
-    last_page = F.floor((F.coalesce("n_visits", F.lit(0)) + k - 1) / page_size).cast("int")
-    pages = users.select("user_id").join(n_visits, "user_id", "left")
-    pages = pages.select("user_id", F.explode(F.sequence(F.lit(0), last_page)).alias("page"))
-    on_page = F.coalesce("taken", F.array())
-    first = F.col("page") * page_size
-    looked_at = F.sequence(first, first + F.least(F.size(on_page) + k, F.lit(page_size)) - 1)
-    free = pages.join(taken, ["user_id", "page"], "left").select(
-        "user_id", F.explode(F.slice(F.array_except(looked_at, on_page), 1, k)).alias("position")
-    )
-    chosen = top_k_per_group(free, ["user_id"], k, ["position"])
-    return balanced_join(chosen, ranking, "position").select("user_id", "rank", "business_id", "mean_rating")
+    page = F.floor(F.col("position") / page_size).cast("int").alias("page")
+    taken = materialize(visits.groupBy("user_id", page).agg(F.collect_set("position").alias("taken")))
+
+    first_pages = users.select("user_id").join(taken.where(F.col("page") == 0), "user_id", "left")
+    first_pages = first_pages.withColumns({"page": F.lit(0), "n_found": F.lit(0)})
+    pages = first_pages.unionByName(_later_pages(taken, k, page_size))
+
+    on_page, start = F.coalesce("taken", F.array()), F.col("page") * page_size
+    looked_at = F.sequence(start, start + F.least(F.size(on_page) + k, F.lit(page_size)) - 1)
+    free = F.slice(F.array_except(looked_at, on_page), 1, k - F.col("n_found"))
+    chosen = pages.select("user_id", "n_found", F.posexplode(free).alias("place", "position"))
+    rank = (F.col("n_found") + F.col("place") + 1).alias("rank")
+    return balanced_join(chosen, ranking, "position").select("user_id", rank, "business_id", "mean_rating")
+
+
+def _later_pages(taken: DataFrame, k: int, page_size: int) -> DataFrame:
+    """Give the pages after the first that a user still needs, with ``n_found`` free places before each."""
+    last_page = F.floor((F.sum(F.size("taken")) + k - 1) / page_size).cast("int").alias("last_page")
+    prolific = taken.groupBy("user_id").agg(last_page).where(F.col("last_page") > 0)
+    pages = prolific.select("user_id", F.explode(F.sequence(F.lit(0), "last_page")).alias("page"))
+    n_free = page_size - F.size(F.coalesce("taken", F.array()))
+    n_found = F.sum(n_free).over(Window.partitionBy("user_id").orderBy("page")) - n_free
+    counted = pages.join(taken, ["user_id", "page"], "left").withColumn("n_found", n_found.cast("int"))
+    return counted.where((F.col("page") > 0) & (F.col("n_found") < k))

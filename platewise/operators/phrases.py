@@ -7,11 +7,12 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import ahocorasick
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.text import fuse_phrases, ngram_at, ngram_starts, tokenize
+from platewise.functions.text import contains_phrase, fuse_phrases, ngram_at, ngram_starts, tokenize
 from platewise.functions.values import array_literal
 from platewise.operators.joins import balanced_join
 from platewise.operators.profiling import union_all
@@ -82,7 +83,7 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFr
         unfused = phrases.where(~F.col("phrase").contains("_"))
         found = _find_by_join(materialize(documents.select(*keys, "text")), unfused, *keys)
         return found.select(*keys, "phrase").distinct()
-    contained = F.filter(F.array_distinct(inlined), lambda phrase: F.col("text").contains(phrase))
+    contained = F.filter(F.array_distinct(inlined), lambda phrase: contains_phrase("text", phrase))
     return documents.select(*keys, F.explode(contained).alias("phrase"))
 
 
@@ -93,31 +94,36 @@ def _inlined(phrases: DataFrame) -> Column | None:
 
 
 def _fuse_by_automaton(phrases: DataFrame) -> Column:
-    """Fuse ``text`` through Aho-Corasick search, for which Spark has no expression."""
+    """Fuse ``text`` in place after one Aho-Corasick scan, for which Spark has no expression."""
     ranked = phrases.toArrow().sort_by([("rank", "ascending"), ("phrase", "ascending")])
-    dictionary = phrases.sparkSession.sparkContext.broadcast(ranked["phrase"].to_pylist())
+    shared = phrases.sparkSession.sparkContext.broadcast(ranked["phrase"].cast(pa.binary()).to_pylist())
 
-    @F.arrow_udf("string")
-    def fuse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        import ahocorasick
+    def searchable(text: bytes) -> str:
+        return text.replace(b"_", b" ").decode("latin-1")
 
+    @F.arrow_udf("binary")
+    def fuse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        dictionary = shared.value
         automaton = ahocorasick.Automaton()
-        replacements = [(phrase, phrase.replace(" ", "_")) for phrase in dictionary.value]
-        for position, phrase in enumerate(dictionary.value):
-            unfused = phrase.replace("_", " ")
-            automaton.add_word(unfused, (*automaton.get(unfused, ()), position))
+        for turn, phrase in enumerate(dictionary):
+            automaton.add_word(searchable(phrase), (*automaton.get(searchable(phrase), ()), turn))
         automaton.make_automaton()
 
-        def fuse(text: str) -> str:
-            found = automaton.iter(text.replace("_", " "))
-            for position in sorted({position for _, positions in found for position in positions}):
-                text = text.replace(*replacements[position])
-            return text
+        def fuse(text: bytes) -> bytearray:
+            found = sorted((turn, last + 1) for last, turns in automaton.iter(searchable(text)) for turn in turns)
+            fused, resume_at = bytearray(text), (0, 0)
+            for turn, end in found:
+                phrase = dictionary[turn]
+                start = end - len(phrase)
+                if fused[start:end] == phrase and (turn, start) >= resume_at:
+                    fused[start:end] = phrase.replace(b" ", b"_")
+                    resume_at = (turn, end)
+            return fused
 
         for batch in batches:
             yield pa.array([text and fuse(text) for text in batch.to_pylist()], batch.type)
 
-    return fuse_batches("text")
+    return fuse_batches(F.col("text").cast("binary")).cast("string")
 
 
 def _find_by_join(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFrame:

@@ -32,21 +32,18 @@ def ngram_cardinalities(documents: DataFrame, max_n: int = 3) -> DataFrame:
     tokens = documents.select(tokenize("text").alias("tokens"))
     positions = tokens.select("tokens", F.posexplode_outer("tokens").alias("start", "token"))
     words = [F.get("tokens", F.col("start") + offset) for offset in range(max_n)]
+    sizes = range(1, max_n + 1)
+    hashes = positions.select(*(F.when(words[n - 1].isNotNull(), F.xxhash64(*words[:n])).alias(f"h{n}") for n in sizes))
 
     def summary(n: int) -> Column:
-        is_complete = words[n - 1].isNotNull()
-        return F.struct(
-            F.lit(n).alias("n"),
-            F.count_if(is_complete).alias("n_occurrences"),
-            estimate_distinct(F.when(is_complete, F.xxhash64(*words[:n]))).alias("n_distinct"),
-        )
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(f"h{n}", _REGISTER_BITS))
+        return F.struct(F.lit(n).alias("n"), F.count(f"h{n}").alias("n_occurrences"), distinct.alias("n_distinct"))
 
-    summaries = F.array(*(summary(n) for n in range(1, max_n + 1)))
-    return positions.agg(summaries.alias("summaries")).select(F.inline("summaries"))
+    return hashes.agg(F.array(*map(summary, sizes)).alias("summaries")).select(F.inline("summaries"))
 
 
 def heavy_hitters(df: DataFrame, column: str, min_share: float, max_error: float) -> DataFrame:
-    """Give ``column, n_occurrences`` for the values that make up ``min_share`` of all non-null values.
+    """Give ``column, n_occurrences`` for the values that make up ``min_share`` of a column without nulls.
 
     No such value is missed, none below ``min_share - max_error`` is reported, and each count is
     within ``max_error`` of the truth, as a share of all values.
@@ -57,13 +54,9 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, max_error: float
     most_reported = F.lit(math.ceil(1 / (min_share - max_error)))
 
     # Sketches merge in two steps, so that no task receives one from every input partition.
-    partial = (
-        df.where(F.col(column).isNotNull())
-        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
-        .agg(
-            F.call_function("approx_top_k_accumulate", F.col(column), n_counters).alias("sketch"),
-            F.count("*").alias("total"),
-        )
+    partial = df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.call_function("approx_top_k_accumulate", F.col(column), n_counters).alias("sketch"),
+        F.count(column).alias("total"),
     )
     merged = partial.agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), n_counters).alias("sketch"),

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.values import array_literal
-from platewise.operators.joins import balanced_join
+from platewise.operators.joins import balanced_join, fits_broadcast
 from platewise.operators.ranking import dense_ids, top_k_per_group
 from platewise.parallel import concurrently
 from platewise.storage import materialize
@@ -27,6 +27,7 @@ from platewise.storage import materialize
 BLOCK_SIZE = 8_192
 
 _SCAN_STEP = 256
+_LONGEST_FIRST = [("length", "descending"), ("match_id", "ascending")]
 _MATCHES = "owner_id string, rank int, match_id string, score double"
 
 
@@ -44,8 +45,10 @@ def top_matches(
     """
     spark = owners.sparkSession
     owners = owners.select("owner_id", "factors")
+    all_fit = fits_broadcast(candidates)
     candidates = candidates.select("match_id", "factors", _length().alias("length"))
-    head = candidates.orderBy(F.desc("length"), "match_id").limit(block_size).toArrow()
+    head = candidates if all_fit else candidates.orderBy(F.desc("length"), "match_id").limit(block_size)
+    head = head.toArrow().sort_by(_LONGEST_FIRST)
     shared_head = spark.sparkContext.broadcast(head)
 
     def search_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,9 +57,10 @@ def top_matches(
 
     skipped = None
     if exclude is not None:
-        skipped = exclude.join(F.broadcast(spark.createDataFrame(head.select(["match_id"]))), "match_id")
+        head_ids = candidates.select("match_id") if all_fit else spark.createDataFrame(head.select(["match_id"]))
+        skipped = exclude.join(F.broadcast(head_ids), "match_id", "left_semi")
     matches = _with_skips(owners, skipped, ["owner_id"]).mapInArrow(search_head, _MATCHES)
-    if len(head) < block_size:
+    if all_fit or len(head) < block_size:
         return matches
 
     last = head.slice(block_size - 1).to_pylist()[0]
@@ -87,9 +91,8 @@ def approximate_top_matches(
     owners = owners.select("owner_id", "factors")
     anchors = materialize(owners.orderBy(F.xxhash64("owner_id"), "owner_id").limit(n_anchors))
     listed = top_matches(anchors, candidates, max(shortlist, k)).join(candidates, "match_id")
-    lists = listed.select("owner_id", "match_id", "factors", _length().alias("length")).toArrow()
-    lists = lists.sort_by([("length", "descending"), ("match_id", "ascending")])
-    shared = spark.sparkContext.broadcast((anchors.toArrow(), lists))
+    lists = listed.select("owner_id", "match_id", "factors", _length().alias("length"))
+    shared = spark.sparkContext.broadcast((anchors.toArrow(), lists.toArrow().sort_by(_LONGEST_FIRST)))
 
     def search_shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor_rows, all_lists = shared.value
@@ -110,7 +113,7 @@ def _length() -> Column:
 
 
 def _with_skips(owners: DataFrame, skipped: DataFrame | None, keys: list[str]) -> DataFrame:
-    """Add each owner's excluded candidates within one block, so at most a block's worth."""
+    """Add each owner's excluded candidates within the head or one block, which bounds their number."""
     if skipped is None:
         return owners
     return owners.join(skipped.groupBy(*keys).agg(F.collect_set("match_id").alias("skips")), keys, "left")
@@ -151,7 +154,7 @@ def _search_tail(owners: DataFrame, tail: DataFrame, k: int, exclude: DataFrame
     match_tiles = spread(tail, "match_block", "owner_block", np.searchsorted(lowest, longest))
 
     def search_tile(owner_rows: pa.Table, match_rows: pa.Table) -> pa.Table:
-        return _search(owner_rows, match_rows.sort_by([("length", "descending"), ("match_id", "ascending")]), k)
+        return _search(owner_rows, match_rows.sort_by(_LONGEST_FIRST), k)
 
     tile = ["owner_block", "match_block"]
     return owner_tiles.groupBy(*tile).cogroup(match_tiles.groupBy(*tile)).applyInArrow(search_tile, _MATCHES)
