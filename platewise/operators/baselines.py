@@ -36,8 +36,8 @@ def cold_start_outcomes(train: DataFrame, heldout: DataFrame) -> DataFrame:
         "new_restaurant": user & ~restaurant,
         "both_new": ~user & ~restaurant,
     }
-    counts = heldout.agg(F.count("*").alias("total"), *(F.count_if(case).alias(name) for name, case in outcomes.items()))
-    rows = counts.unpivot("total", list(outcomes), "outcome", "n_ratings")
+    counts = [F.count_if(case).alias(name) for name, case in outcomes.items()]
+    rows = heldout.agg(F.count("*").alias("total"), *counts).unpivot("total", list(outcomes), "outcome", "n_ratings")
     return rows.select("outcome", "n_ratings", F.try_divide("n_ratings", "total").alias("share"))
 
 

@@ -53,12 +53,13 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float, max_error: float
     n_counters = F.lit(math.ceil(_COUNTER_ERROR / (max_error / 2)))
     most_reported = F.lit(math.ceil(1 / (min_share - max_error)))
 
-    # Sketches merge in two steps, so that no task receives one from every input partition.
+    # Sketches merge in two steps, so that no task receives one from every input partition. The second step
+    # is grouped too, because Spark cannot combine zero sketches, as an empty partition would ask it to.
     partial = df.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.call_function("approx_top_k_accumulate", F.col(column), n_counters).alias("sketch"),
         F.count(column).alias("total"),
     )
-    merged = partial.agg(
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), n_counters).alias("sketch"),
         F.sum("total").alias("total"),
     )

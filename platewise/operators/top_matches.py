@@ -65,7 +65,8 @@ def top_matches(
 
     last = head.slice(block_size - 1).to_pylist()[0]
     length = F.col("length")
-    tail = candidates.where((length < last["length"]) | (length == last["length"]) & (F.col("match_id") > last["match_id"]))
+    ties_after_head = (length == last["length"]) & (F.col("match_id") > last["match_id"])
+    tail = candidates.where((length < last["length"]) | ties_after_head)
     matches = materialize(matches)
     unsettled = materialize(_with_length_to_beat(owners, matches, k).where(F.col("to_beat") < last["length"]))
     lowest = unsettled.agg(F.min("to_beat")).first()[0]

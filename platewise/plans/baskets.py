@@ -28,8 +28,8 @@ def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the baskets of all cities by city, and list what was stored."""
     data = Dataset(spark, data_dir)
-    output_path = scratch_path(spark, "city-baskets")
-    stored = export_city_baskets(spark, data.path("businesses"), data.path("reviews"), output_path, file_format="parquet")
+    inputs = data.path("businesses"), data.path("reviews")
+    stored = export_city_baskets(spark, *inputs, scratch_path(spark, "city-baskets"), file_format="parquet")
     return stored.select("city", "user_id", *_basket_columns()).drop("n_names")
 
 

@@ -34,7 +34,7 @@ SENTENCES = [
     "la la la la la",
     "ÇA VA, crème brûlée 🍜 10/10",
     'a "so-called" back\\slash\\',
-    "no break  double\tspace\r\nline\rend\n",
+    "no\xa0break  double\tspace\r\nline\rend\n",
     "form\x0cfeed\x0btab under_score",
 ]
 HEADER = "review_id,user_id,business_id,stars,date,text,useful,funny,cool"
@@ -97,7 +97,8 @@ def odd_tables(seed=7):
     reviews += rng.choices(reviews, k=30) + reviews[:1] * 200
     rng.shuffle(reviews)
     forms = ["{}", '"{}"', "[{}]", '"[{}]"']
-    lines = [pick(forms).format(pick([",", ", ", " ,  "]).join(rng.choices(PLACES, k=rng.randint(0, 6)))) for _ in range(150)]
+    separators = [",", ", ", " ,  "]
+    lines = [pick(forms).format(pick(separators).join(rng.choices(PLACES, k=rng.randint(0, 6)))) for _ in range(150)]
     bundles = [rng.choices([*PLACES, " A", None, "unknown"], k=rng.randint(0, 3)) for _ in range(60)] + [None, [None]]
     return {
         "businesses": businesses,

@@ -46,7 +46,8 @@ def test_the_sentiment_job_writes_scores_terms_and_reports(spark, data_dir, expo
     assert report.metrics.first().f1 > 0.75
     assert report.metrics.first().auroc > 0.75
     assert (report.phrases.count(), report.missing_values.count()) == (40, 10)
-    assert rows(report.polar_terms.groupBy("side", F.signum("weight")).count()) == [("negative", -1, 5), ("positive", 1, 5)]
+    signs = report.polar_terms.groupBy("side", F.signum("weight")).count()
+    assert rows(signs) == [("negative", -1, 5), ("positive", 1, 5)]
 
 
 def test_the_export_writes_one_line_per_user_and_never_overwrites(spark, data_dir, exports, tmp_path):
@@ -82,9 +83,9 @@ def test_the_command_line_mines_several_shards_as_one(spark, tmp_path):
 
 
 def test_user_ids_never_change_and_a_batch_can_be_loaded_again(spark, table, tmp_path):
-    batches = [(2016, ["b", "a", None, "b"]), (2017, ["a", "B", "c"]), (2017, ["a", "B", "c"]), (2018, []), (2019, ["A"])]
-    for year, authors in batches:
-        UserIds(spark, str(tmp_path)).load(table([(author,) for author in authors], "user_id string"), year)
+    authors = {2016: ["b", "a", None, "b"], 2017: ["a", "B", "c"], 2018: [], 2019: ["A"]}
+    for year in (2016, 2017, 2017, 2018, 2019, 2016):
+        UserIds(spark, str(tmp_path)).load(table([(author,) for author in authors[year]], "user_id string"), year)
     expected = [("a", 1, 2016), ("b", 2, 2016), ("B", 3, 2017), ("c", 4, 2017), ("A", 5, 2019)]
     assert_same_rows(UserIds(spark, str(tmp_path)).table.read(), expected)
 

@@ -60,7 +60,7 @@ def test_scope_filters_and_columns_reach_the_scans(spark, small_dir):
 @pytest.mark.usefixtures("many_ranges")
 @pytest.mark.parametrize("n_partitions", [1, 7])
 def test_dense_ids_follow_code_point_order_in_any_layout(table, n_partitions):
-    keys = ["b", "a10", "a2", "B", "￮", "🍜", "", *map(str, range(200))]
+    keys = ["b", "a10", "a2", "B", "\uffee", "🍜", "", *map(str, range(200))]
     numbered = dense_ids(table([(key,) for key in keys], "key string").repartition(n_partitions), ["key"], "idx")
     assert dict(rows(numbered)) == {key: number for number, key in enumerate(sorted(keys), 1)}
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from platewise.operators import baskets as basket_ops
 from platewise.operators import containment, itemsets, pairs, rules
 from platewise.plans import baskets as queries
-from platewise.plans import baskets_sql
-from tests.support import assert_same_rows, count_itemsets, count_pairs, random_baskets, rows, run_sql, subsets
+from platewise.plans.dataset import Dataset
+from tests.support import assert_same_rows, count_itemsets, count_pairs, random_baskets, rows, subsets
 
 WORKED_EXAMPLE = ["abc", "abc", "ab", "ad", "c"]
 
@@ -109,7 +109,8 @@ def test_sampling_finds_every_widely_shared_set(spark):
 
 
 def test_a_small_input_is_mined_exactly_rather_than_sampled(spark, odd_dir):
-    exact = [(itemset, n) for itemset, _, n in rows(run_sql(baskets_sql.FREQUENT_ITEMSETS, odd_dir)) if n >= 5]
+    baskets = [items for (items,) in rows(Dataset(spark, odd_dir).baskets.select("items"))]
+    exact = [(",".join(itemset), count) for itemset, count in count_itemsets(baskets, min_count=5).items()]
     assert_same_rows(queries.approx_frequent_itemsets(spark, odd_dir), exact)
 
 

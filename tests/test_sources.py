@@ -27,7 +27,7 @@ AWKWARD_TEXTS = [
     '"',
     '""',
     "#no comment",
-    "﻿mark 竹云 🍜",
+    "\ufeffmark 竹云 🍜",
     "null",
     "long " * 50_000,
 ]
@@ -40,7 +40,11 @@ def test_csv_keeps_every_text_unchanged(spark, table, tmp_path):
 
 
 def test_columns_are_found_by_name_and_bad_values_become_null(spark, tmp_path):
-    lines = ["member_since,extra,name,review_count,user_id", '2016-02-29,x," Al, ""B"" ", 7 ,u1', '2013-02-30,x,"",many,u2']
+    lines = [
+        "member_since,extra,name,review_count,user_id",
+        '2016-02-29,x," Al, ""B"" ", 7 ,u1',
+        '2013-02-30,x,"",many,u2',
+    ]
     (tmp_path / "users.csv").write_bytes("\r\n".join(lines).encode())
     loaded = load.load_users(spark, str(tmp_path / "users.csv"), str(tmp_path / "users"))
     assert rows(loaded) == [("u1", ' Al, "B" ', 7, datetime.date(2016, 2, 29)), ("u2", None, None, None)]

@@ -25,7 +25,8 @@ def random_texts(seed, n_texts=80):
 def random_phrases(seed):
     """Draw phrases of two to four words, with a repeated one and one that extends a fused phrase."""
     rng = random.Random(seed)
-    return ["a b a", "b_a a", "a b a"] + [" ".join(rng.choices(WORDS, k=rng.choice([2, 3, 3, 3, 4]))) for _ in range(25)]
+    drawn = [" ".join(rng.choices(WORDS, k=rng.choice([2, 3, 3, 3, 4]))) for _ in range(25)]
+    return ["a b a", "b_a a", "a b a", *drawn]
 
 
 @pytest.mark.parametrize(
@@ -100,6 +101,7 @@ def test_heavy_hitters_keep_their_bounds_when_the_sketch_overflows(spark):
     values = spark.range(0, 200_000, numPartitions=4).select(value.otherwise(number.cast("string")).alias("value"))
     found = dict(rows(sketches.heavy_hitters(values, "value", min_share=0.01, max_error=0.002)))
     assert found == pytest.approx({"hot": 60_000, "border": 2_000}, abs=400)
+    assert rows(sketches.heavy_hitters(values.where("value = 'absent'"), "value", 0.01, 0.002)) == []
 
 
 def test_frequent_trigram_estimates_are_within_their_error(spark, data_dir):
