@@ -20,7 +20,7 @@ from platewise.operators.reviews import (
 from platewise.operators.splits import RECOMMENDER_SEED, train_test_split
 from platewise.parallel import concurrently
 from platewise.sources.csv_tables import read_businesses, read_reviews, read_users
-from platewise.storage import materialize, require_new, save_table
+from platewise.storage import require_new, save_table
 
 
 @dataclass(frozen=True)
@@ -61,12 +61,12 @@ def run_recommender(
         return save_table(table, f"{output_path}/{name}")
 
     def save_lists(name: str, lists: DataFrame, owner_name: str, owner_key: str) -> DataFrame:
-        named = attach_names(materialize(lists), users, restaurants)
+        named = attach_names(lists, users, restaurants)
         return save(name, named.orderBy(owner_name, F.desc("score"), owner_key, "rank"))
 
     ratings, per_city, missing = concurrently(
         spark,
-        lambda: materialize(ratings_of(reviews, restaurants, users)),
+        lambda: ratings_of(reviews, restaurants, users),
         lambda: save("restaurants_per_city", count_by_city(in_category, "n_restaurants")),
         lambda: save("missing_values", joined_null_profile(reviews, restaurants)),
     )

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from platewise.functions.values import nine_decimals
 from platewise.operators.joins import balanced_join
 from platewise.operators.ranking import dense_ids
+from platewise.operators.reviews import join_businesses_and_users
+from platewise.parallel import concurrently
 from platewise.storage import materialize
 
 POSITIONS_PER_PAGE = 1_024
@@ -26,9 +28,12 @@ def with_known_users(train: DataFrame, heldout: DataFrame) -> DataFrame:
 
 def cold_start_outcomes(train: DataFrame, heldout: DataFrame) -> DataFrame:
     """Count held-out ratings by which of their two keys training has seen: ``outcome, n_ratings, share``."""
-    for key in ("business_id", "user_id"):
-        seen = materialize(train.select(key).distinct()).withColumn(f"seen_{key}", F.lit(True))
-        heldout = balanced_join(heldout, seen, key, "left")
+
+    def seen(key: str) -> DataFrame:
+        return materialize(train.select(key).distinct()).withColumn(f"seen_{key}", F.lit(True))
+
+    known = concurrently(train.sparkSession, lambda: seen("business_id"), lambda: seen("user_id"))
+    heldout = join_businesses_and_users(heldout, *known, "left")
     user, restaurant = F.col("seen_user_id").isNotNull(), F.col("seen_business_id").isNotNull()
     outcomes = {
         "scored": user & restaurant,
@@ -61,7 +66,7 @@ def best_rated_unvisited(
 
     first_pages = users.select("user_id").join(taken.where(F.col("page") == 0), "user_id", "left")
     first_pages = first_pages.withColumns({"page": F.lit(0), "n_found": F.lit(0)})
-    pages = first_pages.unionByName(_later_pages(taken, k, page_size))
+    pages = first_pages.unionByName(_later_pages(taken, k, page_size).join(users, "user_id", "left_semi"))
 
     on_page, start = F.coalesce("taken", F.array()), F.col("page") * page_size
     looked_at = F.sequence(start, start + F.least(F.size(on_page) + k, F.lit(page_size)) - 1)

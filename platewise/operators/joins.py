@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.values import array_literal
 from platewise.parallel import shuffle_partitions
 
 SALTED_KEYS = 100
+ROWS_PER_SALT = 1_000
 STREAM_SALTS = 16
 
 _SALT = "_salt"
+_SALTS_PER_PARTITION = 4
 
 
 def balanced_join(
@@ -20,15 +24,17 @@ def balanced_join(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
+    *,
     broadcast_bytes: int | None = None,
+    count_keys_in: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may hold any share of the rows, to the smaller ``table``.
 
     ``table`` is broadcast if it is within ``broadcast_bytes``, by default the session's threshold.
-    Otherwise a pass over the key columns finds the ``SALTED_KEYS`` commonest keys. Their facts are
-    spread over all shuffle partitions and only their table rows are copied. Any other key holds at
-    most a hundredth of the facts, which adaptive execution can split further. A stream cannot be
-    counted ahead, so all of its keys are spread ``STREAM_SALTS`` ways.
+    Otherwise a pass over the key columns of ``facts``, or of the cheaper ``count_keys_in``, finds the
+    ``SALTED_KEYS`` commonest keys. Their facts are spread over the shuffle partitions and only their
+    table rows are copied. Any other key holds at most a hundredth of the facts, which adaptive execution
+    can split further. A stream cannot be counted ahead, so all its keys are spread ``STREAM_SALTS`` ways.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Filter ``facts`` before the call:
     Spark does not push later filters through the salt.
@@ -39,16 +45,13 @@ def balanced_join(
     if fits_broadcast(table, broadcast_bytes):
         return facts.join(F.broadcast(table), keys, how)
 
-    n_salts = shuffle_partitions(facts.sparkSession)
-    if facts.isStreaming:
-        is_hot, n_salts = F.lit(True), min(n_salts, STREAM_SALTS)
-    else:
-        is_hot = _is_common_key(facts, keys)
-    # Salting by input partition spreads even identical rows, and a retried task salts its rows alike.
-    salt = F.when(is_hot, F.spark_partition_id() % n_salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, n_salts - 1).otherwise(0)))
-    joined = facts.withColumn(_SALT, salt).join(table.withColumn(_SALT, every_salt), [*keys, _SALT], how)
-    return joined.drop(_SALT)
+    counted = facts if count_keys_in is None else count_keys_in
+    n_salts = F.lit(STREAM_SALTS) if facts.isStreaming else _salts_per_key(counted, keys)
+    if n_salts is None:
+        return facts.join(table, keys, how)
+    salted = facts.withColumn(_SALT, F.pmod(_repeatable_draw(facts, keys), n_salts))
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
@@ -58,9 +61,24 @@ def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
-def _is_common_key(facts: DataFrame, keys: list[str]) -> Column:
+def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
+    """Give the number of ways in which a row's key is spread, or ``None`` if no key needs spreading."""
     # Hashing the text form makes an int key on one side agree with a bigint key on the other.
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    counts = facts.groupBy(key_hash.alias("key_hash")).count()
-    commonest = counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect()
-    return key_hash.isin([row.key_hash for row in commonest])
+    counts = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
+    hot = dict(counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect())
+    if not hot:
+        return None
+    most = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = array_literal([min(math.ceil(count / ROWS_PER_SALT), most) for count in hot.values()], "int")
+    by_hash = F.map_from_arrays(array_literal(list(hot), "bigint"), salts)
+    return F.when(key_hash.isin(*hot), by_hash[key_hash]).otherwise(1)
+
+
+def _repeatable_draw(facts: DataFrame, keys: list[str]) -> Column:
+    """Give a number that varies within a key, yet comes out the same when a lost task runs again.
+
+    Another id-like column tells different rows apart, and the input partition spreads identical ones.
+    """
+    others = [name for name, kind in facts.dtypes if name not in keys and kind in ("string", "int", "bigint")]
+    return F.hash(F.spark_partition_id(), *others[:1])

@@ -12,12 +12,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import balanced_join
 from platewise.operators.metrics import regression_metrics
 from platewise.operators.ranking import dense_ids
+from platewise.operators.reviews import join_businesses_and_users
 from platewise.operators.top_matches import approximate_top_matches, dot_product, top_matches
 from platewise.parallel import concurrently, task_count
 from platewise.storage import materialize
@@ -44,7 +44,7 @@ class Recommender:
         """Add ``prediction`` to rows with ``user_id, business_id``, dropping those the model never saw."""
         users = self.users.select("user_id", F.col("factors").alias("tastes"))
         restaurants = self.restaurants.select("business_id", F.col("factors").alias("traits"))
-        known = balanced_join(balanced_join(pairs, restaurants, "business_id"), users, "user_id")
+        known = join_businesses_and_users(pairs, restaurants, users)
         return known.select(*pairs.columns, dot_product("tastes", "traits", self.rank).alias("prediction"))
 
     def recommend_for_users(
@@ -98,23 +98,27 @@ class RatingMatrix:
     @classmethod
     def of(cls, ratings: DataFrame, ratings_per_id: int = RATINGS_PER_ID) -> RatingMatrix:
         """Number the users and the restaurants of ``ratings`` from 1, in the order of their keys."""
-        draw = F.xxhash64(F.monotonically_increasing_id()).alias("draw")
-        cells = materialize(ratings.select("user_id", "business_id", "rating", draw))
 
         def number(key: str) -> DataFrame:
-            counts = cells.groupBy(key).agg(F.count("*").alias("n_ratings"))
+            counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
             parts = counts.withColumn("n_parts", F.ceil(F.col("n_ratings") / ratings_per_id))
             parts = parts.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
             return dense_ids(parts, [key, "part"], "idx")
 
+        def id_range(ids: DataFrame, key: str, side: str) -> DataFrame:
+            return ids.where(F.col("part") == 1).select(key, F.struct("idx", "n_parts").alias(side))
+
+        def drawn_id(side: str) -> Column:
+            draw = F.xxhash64(F.lit(side), F.monotonically_increasing_id())
+            return (F.col(f"{side}.idx") + F.pmod(draw, f"{side}.n_parts")).cast("int").alias(side)
+
         users, restaurants, n_ratings = concurrently(
-            ratings.sparkSession, lambda: number("user_id"), lambda: number("business_id"), cells.count
+            ratings.sparkSession, lambda: number("user_id"), lambda: number("business_id"), ratings.count
         )
-        for ids, key, column in ((restaurants, "business_id", "item"), (users, "user_id", "user")):
-            cells = balanced_join(cells, ids.where(F.col("part") == 1).select(key, "idx", "n_parts"), key)
-            chosen = F.col("idx") + F.pmod("draw", "n_parts").cast("int")
-            cells = cells.withColumn(column, chosen).drop(key, "idx", "n_parts")
-        return cls(cells.drop("draw"), users, restaurants, n_ratings)
+        ranges = id_range(restaurants, "business_id", "item"), id_range(users, "user_id", "user")
+        cells = join_businesses_and_users(ratings.select("user_id", "business_id", "rating"), *ranges)
+        cells = materialize(cells.select(drawn_id("user"), drawn_id("item"), "rating"))
+        return cls(cells, users, restaurants, n_ratings)
 
     def factorize(
         self, rank: int = RANK, reg: float = REGULARISATION, max_iter: int = ITERATIONS, seed: int = 1
@@ -173,8 +177,9 @@ def tune_recommender(
 
 def attach_names(lists: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Add ``user_name`` and ``restaurant_name`` to rows with ``user_id, business_id``."""
-    named = balanced_join(lists, users.select("user_id", F.col("name").alias("user_name")), "user_id")
-    return balanced_join(named, businesses.select("business_id", F.col("name").alias("restaurant_name")), "business_id")
+    restaurant_names = businesses.select("business_id", F.col("name").alias("restaurant_name"))
+    user_names = users.select("user_id", F.col("name").alias("user_name"))
+    return join_businesses_and_users(materialize(lists), restaurant_names, user_names)
 
 
 def _factors_by_key(factors: DataFrame, ids: DataFrame, key: str, rank: int) -> DataFrame:

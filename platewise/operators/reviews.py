@@ -20,6 +20,7 @@ from platewise.functions.reviews import (
 )
 from platewise.functions.values import finite_number, whole_number
 from platewise.operators.joins import balanced_join
+from platewise.storage import materialize
 
 DEFAULT_CATEGORY = "Restaurants"
 DEFAULT_CITY = "Toronto"
@@ -91,16 +92,27 @@ def join_businesses(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     return balanced_join(reviews, businesses, "business_id")
 
 
-def join_users(reviews: DataFrame, users: DataFrame) -> DataFrame:
-    """Add the columns of each review's author. Reviews by unknown users drop out."""
-    return balanced_join(reviews, users, "user_id")
+def join_businesses_and_users(
+    reviews: DataFrame, businesses: DataFrame, users: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Join each row to its business and its author. By default, rows with an unknown one drop out."""
+    located = balanced_join(reviews, businesses, "business_id", how)
+    return balanced_join(located, users, "user_id", how, count_keys_in=reviews)
 
 
-def ratings_of(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
-    """Give the recommender's input: ``review_id, user_id, business_id, rating``, repeats included."""
+def numeric_ratings(reviews: DataFrame) -> DataFrame:
+    """Give ``review_id, user_id, business_id, rating`` for each row whose stars are a finite number."""
     rated = reviews.select("review_id", "user_id", "business_id", finite_number("stars").alias("rating"))
-    in_scope = reviews_in_scope(rated.where(F.col("rating").isNotNull()), businesses)
-    return balanced_join(in_scope, users.select("user_id"), "user_id", "left_semi")
+    return rated.where(F.col("rating").isNotNull())
+
+
+def ratings_of(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+    """Give the recommender's input: the numeric ratings of the businesses by the users, repeats included.
+
+    The result is stored, as every use of it takes several passes.
+    """
+    keys = businesses.select("business_id"), users.select("user_id")
+    return materialize(join_businesses_and_users(numeric_ratings(reviews), *keys, "left_semi"))
 
 
 def documents_of(reviews: DataFrame, businesses: DataFrame | None, neutral: float | None = None) -> DataFrame:

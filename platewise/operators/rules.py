@@ -46,6 +46,16 @@ def association_rules(
     return rules.where(F.col("confidence_pct") >= min_confidence_pct)
 
 
+def with_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> DataFrame:
+    """Add ``lift``: how many times likelier the consequent is with the antecedent than in any basket.
+
+    A rule that leads to a place which everybody likes has high confidence, but a lift near 1.
+    """
+    consequents = itemsets.select("itemset", "n_baskets").toDF("consequent", "n_consequent")
+    lift = F.col("confidence_pct") / confidence_pct("n_consequent", F.lit(n_baskets))
+    return balanced_join(rules, consequents, "consequent").select(*rules.columns, lift.alias("lift"))
+
+
 def rules_as_text(rules: DataFrame) -> DataFrame:
     """Write both sides of each rule as comma-separated names."""
     return rules.withColumns({side: itemset_text(side) for side in ("antecedent", "consequent")})

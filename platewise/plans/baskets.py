@@ -130,6 +130,13 @@ def confident_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return rules.rules_as_text(rules.association_rules(frequent, DEPENDABLE_CONFIDENCE_PCT))
 
 
+def liked_rule_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rules that five users' likes support with their lift, to tell affinity from mere popularity."""
+    liked = materialize(baskets.collect_baskets(Dataset(spark, data_dir).likes, "user_id", distinct=True))
+    frequent = itemsets.frequent_itemsets(liked, DEPENDABLE_COUNT)
+    return rules.rules_as_text(rules.with_lift(rules.association_rules(frequent), frequent, liked.count()))
+
+
 def visit_count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mine rules in which a single place counts every visit, so repeat visits lower its rules' confidence."""
     mined = rules.association_rules(itemsets.frequent_itemsets_by_visits(Dataset(spark, data_dir).baskets))

@@ -46,9 +46,8 @@ _BUNDLES = f"""{BASKETS},
 chosen AS (SELECT bundle_id, list_sort(list_distinct(item_names)) AS members FROM bundles WHERE len(members) > 0),
 {_matches("chosen")}"""
 
-_LIKED_ITEMSETS = f"""{LIKES},
-liked AS (SELECT user_id AS line_id, list(DISTINCT item) AS items FROM likes GROUP BY user_id),
-{mined("liked")}"""
+_LIKED = f"""{LIKES},
+liked AS (SELECT user_id AS line_id, list(DISTINCT item) AS items FROM likes GROUP BY user_id)"""
 
 BUILD_BASKETS = f"""
 WITH {LIKES}
@@ -137,14 +136,14 @@ SELECT {_LISTED} FROM itemsets ANTI JOIN rules ON premise = itemsets.members
 """
 
 ITEMSET_LEVEL_SUMMARY = f"""
-WITH RECURSIVE {_LIKED_ITEMSETS}
+WITH RECURSIVE {_LIKED}, {mined("liked")}
 SELECT set_size, count(*) AS n_itemsets, max(n_baskets) AS top_count,
     (count(*) * (2 ** set_size - 2))::BIGINT AS n_rules
 FROM (SELECT {_LISTED} FROM itemsets) GROUP BY set_size
 """
 
 RULES_FROM_REVIEWS = f"""
-WITH RECURSIVE {_LIKED_ITEMSETS}, {rules_of("itemsets")}
+WITH RECURSIVE {_LIKED}, {mined("liked")}, {rules_of("itemsets")}
 SELECT antecedent, consequent, n_baskets, confidence_pct FROM rules
 """
 
@@ -153,6 +152,13 @@ WITH RECURSIVE {BASKETS}, {mined("baskets", "5")}, {rules_of("itemsets")}
 SELECT antecedent, consequent, n_baskets, n_antecedent, confidence_pct FROM rules WHERE confidence_pct >= 50
 """
 
+LIKED_RULE_LIFT = f"""
+WITH RECURSIVE {_LIKED}, {mined("liked", "5")}, {rules_of("itemsets")}
+SELECT antecedent, consequent, rules.n_baskets, n_antecedent, confidence_pct,
+    rules.n_baskets * (SELECT count(*) FROM liked) / (n_antecedent * itemsets.n_baskets) AS lift
+FROM rules JOIN itemsets ON consequent = array_to_string(itemsets.members, ',')
+"""
+
 VISIT_COUNT_RULES = f"""
 WITH RECURSIVE {BASKETS},
 visits AS (

@@ -16,7 +16,7 @@ from platewise.operators.reviews import (
     documents_of,
     filter_category,
     join_businesses,
-    join_users,
+    join_businesses_and_users,
     reviews_in_scope,
 )
 from platewise.operators.sketches import estimate_distinct
@@ -111,7 +111,7 @@ def reviews_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     businesses = data.businesses.select("business_id", F.col("name").alias("business_name"), "city")
     users = data.users.select("user_id", F.col("name").alias("user_name"))
-    named = join_users(join_businesses(data.reviews.withColumn("rating", finite_number("stars")), businesses), users)
+    named = join_businesses_and_users(data.reviews.withColumn("rating", finite_number("stars")), businesses, users)
     return named.select("review_id", "user_id", "business_id", "user_name", "business_name", "city", "rating")
 
 

@@ -10,11 +10,11 @@ from platewise.jobs.incremental import LatestRatings, UserIds, yearly_batches
 from platewise.operators import baselines, metrics, recommender
 from platewise.operators.ranking import dense_ids
 from platewise.operators.recommender import Recommender, attach_names, fit_recommender
-from platewise.operators.reviews import join_businesses, join_users
+from platewise.operators.reviews import join_businesses_and_users, numeric_ratings
 from platewise.operators.splits import RECOMMENDER_SEED, train_test_split
 from platewise.parallel import concurrently
 from platewise.plans.dataset import Dataset
-from platewise.storage import materialize, scratch_path
+from platewise.storage import scratch_path
 
 
 def scope_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,8 +36,7 @@ def build_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: scope_restaurants(spark, data_dir), lambda: dense_user_ids(spark, data_dir)
     )
     items = restaurants.select("business_id", "item_idx", F.col("name").alias("item_name"))
-    rated = Dataset(spark, data_dir).reviews.select("user_id", "business_id", finite_number("stars").alias("rating"))
-    named = join_users(join_businesses(rated.where(F.col("rating").isNotNull()), items), users)
+    named = join_businesses_and_users(numeric_ratings(Dataset(spark, data_dir).reviews), items, users)
     return named.select("user_idx", "item_idx", "user_name", "item_name", "rating")
 
 
@@ -74,7 +73,7 @@ def heldout_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the recommender's held-out RMSE with that of always predicting the training mean."""
-    train, heldout = _split(materialize(Dataset(spark, data_dir).ratings))
+    train, heldout = _split(Dataset(spark, data_dir).ratings)
     model, (n_train, mean), n_heldout = concurrently(
         spark, lambda: fit_recommender(train), train.agg(F.count("*"), F.avg("rating")).first, heldout.count
     )
@@ -123,7 +122,7 @@ def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cold_start_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many held-out ratings the recommender cannot score, and for which missing side."""
-    return baselines.cold_start_outcomes(*_split(materialize(Dataset(spark, data_dir).ratings)))
+    return baselines.cold_start_outcomes(*_split(Dataset(spark, data_dir).ratings))
 
 
 def best_rated_unvisited(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,9 +131,19 @@ def best_rated_unvisited(spark: SparkSession, data_dir: str) -> DataFrame:
     return baselines.best_rated_unvisited(data.ratings, data.users)
 
 
+def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every user ten unvisited restaurants: the model's if it knows the user, else the best-rated."""
+    data = Dataset(spark, data_dir)
+    model = fit_recommender(data.ratings)
+    personal = model.recommend_for_users(exclude=data.ratings).withColumn("source", F.lit("model"))
+    fallback = baselines.best_rated_unvisited(data.ratings, data.users.join(model.users, "user_id", "left_anti"))
+    fallback = fallback.withColumnRenamed("mean_rating", "score").withColumn("source", F.lit("best_rated"))
+    return personal.unionByName(fallback)
+
+
 def baseline_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each restaurant's mean as a prediction, on the same ratings as the recommender is scored on."""
-    train, heldout = _split(materialize(Dataset(spark, data_dir).ratings))
+    train, heldout = _split(Dataset(spark, data_dir).ratings)
     scorable = baselines.with_known_users(train, heldout)
     return metrics.regression_metrics(baselines.restaurant_mean_predictions(train, scorable, "rating", "prediction"))
 

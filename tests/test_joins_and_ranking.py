@@ -23,7 +23,7 @@ def many_ranges(spark):
 @pytest.mark.usefixtures("either_join")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_join_equals_a_plain_join(table, how):
-    keys = [1] * 200 + [None] * 50 + list(range(300))
+    keys = [1] * 3_000 + [3] * 1_500 + [None] * 1_500 + list(range(300))
     facts = table(list(enumerate(keys)), "fact int, key int").repartition(5, "fact")
     lookup = table([(key, f"v{key}") for key in [1, 1, None, *range(2, 400, 2)]], "key bigint, value string")
     assert_same_rows(balanced_join(facts, lookup, "key", how), facts.join(lookup, "key", how))

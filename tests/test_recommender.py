@@ -110,6 +110,7 @@ def test_the_fallback_list_equals_brute_force(table, page_size):
     ratings = [(user, place, float(rng.randint(4, 5))) for user, visited in visits.items() for place in visited]
     means = {place: statistics.fmean(rating for _, rated, rating in ratings if rated == place) for place in places}
     ranking = sorted(places, key=lambda place: (-means[place], place))
+    del visits["u27"]
     expected = [
         (user, rank, place, means[place])
         for user, visited in visits.items()
@@ -155,6 +156,13 @@ def test_everyone_gets_ten_new_matches(spark, data_dir, rated, query, owner):
     assert collections.Counter(pair[owner] for pair in set(listed)) == {row[owner]: 10 for row in rated}
 
 
+def test_users_without_ratings_get_the_fallback_list(spark, data_dir, rated):
+    known = {user for user, *_ in rated}
+    everyone = rows(Dataset(spark, data_dir).users.select("user_id"))
+    expected = [(user, "model" if user in known else "best_rated", 10) for (user,) in everyone]
+    assert_same_rows(queries.recommend_with_fallback(spark, data_dir).groupBy("user_id", "source").count(), expected)
+
+
 def test_approximate_lists_nearly_equal_the_exact_ones(spark, data_dir):
     exact = fit_recommender(Dataset(spark, data_dir).ratings).recommend_for_users()
     found, wanted = (
