@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.values import nine_decimals
@@ -15,15 +15,34 @@ from platewise.storage import materialize
 POSITIONS_PER_PAGE = 1_024
 
 
-def restaurant_mean_predictions(train: DataFrame, heldout: DataFrame, value: str, out: str) -> DataFrame:
-    """Add the restaurant's training mean of ``value`` to each held-out row, dropping rows without one."""
-    means = materialize(train.groupBy("business_id").agg(F.avg(value).alias(out)))
-    return balanced_join(heldout, means, "business_id")
+def mean_rating_predictions(train: DataFrame, heldout: DataFrame) -> DataFrame:
+    """Predict the restaurant's training mean for each held-out rating that a recommender could score too."""
+    means, users = concurrently(
+        train.sparkSession,
+        lambda: materialize(train.groupBy("business_id").agg(F.avg("rating").alias("prediction"))),
+        lambda: materialize(train.select("user_id").distinct()),
+    )
+    return join_businesses_and_users(heldout, means, users)
 
 
-def with_known_users(train: DataFrame, heldout: DataFrame) -> DataFrame:
-    """Keep the held-out rows whose user also occurs in training."""
-    return balanced_join(heldout, materialize(train.select("user_id").distinct()), "user_id", "left_semi")
+def positive_share_scores(documents: DataFrame, is_held_out: Column) -> DataFrame:
+    """Score held-out documents by the share of label 1 among their restaurant's training documents.
+
+    One aggregation counts both sides, so no join is needed. Each ``score, label`` row of the result
+    stands for ``n_documents``. Restaurants without training documents drop out.
+    """
+    held_out, label = F.col("held_out"), F.col("label")
+    outcomes = [
+        F.struct(F.lit(value).alias("label"), F.count_if(held_out & (label == value)).alias("n_documents"))
+        for value in (0, 1)
+    ]
+    per_restaurant = (
+        documents.withColumn("held_out", is_held_out)
+        .groupBy("business_id")
+        .agg(F.avg(F.when(~held_out, label)).alias("score"), F.array(*outcomes).alias("outcomes"))
+    )
+    scored = per_restaurant.where(F.col("score").isNotNull()).select("score", F.inline("outcomes"))
+    return scored.where(F.col("n_documents") > 0)
 
 
 def cold_start_outcomes(train: DataFrame, heldout: DataFrame) -> DataFrame:

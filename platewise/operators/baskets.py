@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.itemsets import parse_basket
-from platewise.operators.ranking import running_totals
 
 LOWEST_SUPPORT = 2
 
@@ -62,8 +61,11 @@ def frequent_items(item_counts: DataFrame, min_count: int | None = None) -> Data
 
 def size_distribution(baskets: DataFrame) -> DataFrame:
     """Give ``basket_size`` in distinct items, its ``n_baskets``, and the ``share_at_least`` that large."""
-    size = F.size(F.array_distinct("items")).alias("basket_size")
-    counts = baskets.groupBy(size).agg(F.count("*").alias("n_baskets"))
-    totals = running_totals(counts, [F.desc("basket_size")], {"n_at_least": F.col("n_baskets")})
-    share = F.col("n_at_least") / totals.agg(F.sum("n_baskets")).scalar()
-    return totals.select("basket_size", "n_baskets", share.alias("share_at_least"))
+    counts = baskets.groupBy(F.size(F.array_distinct("items")).alias("size")).count()
+    reached = counts.withColumn("basket_size", F.explode(F.sequence(F.lit(0), "size")))
+    totals = reached.groupBy("basket_size").agg(
+        F.sum(F.when(F.col("size") == F.col("basket_size"), F.col("count"))).alias("n_baskets"),
+        F.sum("count").alias("n_at_least"),
+    )
+    share = (F.col("n_at_least") / counts.agg(F.sum("count")).scalar()).alias("share_at_least")
+    return totals.where(F.col("n_baskets").isNotNull()).select("basket_size", "n_baskets", share)

@@ -53,35 +53,7 @@ def frequent_itemsets(
         F.array().cast("array<string>").alias("prefix"),
         F.array_distinct("items").alias("items"),
     )
-    found = []
-    while True:
-        entries = explode_items(materialize(rows.withColumn("size", F.size("items"))), "basket_id", "prefix", "size")
-        counts = materialize(
-            entries.groupBy("prefix", "item").agg(F.count("*").alias("n_baskets"), F.max("size").alias("longest"))
-        )
-        automatic, largest, total, longest = counts.agg(
-            auto_min_support(), F.max("n_baskets"), F.sum("n_baskets"), F.max("longest")
-        ).first()
-        min_count = min_count or automatic
-        frequent = counts.where(F.col("n_baskets") >= min_count).drop("longest")
-        is_first_step = not found
-        found.append(frequent.select(add_item("prefix", "item").alias("itemset"), "n_baskets"))
-        if largest is None or largest < min_count:
-            break
-
-        ordered = _rarest_first(entries.where(F.col("size") > 1), frequent)
-        if is_first_step and min_count > 1 and longest > long_basket:
-            grown = _grow_with_long_baskets(materialize(ordered), frequent, long_basket)
-        else:
-            grown = _grow(ordered)
-        fits_task = F.col("n_baskets") <= task_baskets
-        if largest > task_baskets:
-            grown = materialize(grown)
-        found.append(_finish_in_tasks(grown.where(fits_task), min_count, total))
-        if largest <= task_baskets:
-            break
-        rows = grown.where(~fits_task).drop("n_baskets")
-    return materialize(union_all(found))
+    return materialize(union_all(_search(rows, min_count, task_baskets, long_basket)))
 
 
 def frequent_itemsets_by_visits(baskets: DataFrame, min_count: int | None = None) -> DataFrame:
@@ -118,6 +90,36 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
     return itemsets.join(covered, "itemset", "left_anti")
 
 
+def _search(rows: DataFrame, min_count: int | None, task_baskets: int, long_basket: float) -> Iterator[DataFrame]:
+    """Yield tables of all frequent sets that extend the prefixes of ``basket_id, prefix, items`` rows."""
+    entries = explode_items(materialize(rows.withColumn("size", F.size("items"))), "basket_id", "prefix", "size")
+    counts = materialize(
+        entries.groupBy("prefix", "item").agg(F.count("*").alias("n_baskets"), F.max("size").alias("longest"))
+    )
+    automatic, highest_count, n_entries, longest = counts.agg(
+        auto_min_support(), F.max("n_baskets"), F.sum("n_baskets"), F.max("longest")
+    ).first()
+    min_count = min_count or automatic
+    frequent = counts.where(F.col("n_baskets") >= min_count).drop("longest")
+    yield frequent.select(add_item("prefix", "item").alias("itemset"), "n_baskets")
+    if not n_entries or highest_count < min_count:
+        return
+
+    ordered = _rarest_first(entries.where(F.col("size") > 1), frequent)
+    if longest > long_basket and min_count > 1:
+        grown = _grow_with_long_baskets(materialize(ordered), frequent, long_basket)
+    else:
+        grown = _grow(ordered)
+
+    if highest_count > task_baskets:
+        grown = materialize(grown)
+        is_popular = F.col("n_baskets") > task_baskets
+        # Long baskets are cut down once, in the first step.
+        yield from _search(grown.where(is_popular).drop("n_baskets"), min_count, task_baskets, math.inf)
+        grown = grown.where(~is_popular)
+    yield _finish_in_tasks(grown, min_count, n_entries)
+
+
 def _rarest_first(entries: DataFrame, frequent: DataFrame) -> DataFrame:
     """Gather each row's frequent ``extensions``, as ``n_baskets, item`` structs in rising order."""
     kept = balanced_join(entries.drop("size"), frequent, ["prefix", "item"])
@@ -142,7 +144,7 @@ def _grow(ordered: DataFrame) -> DataFrame:
     )
 
 
-def _grow_with_long_baskets(ordered: DataFrame, frequent: DataFrame, long_basket: int) -> DataFrame:
+def _grow_with_long_baskets(ordered: DataFrame, frequent: DataFrame, long_basket: float) -> DataFrame:
     """Grow the empty prefix, leaving each item of a long basket only the partners that it has elsewhere."""
     size = F.size("extensions")
     short = ordered.where(size <= long_basket)

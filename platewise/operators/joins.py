@@ -63,8 +63,8 @@ def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
 
 def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
     """Give the number of ways in which a row's key is spread, or ``None`` if no key needs spreading."""
-    # Hashing the text form makes an int key on one side agree with a bigint key on the other.
-    key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+    # Both sides hash a key under one type, as an int and a bigint of equal value hash differently.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in facts.select(keys).dtypes))
     counts = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
     hot = dict(counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect())
     if not hot:

@@ -1,4 +1,7 @@
-"""Scores for predicted ratings and labels, as one-row tables. They agree with MLlib's evaluators."""
+"""Scores for predicted ratings and labels, as tables. They agree with MLlib's evaluators.
+
+A labelled row stands for one example, or for as many as its ``weight`` column says if one is named.
+"""
 
 from __future__ import annotations
 
@@ -24,14 +27,14 @@ def regression_metrics(predictions: DataFrame, *extra: Column) -> DataFrame:
     return predictions.agg(F.count("*").alias("n_scored"), rmse().alias("rmse"), r_squared().alias("r2"), *extra)
 
 
-def classification_metrics(predictions: DataFrame) -> DataFrame:
+def classification_metrics(predictions: DataFrame, weight: str | None = None) -> DataFrame:
     """Give ``tp, fp, fn, tn, f1, auroc, aupr`` from a 0/1 ``prediction`` and ``label``.
 
     Both curves then have a single inner point. The areas are null unless both labels occur.
     """
     said, truth = F.col("prediction") == 1, F.col("label") == 1
     outcomes = {"tp": said & truth, "fp": said & ~truth, "fn": ~said & truth, "tn": ~said & ~truth}
-    counts = predictions.agg(*(F.count_if(outcome).alias(name) for name, outcome in outcomes.items()))
+    counts = predictions.agg(*(_count_if(outcome, weight).alias(name) for name, outcome in outcomes.items()))
 
     tp, fp, fn, tn = map(F.col, outcomes)
     recall, specificity = F.try_divide(tp, tp + fn), F.try_divide(tn, tn + fp)
@@ -58,9 +61,9 @@ def has_both_labels() -> Column:
     return (F.col("tp") + F.col("fn") > 0) & (F.col("tn") + F.col("fp") > 0)
 
 
-def threshold_curve(scored: DataFrame, score: str = "score") -> DataFrame:
+def threshold_curve(scored: DataFrame, score: str = "score", weight: str | None = None) -> DataFrame:
     """Give one curve point per distinct score: ``rank, threshold, tp, fp, tpr, fpr, ppv``."""
-    points = _curve_points(scored, score)
+    points = _curve_points(scored, score, weight)
     tp, fp = F.col("tp"), F.col("fp")
     n_positive, n_negative = points.agg(F.sum("positives"), F.sum("negatives")).first()
     return points.select(
@@ -74,36 +77,42 @@ def threshold_curve(scored: DataFrame, score: str = "score") -> DataFrame:
     )
 
 
-def ranking_metrics(scored: DataFrame, score: str = "score", threshold: float = 0.0) -> DataFrame:
+def ranking_metrics(
+    scored: DataFrame, score: str = "score", threshold: float = 0.0, weight: str | None = None
+) -> DataFrame:
     """Give the exact ``auroc`` and ``aupr`` over all distinct scores, null unless both labels occur.
 
     The row also holds ``n_scored``, and ``tp, fp, fn, tn, f1`` for predicting 1 above ``threshold``.
     """
+    # Taking a point's own examples from its running totals gives the previous point without a window.
     tp, fp, positives, negatives = map(F.col, ("tp", "fp", "positives", "negatives"))
     precision = tp / (tp + fp)
     previous_precision = F.coalesce(F.try_divide(tp - positives, tp + fp - positives - negatives), precision)
     said = F.col("threshold") > threshold
-
-    def outcome(condition: Column, count: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, count)), F.lit(0))
-
     n_pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    totals = _curve_points(scored, score).agg(
-        outcome(F.lit(True), positives + negatives).alias("n_scored"),
-        outcome(said, positives).alias("tp"),
-        outcome(said, negatives).alias("fp"),
-        outcome(~said, positives).alias("fn"),
-        outcome(~said, negatives).alias("tn"),
+    totals = _curve_points(scored, score, weight).agg(
+        F.coalesce(F.max(tp + fp), F.lit(0)).alias("n_scored"),
+        _count_if(said, "positives").alias("tp"),
+        _count_if(said, "negatives").alias("fp"),
+        _count_if(~said, "positives").alias("fn"),
+        _count_if(~said, "negatives").alias("tn"),
         F.try_divide(F.sum(negatives * (tp - positives / 2)), n_pairs).alias("auroc"),
         F.try_divide(F.sum(positives * (precision + previous_precision) / 2), F.sum(positives)).alias("aupr"),
     )
     return totals.withColumns({"f1": weighted_f1(), "aupr": F.when(has_both_labels(), F.col("aupr"))})
 
 
-def _curve_points(scored: DataFrame, score: str) -> DataFrame:
+def _curve_points(scored: DataFrame, score: str, weight: str | None) -> DataFrame:
     """Count labels per score, then accumulate them from the highest score down."""
     per_score = scored.groupBy(F.col(score).alias("threshold")).agg(
-        F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives")
+        _count_if(F.col("label") == 1, weight).alias("positives"),
+        _count_if(F.col("label") == 0, weight).alias("negatives"),
     )
     totals = {"rank": F.lit(1), "tp": F.col("positives"), "fp": F.col("negatives")}
     return running_totals(per_score, [F.desc("threshold")], totals)
+
+
+def _count_if(condition: Column, weight: str | None) -> Column:
+    if weight is None:
+        return F.count_if(condition)
+    return F.coalesce(F.sum(F.when(condition, F.col(weight))), F.lit(0))

@@ -143,9 +143,7 @@ def recommend_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each restaurant's mean as a prediction, on the same ratings as the recommender is scored on."""
-    train, heldout = _split(Dataset(spark, data_dir).ratings)
-    scorable = baselines.with_known_users(train, heldout)
-    return metrics.regression_metrics(baselines.restaurant_mean_predictions(train, scorable, "rating", "prediction"))
+    return metrics.regression_metrics(baselines.mean_rating_predictions(*_split(Dataset(spark, data_dir).ratings)))
 
 
 def _split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:

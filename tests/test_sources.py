@@ -87,7 +87,7 @@ def test_one_city_is_read_from_its_own_folder(spark, table, tmp_path):
 @pytest.fixture
 def stored(spark, tmp_path):
     """An empty table with one row per ``key``."""
-    return StoredTable(spark, str(tmp_path / "table"), "key string, value int", keys=["key"])
+    return StoredTable(spark, str(tmp_path / "table"), "key string, value int", keys=["key"], compact_after=3)
 
 
 @pytest.fixture
@@ -114,15 +114,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, stored, commit):
     assert rows(stored.read()) == [("a", 2)]
 
 
+def test_a_stream_that_starts_over_is_refused(commit):
+    commit(0, a=1)
+    commit(1, a=2)
+    with pytest.raises(ValueError, match="lost its checkpoint"):
+        commit(0, a=3)
+
+
 def test_compaction_keeps_the_rows_and_removes_nothing(stored, commit):
     commit(a=1, b=1)
     commit(b=2)
     earlier_reader = stored.read()
-    superseded = stored.compact()
-    commit(c=3)
-    assert len(superseded) == 2
+    for value in (3, 4, 5):
+        commit(c=value)
+    superseded = stored.superseded_folders()
+    assert len(superseded) == 4
     assert not any(name.split("/")[-2] in folder for name in stored.read().inputFiles() for folder in superseded)
-    assert rows(stored.read()) == [("a", 1), ("b", 2), ("c", 3)]
+    assert rows(stored.read()) == [("a", 1), ("b", 2), ("c", 5)]
     assert rows(earlier_reader) == [("a", 1), ("b", 2)]
 
 
