@@ -15,6 +15,7 @@ JOBS = {
     "load-users": load.load_users,
     "load-records": load.load_review_records,
     "recommend": recommend.run_recommender,
+    "tune": recommend.run_tuning,
     "sentiment": sentiment.run_sentiment,
     "export-baskets": baskets.export_baskets,
     "export-city-baskets": baskets.export_city_baskets,
@@ -24,7 +25,7 @@ JOBS = {
 
 OPTIONS = {
     "csv_path": ("--csv", {"help": "CSV file or folder, with headers"}),
-    "records_path": ("--records", {"help": "Parquet table with record_id and record"}),
+    "records_path": ("--records", {"help": "Parquet table of record_id, file_name and record"}),
     "businesses_path": ("--businesses", {"help": "business file or folder"}),
     "reviews_path": ("--reviews", {"help": "review file or folder"}),
     "users_path": ("--users", {"help": "user file or folder"}),
@@ -34,6 +35,8 @@ OPTIONS = {
     "category": ("--category", {"help": "text that a business's categories must contain"}),
     "city": ("--city", {"help": "text that a business's city must contain"}),
     "k": ("--top", {"type": int, "help": "length of each list"}),
+    "ranks": ("--ranks", {"type": int, "nargs": "+", "help": "numbers of factors to try"}),
+    "regs": ("--regs", {"type": float, "nargs": "+", "help": "regularisations to try"}),
     "min_count": ("--min-count", {"type": int, "help": "baskets that a set needs; derived from the data if unset"}),
     "min_confidence_pct": ("--min-confidence", {"type": float, "help": "lowest confidence kept, in percent"}),
     "resume": ("--resume", {"action": "store_true", "help": "mine a finished export instead of refusing it"}),

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from platewise.functions.reviews import ACCEPTED, VOTE_COLUMNS
 from platewise.functions.values import whole_number
 from platewise.parallel import concurrently
-from platewise.sources import csv_tables
+from platewise.sources import csv_tables, schemas
 from platewise.sources.review_records import parse_records
-from platewise.sources.schemas import REVIEW_FIELDS
 from platewise.storage import materialize, require_new, save_table
 
 
@@ -26,19 +25,19 @@ class SortedRecords:
 
 def load_businesses(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
     """Load business CSV files into a typed table."""
-    raw = csv_tables.read_csv_table(spark, csv_path, csv_tables.BUSINESS_FIELDS)
+    raw = csv_tables.read_csv_table(spark, csv_path, schemas.BUSINESS_EXPORT)
     return save_table(csv_tables.typed_businesses(raw), output_path)
 
 
 def load_reviews(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
     """Load review CSV files, whose texts span lines, into a typed table."""
-    raw = csv_tables.read_csv_table(spark, csv_path, REVIEW_FIELDS)
+    raw = csv_tables.read_csv_table(spark, csv_path, schemas.REVIEW_EXPORT)
     return save_table(csv_tables.typed_reviews(raw), output_path)
 
 
 def load_users(spark: SparkSession, csv_path: str, output_path: str) -> DataFrame:
     """Load user CSV files into a typed table."""
-    raw = csv_tables.read_csv_table(spark, csv_path, csv_tables.USER_FIELDS)
+    raw = csv_tables.read_csv_table(spark, csv_path, schemas.USER_EXPORT)
     return save_table(csv_tables.typed_users(raw), output_path)
 
 
@@ -48,7 +47,7 @@ def load_review_records(spark: SparkSession, records_path: str, output_path: str
     Accepted records are fully typed. Quarantined ones keep their raw text and the reason.
     """
     require_new(spark, output_path)
-    records = csv_tables.read_table(spark, records_path, ("record_id", "record"), "parquet")
+    records = csv_tables.read_table(spark, records_path, schemas.REVIEW_RECORDS, "parquet")
     is_accepted = F.col("status") == ACCEPTED
     parsed = materialize(parse_records(records).withColumn("record", F.when(~is_accepted, F.col("record"))))
     typed = parsed.where(is_accepted).withColumns({name: whole_number(name) for name in VOTE_COLUMNS})

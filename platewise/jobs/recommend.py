@@ -1,7 +1,8 @@
-"""From raw businesses, reviews and users to named top lists in both directions."""
+"""From raw businesses, reviews and users to a tuned recommender, or to named top lists in both directions."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +10,19 @@ from pyspark.sql import functions as F
 
 from platewise.operators.metrics import regression_metrics
 from platewise.operators.profiling import count_by_city, joined_null_profile
-from platewise.operators.recommender import LIST_LENGTH, Recommender, attach_names, fit_recommender
+from platewise.operators.recommender import (
+    GRID_RANKS,
+    GRID_REGULARISATIONS,
+    LIST_LENGTH,
+    Recommender,
+    attach_names,
+    fit_recommender,
+    tune_recommender,
+)
 from platewise.operators.reviews import (
     DEFAULT_CATEGORY,
     DEFAULT_CITY,
+    businesses_in_scope,
     filter_category,
     filter_city,
     ratings_of,
@@ -80,3 +90,28 @@ def run_recommender(
         lambda: model.save(f"{output_path}/model"),
     )
     return RecommenderReport(model, per_city, missing, metrics, for_users, for_restaurants)
+
+
+def run_tuning(
+    spark: SparkSession,
+    businesses_path: str,
+    reviews_path: str,
+    users_path: str,
+    output_path: str,
+    category: str = DEFAULT_CATEGORY,
+    city: str = DEFAULT_CITY,
+    ranks: Sequence[int] = GRID_RANKS,
+    regs: Sequence[float] = GRID_REGULARISATIONS,
+    file_format: str = "csv",
+) -> tuple[Recommender, DataFrame]:
+    """Try every rank with every regularisation on one split, and keep the model with the lowest error.
+
+    The winner and the table of trials are returned, and written to the subfolders ``model`` and ``trials``.
+    """
+    require_new(spark, output_path)
+    restaurants = businesses_in_scope(read_businesses(spark, businesses_path, file_format), category, city)
+    reviews, users = read_reviews(spark, reviews_path, file_format), read_users(spark, users_path, file_format)
+    train, validation = train_test_split(ratings_of(reviews, restaurants, users), "review_id", RECOMMENDER_SEED)
+    best, trials = tune_recommender(train, validation, ranks, regs)
+    best.save(f"{output_path}/model")
+    return best, save_table(trials, f"{output_path}/trials")

@@ -12,6 +12,7 @@ from platewise.storage import materialize
 
 _RANGE = "_range"
 _SERIAL = "_serial"
+_EXPECTED_COPIES = 10
 
 # monotonically_increasing_id() counts the rows of a partition in its lower 33 bits.
 _ROW_BITS = 2**33 - 1
@@ -22,6 +23,12 @@ def first_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataF
     return df.orderBy(*order_by).limit(n).withColumn("rank", F.row_number().over(Window.orderBy(*order_by)))
 
 
+def first_distinct_rows(df: DataFrame, n: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
+    """Rank the first ``n`` different rows. The table is only shuffled if copies crowd out its start."""
+    start = materialize(df.orderBy(*order_by).limit(n * _EXPECTED_COPIES).distinct())
+    return first_rows(start if start.count() >= n else df.distinct(), n, order_by)
+
+
 def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order_by: Sequence[ColumnOrName]) -> DataFrame:
     """Keep each group's first ``k`` rows and add their ``rank`` from 1.
 

@@ -9,7 +9,7 @@ from platewise.functions.reviews import NEUTRAL_STARS
 from platewise.functions.values import finite_number, whole_number
 from platewise.jobs.load import load_review_records
 from platewise.operators import profiling
-from platewise.operators.ranking import first_rows
+from platewise.operators.ranking import first_distinct_rows
 from platewise.operators.reviews import (
     accepted_reviews,
     distinct_reviews,
@@ -22,7 +22,7 @@ from platewise.operators.reviews import (
 from platewise.operators.sketches import estimate_distinct
 from platewise.operators.splits import RECOMMENDER_SEED, SENTIMENT_SEED, is_held_out
 from platewise.plans.dataset import Dataset
-from platewise.sources.schemas import REVIEW_FIELDS
+from platewise.sources.schemas import REVIEW_EXPORT
 from platewise.storage import scratch_path
 
 PREVIEW_ROWS = 20
@@ -41,7 +41,7 @@ def joined_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values per column of the restaurants' reviews, joined to their businesses."""
     data = Dataset(spark, data_dir)
     restaurants = data.restaurants.select("business_id", "name", "is_open", "categories")
-    return profiling.joined_null_profile(data.reviews.select(*REVIEW_FIELDS), restaurants)
+    return profiling.joined_null_profile(data.reviews.select(REVIEW_EXPORT.names), restaurants)
 
 
 def review_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,8 +118,8 @@ def reviews_with_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_reviews_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the 20 newest reviews. They are chosen by id and date alone, so no other text is shuffled."""
     reviews = Dataset(spark, data_dir).reviews
-    dates = reviews.select("review_id", "posted_at").distinct()
-    newest = first_rows(dates, PREVIEW_ROWS, [F.desc_nulls_last("posted_at"), "review_id"])
+    dates = reviews.select("review_id", "posted_at")
+    newest = first_distinct_rows(dates, PREVIEW_ROWS, [F.desc_nulls_last("posted_at"), "review_id"])
     shown = distinct_reviews(reviews.join(F.broadcast(newest.select("review_id", "rank")), "review_id"))
     return shown.select("rank", "review_id", "business_id", "posted_at", "stars", "text")
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.values import finite_number
 from platewise.jobs.incremental import LatestRatings, UserIds, yearly_batches
-from platewise.operators import baselines, metrics, recommender
+from platewise.jobs.recommend import run_tuning
+from platewise.operators import baselines, metrics
 from platewise.operators.ranking import dense_ids
 from platewise.operators.recommender import Recommender, attach_names, fit_recommender
 from platewise.operators.reviews import join_businesses_and_users, numeric_ratings
@@ -87,7 +88,8 @@ def recommender_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try two ranks with three regularisations on one split, and mark the setting with the lowest error."""
-    _, trials = recommender.tune_recommender(*_split(Dataset(spark, data_dir).ratings))
+    inputs = map(Dataset(spark, data_dir).path, ("businesses", "reviews", "reviewers"))
+    _, trials = run_tuning(spark, *inputs, scratch_path(spark, "tuning"), file_format="parquet")
     return trials
 
 

@@ -2,32 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.functions.reviews import VOTE_COLUMNS
 from platewise.functions.values import calendar_date, finite_number, whole_number
-from platewise.sources.schemas import REVIEW_FIELDS, text_columns
+from platewise.sources.schemas import BUSINESS_EXPORT, REVIEW_EXPORT, text_columns
 
 # RFC 4180: quotes are escaped by doubling, backslashes are ordinary, and spaces belong to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-BUSINESS_FIELDS = ("business_id", "name", "city", "categories", "latitude", "longitude", "is_open")
-USER_FIELDS = ("user_id", "name", "review_count", "member_since")
-
 
-def read_csv_table(spark: SparkSession, path: str, required: Sequence[str], multiline: bool = True) -> DataFrame:
-    """Read CSV files that share a header, with every column declared as text and empty fields as null.
+def read_csv_table(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:
+    """Read CSV files that share a header under a declared ``schema``. Empty fields are null.
 
-    The ``required`` columns may stand anywhere in the header. A file whose header differs fails the read
-    rather than shifting its values. Files are read one per task so that quoted line breaks stay inside
-    their record; ``multiline=False`` lets Spark split files that have none.
+    The declared columns must be present, in any order; further ones are read as text, and no type is
+    inferred. A file whose header differs fails the read rather than shifting its values. Files are read
+    one per task so that quoted line breaks stay inside their record; ``multiline=False`` lets Spark
+    split files that have none.
     """
-    header = spark.read.csv(path, multiLine=multiline, **_DIALECT).columns
-    _require_columns(path, header, required)
-    return spark.read.csv(path, text_columns(*header), multiLine=multiline, enforceSchema=False, **_DIALECT)
+    header = spark.read.csv(path, multiLine=multiline, **_DIALECT).schema
+    _require_columns(path, header, schema)
+    layout = StructType([schema[field.name] if field.name in schema.names else field for field in header])
+    return spark.read.csv(path, layout, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
 def write_csv_table(df: DataFrame, path: str) -> None:
@@ -35,44 +33,44 @@ def write_csv_table(df: DataFrame, path: str) -> None:
     df.write.csv(path, **_DIALECT)
 
 
-def read_table(spark: SparkSession, path: str, required: Sequence[str], file_format: str = "csv") -> DataFrame:
-    """Read a job's input from ``csv`` or ``parquet`` files, and check that it has the ``required`` columns."""
+def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
+    """Read a job's input from ``csv`` or ``parquet`` files, and check that it has the declared columns."""
     if file_format == "csv":
-        return read_csv_table(spark, path, required)
+        return read_csv_table(spark, path, schema)
     if file_format != "parquet":
         raise ValueError(f"Unknown file format {file_format!r}; expected 'csv' or 'parquet'.")
     table = spark.read.parquet(path)
-    _require_columns(path, table.columns, required)
+    _require_columns(path, table.schema, schema)
     return table
 
 
 def read_businesses(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read raw or typed businesses, without the location columns that no analysis uses."""
-    businesses = read_table(spark, path, ("business_id", "name", "city", "categories"), file_format)
+    businesses = read_table(spark, path, text_columns("business_id", "name", "city", "categories"), file_format)
     return businesses.drop("neighborhood", "address", "state", "postal_code", "latitude", "longitude")
 
 
 def read_reviews(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read raw or typed reviews."""
-    return read_table(spark, path, REVIEW_FIELDS, file_format)
+    return read_table(spark, path, REVIEW_EXPORT, file_format)
 
 
 def read_users(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read ``user_id, name`` from raw or typed users."""
-    users = read_table(spark, path, ("user_id",), file_format)
+    users = read_table(spark, path, text_columns("user_id"), file_format)
     return users.withColumnRenamed("user_name", "name").select("user_id", "name")
 
 
 def typed_businesses(raw: DataFrame) -> DataFrame:
     """Type the coordinates and the open flag, and drop the address. Bad values become null."""
     types = {name: finite_number(name) for name in ("latitude", "longitude")}
-    return raw.select(*BUSINESS_FIELDS).withColumns(types | {"is_open": whole_number("is_open")})
+    return raw.select(BUSINESS_EXPORT.names).withColumns(types | {"is_open": whole_number("is_open")})
 
 
 def typed_reviews(raw: DataFrame) -> DataFrame:
     """Type the stars and votes. Bad values become null."""
     types = {name: whole_number(name) for name in VOTE_COLUMNS}
-    return raw.select(*REVIEW_FIELDS).withColumns(types | {"stars": finite_number("stars")})
+    return raw.select(REVIEW_EXPORT.names).withColumns(types | {"stars": finite_number("stars")})
 
 
 def typed_users(raw: DataFrame) -> DataFrame:
@@ -85,7 +83,7 @@ def typed_users(raw: DataFrame) -> DataFrame:
     )
 
 
-def _require_columns(path: str, columns: Sequence[str], required: Sequence[str]) -> None:
-    missing = [name for name in required if name not in columns]
+def _require_columns(path: str, found: StructType, declared: StructType) -> None:
+    missing = [name for name in declared.names if name not in found.names]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}.")

@@ -8,6 +8,12 @@ def text_columns(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+# What each CSV export must hold in order to be loaded.
+BUSINESS_EXPORT = text_columns("business_id", "name", "city", "categories", "latitude", "longitude", "is_open")
+USER_EXPORT = text_columns("user_id", "name", "review_count", "member_since")
+REVIEW_EXPORT = text_columns("review_id", "user_id", "business_id", "stars", "text", "useful", "funny", "cool")
+
+# The archived Parquet tables.
 BUSINESSES = text_columns(
     "business_id",
     "name",
@@ -24,9 +30,7 @@ BUSINESSES = text_columns(
 
 USERS = text_columns("user_id", "name", "review_count", "member_since", "useful", "elite")
 
-REVIEW_FIELDS = ("review_id", "user_id", "business_id", "stars", "text", "useful", "funny", "cool")
-
-REVIEWS = text_columns(*REVIEW_FIELDS).add("posted_at", TimestampType()).add("received_at", TimestampType())
+REVIEWS = StructType([*REVIEW_EXPORT]).add("posted_at", TimestampType()).add("received_at", TimestampType())
 
 REVIEW_RECORDS = StructType([StructField("record_id", LongType()), *text_columns("file_name", "record")])
 

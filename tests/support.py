@@ -6,6 +6,7 @@ import datetime
 import io
 import itertools
 import random
+import threading
 from pathlib import Path
 
 import duckdb
@@ -14,6 +15,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_PRINTING = threading.Lock()
+
 
 def as_arrow(records, schema):
     """Build an Arrow table from tuples and a Spark schema or its DDL."""
@@ -50,7 +53,7 @@ def rows(result):
 def assert_same_rows(actual, expected):
     """Compare two results as bags of rows, allowing for floating-point noise."""
     actual, expected = rows(actual), rows(expected)
-    assert len(actual) == len(expected)
+    assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for got, wanted in zip(actual, expected):
         if got != wanted:
             close = tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in wanted)
@@ -69,12 +72,16 @@ def assert_matches_sql(df, statement, folder):
     """Compare a result's columns and rows with those of a DuckDB statement."""
     expected = run_sql(statement, folder)
     assert df.columns == expected.column_names
-    assert_same_rows(df, expected)
+    try:
+        assert_same_rows(df, expected)
+    except AssertionError as error:
+        error.add_note(f"Tables: {folder}")
+        raise
 
 
 def plan_of(df):
     """Give the physical plan as text."""
-    with contextlib.redirect_stdout(io.StringIO()) as output:
+    with _PRINTING, contextlib.redirect_stdout(io.StringIO()) as output:
         df.explain("formatted")
     return output.getvalue()
 

@@ -8,6 +8,7 @@ from platewise.jobs import baskets, load
 from platewise.jobs.incremental import LatestRatings, UserIds
 from platewise.jobs.recommend import run_recommender
 from platewise.jobs.sentiment import run_sentiment
+from platewise.operators.recommender import Recommender
 from platewise.operators.rules import rules_as_text
 from platewise.plans import baskets_sql, quality_sql, recommendations_sql
 from platewise.plans.dataset import Dataset
@@ -40,6 +41,13 @@ def test_the_recommender_job_writes_ordered_lists_and_reports(spark, data_dir, e
     assert order == sorted(order)
 
 
+def test_tuning_saves_the_winning_model(spark, exports, tmp_path):
+    inputs = [part for pair in zip(("--businesses", "--reviews", "--users"), exports) for part in pair]
+    cli.main(["tune", *inputs, "--output", str(tmp_path / "out"), "--ranks", "4", "--regs", "5", "0.3"])
+    assert rows(spark.read.parquet(str(tmp_path / "out/trials")).select("reg", "is_best")) == [(0.3, True), (5, False)]
+    assert Recommender.load(spark, str(tmp_path / "out/model")).rank == 4
+
+
 def test_the_sentiment_job_writes_scores_terms_and_reports(spark, data_dir, exports, tmp_path):
     report = run_sentiment(spark, *exports[:2], str(tmp_path / "out"), k=5)
     assert_matches_sql(report.funnel, quality_sql.REVIEW_FUNNEL_COUNTS, data_dir)

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators.joins import balanced_join
-from platewise.operators.ranking import dense_ids, first_rows, running_totals, top_k_per_group
+from platewise.operators.ranking import dense_ids, first_distinct_rows, first_rows, running_totals, top_k_per_group
 from platewise.operators.splits import train_test_split
 from platewise.plans.dataset import Dataset
 from tests.support import assert_same_rows, configured, plan_of, rows
@@ -89,6 +89,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark):
     assert "TakeOrderedAndProject" in plan_of(overall)
 
 
+@pytest.mark.parametrize("n_copies", [2, 500])
+def test_copies_never_shorten_a_preview(table, n_copies):
+    numbers = table([(0,)] * n_copies + [(number,) for number in range(100)], "number int")
+    assert rows(first_distinct_rows(numbers, 3, ["number"])) == [(0, 1), (1, 2), (2, 3)]
+
+
 def test_a_split_depends_only_on_seed_and_key(spark):
     keys = spark.range(2_000)
     train, heldout = map(rows, train_test_split(keys, "id", seed=1))

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from platewise import storage
 from platewise.jobs import load
 from platewise.sources import basket_files, csv_tables
+from platewise.sources.schemas import text_columns
 from platewise.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -36,7 +37,7 @@ AWKWARD_TEXTS = [
 def test_csv_keeps_every_text_unchanged(spark, table, tmp_path):
     records = [(text, str(number), text) for number, text in enumerate([*AWKWARD_TEXTS, None])]
     csv_tables.write_csv_table(table(records, "first string, key string, last string"), str(tmp_path / "csv"))
-    assert_same_rows(csv_tables.read_csv_table(spark, str(tmp_path / "csv"), ["key"]), records)
+    assert_same_rows(csv_tables.read_csv_table(spark, str(tmp_path / "csv"), text_columns("key")), records)
 
 
 def test_columns_are_found_by_name_and_bad_values_become_null(spark, tmp_path):
@@ -60,7 +61,7 @@ def test_files_with_different_headers_fail_rather_than_shift(spark, tmp_path):
     (tmp_path / "a.csv").write_text("key,name\n1,Al\n")
     (tmp_path / "b.csv").write_text("name,key\nBo,2\n")
     with pytest.raises(Exception, match="CSV header does not conform"):
-        csv_tables.read_csv_table(spark, str(tmp_path), ["key"]).collect()
+        csv_tables.read_csv_table(spark, str(tmp_path), text_columns("key")).collect()
 
 
 def test_shards_are_numbered_in_file_order(spark, tmp_path):
