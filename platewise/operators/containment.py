@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from platewise.functions.itemsets import add_item, as_itemset, is_subset
 from platewise.operators.baskets import LOWEST_SUPPORT, explode_items
-from platewise.operators.joins import balanced_join
+from platewise.operators.joins import balanced_join, union_all
 from platewise.operators.pairs import LONG_BASKET
-from platewise.operators.profiling import union_all
 from platewise.parallel import concurrently
 from platewise.storage import materialize
 

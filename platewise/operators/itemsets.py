@@ -22,16 +22,18 @@ from pyspark.sql import functions as F
 
 from platewise.functions.itemsets import add_item, as_itemset
 from platewise.operators.baskets import auto_min_support, explode_items, item_support
-from platewise.operators.joins import balanced_join
+from platewise.operators.joins import balanced_join, union_all
 from platewise.operators.pairs import LONG_BASKET, both_directions, long_basket_pairs, short_basket_pairs
-from platewise.operators.profiling import union_all
-from platewise.parallel import task_count
+from platewise.parallel import TaskSize, task_count
 from platewise.storage import materialize
 
 TASK_BASKETS = 200_000
+_ROWS_PER_TASK = TaskSize(at_least=50_000, at_most=2_000_000)
 
-# Sampling leaves a set at the threshold this many baskets. A 20% error is then over six standard deviations.
+# Sampling leaves a set at the threshold this many baskets. An error of a fifth is then over six standard
+# deviations, so mining the sample a fifth lower misses no such set.
 SAMPLED_SUPPORT = 2_000
+_SAMPLING_SLACK = 0.2
 
 
 def frequent_itemsets(
@@ -79,7 +81,7 @@ def sampled_itemsets(
     rate = sampled_support / threshold
     if rate >= 1:
         return frequent_itemsets(baskets, math.floor(threshold))
-    itemsets = frequent_itemsets(baskets.sample(rate, seed), math.ceil(0.8 * sampled_support))
+    itemsets = frequent_itemsets(baskets.sample(rate, seed), math.ceil((1 - _SAMPLING_SLACK) * sampled_support))
     return itemsets.withColumn("n_baskets", F.rint(F.col("n_baskets") / rate).cast("bigint"))
 
 
@@ -182,7 +184,7 @@ def _finish_in_tasks(rows: DataFrame, min_count: int, n_rows: int) -> DataFrame:
             items = pa.ListArray.from_arrays(offsets, names.dictionary.take(added.ravel()))
             yield pa.record_batch({"prefix": prefixes.dictionary.take(paths[:, 0]), "items": items, "n": counts})
 
-    n_tasks = task_count(rows.sparkSession, n_rows, at_least=50_000, at_most=2_000_000)
+    n_tasks = task_count(rows.sparkSession, n_rows, _ROWS_PER_TASK)
     grouped = rows.select(F.to_json("prefix").alias("prefix"), "items").repartition(n_tasks, "prefix")
     mined = grouped.mapInArrow(finish, "prefix string, items array<string>, n bigint")
     itemset = F.sort_array(F.concat(F.from_json("prefix", "array<string>"), "items"))

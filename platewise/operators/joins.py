@@ -1,9 +1,10 @@
-"""The equi-join that the other operators share: broadcast when small, salted when not."""
+"""Combining tables: an equi-join that is broadcast when small and salted when not, and stacking."""
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,11 @@ def balanced_join(
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name, keeping equal rows."""
+    return functools.reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
+
+
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     """Tell whether the table's size is within ``limit`` bytes, by default the session's threshold."""
     if limit is None:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.text import contains_phrase, fuse_phrases, ngram_at, ngram_starts, tokenize
 from platewise.functions.values import array_literal
-from platewise.operators.joins import balanced_join
-from platewise.operators.profiling import union_all
+from platewise.operators.joins import balanced_join, union_all
 from platewise.operators.ranking import dense_ids, first_rows
 from platewise.storage import materialize
 

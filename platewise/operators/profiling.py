@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.reviews import has_votes, is_valid_stars
 from platewise.functions.values import finite_number, is_missing
+from platewise.operators.joins import union_all
 from platewise.operators.ranking import first_rows
 from platewise.operators.reviews import DEFAULT_CATEGORY, DEFAULT_CITY, businesses_in_scope, join_businesses
 
 _CAN_HOLD_NAN = ("string", "float", "double")
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables by column name, keeping equal rows."""
-    return functools.reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
-
-
 def null_profile(df: DataFrame) -> DataFrame:
     """Count each column's null or ``NaN`` values in one pass: ``column_name, n_rows, n_missing``."""
 

@@ -19,7 +19,7 @@ from platewise.operators.metrics import regression_metrics
 from platewise.operators.ranking import dense_ids
 from platewise.operators.reviews import join_businesses_and_users
 from platewise.operators.top_matches import approximate_top_matches, dot_product, top_matches
-from platewise.parallel import concurrently, task_count
+from platewise.parallel import TaskSize, concurrently, task_count
 from platewise.storage import materialize
 
 RANK = 10
@@ -30,6 +30,7 @@ GRID_RANKS = (10, 20)
 GRID_REGULARISATIONS = (0.01, 0.3, 0.8)
 
 RATINGS_PER_ID = 250_000
+_RATINGS_PER_BLOCK = TaskSize(at_least=10_000, at_most=10_000_000)
 
 
 @dataclass(frozen=True)
@@ -129,7 +130,7 @@ class RatingMatrix:
             user_factors = item_factors = spark.createDataFrame([], "id int, features array<float>")
         else:
             als = ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, nonnegative=True)
-            als.setNumBlocks(task_count(spark, self.n_ratings, at_least=10_000, at_most=10_000_000))
+            als.setNumBlocks(task_count(spark, self.n_ratings, _RATINGS_PER_BLOCK))
             model = als.fit(self.cells)
             user_factors, item_factors = model.userFactors, model.itemFactors
         users, restaurants = concurrently(

@@ -18,6 +18,7 @@ from platewise.functions.reviews import (
     review_status,
     sentiment_label,
 )
+from platewise.functions.text import normalize_text
 from platewise.functions.values import finite_number, whole_number
 from platewise.operators.joins import balanced_join
 from platewise.storage import materialize
@@ -127,6 +128,11 @@ def documents_of(reviews: DataFrame, businesses: DataFrame | None, neutral: floa
     return distinct_reviews(documents if businesses is None else reviews_in_scope(documents, businesses))
 
 
+def normalized(documents: DataFrame) -> DataFrame:
+    """Lower-case and clean the ``text`` column, as the phrase and term operators expect."""
+    return documents.withColumn("text", normalize_text("text"))
+
+
 def likes_of(reviews: DataFrame, businesses: DataFrame, liked: Sequence[float] = LIKED_STARS) -> DataFrame:
     """Give the basket input: ``user_id`` and the business's columns for each review with ``liked`` stars."""
     likes = filter_rating_in(drop_incomplete(reviews, ("user_id", *VOTE_COLUMNS)), liked)

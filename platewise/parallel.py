@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import NamedTuple, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,19 +15,22 @@ T = TypeVar("T")
 MAX_CONCURRENT_JOBS = 6
 
 
+class TaskSize(NamedTuple):
+    """How much work makes a task worth starting, and how much it can hold."""
+
+    at_least: int
+    at_most: int
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def task_count(spark: SparkSession, size: int, *, at_least: int, at_most: int) -> int:
-    """Choose a number of tasks for MLlib, whose stages adaptive execution cannot resize.
-
-    Every core is used once each task gets ``at_least`` units of ``size``. More tasks are added
-    whenever one would get more than ``at_most``.
-    """
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // at_least)
-    return max(1, busy_cores, math.ceil(size / at_most))
+def task_count(spark: SparkSession, size: int, per_task: TaskSize) -> int:
+    """Choose a number of tasks for a stage that holds its input in memory, such as those of MLlib."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // per_task.at_least)
+    return max(1, busy_cores, math.ceil(size / per_task.at_most))
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -9,6 +9,7 @@ from platewise.functions.reviews import NEUTRAL_STARS
 from platewise.functions.values import finite_number, whole_number
 from platewise.jobs.load import load_review_records
 from platewise.operators import profiling
+from platewise.operators.joins import union_all
 from platewise.operators.ranking import first_distinct_rows
 from platewise.operators.reviews import (
     accepted_reviews,
@@ -32,7 +33,7 @@ def table_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the null or ``NaN`` values in every column of the three raw tables."""
     data = Dataset(spark, data_dir)
     tables = {"businesses": data.businesses, "reviews": data.reviews, "reviewers": data.users}
-    return profiling.union_all(
+    return union_all(
         profiling.null_profile(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
     )
 

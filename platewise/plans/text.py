@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from platewise.functions.text import ngrams, normalize_text, remove_stop_words, strip_punctuation, tokenize
 from platewise.operators import phrases, sketches, tfidf
 from platewise.operators.keywords import group_keywords
-from platewise.operators.sentiment import fit_features, normalized
+from platewise.operators.reviews import normalized
+from platewise.operators.sentiment import fit_features
 from platewise.plans.dataset import Dataset
 from platewise.storage import materialize
 

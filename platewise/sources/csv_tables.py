@@ -10,8 +10,14 @@ from platewise.functions.reviews import VOTE_COLUMNS
 from platewise.functions.values import calendar_date, finite_number, whole_number
 from platewise.sources.schemas import BUSINESS_EXPORT, REVIEW_EXPORT, text_columns
 
-# RFC 4180: quotes are escaped by doubling, backslashes are ordinary, and spaces belong to the value.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180: quotes are escaped by doubling, no other character escapes, and spaces belong to the value.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, multiline: bool = True) -> DataFrame:

@@ -10,6 +10,7 @@ from platewise.operators.joins import balanced_join
 from platewise.operators.ranking import dense_ids, first_distinct_rows, first_rows, running_totals, top_k_per_group
 from platewise.operators.splits import train_test_split
 from platewise.plans.dataset import Dataset
+from platewise.storage import checkpoint_folder
 from tests.support import assert_same_rows, configured, plan_of, rows
 
 
@@ -38,6 +39,17 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
     assert max(per_task) <= 4_000
 
 
+@pytest.mark.usefixtures("no_broadcast", "many_ranges")
+def test_a_recomputed_task_sends_each_row_to_the_same_place(spark):
+    def placement(seed):
+        facts = spark.range(0, 8_000, numPartitions=4).withColumn("key", F.col("id") % 2)
+        reordered = facts.sortWithinPartitions(F.rand(seed)).checkpoint()
+        return balanced_join(reordered, spark.range(2).toDF("key"), "key").withColumn("task", F.spark_partition_id())
+
+    checkpoint_folder(spark)
+    assert_same_rows(placement(1), placement(2))
+
+
 def test_only_a_table_within_the_limit_is_broadcast(spark):
     facts = spark.range(10_000).toDF("key")
     with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"):

@@ -30,6 +30,7 @@ AWKWARD_TEXTS = [
     "#no comment",
     "\ufeffmark 竹云 🍜",
     "null",
+    "nul, \x00 and \x1a",
     "long " * 50_000,
 ]
 
