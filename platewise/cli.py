@@ -1,4 +1,4 @@
-"""The command line: one subcommand per batch job, with one option per parameter of that job."""
+"""The command line: one subcommand per job, with one option per parameter of that job."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from platewise.jobs import baskets, load, recommend, sentiment
+from platewise.jobs import baskets, follow, load, recommend, sentiment
 from platewise.session import session_builder
 
 JOBS = {
@@ -21,6 +21,9 @@ JOBS = {
     "export-city-baskets": baskets.export_city_baskets,
     "mine-rules": baskets.mine_rules,
     "reviews-to-rules": baskets.reviews_to_rules,
+    "ingest-reviews": follow.ingest_reviews,
+    "follow-reviews": follow.follow_reviews,
+    "follow-baskets": follow.follow_baskets,
 }
 
 OPTIONS = {
@@ -32,6 +35,11 @@ OPTIONS = {
     "baskets_path": ("--baskets", {"help": "folder for the exported baskets"}),
     "basket_paths": ("--baskets", {"nargs": "+", "help": "basket text files, folders or globs"}),
     "output_path": ("--output", {"help": "folder to write, which must not exist"}),
+    "inbox_path": ("--inbox", {"help": "folder in which Parquet files arrive"}),
+    "state_path": ("--state", {"help": "folder of the stream's tables and checkpoint; reuse it to resume"}),
+    "model_path": ("--model", {"help": "folder of a saved classifier"}),
+    "table": ("--table", {"choices": list(follow.CITY_TABLES), "help": "the table to keep current"}),
+    "interval": ("--interval", {"help": "time between batches, such as '1 minute'; catch up and stop if unset"}),
     "category": ("--category", {"help": "text that a business's categories must contain"}),
     "city": ("--city", {"help": "text that a business's city must contain"}),
     "k": ("--top", {"type": int, "help": "length of each list"}),
@@ -47,7 +55,7 @@ OPTIONS = {
 def build_parser() -> argparse.ArgumentParser:
     """Describe every job. Defaults come from the jobs' own signatures, so the two cannot drift apart."""
     parser = argparse.ArgumentParser(prog="platewise", description="Restaurant review analytics on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="command", required=True)
     for name, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]
         command = commands.add_parser(
@@ -67,4 +75,3 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     command = arguments.pop("command")
     JOBS[command](session_builder(f"platewise {command}").getOrCreate(), **arguments)
-    print(f"Wrote {arguments['output_path']}")

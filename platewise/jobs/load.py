@@ -42,7 +42,7 @@ def load_users(spark: SparkSession, csv_path: str, output_path: str) -> DataFram
 
 
 def load_review_records(spark: SparkSession, records_path: str, output_path: str) -> SortedRecords:
-    """Sort a Parquet table of raw review records into ``accepted`` and ``quarantine``.
+    """Sort a Parquet table of raw review records into an accepted and a quarantined table.
 
     Accepted records are fully typed. Quarantined ones keep their raw text and the reason.
     """

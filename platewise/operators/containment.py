@@ -58,8 +58,19 @@ def itemset_support(itemsets: DataFrame, baskets: DataFrame, out: str = "n_baske
 def extend_itemsets(itemsets: DataFrame, baskets: DataFrame, min_count: int = LOWEST_SUPPORT) -> DataFrame:
     """Give ``itemset, n_baskets`` for the sets one item larger than a given one that enough baskets hold.
 
-    The added item comes from the baskets that hold the set, not from the list of all items.
+    The added item comes from the baskets that hold the set, not from the list of all items. Fewer than
+    ``min_count`` baskets cannot support a set alone, so that many outsized ones propose no items and are
+    only counted afterwards.
     """
+    size = F.size("items")
+    longest = [n for (n,) in baskets.select(size.alias("n")).orderBy(F.desc("n")).limit(min_count).collect()]
+    if longest and longest[0] > max(longest[-1], LONG_BASKET):
+        proposed = _count_extensions(itemsets, baskets.where(size <= longest[-1]), min_count=1)
+        return itemset_support(materialize(proposed.select("itemset")), baskets).where(F.col("n_baskets") >= min_count)
+    return _count_extensions(itemsets, baskets, min_count)
+
+
+def _count_extensions(itemsets: DataFrame, baskets: DataFrame, min_count: int) -> DataFrame:
     matches = match_itemsets(itemsets, distinct_baskets(baskets))
     added = matches.select("itemset", "n_copies", F.explode(F.array_except("items", "itemset")).alias("item"))
     counts = added.groupBy("itemset", "item").agg(F.sum("n_copies").alias("n_baskets"))

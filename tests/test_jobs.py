@@ -1,5 +1,7 @@
 """The end-to-end jobs, from CSV files to their output folders."""
 
+import shutil
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,10 +11,15 @@ from platewise.jobs.incremental import LatestRatings, UserIds
 from platewise.jobs.recommend import run_recommender
 from platewise.jobs.sentiment import run_sentiment
 from platewise.operators.recommender import Recommender
+from platewise.operators.reviews import accepted_reviews
 from platewise.operators.rules import rules_as_text
+from platewise.operators.sentiment import SentimentModel
 from platewise.plans import baskets_sql, quality_sql, recommendations_sql
 from platewise.plans.dataset import Dataset
 from platewise.sources.csv_tables import write_csv_table
+from platewise.streaming.baskets import PairRules
+from platewise.streaming.ingest import ReviewIngest
+from platewise.streaming.sentiment import SentimentScores
 from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql, utc
 
 
@@ -90,6 +97,42 @@ def test_the_command_line_mines_several_shards_as_one(spark, tmp_path):
     assert rows(spark.read.parquet(str(tmp_path / "rules"))) == [(("B",), ("A",), 2, 2, 100.0)]
 
 
+@pytest.fixture
+def inbox(tmp_path):
+    """An empty folder for arriving files."""
+    (tmp_path / "inbox").mkdir()
+    return str(tmp_path / "inbox")
+
+
+def test_the_command_line_ingests_arriving_reviews(spark, small_dir, inbox, tmp_path):
+    data, state = Dataset(spark, small_dir), str(tmp_path / "state")
+    shutil.copy(data.path("reviews"), inbox)
+    cli.main(["ingest-reviews", "--inbox", inbox, "--state", state])
+    assert ReviewIngest(spark, state).accepted.read().count() == accepted_reviews(data.reviews).distinct().count()
+
+
+def test_the_command_line_follows_arriving_baskets(spark, small_dir, inbox, tmp_path):
+    state = str(tmp_path / "state")
+    shutil.copy(Dataset(spark, small_dir).path("basket_lines"), inbox)
+    cli.main(["follow-baskets", "--inbox", inbox, "--state", state])
+    set_sizes = run_sql(baskets_sql.FREQUENT_ITEMSETS, small_dir)["set_size"].to_pylist()
+    assert PairRules(spark, state).rules().count() == 2 * set_sizes.count(2)
+
+
+def test_following_scores_needs_a_model_only_once(spark, table, small_dir, inbox, tmp_path):
+    data, state, model = Dataset(spark, small_dir), str(tmp_path / "state"), str(tmp_path / "model")
+    weights = table([("great", 9, 1.0, 1.0)], "term string, df bigint, idf double, weight double")
+    SentimentModel(table([], "rank int, phrase string"), weights).save(model)
+    command = ["follow-reviews", "--table", "scores", "--inbox", inbox, "--state", state]
+    command += ["--businesses", data.path("businesses"), "--format", "parquet"]
+    with pytest.raises(ValueError, match="saved classifier"):
+        cli.main(command)
+    cli.main([*command, "--model", model])
+    shutil.copy(data.path("reviews"), inbox)
+    cli.main(command)
+    assert rows(SentimentScores(spark, state).scores.read().select("prediction").distinct()) == [(0,), (1,)]
+
+
 def test_user_ids_never_change_and_a_batch_can_be_loaded_again(spark, table, tmp_path):
     authors = {2016: ["b", "a", None, "b"], 2017: ["a", "B", "c"], 2018: [], 2019: ["A"]}
     for year in (2016, 2017, 2017, 2018, 2019, 2016):

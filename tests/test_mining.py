@@ -142,3 +142,13 @@ def test_matches_equal_testing_every_pair(table, as_baskets, limits):
     matches = containment.match_itemsets(chosen, as_baskets(baskets), **limits)
     expected = {(itemset, key) for itemset in sets for key, basket in enumerate(baskets) if set(itemset) <= set(basket)}
     assert_same_rows(matches.select("itemset", "line_id"), expected)
+
+
+def test_a_giant_basket_counts_towards_extensions_without_proposing_them(table, as_baskets):
+    baskets = random_baskets(8)
+    names = sorted({item for basket in baskets for item in basket})
+    baskets.append(names[1:] + [f"n{number}" for number in range(5_000)])
+    chosen = table([([name],) for name in baskets[-1]], "itemset array<string>")
+    supported = count_pairs([*baskets[:-1], names[1:]])
+    expected = [(pair, count) for pair, count in supported.items() if pair[0] < pair[1] and count >= 2]
+    assert_same_rows(containment.extend_itemsets(chosen, as_baskets(baskets)), expected)
