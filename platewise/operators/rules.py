@@ -81,14 +81,15 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, k: int = 10) -> DataFram
     """Rank for each basket the ``k`` items it lacks that its most confident rules lead to.
 
     The result has the baskets' other columns and ``rank, item, confidence_pct``; ties go by item.
-    Equal baskets are worked out once.
+    Equal baskets are worked out once, under a digest that crosses the shuffles in place of their items.
     """
     outcomes = materialize(
         rules.select(F.col("antecedent").alias("itemset"), F.explode("consequent").alias("item"), "confidence_pct")
     )
     baskets = baskets.withColumn("items", as_itemset("items"))
-    matches = match_itemsets(outcomes, baskets.select("items").distinct())
+    baskets = baskets.withColumn("digest", F.unhex(F.sha2(F.to_json("items"), 256)))
+    matches = match_itemsets(outcomes, baskets.select("digest", "items").distinct())
     lacking = balanced_join(matches, outcomes, "itemset").where(~F.array_contains("items", F.col("item")))
-    best = lacking.groupBy("items", "item").agg(F.max("confidence_pct").alias("confidence_pct"))
-    ranked = materialize(top_k_per_group(best, ["items"], k, [F.desc("confidence_pct"), "item"]))
-    return balanced_join(baskets, ranked, "items").drop("items")
+    best = lacking.groupBy("digest", "item").agg(F.max("confidence_pct").alias("confidence_pct"))
+    ranked = materialize(top_k_per_group(best, ["digest"], k, [F.desc("confidence_pct"), "item"]))
+    return balanced_join(baskets.drop("items"), ranked, "digest").drop("digest")
