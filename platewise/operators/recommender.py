@@ -98,7 +98,10 @@ class RatingMatrix:
 
     @classmethod
     def of(cls, ratings: DataFrame, ratings_per_id: int = RATINGS_PER_ID) -> RatingMatrix:
-        """Number the users and the restaurants of ``ratings`` from 1, in the order of their keys."""
+        """Number the users and the restaurants of ``ratings`` from 1, in the order of their keys.
+
+        This takes several passes, so ``ratings`` should be a stored table.
+        """
 
         def number(key: str) -> DataFrame:
             counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
