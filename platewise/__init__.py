@@ -1,3 +1,11 @@
 """Restaurant review analytics on Spark: recommendations, sentiment and association rules."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The NumPy and Arrow kernels that run inside tasks travel with those tasks, so executors need not install
+# this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -22,6 +22,19 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def quoted(name: str) -> str:
+    """Refer to a column by its exact name, even if that holds a dot."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """Name a working column so that it hides none of the table's own."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def finite_number(value: ColumnOrName) -> Column:
     """Read a double. ``4``, ``4.0`` and `` 4`` are one number; ``NaN``, ``1e999`` and ``4d`` are null."""
     text = as_column(value).cast("string")

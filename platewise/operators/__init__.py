@@ -1,9 +1 @@
 """Transformations from DataFrames to DataFrames. None of them knows where its input is stored."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The few Arrow helpers that run inside tasks travel with those tasks, so executors need not install
-# this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

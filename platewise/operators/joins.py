@@ -8,16 +8,17 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from platewise.functions.values import array_literal
+from platewise.functions.values import array_literal, quoted, unused_name
 from platewise.parallel import shuffle_partitions
 
 SALTED_KEYS = 100
 ROWS_PER_SALT = 1_000
 STREAM_SALTS = 16
 
-_SALT = "_salt"
 _SALTS_PER_PARTITION = 4
+_FIELD_BYTES = 8
 
 
 def balanced_join(
@@ -27,15 +28,16 @@ def balanced_join(
     how: str = "inner",
     *,
     broadcast_bytes: int | None = None,
-    count_keys_in: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``facts``, in which a key may hold any share of the rows, to the smaller ``table``.
 
     ``table`` is broadcast if it is within ``broadcast_bytes``, by default the session's threshold.
-    Otherwise a pass over the key columns of ``facts``, or of the cheaper ``count_keys_in``, finds the
-    ``SALTED_KEYS`` commonest keys. Their facts are spread over the shuffle partitions and only their
-    table rows are copied. Any other key holds at most a hundredth of the facts, which adaptive execution
-    can split further. A stream cannot be counted ahead, so all its keys are spread ``STREAM_SALTS`` ways.
+    Otherwise the facts of the ``SALTED_KEYS`` commonest keys are spread over the shuffle partitions, and
+    only those keys' table rows are copied. Any other key holds at most a hundredth of the facts, which
+    adaptive execution can split further. Finding the keys takes a pass over ``facts``, unless
+    ``key_counts`` already gives the key columns with a ``count``, which may be an estimate. A stream
+    cannot be counted ahead, so all its keys are spread ``STREAM_SALTS`` ways.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Filter ``facts`` before the call:
     Spark does not push later filters through the salt.
@@ -45,14 +47,17 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, broadcast_bytes):
         return facts.join(F.broadcast(table), keys, how)
+    if _estimated_bytes(table) <= _broadcast_threshold(table):
+        # Spark would broadcast the table for its compressed size.
+        table = table.hint("merge")
 
-    counted = facts if count_keys_in is None else count_keys_in
-    n_salts = F.lit(STREAM_SALTS) if facts.isStreaming else _salts_per_key(counted, keys)
+    n_salts = F.lit(STREAM_SALTS) if facts.isStreaming else _salts_per_key(facts, keys, key_counts)
     if n_salts is None:
         return facts.join(table, keys, how)
-    salted = facts.withColumn(_SALT, F.pmod(_repeatable_draw(facts, keys), n_salts))
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted.join(copied, [*keys, _SALT], how).drop(_SALT)
+    salt = unused_name(table, unused_name(facts, "_salt"))
+    salted = facts.withColumn(salt, F.pmod(_repeatable_draw(facts, keys), n_salts))
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -61,18 +66,49 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
-    """Tell whether the table's size is within ``limit`` bytes, by default the session's threshold."""
-    if limit is None:
-        limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    """Tell whether the table's rows take at most ``limit`` bytes in memory, by default the session's threshold.
+
+    Spark estimates a table by its compressed files, which can be a fiftieth of that. So a table whose
+    estimate is within the limit is measured as well.
+    """
+    limit = _broadcast_threshold(table) if limit is None else limit
+    if _estimated_bytes(table) > limit:
+        return False
+    row_bytes = _unpacked_bytes(F.struct("*"), table.schema)
+    return (table.coalesce(1).agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+
+
+def _broadcast_threshold(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _unpacked_bytes(value: Column, kind: DataType) -> Column:
+    """Give about the room that a value takes in one of Spark's rows."""
+    field = F.lit(_FIELD_BYTES).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            content = F.octet_length(value)
+        case StructType():
+            content = sum((_unpacked_bytes(value[part.name], part.dataType) for part in kind), F.lit(0))
+        case ArrayType(elementType=inner):
+            content = F.aggregate(value, field, lambda total, element: total + _unpacked_bytes(element, inner))
+        case MapType():
+            content = F.octet_length(value.cast("string"))
+        case _:
+            return field
+    return field + F.coalesce(content, F.lit(0))
 
 
-def _salts_per_key(facts: DataFrame, keys: list[str]) -> Column | None:
+def _salts_per_key(facts: DataFrame, keys: list[str], key_counts: DataFrame | None) -> Column | None:
     """Give the number of ways in which a row's key is spread, or ``None`` if no key needs spreading."""
     # Both sides hash a key under one type, as an int and a bigint of equal value hash differently.
     key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in facts.select(keys).dtypes))
-    counts = facts.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_SALT)
-    hot = dict(counts.orderBy(F.desc("count")).limit(SALTED_KEYS).collect())
+    counts = facts.groupBy(key_hash).count() if key_counts is None else key_counts.select(key_hash, "count")
+    hot = dict(counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count")).limit(SALTED_KEYS).collect())
     if not hot:
         return None
     most = _SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
@@ -87,4 +123,4 @@ def _repeatable_draw(facts: DataFrame, keys: list[str]) -> Column:
     Another id-like column tells different rows apart, and the input partition spreads identical ones.
     """
     others = [name for name, kind in facts.dtypes if name not in keys and kind in ("string", "int", "bigint")]
-    return F.hash(F.spark_partition_id(), *others[:1])
+    return F.hash(F.spark_partition_id(), *map(quoted, others[:1]))

@@ -98,7 +98,7 @@ def join_businesses_and_users(
 ) -> DataFrame:
     """Join each row to its business and its author. By default, rows with an unknown one drop out."""
     located = balanced_join(reviews, businesses, "business_id", how)
-    return balanced_join(located, users, "user_id", how, count_keys_in=reviews)
+    return balanced_join(located, users, "user_id", how, key_counts=reviews.groupBy("user_id").count())
 
 
 def numeric_ratings(reviews: DataFrame) -> DataFrame:

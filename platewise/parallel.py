@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextvars
 import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -33,8 +34,9 @@ def task_count(spark: SparkSession, size: int, per_task: TaskSize) -> int:
     return max(1, busy_cores, math.ceil(size / per_task.at_most))
 
 
-def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
-    """Run independent Spark actions at the same time, in the caller's job group. Results keep their order."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+def concurrently(spark: SparkSession, *actions: Callable[[], T], at_once: int = MAX_CONCURRENT_JOBS) -> list[T]:
+    """Run independent Spark actions side by side, in the caller's job group and scratch scope, keeping their order."""
+    targets = [inheritable_thread_target(spark)(action) for action in actions]
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(contextvars.copy_context().run, target) for target in targets]
         return [future.result() for future in futures]

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
 import functools
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE_FOLDER: contextvars.ContextVar[str | None] = contextvars.ContextVar("scratch_scope", default=None)
+
 
 def materialize(df: DataFrame, schema: StructType | None = None) -> DataFrame:
     """Compute ``df`` once into a scratch table and return that table, read under ``schema`` if given.
@@ -30,8 +35,30 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """Return an unused path in the shared checkpoint folder. Its content lasts until the application ends."""
-    return f"{_scratch_root(spark, checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path in the shared checkpoint folder.
+
+    Its content lasts until the enclosing ``scratch_scope`` ends, or without one until the application does.
+    """
+    folder = _SCOPE_FOLDER.get() or _scratch_root(spark, checkpoint_folder(spark))
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch tables of a block when it ends.
+
+    The block is given a function like ``materialize`` for the results that must outlive it.
+    """
+    outside = contextvars.copy_context()
+    folder = scratch_path(spark, "scope")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    token = _SCOPE_FOLDER.set(folder)
+    try:
+        yield lambda df: outside.copy().run(materialize, df)
+    finally:
+        _SCOPE_FOLDER.reset(token)
+        file_system.delete(location, True)
 
 
 def checkpoint_folder(spark: SparkSession) -> str:
@@ -45,6 +72,8 @@ def checkpoint_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="platewise-")
+        file_system, location = _locate(spark, folder)
+        file_system.deleteOnExit(location)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -70,7 +99,7 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
 
 @functools.cache
 def _scratch_root(spark: SparkSession, folder: str) -> str:
-    """Create this application's own subfolder, the only thing that the library ever removes."""
+    """Create this application's own subfolder, so that nothing else in ``folder`` is ever removed."""
     root = f"{folder.rstrip('/')}/platewise-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, root)
     file_system.mkdirs(location)
