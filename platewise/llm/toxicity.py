@@ -1,8 +1,10 @@
 """Toxicity scores from the votes of the nearest labelled examples, which also serve as evidence.
 
 Nearness is the exact cosine of TF-IDF vectors. Over all words it would measure topic and language, in which
-a few insults are lost. So the vectors span only the words that the examples show to go with toxicity (Yang
-and Pedersen, "A Comparative Study on Feature Selection in Text Categorization", 1997).
+a few insults are lost. So the vectors span only the terms that the examples show to go with toxicity (Yang
+and Pedersen, "A Comparative Study on Feature Selection in Text Categorization", 1997). A term is a word or
+its stem, by which an inflected form is known even if no example holds it. One more term matches any word, so
+that a single doubtful word in a long text differs from a text full of them.
 """
 
 from __future__ import annotations
@@ -18,15 +20,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.values import ColumnOrName
-from platewise.llm.batches import count_values, map_texts, offsets_of, text_or_empty
+from platewise.llm.batches import count_values, map_texts, offsets_of, ranges, text_or_empty
 from platewise.llm.block_max import BlockMaxIndex
 from platewise.llm.calibration import fit_sigmoid, sigmoid
 from platewise.llm.words import letters_only, split_words
 from platewise.operators.ranking import top_k_per_group
 from platewise.storage import materialize, scratch_scope
 
-# A term must be in this many times as large a share of the toxic examples as of the clean ones.
-MIN_LIFT = 4
+# Any start of a word of so many letters may be its stem. The examples show which are, in any language with endings.
+STEM_LETTERS = range(4, 11)
+
+# A term must be in this many times as large a share of the toxic examples as of the clean ones, and its
+# likelihood-ratio statistic must be one that chance gives only once in a thousand.
+MIN_LIFT = 20
+MIN_G = 10.83
+
+ANY_WORD = "*"
 
 _VECTOR = "array<struct<term: int, weight: double>>"
 _VERDICT = "score double, vote double, evidence array<struct<doc_id: long, label: int, similarity: double>>"
@@ -34,7 +43,7 @@ _VERDICT = "score double, vote double, evidence array<struct<doc_id: long, label
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The terms that vectors span, and their inverse document frequencies."""
+    """The terms that vectors span, ``ANY_WORD`` first, and their inverse document frequencies."""
 
     terms: pa.Array
     idf: np.ndarray
@@ -42,9 +51,21 @@ class TermSpace:
     def vectors(self, texts: pa.Array) -> pa.ListArray:
         """Give each text its unit vector of ``(1 + ln tf) * idf``, as a list of ``term, weight``."""
         words, n_words = split_words(letters_only(texts))
-        known = pc.index_in(words, self.terms).fill_null(-1).to_numpy()
-        places = np.flatnonzero(known >= 0)
-        keys, counts = count_values((np.searchsorted(offsets_of(n_words), places, "right") - 1) << 32 | known[places])
+        words = pc.dictionary_encode(words)
+        # Most words are ruled out by their first letters alone.
+        hopeful = np.flatnonzero(pc.is_in(_openings(words.dictionary), _openings(self.terms)))
+        owner, own_terms = terms_of(words.dictionary.take(hopeful))
+        known = pc.index_in(own_terms, self.terms)
+        n_known = np.bincount(hopeful[owner[np.flatnonzero(known.is_valid())]], minlength=len(words.dictionary))
+
+        places = np.flatnonzero((n_known > 0)[words.indices.to_numpy()])
+        word, row = words.indices.to_numpy()[places], np.searchsorted(offsets_of(n_words), places, "right") - 1
+        term = known.drop_null().to_numpy()[ranges(offsets_of(n_known)[word], n_known[word])]
+        keys, counts = count_values(np.repeat(row, n_known[word]) << 32 | term)
+        # Any word counts once more than there are words, so that an empty text has a vector too.
+        starts = np.arange(len(texts)) << 32
+        at = np.searchsorted(keys, starts)
+        keys, counts = np.insert(keys, at, starts), np.insert(counts, at, n_words + 1)
         row, term = keys >> 32, keys.astype(np.int32)
         weight = (1 + np.log(counts)) * self.idf[term]
         weight /= np.sqrt(np.bincount(row, weight**2))[row]
@@ -68,19 +89,20 @@ class ToxicityModel:
         """Give a whole text's ``score`` from 0 to 1, the ``vote`` behind it, and the voters as ``evidence``.
 
         The ``k`` nearest examples vote with their squared cosine, against one full vote for "clean", so that
-        distant neighbours prove little. A null or empty text, like any without a known term, has no neighbours
-        and gets the score of such examples.
+        distant neighbours prove little. Among equal examples, clean ones come first. A null or empty text
+        scores like any other without a telling term.
         """
         return map_texts(text, lambda texts: self.judge(self.space.vectors(texts)), _VERDICT)
 
     def judge(self, vectors: pa.ListArray, own_ids: np.ndarray | None = None) -> pa.StructArray:
         """Score vectors. With ``own_ids`` they are the examples themselves, and none votes on itself."""
         terms, weights = (field.to_numpy() for field in vectors.flatten().flatten())
-        n_found, found = np.zeros(len(vectors), np.int64), [(np.zeros(0, np.int64), np.zeros(0))]
-        for row, (start, stop) in enumerate(itertools.pairwise(offsets_of(vectors.value_lengths().to_numpy()))):
-            if start == stop:
-                continue
-            nearest, cosines = self.index.search(terms[start:stop], weights[start:stop], self.k + (own_ids is not None))
+        n_found, found = np.zeros(len(vectors), np.int64), []
+        k = self.k + (own_ids is not None)
+        of_plain_texts = self.index.search(np.array([0]), np.array([1.0]), k)
+        for row, own in enumerate(itertools.starmap(slice, itertools.pairwise(offsets_of(vectors.value_lengths())))):
+            is_plain = own.stop - own.start == 1
+            nearest, cosines = of_plain_texts if is_plain else self.index.search(terms[own], weights[own], k)
             if own_ids is not None:
                 others = np.flatnonzero(self.ids[nearest] != own_ids[row])[: self.k]
                 nearest, cosines = nearest[others], cosines[others]
@@ -101,7 +123,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
-    k: int = 10,
+    k: int = 15,
     examples_per_label: int = 5000,
     max_terms: int = 1000,
     id_col: str = "doc_id",
@@ -129,7 +151,7 @@ def fit_toxicity_model(
         n_examples = _count_labels(examples)
         space = _term_space(_telling_terms(examples, n_examples, max_terms), texts)
         vectors = materialize(examples.select("id", "label", map_texts("text", space.vectors, _VECTOR).alias("vector")))
-        model = _indexed(space, vectors.where(F.size("vector") > 0).toArrow(), k)
+        model = _indexed(space, vectors.toArrow(), k)
         if not n_examples.any():
             return replace(model, intercept=-math.inf)
 
@@ -144,55 +166,68 @@ def fit_toxicity_model(
     return replace(model, slope=slope, intercept=intercept)
 
 
+def terms_of(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """List each word, followed by its stems with a hyphen. Give the position of each term's word, and the terms."""
+    hyphen, nothing = (pa.scalar(text, words.type) for text in ("-", ""))
+    lengths = pc.utf8_length(words).to_numpy()
+    owners, terms = [np.arange(len(words))], [words]
+    for n in STEM_LETTERS:
+        owners.append(np.flatnonzero(lengths >= n))
+        stems = pc.utf8_slice_codeunits(words.take(owners[-1]), 0, n)
+        terms.append(pc.binary_join_element_wise(stems, hyphen, nothing))
+    order = np.argsort(np.concatenate(owners), kind="stable")
+    return np.concatenate(owners)[order], pa.concat_arrays(terms).take(order)
+
+
+def _openings(terms: pa.Array) -> pa.Array:
+    return pc.utf8_slice_codeunits(terms, 0, min(STEM_LETTERS))
+
+
 def _count_labels(labelled: DataFrame) -> np.ndarray:
     return np.array(labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
 
 
 def _telling_terms(examples: DataFrame, n_examples: np.ndarray, max_terms: int) -> list[str]:
-    """Choose the terms most surely tied to the toxic label, by the likelihood-ratio statistic G.
-
-    Among n unrelated terms the largest G is about ``2 ln n``, so a term must do better than that.
-    """
+    """Choose the terms most surely tied to the toxic label, by the likelihood-ratio statistic G."""
     n_clean, n_toxic = map(int, n_examples)
     if not n_clean or not n_toxic:
         return []
 
-    def words_of(texts: pa.Array) -> pa.Array:
+    def all_terms(texts: pa.Array) -> pa.Array:
         words, n_words = split_words(letters_only(texts))
-        return pa.ListArray.from_arrays(offsets_of(n_words).astype(np.int32), words.cast(pa.string()))
+        owner, terms = terms_of(words)
+        offsets = np.searchsorted(owner, offsets_of(n_words)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, terms.cast(pa.string()))
 
     def log_likelihood(*counts: Column) -> Column:
         return sum(F.when(count > 0, count * F.log(count / sum(counts))).otherwise(0.0) for count in counts)
 
-    words = examples.select("label", map_texts("text", words_of, "array<string>").alias("words"))
-    holders = words.select("label", F.explode(F.array_distinct("words")).alias("term")).groupBy("term")
-    holders = materialize(holders.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
+    terms = examples.select("label", map_texts("text", all_terms, "array<string>").alias("terms"))
+    holders = terms.select("label", F.explode(F.array_distinct("terms")).alias("term")).groupBy("term")
+    holders = holders.agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     scored = holders.withColumn("g", 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean))))
-    by_chance = 2 * math.log(max(holders.count(), 1))
-    telling = scored.where((F.col("g") > by_chance) & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
+    telling = scored.where((F.col("g") > MIN_G) & (toxic / n_toxic >= MIN_LIFT * clean / n_clean))
     return [row.term for row in telling.orderBy(F.desc("g"), "term").limit(max_terms).collect()]
 
 
 def _term_space(terms: list[str], texts: DataFrame) -> TermSpace:
     """Count the documents, and those that hold each term, in one pass over the corpus."""
-    space = TermSpace(pa.array(terms, pa.large_string()), np.ones(len(terms)))
-    if not terms:
-        return space
-    any_term = -1
+    space = TermSpace(pa.array([ANY_WORD, *terms], pa.large_string()), np.ones(1 + len(terms)))
     vectors = texts.select(map_texts("text", space.vectors, _VECTOR).alias("vector"))
-    holders = vectors.select(F.explode(F.array_append("vector.term", any_term)).alias("term")).groupBy("term").count()
-    holders = dict(holders.collect())
-    frequencies = np.array([holders.get(term, 0) for term in range(len(terms))])
-    return replace(space, idf=1 + np.log((1 + holders[any_term]) / (1 + frequencies)))
+    holders = dict(vectors.select(F.explode("vector.term").alias("term")).groupBy("term").count().collect())
+    frequencies = np.array([holders.get(term, 0) for term in range(len(space.terms))])
+    return replace(space, idf=1 + np.log((1 + frequencies[0]) / (1 + frequencies)))
 
 
 def _indexed(space: TermSpace, examples: pa.Table, k: int) -> ToxicityModel:
     """Index examples in the order of their terms, which puts alike ones into one block."""
-    terms_of = [[entry["term"] for entry in vector.as_py()] for vector in examples["vector"]]
-    ids = examples["id"].to_pylist()
-    examples = examples.take(np.array(sorted(range(len(ids)), key=lambda row: (terms_of[row], ids[row])), np.int64))
+    places = [
+        ([entry["term"] for entry in vector.as_py()], vector[0]["weight"].as_py(), label.as_py(), own_id.as_py())
+        for own_id, label, vector in zip(*examples.columns)
+    ]
+    examples = examples.take(np.array(sorted(range(len(places)), key=places.__getitem__), np.int64))
     vectors = examples["vector"].combine_chunks()
     terms, weights = (field.to_numpy() for field in vectors.flatten().flatten())
     index = BlockMaxIndex(pc.list_parent_indices(vectors).to_numpy(), terms, weights, len(space.terms))
