@@ -43,8 +43,8 @@ def remove_boilerplate(
     lines = F.split(text_col, "\n")
     # Each page also counts once under the null line, which gives the host's total in the same pass.
     on_page = F.array_distinct(F.array_append(F.coalesce(F.transform(lines, _line_hash), F.array()), F.lit(None)))
-    counts = docs.select(F.col(host_col).alias("host"), F.explode(on_page).alias("line")).groupBy("host", "line").count()
-    counts = materialize(counts.where(F.col("count") >= min_pages))
+    held = docs.select(F.col(host_col).alias("host"), F.explode(on_page).alias("line"))
+    counts = materialize(held.groupBy("host", "line").count().where(F.col("count") >= min_pages))
     totals = counts.where(F.col("line").isNull()).select("host", F.col("count").alias("n_pages"))
     host_sizes = totals.toDF("host", "count")
     frequent = balanced_join(counts.dropna(), totals, "host", key_counts=host_sizes)

@@ -92,12 +92,14 @@ def find_secrets(
     named = docs.select(id_col, text_or_empty(text_col), owner_col, repository_col)
     named = named.toDF("id", "text", "owner", "repository")
     spans = F.concat(*(_spans(F.col("text"), rule, place) for place, rule in enumerate(rules)))
-    found = materialize(named.select("id", F.xxhash64("text").alias("text_hash"), "owner", "repository", F.inline(spans)))
+    text_hash = F.xxhash64("text").alias("text_hash")
+    found = materialize(named.select("id", text_hash, "owner", "repository", F.inline(spans)))
 
     # Each step adds up within tasks first, so the most copied secret is no hot key.
     per_repository = found.groupBy("secret_sha256", "owner", "repository").count()
-    per_owner = per_repository.groupBy("secret_sha256", "owner").agg(F.count("*").alias("n"), F.sum("count").alias("all"))
-    spread = per_owner.groupBy("secret_sha256").agg(F.count("*"), F.sum("n"), F.sum("all"))
+    figures = F.count("*").alias("n_repositories"), F.sum("count").alias("count")
+    per_owner = per_repository.groupBy("secret_sha256", "owner").agg(*figures)
+    spread = per_owner.groupBy("secret_sha256").agg(F.count("*"), F.sum("n_repositories"), F.sum("count"))
     spread = materialize(spread.toDF("secret_sha256", "n_owners", "n_repositories", "count"))
 
     is_example = (F.col("n_owners") >= example_owners) & (F.col("n_repositories") >= example_repositories)
