@@ -13,6 +13,9 @@ from platewise.functions.values import ColumnOrName, as_column
 
 VOTE_COLUMNS = ("useful", "funny", "cool")
 
+# A typed table cannot hold a vote that is no number, so it records in this column that all votes were there.
+VOTES_FLAG = "has_votes"
+
 # Star values: the one that marks a shifted CSV record, those that count as a like, and the label borders.
 EXCLUDED_STARS = (8,)
 LIKED_STARS = (3, 4, 5)
@@ -22,9 +25,11 @@ POSITIVE_FROM = 4
 ACCEPTED = "ok"
 
 
-def has_votes(columns: Sequence[str] = VOTE_COLUMNS) -> Column:
-    """Tell whether every vote field is present. A record that was cut short lacks them."""
-    return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in columns))
+def has_votes(columns: Sequence[str] = ()) -> Column:
+    """Tell whether every vote field was present, in a table of these ``columns``. A cut-off record lacks them."""
+    if VOTES_FLAG in columns:
+        return F.col(VOTES_FLAG)
+    return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in VOTE_COLUMNS))
 
 
 def is_valid_stars(stars: ColumnOrName, exclude: Sequence[float] = EXCLUDED_STARS) -> Column:
@@ -33,9 +38,9 @@ def is_valid_stars(stars: ColumnOrName, exclude: Sequence[float] = EXCLUDED_STAR
     return (stars > 0) & ~stars.isin(*exclude)
 
 
-def review_status(stars: ColumnOrName) -> Column:
+def review_status(stars: ColumnOrName, columns: Sequence[str] = ()) -> Column:
     """Name the first check that a review with numeric ``stars`` fails, or ``ok``."""
-    return F.when(~has_votes(), "incomplete").when(is_valid_stars(stars), ACCEPTED).otherwise("bad_stars")
+    return F.when(~has_votes(columns), "incomplete").when(is_valid_stars(stars), ACCEPTED).otherwise("bad_stars")
 
 
 def sentiment_label(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 ColumnOrName = Column | str
 
@@ -76,3 +77,10 @@ def nine_decimals(value: ColumnOrName) -> Column:
 def array_literal(values: Sequence, element_type: str) -> Column:
     """Build a constant array in one call to the JVM, where ``lit`` would make one per element."""
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
+def table_literal(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Build a small table that is read without starting Python workers, as ``createDataFrame`` would."""
+    layout = StructType.fromDDL(schema)
+    records = array_literal([dict(zip(layout.names, row, strict=True)) for row in rows], layout.simpleString())
+    return spark.range(0, 1, 1, 1).select(F.inline(records))

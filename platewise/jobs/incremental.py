@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from platewise.functions.values import finite_number, utc_date
 from platewise.operators.ranking import dense_ids
 from platewise.sources.stored_table import StoredTable
+from platewise.storage import materialize, scratch_scope
 
 _PAIR = ["user_id", "business_id"]
 
@@ -54,7 +55,8 @@ class LatestRatings:
         """
         version = F.struct("posted_at", "review_id", "rating")
         rated = reviews.withColumn("rating", finite_number("stars")).dropna(subset=[*_PAIR, "rating"])
-        offered = rated.groupBy(*_PAIR).agg(F.max(version).alias("offered"))
-        stored = self.table.read().select(*_PAIR, version.alias("stored"))
-        is_newer = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
-        self.table.commit(offered.join(stored, _PAIR, "left").where(is_newer).select(*_PAIR, "offered.*"))
+        with scratch_scope(reviews.sparkSession):
+            offered = materialize(rated.groupBy(*_PAIR).agg(F.max(version).alias("offered")))
+            stored = self.table.read(only=offered).select(*_PAIR, version.alias("stored"))
+            is_newer = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
+            self.table.commit(offered.join(stored, _PAIR, "left").where(is_newer).select(*_PAIR, "offered.*"))

@@ -93,7 +93,7 @@ def _unpacked_bytes(value: Column, kind: DataType) -> Column:
         case StringType() | BinaryType():
             content = F.octet_length(value)
         case StructType():
-            content = sum((_unpacked_bytes(value[part.name], part.dataType) for part in kind), F.lit(0))
+            return sum((_unpacked_bytes(value[part.name], part.dataType) for part in kind), F.lit(0))
         case ArrayType(elementType=inner):
             content = F.aggregate(value, field, lambda total, element: total + _unpacked_bytes(element, inner))
         case MapType():

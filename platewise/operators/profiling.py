@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.reviews import has_votes, is_valid_stars
+from platewise.functions.reviews import VOTES_FLAG, has_votes, is_valid_stars
 from platewise.functions.values import finite_number, is_missing
 from platewise.operators.joins import union_all
 from platewise.operators.ranking import first_rows
@@ -28,7 +28,7 @@ def null_profile(df: DataFrame) -> DataFrame:
             F.count_if(missing).alias("n_missing"),
         )
 
-    profiles = F.array(*(profile(name, data_type) for name, data_type in df.dtypes))
+    profiles = F.array(*(profile(name, data_type) for name, data_type in df.dtypes if name != VOTES_FLAG))
     return df.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
@@ -63,8 +63,8 @@ def funnel_counts(
     }
     per_business = reviews.groupBy("business_id").agg(
         F.count("*").alias("n_reviews"),
-        F.count_if(has_votes()).alias("n_complete"),
-        F.count_if(has_votes() & is_valid_stars(finite_number("stars"))).alias("n_valid"),
+        F.count_if(has_votes(reviews.columns)).alias("n_complete"),
+        F.count_if(has_votes(reviews.columns) & is_valid_stars(finite_number("stars"))).alias("n_valid"),
     )
     scope = businesses_in_scope(businesses, category, city).select("business_id", F.lit(1).alias("chosen"))
     review_stages = {

@@ -12,7 +12,6 @@ from platewise.functions.reviews import (
     ACCEPTED,
     EXCLUDED_STARS,
     LIKED_STARS,
-    VOTE_COLUMNS,
     has_votes,
     is_valid_stars,
     review_status,
@@ -44,9 +43,9 @@ def businesses_in_scope(
     return filter_city(filter_category(businesses, category), city)
 
 
-def drop_incomplete(reviews: DataFrame, columns: Sequence[str] = VOTE_COLUMNS) -> DataFrame:
-    """Drop reviews in which any of ``columns`` is null."""
-    return reviews.where(has_votes(columns))
+def drop_incomplete(reviews: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Drop reviews in which any of ``columns`` is null, by default those that came without all their votes."""
+    return reviews.where(has_votes(reviews.columns)) if columns is None else reviews.dropna(subset=list(columns))
 
 
 def with_numeric_stars(reviews: DataFrame) -> DataFrame:
@@ -75,12 +74,12 @@ def accepted_reviews(reviews: DataFrame, min_useful: int | None = None) -> DataF
 
 def rejected_reviews(reviews: DataFrame) -> DataFrame:
     """Keep the reviews that :func:`accepted_reviews` drops."""
-    return reviews.where(review_status(finite_number("stars")) != ACCEPTED)
+    return reviews.where(review_status(finite_number("stars"), reviews.columns) != ACCEPTED)
 
 
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
-    """Keep one row per review. Rows with one ``review_id`` are deliveries of the same review."""
-    return reviews.dropDuplicates(["review_id"])
+    """Keep one row per review. Rows with one ``review_id`` are equal, so they are hashed and need no sort."""
+    return reviews.distinct()
 
 
 def reviews_in_scope(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -101,19 +100,19 @@ def join_businesses_and_users(
     return balanced_join(located, users, "user_id", how, key_counts=reviews.groupBy("user_id").count())
 
 
-def numeric_ratings(reviews: DataFrame) -> DataFrame:
-    """Give ``review_id, user_id, business_id, rating`` for each row whose stars are a finite number."""
-    rated = reviews.select("review_id", "user_id", "business_id", finite_number("stars").alias("rating"))
+def numeric_ratings(reviews: DataFrame, *columns: str) -> DataFrame:
+    """Give ``review_id, user_id, business_id, rating`` and ``columns`` for each row whose stars are a finite number."""
+    rated = reviews.select("review_id", "user_id", "business_id", finite_number("stars").alias("rating"), *columns)
     return rated.where(F.col("rating").isNotNull())
 
 
-def ratings_of(reviews: DataFrame, businesses: DataFrame, users: DataFrame) -> DataFrame:
+def ratings_of(reviews: DataFrame, businesses: DataFrame, users: DataFrame, *columns: str) -> DataFrame:
     """Give the recommender's input: the numeric ratings of the businesses by the users, repeats included.
 
     The result is stored, as every use of it takes several passes.
     """
     keys = businesses.select("business_id"), users.select("user_id")
-    return materialize(join_businesses_and_users(numeric_ratings(reviews), *keys, "left_semi"))
+    return materialize(join_businesses_and_users(numeric_ratings(reviews, *columns), *keys, "left_semi"))
 
 
 def documents_of(reviews: DataFrame, businesses: DataFrame | None, neutral: float | None = None) -> DataFrame:
@@ -121,10 +120,19 @@ def documents_of(reviews: DataFrame, businesses: DataFrame | None, neutral: floa
 
     ``businesses=None`` takes the reviews of any business. Reviews of exactly ``neutral`` stars are left out.
     """
+    return _labelled(reviews, businesses, neutral, "text")
+
+
+def labels_of(reviews: DataFrame, businesses: DataFrame | None) -> DataFrame:
+    """Give :func:`documents_of` without ``text``, which is then neither read nor compared."""
+    return _labelled(reviews, businesses, None)
+
+
+def _labelled(reviews: DataFrame, businesses: DataFrame | None, neutral: float | None, *columns: str) -> DataFrame:
     labelled = accepted_reviews(reviews).withColumn("label", sentiment_label("stars", neutral=neutral))
     if neutral is not None:
         labelled = labelled.where(F.col("label").isNotNull())
-    documents = labelled.select("review_id", "business_id", "stars", "text", "label")
+    documents = labelled.select("review_id", "business_id", "stars", *columns, "label")
     return distinct_reviews(documents if businesses is None else reviews_in_scope(documents, businesses))
 
 
@@ -133,10 +141,14 @@ def normalized(documents: DataFrame) -> DataFrame:
     return documents.withColumn("text", normalize_text("text"))
 
 
+def liked_visits(reviews: DataFrame, liked: Sequence[float] = LIKED_STARS) -> DataFrame:
+    """Give ``user_id, business_id`` for each complete review with an author and ``liked`` stars."""
+    return filter_rating_in(drop_incomplete(reviews).dropna(subset="user_id"), liked).select("user_id", "business_id")
+
+
 def likes_of(reviews: DataFrame, businesses: DataFrame, liked: Sequence[float] = LIKED_STARS) -> DataFrame:
-    """Give the basket input: ``user_id`` and the business's columns for each review with ``liked`` stars."""
-    likes = filter_rating_in(drop_incomplete(reviews, ("user_id", *VOTE_COLUMNS)), liked)
-    return join_businesses(likes.select("user_id", "business_id"), businesses)
+    """Give the basket input: ``user_id`` and the business's columns for each liked visit."""
+    return join_businesses(liked_visits(reviews, liked), businesses)
 
 
 def as_items(businesses: DataFrame, *columns: str) -> DataFrame:

@@ -14,6 +14,7 @@ from platewise.operators.reviews import (
     businesses_in_scope,
     distinct_reviews,
     documents_of,
+    labels_of,
     likes_of,
     ratings_of,
 )
@@ -77,6 +78,11 @@ class Dataset:
         """The restaurants' distinct valid reviews, labelled."""
         return documents_of(self.reviews, self.restaurants)
 
+    @cached_property
+    def labels(self) -> DataFrame:
+        """The documents without their texts."""
+        return labels_of(self.reviews, self.restaurants)
+
     @cached_property
     def texts(self) -> DataFrame:
         """``review_id, text`` of every distinct review, valid or not."""

@@ -14,10 +14,10 @@ from platewise.operators.ranking import first_distinct_rows
 from platewise.operators.reviews import (
     accepted_reviews,
     distinct_reviews,
-    documents_of,
     filter_category,
     join_businesses,
     join_businesses_and_users,
+    labels_of,
     reviews_in_scope,
 )
 from platewise.operators.sketches import estimate_distinct
@@ -86,7 +86,7 @@ def label_balance_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_neutral": F.count_if(F.col("stars") == NEUTRAL_STARS),
     }
     per_business = (
-        documents_of(data.reviews, businesses=None)
+        labels_of(data.reviews, businesses=None)
         .groupBy("business_id")
         .agg(*(count.alias(name) for name, count in counts.items()))
     )

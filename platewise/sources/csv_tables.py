@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.functions.reviews import VOTE_COLUMNS
+from platewise.functions.reviews import VOTE_COLUMNS, VOTES_FLAG, has_votes
 from platewise.functions.values import calendar_date, finite_number, whole_number
+from platewise.parallel import concurrently
 from platewise.sources.schemas import BUSINESS_EXPORT, REVIEW_EXPORT, text_columns
+from platewise.storage import materialize
 
 # RFC 4180: quotes are escaped by doubling, no other character escapes, and spaces belong to the value.
 _DIALECT = {
@@ -67,6 +71,13 @@ def read_users(spark: SparkSession, path: str, file_format: str = "csv") -> Data
     return users.withColumnRenamed("user_name", "name").select("user_id", "name")
 
 
+def parsed_once(file_format: str, *tables: DataFrame) -> list[DataFrame]:
+    """Store tables that come from CSV, so that their files are parsed once and later passes can split them."""
+    if file_format != "csv":
+        return list(tables)
+    return concurrently(tables[0].sparkSession, *(functools.partial(materialize, table) for table in tables))
+
+
 def typed_businesses(raw: DataFrame) -> DataFrame:
     """Type the coordinates and the open flag, and drop the address. Bad values become null."""
     types = {name: finite_number(name) for name in ("latitude", "longitude")}
@@ -74,9 +85,9 @@ def typed_businesses(raw: DataFrame) -> DataFrame:
 
 
 def typed_reviews(raw: DataFrame) -> DataFrame:
-    """Type the stars and votes. Bad values become null."""
-    types = {name: whole_number(name) for name in VOTE_COLUMNS}
-    return raw.select(REVIEW_EXPORT.names).withColumns(types | {"stars": finite_number("stars")})
+    """Type the stars and votes. Bad values become null, and ``has_votes`` remembers that the votes were there."""
+    types = {name: whole_number(name) for name in VOTE_COLUMNS} | {"stars": finite_number("stars")}
+    return raw.select(REVIEW_EXPORT.names).withColumns(types | {VOTES_FLAG: has_votes()})
 
 
 def typed_users(raw: DataFrame) -> DataFrame:

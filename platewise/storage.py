@@ -61,6 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         file_system.delete(location, True)
 
 
+@contextlib.contextmanager
+def job_output(spark: SparkSession, path: str) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
+    """Run a job that writes the new folder ``path`` and leaves nothing else behind.
+
+    The job is given a function that saves a table to a named subfolder and returns the written table.
+    """
+    require_new(spark, path)
+    with scratch_scope(spark):
+        yield lambda name, df: save_table(df, f"{path}/{name}")
+
+
 def checkpoint_folder(spark: SparkSession) -> str:
     """Return the folder that all executors share, and make sure MLlib checkpoints into it too.
 

@@ -86,6 +86,22 @@ def plan_of(df):
     return output.getvalue()
 
 
+@contextlib.contextmanager
+def recorded_plans(spark):
+    """Gather the plans of everything that Spark runs during a block, scratch tables and counts included."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def latest():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return -1 if executions.isEmpty() else executions.last().executionId()
+
+    before = latest()
+    yield plans
+    executions = map(store.execution, range(before + 1, latest() + 1))
+    plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
+
+
 def random_baskets(seed, n_baskets=60, n_items=12, longest=6):
     """Draw baskets in which a few items are popular, some repeat, and some baskets are empty."""
     rng = random.Random(seed)

@@ -6,11 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import balanced_join
+from platewise.operators.joins import balanced_join, fits_broadcast
 from platewise.operators.ranking import dense_ids, first_distinct_rows, first_rows, running_totals, top_k_per_group
 from platewise.operators.splits import train_test_split
 from platewise.plans.dataset import Dataset
-from platewise.storage import checkpoint_folder
+from platewise.storage import checkpoint_folder, materialize
 from tests.support import assert_same_rows, configured, plan_of, rows
 
 
@@ -57,6 +57,14 @@ def test_only_a_table_within_the_limit_is_broadcast(spark):
         assert "Broadcast" not in plan_of(balanced_join(facts, spark.range(1_000).toDF("key"), "key"))
 
 
+def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark):
+    names = F.array_repeat(F.lit("a long restaurant name"), 20)
+    lookup = materialize(spark.range(0, 20_000, numPartitions=1).select(F.col("id").alias("key"), names.alias("names")))
+    with configured(spark, "spark.sql.autoBroadcastJoinThreshold", "1m"):
+        assert "Broadcast" not in plan_of(balanced_join(spark.range(10**6).toDF("key"), lookup, "key"))
+        assert fits_broadcast(lookup.select("key"))
+
+
 def test_joins_that_would_repeat_salted_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         balanced_join(spark.range(1), spark.range(1), "id", "full")
@@ -64,9 +72,10 @@ def test_joins_that_would_repeat_salted_rows_are_refused(spark):
 
 @pytest.mark.usefixtures("either_join")
 def test_scope_filters_and_columns_reach_the_scans(spark, small_dir):
-    plan = plan_of(Dataset(spark, small_dir).documents.select("label"))
+    plan = plan_of(Dataset(spark, small_dir).labels.select("label"))
     assert "StringContains(categories,Restaurants)" in plan
     assert "text:string" not in plan
+    assert "SortAggregate" not in plan_of(Dataset(spark, small_dir).documents)
 
 
 @pytest.mark.usefixtures("many_ranges")

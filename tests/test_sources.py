@@ -10,8 +10,9 @@ from pyspark.errors import PySparkException
 
 from platewise import storage
 from platewise.jobs import load
+from platewise.parallel import concurrently
 from platewise.sources import basket_files, csv_tables
-from platewise.sources.schemas import text_columns
+from platewise.sources.schemas import BUSINESS_EXPORT, REVIEW_EXPORT, text_columns
 from platewise.sources.stored_table import StoredTable
 from tests.support import assert_same_rows, plan_of, rows
 
@@ -136,6 +137,41 @@ def test_compaction_keeps_the_rows_and_removes_nothing(stored, commit):
     assert rows(earlier_reader) == [("a", 1), ("b", 2)]
 
 
+def test_a_table_without_keys_is_compacted_too(spark, table, tmp_path):
+    log = StoredTable(spark, str(tmp_path), "value int", compact_after=2)
+    for value in range(8):
+        log.commit(table([(value % 7,)], "value int"))
+    assert rows(log.read()) == [(0,), *zip(range(7))]
+    assert len({Path(name).parent for name in log.read().inputFiles()}) == 4
+
+
+def test_a_read_can_be_limited_to_some_keys(stored, commit, table):
+    commit(a=1, b=1)
+    commit(a=2, c=2)
+    assert rows(stored.read(only=table([("a",), ("z",)], "key string"))) == [("a", 2)]
+
+
+def test_a_scope_frees_all_but_what_it_keeps(spark):
+    with storage.scratch_scope(spark) as keep:
+        (inner,) = concurrently(spark, lambda: storage.materialize(spark.range(3)))
+        files, kept = inner.inputFiles(), keep(inner)
+    assert not any(storage.exists(spark, name) for name in files)
+    assert kept.count() == 3
+
+
+def test_loaded_reviews_and_businesses_get_their_types(table):
+    reviews = [("r1", "u", "b", " 4", "ok", "3", "NaN", "-1"), ("r2", None, "b", "five", None, "1.5", None, "0")]
+    assert rows(csv_tables.typed_reviews(table(reviews, REVIEW_EXPORT))) == [
+        ("r1", "u", "b", 4.0, "ok", 3, None, -1, True),
+        ("r2", None, "b", None, None, None, None, 0, False),
+    ]
+    businesses = [("b1", "A", "Toronto", None, "43.5", "-7e1", "1"), ("b2", None, None, "Bars", "NaN", "west", "yes")]
+    assert rows(csv_tables.typed_businesses(table(businesses, BUSINESS_EXPORT))) == [
+        ("b1", "A", "Toronto", None, 43.5, -70.0, 1),
+        ("b2", None, None, "Bars", None, None, None),
+    ]
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     files = storage.materialize(spark.range(3)).inputFiles()
     assert files
