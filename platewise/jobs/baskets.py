@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from platewise.operators.baskets import collect_baskets, parse_baskets
 from platewise.operators.itemsets import frequent_itemsets
@@ -15,12 +14,13 @@ from platewise.operators.reviews import (
     as_items,
     businesses_in_scope,
     filter_category,
-    likes_of,
+    join_businesses,
+    liked_visits,
 )
 from platewise.operators.rules import association_rules
 from platewise.sources import basket_files
-from platewise.sources.csv_tables import read_businesses, read_reviews
-from platewise.storage import exists, require_new, save_table
+from platewise.sources.csv_tables import parsed_once, read_businesses, read_reviews
+from platewise.storage import exists, job_output, require_new, save_table
 
 
 def export_baskets(
@@ -36,10 +36,10 @@ def export_baskets(
 
     Every like is an entry, so a repeat visit repeats a name. The lines do not say whose they are.
     """
-    require_new(spark, output_path)
-    restaurants = businesses_in_scope(read_businesses(spark, businesses_path, file_format), category, city)
-    likes = likes_of(read_reviews(spark, reviews_path, file_format), as_items(restaurants))
-    basket_files.write_baskets_csv(collect_baskets(likes, "user_id"), output_path)
+    with job_output(spark, output_path):
+        restaurants = businesses_in_scope(read_businesses(spark, businesses_path, file_format), category, city)
+        likes = _likes(spark, reviews_path, as_items(restaurants), file_format)
+        basket_files.write_baskets_csv(collect_baskets(likes, "user_id"), output_path)
     return basket_files.read_baskets_csv(spark, output_path)
 
 
@@ -52,11 +52,10 @@ def export_city_baskets(
     file_format: str = "csv",
 ) -> DataFrame:
     """Store every city's baskets of distinct liked names so that one city can be read alone."""
-    require_new(spark, output_path)
-    restaurants = filter_category(read_businesses(spark, businesses_path, file_format), category)
-    items = as_items(restaurants.where(F.col("city").isNotNull()), "city")
-    likes = likes_of(read_reviews(spark, reviews_path, file_format), items)
-    basket_files.write_city_baskets(collect_baskets(likes, "city", "user_id", distinct=True), output_path)
+    with job_output(spark, output_path):
+        restaurants = filter_category(read_businesses(spark, businesses_path, file_format), category)
+        likes = _likes(spark, reviews_path, as_items(restaurants.dropna(subset="city"), "city"), file_format)
+        basket_files.write_city_baskets(collect_baskets(likes, "city", "user_id", distinct=True), output_path)
     return basket_files.read_city_baskets(spark, output_path)
 
 
@@ -66,15 +65,18 @@ def mine_rules(
     output_path: str,
     min_count: int | None = None,
     min_confidence_pct: float = 0,
+    max_set_size: int | None = None,
 ) -> DataFrame:
     """Mine every association rule from basket text files and write them as Parquet.
 
     Without ``min_count``, the threshold is the rarest name's count, but at least 2. Two baskets that
-    share n names then yield about 3^n rules, so raise it for long and similar baskets.
+    share n names then yield about 3^n rules, so raise it for long and similar baskets. With
+    ``max_set_size``, the job fails early if there is a larger frequent set.
     """
-    require_new(spark, output_path)
-    baskets = parse_baskets(basket_files.read_basket_lines(spark, basket_paths))
-    return save_table(association_rules(frequent_itemsets(baskets, min_count), min_confidence_pct), output_path)
+    with job_output(spark, output_path):
+        baskets = parse_baskets(basket_files.read_basket_lines(spark, basket_paths))
+        itemsets = frequent_itemsets(baskets, min_count, max_set_size=max_set_size)
+        return save_table(association_rules(itemsets, min_confidence_pct), output_path)
 
 
 def reviews_to_rules(
@@ -97,3 +99,8 @@ def reviews_to_rules(
     if not (resume and exists(spark, f"{baskets_path}/_SUCCESS")):
         export_baskets(spark, businesses_path, reviews_path, baskets_path, category, city, file_format)
     return mine_rules(spark, [baskets_path], output_path, min_count)
+
+
+def _likes(spark: SparkSession, reviews_path: str, items: DataFrame, file_format: str) -> DataFrame:
+    visits = liked_visits(read_reviews(spark, reviews_path, file_format))
+    return join_businesses(*parsed_once(file_format, visits, items))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewise.functions.itemsets import add_item, as_itemset, is_subset
 from platewise.operators.baskets import LOWEST_SUPPORT, explode_items
 from platewise.operators.joins import balanced_join, union_all
 from platewise.operators.pairs import LONG_BASKET
+from platewise.operators.ranking import top_k_per_group
 from platewise.parallel import concurrently
 from platewise.storage import materialize
 
@@ -59,25 +60,36 @@ def extend_itemsets(itemsets: DataFrame, baskets: DataFrame, min_count: int = LO
     """Give ``itemset, n_baskets`` for the sets one item larger than a given one that enough baskets hold.
 
     The added item comes from the baskets that hold the set, not from the list of all items. Fewer than
-    ``min_count`` baskets cannot support a set alone, so that many outsized ones propose no items and are
-    only counted afterwards.
+    ``min_count`` baskets cannot support a set alone, so that many of a set's longest propose no items.
+    They are only asked about those that the others propose.
     """
-    size = F.size("items")
-    longest = [n for (n,) in baskets.select(size.alias("n")).orderBy(F.desc("n")).limit(min_count).collect()]
-    if longest and longest[0] > max(longest[-1], LONG_BASKET):
-        proposed = _count_extensions(itemsets, baskets.where(size <= longest[-1]), min_count=1)
-        return itemset_support(materialize(proposed.select("itemset")), baskets).where(F.col("n_baskets") >= min_count)
-    return _count_extensions(itemsets, baskets, min_count)
-
-
-def _count_extensions(itemsets: DataFrame, baskets: DataFrame, min_count: int) -> DataFrame:
-    matches = match_itemsets(itemsets, distinct_baskets(baskets))
-    added = matches.select("itemset", "n_copies", F.explode(F.array_except("items", "itemset")).alias("item"))
-    counts = added.groupBy("itemset", "item").agg(F.sum("n_copies").alias("n_baskets"))
+    keys = {"basket_id": F.monotonically_increasing_id(), "size": F.size("items")}
+    baskets = materialize(distinct_baskets(baskets).withColumns(keys))
+    entries = materialize(explode_items(baskets, "basket_id"))
+    matches = materialize(match_itemsets(itemsets, baskets).drop("items"))
+    spared = materialize(_longest_holders(matches, min_count - 1))
+    proposed = materialize(_added_items(matches.join(spared, ["itemset", "basket_id"], "left_anti"), entries))
+
+    questions = balanced_join(proposed.drop("n_copies"), spared, "itemset")
+    confirmed = balanced_join(questions, entries, ["basket_id", "item"], "left_semi").select(proposed.columns)
+    counts = proposed.union(confirmed).groupBy("itemset", "item").agg(F.sum("n_copies").alias("n_baskets"))
     supported = counts.where(F.col("n_baskets") >= min_count)
     return supported.select(add_item("itemset", "item").alias("itemset"), "n_baskets").distinct()
 
 
+def _longest_holders(matches: DataFrame, n_baskets: int) -> DataFrame:
+    """Keep each set's longest baskets for as long as they, copies included, are at most ``n_baskets``."""
+    longest = top_k_per_group(matches, ["itemset"], n_baskets, [F.desc("size"), "basket_id"])
+    so_far = F.sum("n_copies").over(Window.partitionBy("itemset").orderBy("rank"))
+    return longest.withColumn("rank", so_far).where(F.col("rank") <= n_baskets).drop("rank")
+
+
+def _added_items(matches: DataFrame, entries: DataFrame) -> DataFrame:
+    """Give ``itemset, item, n_copies`` for the other items of the baskets that hold a set."""
+    added = balanced_join(matches, entries, "basket_id").where(~F.array_contains("itemset", F.col("item")))
+    return added.groupBy("itemset", "item").agg(F.sum("n_copies").alias("n_copies"))
+
+
 def _with_rarest_first(itemsets: DataFrame, baskets: DataFrame) -> DataFrame:
     """Give each distinct ``itemset`` with its ``path``: the same items, from the rarest to the commonest."""
     counts = materialize(explode_items(baskets).groupBy("item").count())

@@ -28,7 +28,10 @@ from platewise.parallel import TaskSize, task_count
 from platewise.storage import materialize
 
 TASK_BASKETS = 200_000
-_ROWS_PER_TASK = TaskSize(at_least=50_000, at_most=2_000_000)
+
+# The names that one prefix may bring into memory, and those that a task works through, a prefix at a time.
+_NAMES_PER_PREFIX = 5_000_000
+_NAMES_PER_TASK = TaskSize(at_least=200_000, at_most=20_000_000)
 
 # Sampling leaves a set at the threshold this many baskets. An error of a fifth is then over six standard
 # deviations, so mining the sample a fifth lower misses no such set.
@@ -40,13 +43,16 @@ def frequent_itemsets(
     baskets: DataFrame,
     min_count: int | None = None,
     *,
+    max_set_size: int | None = None,
     task_baskets: int = TASK_BASKETS,
     long_basket: int = LONG_BASKET,
 ) -> DataFrame:
     """Give ``itemset, n_baskets`` for every set that ``min_count`` baskets hold.
 
-    The default threshold is the rarest item's count, but at least 2. No task finishes a prefix that more
-    than ``task_baskets`` baskets hold. The result is stored, so it is cheap to read more than once.
+    The default threshold is the rarest item's count, but at least 2. Sets may be of any size, but with
+    ``max_set_size`` the search fails as soon as it meets a larger one. No task finishes a prefix that more
+    than ``task_baskets`` baskets hold, or fewer if they are long. The result is stored, so it is cheap to
+    read more than once.
     """
     if min_count is not None and min_count < 1:
         raise ValueError(f"min_count must be at least 1, not {min_count}.")
@@ -55,7 +61,11 @@ def frequent_itemsets(
         F.array().cast("array<string>").alias("prefix"),
         F.array_distinct("items").alias("items"),
     )
-    return materialize(union_all(_search(rows, min_count, task_baskets, long_basket)))
+    itemsets = union_all(_search(rows, min_count, task_baskets, long_basket))
+    if max_set_size is not None:
+        complaint = f"A frequent set has over {max_set_size} items; raise the minimum count."
+        itemsets = itemsets.where(F.assert_true(F.size("itemset") <= max_set_size, complaint).isNull())
+    return materialize(itemsets)
 
 
 def frequent_itemsets_by_visits(baskets: DataFrame, min_count: int | None = None) -> DataFrame:
@@ -73,15 +83,13 @@ def sampled_itemsets(
     """Estimate the sets held by ``min_share`` of the non-empty baskets, and by ``min_count`` at least.
 
     Baskets are sampled so that a set at the threshold keeps about ``sampled_support`` of them, and mined
-    at four fifths of that (Toivonen, 1996). The cost of mining then no longer grows with the input. An
-    input too small to gain from sampling is mined exactly.
+    at four fifths of that (Toivonen, 1996). The cost of mining then no longer grows with the input. Under
+    a lower threshold the sample simply holds every basket.
     """
     baskets = baskets.where(F.size("items") > 0)
     threshold = max(min_share * baskets.count(), min_count)
-    rate = sampled_support / threshold
-    if rate >= 1:
-        return frequent_itemsets(baskets, math.floor(threshold))
-    itemsets = frequent_itemsets(baskets.sample(rate, seed), math.ceil((1 - _SAMPLING_SLACK) * sampled_support))
+    rate = min(1.0, sampled_support / threshold)
+    itemsets = frequent_itemsets(baskets.sample(rate, seed), math.ceil((1 - _SAMPLING_SLACK) * rate * threshold))
     return itemsets.withColumn("n_baskets", F.rint(F.col("n_baskets") / rate).cast("bigint"))
 
 
@@ -95,16 +103,17 @@ def maximal_itemsets(itemsets: DataFrame) -> DataFrame:
 def _search(rows: DataFrame, min_count: int | None, task_baskets: int, long_basket: float) -> Iterator[DataFrame]:
     """Yield tables of all frequent sets that extend the prefixes of ``basket_id, prefix, items`` rows."""
     entries = explode_items(materialize(rows.withColumn("size", F.size("items"))), "basket_id", "prefix", "size")
-    counts = materialize(
-        entries.groupBy("prefix", "item").agg(F.count("*").alias("n_baskets"), F.max("size").alias("longest"))
-    )
-    automatic, highest_count, n_entries, longest = counts.agg(
-        auto_min_support(), F.max("n_baskets"), F.sum("n_baskets"), F.max("longest")
+    # Growing gives each entry a row with about half the names of its basket.
+    grown_names = F.sum(F.ceil(F.least("size", F.lit(long_basket)) / 2)).alias("n_names")
+    figures = F.count("*").alias("n_baskets"), F.max("size").alias("longest"), grown_names
+    counts = materialize(entries.groupBy("prefix", "item").agg(*figures))
+    automatic, highest_count, n_names, longest = counts.agg(
+        auto_min_support(), F.max("n_baskets"), F.sum("n_names"), F.max("longest")
     ).first()
     min_count = min_count or automatic
-    frequent = counts.where(F.col("n_baskets") >= min_count).drop("longest")
+    frequent = counts.where(F.col("n_baskets") >= min_count).drop("longest", "n_names")
     yield frequent.select(add_item("prefix", "item").alias("itemset"), "n_baskets")
-    if not n_entries or highest_count < min_count:
+    if not n_names or highest_count < min_count:
         return
 
     ordered = _rarest_first(entries.where(F.col("size") > 1), frequent)
@@ -113,13 +122,14 @@ def _search(rows: DataFrame, min_count: int | None, task_baskets: int, long_bask
     else:
         grown = _grow(ordered)
 
-    if highest_count > task_baskets:
+    most_baskets = min(task_baskets, _NAMES_PER_PREFIX // min(longest, long_basket))
+    if highest_count > most_baskets:
         grown = materialize(grown)
-        is_popular = F.col("n_baskets") > task_baskets
+        is_popular = F.col("n_baskets") > most_baskets
         # Long baskets are cut down once, in the first step.
         yield from _search(grown.where(is_popular).drop("n_baskets"), min_count, task_baskets, math.inf)
         grown = grown.where(~is_popular)
-    yield _finish_in_tasks(grown, min_count, n_entries)
+    yield _finish_in_tasks(grown, min_count, n_names)
 
 
 def _rarest_first(entries: DataFrame, frequent: DataFrame) -> DataFrame:
@@ -165,14 +175,14 @@ def _grow_with_long_baskets(ordered: DataFrame, frequent: DataFrame, long_basket
     return _grow(short).unionByName(long_rows.agg(items.alias("items")))
 
 
-def _finish_in_tasks(rows: DataFrame, min_count: int, n_rows: int) -> DataFrame:
+def _finish_in_tasks(rows: DataFrame, min_count: int, n_names: int) -> DataFrame:
     """Bring each prefix's rows together and find all frequent sets that extend it."""
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        table = pa.Table.from_batches(batches)
+        for table in _whole_prefixes(batches):
+            yield from finish_prefixes(table)
+
+    def finish_prefixes(table: pa.Table) -> Iterator[pa.RecordBatch]:
         prefixes = table["prefix"].dictionary_encode().combine_chunks()
         names = pc.list_flatten(table["items"]).dictionary_encode().combine_chunks()
         row = np.repeat(np.arange(len(table)), pc.list_value_length(table["items"]))
@@ -184,13 +194,26 @@ def _finish_in_tasks(rows: DataFrame, min_count: int, n_rows: int) -> DataFrame:
             items = pa.ListArray.from_arrays(offsets, names.dictionary.take(added.ravel()))
             yield pa.record_batch({"prefix": prefixes.dictionary.take(paths[:, 0]), "items": items, "n": counts})
 
-    n_tasks = task_count(rows.sparkSession, n_rows, _ROWS_PER_TASK)
+    n_tasks = task_count(rows.sparkSession, n_names, _NAMES_PER_TASK)
     grouped = rows.select(F.to_json("prefix").alias("prefix"), "items").repartition(n_tasks, "prefix")
-    mined = grouped.mapInArrow(finish, "prefix string, items array<string>, n bigint")
+    mined = grouped.sortWithinPartitions("prefix").mapInArrow(finish, "prefix string, items array<string>, n bigint")
     itemset = F.sort_array(F.concat(F.from_json("prefix", "array<string>"), "items"))
     return mined.select(itemset.alias("itemset"), F.col("n").alias("n_baskets"))
 
 
+def _whole_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Recut batches that are sorted by prefix, holding back only the prefix that may go on."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        last_starts = pc.index(batch["prefix"], batch["prefix"][-1]).as_py()
+        if last_starts or (unfinished and unfinished[-1]["prefix"][-1] != batch["prefix"][0]):
+            yield pa.Table.from_batches([*unfinished, batch[:last_starts]])
+            unfinished = []
+        unfinished.append(batch[last_starts:])
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
+
+
 def _extend(
     paths: np.ndarray, path: np.ndarray, row: np.ndarray, item: np.ndarray, min_count: int, budget: int = 2**21
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.itemsets import confidence_pct
 from platewise.operators.baskets import LOWEST_SUPPORT, collect_baskets
-from platewise.operators.joins import balanced_join
+from platewise.operators.joins import balanced_join, union_all
 from platewise.operators.ranking import top_k_per_group
 from platewise.storage import materialize
 
@@ -63,19 +63,51 @@ def long_basket_pairs(entries: DataFrame, short_pairs: DataFrame, top_k: int | N
 def _mutual_pairs(entries: DataFrame, profiles: DataFrame, top_k: int | None) -> DataFrame:
     """Give candidates that include every pair held by two long baskets.
 
-    The smaller of those two is neither item's largest basket, so the largest never proposes a pair.
+    The smaller of those two is neither item's largest basket, so the largest never proposes a pair. An item
+    with more holders than its basket has items is paired with all of those; rarer ones only within overlaps.
     Items with the same holders tie against any partner, so only their first few can enter a top list.
     """
-    minor = balanced_join(entries, profiles, "item").where(F.col("basket_id") != F.col("largest_holder"))
-    partners = minor = minor.select("basket_id", "item")
+    marked = profiles.withColumn("leads", F.lit(True))
     if top_k is not None:
-        leaders = top_k_per_group(profiles, ["holders_digest"], top_k + 1, ["item"])
-        partners = balanced_join(minor, leaders.select("item"), "item", "left_semi")
-    partners = materialize(partners.withColumnRenamed("item", "other"))
-    pairs = balanced_join(minor.repartition("basket_id", "item"), partners, "basket_id")
-    return pairs.where(F.col("item") != F.col("other")).select(
-        F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
-    )
+        leaders = top_k_per_group(profiles, ["holders_digest"], top_k + 1, ["item"]).select("item", "rank")
+        marked = materialize(profiles.join(leaders, "item", "left").withColumn("leads", F.col("rank").isNotNull()))
+    n_holders = profiles.select("item", F.col("n_holders").alias("count"))
+    minor = balanced_join(entries, marked, "item", key_counts=n_holders).where("basket_id != largest_holder")
+    is_rare = (F.col("n_holders") <= F.col("basket_size")).alias("is_rare")
+    minor = materialize(minor.select("basket_id", "basket_size", "item", "leads", is_rare))
+
+    rare = materialize(_overlaps(minor.where("is_rare"), entries, n_holders))
+    whole = minor.withColumn("unit", F.col("basket_id"))
+    popular = whole.where(~F.col("is_rare"))
+    sides = [(rare, rare), (whole, popular), (popular.where(~F.col("leads")), whole)]
+    return union_all(_pairs_within_units(items, partners.where("leads")) for items, partners in sides)
+
+
+def _overlaps(rare: DataFrame, entries: DataFrame, n_holders: DataFrame) -> DataFrame:
+    """Give each rare entry the ``unit`` of its basket within which it is paired.
+
+    A basket has one unit for what it shares with each larger basket, unless being a single unit gives fewer pairs.
+    """
+    others = entries.select("item", F.col("basket_id").alias("unit"), F.col("basket_size").alias("unit_size"))
+    shared = balanced_join(rare, others, "item", key_counts=n_holders)
+    shared = shared.where("unit_size > basket_size OR (unit_size = basket_size AND unit > basket_id)")
+    units = materialize(shared.groupBy("basket_id", "unit").count().where(F.col("count") > 1))
+    costs = units.groupBy("basket_id").agg(F.sum(F.col("count") ** 2).alias("cost"))
+    plans = costs.join(rare.groupBy("basket_id").count(), "basket_id")
+    is_cheaper_cut = F.col("cost") < F.col("count") ** 2
+
+    cut_units = units.join(plans.where(is_cheaper_cut), "basket_id", "left_semi")
+    cut = shared.join(materialize(cut_units), ["basket_id", "unit"], "left_semi")
+    uncut = balanced_join(rare, materialize(plans.where(~is_cheaper_cut)), "basket_id", "left_semi")
+    return cut.drop("unit_size").unionByName(uncut.withColumn("unit", F.col("basket_id")))
+
+
+def _pairs_within_units(items: DataFrame, partners: DataFrame) -> DataFrame:
+    unit = ["basket_id", "unit"]
+    partners = materialize(partners.select(*unit, F.col("item").alias("other")))
+    pairs = balanced_join(items.select(*unit, "item").repartition(*unit, "item"), partners, unit)
+    ends = F.least("item", "other").alias("item"), F.greatest("item", "other").alias("other")
+    return pairs.where(F.col("item") != F.col("other")).select(*ends)
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:

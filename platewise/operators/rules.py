@@ -9,27 +9,33 @@ from platewise.functions.itemsets import as_itemset, confidence_pct, itemset_dif
 from platewise.operators.containment import itemset_support, match_itemsets
 from platewise.operators.joins import balanced_join
 from platewise.operators.ranking import top_k_per_group
+from platewise.parallel import TaskSize, task_count
 from platewise.storage import materialize
 
-# A frequent set of this size, with its subsets, already yields 3^24 rules: about 280 billion.
-LARGEST_SET = 24
+# One row stands for the splits of this many items until it has reached the task that expands it.
+_LOW_BITS = 6
+_RULES_PER_TASK = TaskSize(at_least=50_000, at_most=20_000_000)
 
 
 def subset_pairs(itemsets: DataFrame, single_consequent: bool = False) -> DataFrame:
-    """Split each ``itemset`` in every way into a non-empty ``antecedent`` and ``consequent``.
+    """Split each ``itemset`` of a stored table in every way into a non-empty ``antecedent`` and ``consequent``.
 
-    A set of n items has 2^n - 2 splits, or n with ``single_consequent``. A set too large to split in
-    full fails the job, as leaving it out would make the result look complete.
+    A set of n items has 2^n - 2 splits, or n with ``single_consequent``. A split is a bit mask. The high bits
+    are expanded and dealt out first, so that the rules of one large set are made in many tasks.
     """
-    itemsets = itemsets.where(F.size("itemset") > 1)
+    size = F.size("itemset")
+    itemsets = itemsets.where(size > 1)
     if single_consequent:
         splits = itemsets.withColumn("choice", F.explode("itemset"))
         consequent = F.array("choice")
     else:
-        size = F.size("itemset")
-        too_large = F.raise_error(f"A frequent set has over {LARGEST_SET} items; raise the minimum count.")
-        last_mask = F.when(size > LARGEST_SET, too_large).otherwise(F.pow(2, size).cast("int") - 2)
-        splits = itemsets.withColumn("choice", F.explode(F.sequence(F.lit(1), last_mask)))
+        last_mask = F.pow(2, size).cast("bigint") - 2
+        n_rules = itemsets.agg(F.sum(last_mask)).first()[0] or 0
+        n_tasks = task_count(itemsets.sparkSession, n_rules, _RULES_PER_TASK)
+        starts = F.sequence(F.lit(0), last_mask, F.lit(2**_LOW_BITS))
+        runs = itemsets.repartition(n_tasks, "itemset").withColumn("choice", F.explode(starts))
+        masks = F.sequence(F.greatest("choice", F.lit(1)), F.least(F.col("choice") + 2**_LOW_BITS - 1, last_mask))
+        splits = runs.repartition(n_tasks, "itemset", "choice").withColumn("choice", F.explode(masks))
         consequent = F.filter("itemset", lambda _, position: F.getbit("choice", position) == 1)
     splits = splits.withColumn("consequent", consequent).drop("choice")
     return splits.withColumn("antecedent", itemset_difference("itemset", "consequent"))
@@ -40,7 +46,7 @@ def association_rules(
 ) -> DataFrame:
     """Give ``antecedent, consequent, n_baskets, n_antecedent, confidence_pct`` from all frequent sets."""
     antecedents = itemsets.select("itemset", "n_baskets").toDF("antecedent", "n_antecedent")
-    rules = balanced_join(subset_pairs(itemsets, single_consequent), antecedents, "antecedent")
+    rules = _join_side(subset_pairs(itemsets, single_consequent), antecedents, "antecedent")
     confidence = confidence_pct("n_baskets", "n_antecedent").alias("confidence_pct")
     rules = rules.select("antecedent", "consequent", "n_baskets", "n_antecedent", confidence)
     return rules.where(F.col("confidence_pct") >= min_confidence_pct)
@@ -53,7 +59,7 @@ def with_lift(rules: DataFrame, itemsets: DataFrame, n_baskets: int) -> DataFram
     """
     consequents = itemsets.select("itemset", "n_baskets").toDF("consequent", "n_consequent")
     lift = F.col("confidence_pct") / confidence_pct("n_consequent", F.lit(n_baskets))
-    return balanced_join(rules, consequents, "consequent").select(*rules.columns, lift.alias("lift"))
+    return _join_side(rules, consequents, "consequent").select(*rules.columns, lift.alias("lift"))
 
 
 def rules_as_text(rules: DataFrame) -> DataFrame:
@@ -68,7 +74,7 @@ def validate_rules(itemsets: DataFrame, heldout: DataFrame) -> DataFrame:
     """
     counted = materialize(itemset_support(itemsets, heldout, out="n_confirmed"))
     antecedents = counted.select("itemset", "n_baskets", "n_confirmed").toDF("antecedent", "n_train", "n_heldout")
-    return balanced_join(subset_pairs(counted), antecedents, "antecedent").select(
+    return _join_side(subset_pairs(counted), antecedents, "antecedent").select(
         "antecedent",
         "consequent",
         confidence_pct("n_baskets", "n_train").alias("train_pct"),
@@ -93,3 +99,12 @@ def suggest_items(baskets: DataFrame, rules: DataFrame, k: int = 10) -> DataFram
     best = lacking.groupBy("digest", "item").agg(F.max("confidence_pct").alias("confidence_pct"))
     ranked = materialize(top_k_per_group(best, ["digest"], k, [F.desc("confidence_pct"), "item"]))
     return balanced_join(baskets.drop("items"), ranked, "digest").drop("digest")
+
+
+def _join_side(rules: DataFrame, sets: DataFrame, side: str) -> DataFrame:
+    """Join rules to the frequent ``sets`` on one side, without making the rules twice.
+
+    An item is a whole side once for every set that holds it, so the sets themselves show the hot keys.
+    """
+    uses = sets.select(F.explode(side).alias("item")).groupBy("item").count()
+    return balanced_join(rules, sets, side, key_counts=uses.withColumn(side, F.array("item")))

@@ -11,7 +11,16 @@ from platewise.operators import baskets as basket_ops
 from platewise.operators import containment, itemsets, pairs, rules
 from platewise.plans import baskets as queries
 from platewise.plans.dataset import Dataset
-from tests.support import assert_same_rows, count_itemsets, count_pairs, random_baskets, rows, subsets
+from tests.support import (
+    assert_same_rows,
+    configured,
+    count_itemsets,
+    count_pairs,
+    random_baskets,
+    recorded_plans,
+    rows,
+    subsets,
+)
 
 WORKED_EXAMPLE = ["abc", "abc", "ab", "ad", "c"]
 
@@ -93,10 +102,37 @@ def test_repeat_visits_lower_the_confidence(as_baskets):
     assert_same_rows(mined.select("antecedent", "confidence_pct"), [(("a",), 200 / 3), (("b",), 100.0)])
 
 
-def test_a_set_too_large_to_split_fails_the_job(table):
-    huge = table([([str(number) for number in range(40)], 2)], "itemset array<string>, n_baskets bigint")
+def test_a_limit_on_the_set_size_is_optional_and_fails_early(table, as_baskets):
+    names = [str(number) for number in range(40)]
     with pytest.raises(PySparkException, match="raise the minimum count"):
-        rules.subset_pairs(huge).count()
+        itemsets.frequent_itemsets(as_baskets([names, names]), max_set_size=4)
+    assert rules.subset_pairs(table([(names[:25],)], "itemset array<string>")).count() == 2**25 - 2
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_rules_of_two_alike_baskets_are_made_once_and_in_many_tasks(spark, as_baskets):
+    mined = itemsets.frequent_itemsets(as_baskets(["abcdefghijklmn"] * 2))
+    per_task = [count for _, count in rows(rules.subset_pairs(mined).groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 3**14 - 2**15 + 1
+    assert max(per_task) < 2 * sum(per_task) / min(spark.sparkContext.defaultParallelism, 64)
+    with recorded_plans(spark) as plans:
+        rules.association_rules(mined)
+    assert "getbit" not in "".join(plans)
+
+
+def test_a_prefix_that_spans_batches_is_finished_whole(spark, as_baskets):
+    baskets = random_baskets(9, longest=8)
+    with configured(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        assert_same_rows(itemsets.frequent_itemsets(as_baskets(baskets), 2), count_itemsets(baskets, 2).items())
+
+
+def test_long_baskets_that_barely_overlap_propose_few_pairs(table):
+    # Every two of 150 baskets share one name of their own; the first two also share a second.
+    names = [(basket, str(sorted((basket, other)))) for basket in range(150) for other in range(150) if basket != other]
+    entries = table([*names, (0, "extra"), (1, "extra")], "basket_id int, item string")
+    entries = entries.withColumn("basket_size", F.lit(150))
+    profiles = entries.groupBy("item").agg(F.count("*").alias("n_holders"), F.max("basket_id").alias("largest_holder"))
+    assert set(rows(pairs._mutual_pairs(entries, profiles, top_k=None))) == {("[0, 1]", "extra")}
 
 
 def test_sampling_finds_every_widely_shared_set(spark):
@@ -108,10 +144,20 @@ def test_sampling_finds_every_widely_shared_set(spark):
     assert dict(rows(estimates)) == pytest.approx(exact, rel=0.2)
 
 
-def test_a_small_input_is_mined_exactly_rather_than_sampled(spark, odd_dir):
+def test_a_small_input_is_its_own_sample(spark, odd_dir):
     baskets = [items for (items,) in rows(Dataset(spark, odd_dir).baskets.select("items"))]
-    exact = [(",".join(itemset), count) for itemset, count in count_itemsets(baskets, min_count=5).items()]
-    assert_same_rows(queries.approx_frequent_itemsets(spark, odd_dir), exact)
+    four_fifths_of_five = [(",".join(itemset), n) for itemset, n in count_itemsets(baskets, min_count=4).items()]
+    assert_same_rows(queries.approx_frequent_itemsets(spark, odd_dir), four_fifths_of_five)
+
+
+def test_estimates_from_half_a_million_lines_keep_their_bounds(spark, tmp_path):
+    number = F.col("id")
+    shares = {"a": number < 200_000, "b": number.between(197_500, 299_999), "c": number < 1_499}
+    line = F.concat_ws(", ", number, *(F.when(held, name) for name, held in shares.items()))
+    lines = spark.range(500_000).select(number.alias("line_id"), F.lit("shard").alias("file_name"), line.alias("line"))
+    lines.write.parquet(f"{tmp_path}/basket_lines.parquet")
+    estimates = dict(rows(queries.approx_frequent_itemsets(spark, str(tmp_path))))
+    assert estimates == pytest.approx({"a": 200_000, "b": 102_500, "a,b": 2_500}, rel=0.2)
 
 
 @pytest.mark.parametrize("long_basket", [200, 8, 2])
@@ -152,3 +198,10 @@ def test_a_giant_basket_counts_towards_extensions_without_proposing_them(table,
     supported = count_pairs([*baskets[:-1], names[1:]])
     expected = [(pair, count) for pair, count in supported.items() if pair[0] < pair[1] and count >= 2]
     assert_same_rows(containment.extend_itemsets(chosen, as_baskets(baskets)), expected)
+
+
+def test_two_disjoint_giant_baskets_are_not_expanded_for_their_bundles(table, as_baskets):
+    giants = [[f"{side}{number}" for number in range(30_000)] for side in "xy"]
+    chosen = table([([name],) for giant in giants for name in giant], "itemset array<string>")
+    extended = containment.extend_itemsets(chosen, as_baskets([*giants, ["x1", "x2", "y1"], ["y7", "y8"]]))
+    assert rows(extended) == [(("x1", "x2"), 2), (("y7", "y8"), 2)]
