@@ -13,8 +13,8 @@ from platewise.operators.reviews import DEFAULT_CATEGORY, DEFAULT_CITY, business
 from platewise.operators.sentiment import SentimentModel, train_classifier
 from platewise.operators.splits import SENTIMENT_SEED, train_test_split
 from platewise.parallel import concurrently
-from platewise.sources.csv_tables import read_businesses, read_reviews
-from platewise.storage import materialize, require_new, save_table
+from platewise.sources.csv_tables import parsed_once, read_businesses, read_reviews
+from platewise.storage import job_output
 
 
 @dataclass(frozen=True)
@@ -44,26 +44,22 @@ def run_sentiment(
     Phrases, vocabulary and term weights come from the training reviews alone. The report names the
     ``k`` most negative and most positive terms.
     """
-    require_new(spark, output_path)
-    businesses = read_businesses(spark, businesses_path, file_format)
-    reviews = read_reviews(spark, reviews_path, file_format)
-
-    def save(name: str, table: DataFrame) -> DataFrame:
-        return save_table(table, f"{output_path}/{name}")
-
-    documents = materialize(documents_of(reviews, businesses_in_scope(businesses, category, city)))
-    train, heldout = train_test_split(documents, "review_id", SENTIMENT_SEED)
-    model, funnel, missing = concurrently(
-        spark,
-        lambda: train_classifier(train),
-        lambda: save("funnel", funnel_counts(businesses, reviews, category, city)),
-        lambda: save("missing_values", null_profile(reviews)),
-    )
-    phrases, metrics, terms, _ = concurrently(
-        spark,
-        lambda: save("phrases", model.phrases),
-        lambda: save("metrics", classification_metrics(model.predict(heldout, "label"))),
-        lambda: save("polar_terms", polar_terms(model.term_weights, k)),
-        lambda: model.save(f"{output_path}/model"),
-    )
-    return SentimentReport(model, funnel, missing, phrases, metrics, terms)
+    with job_output(spark, output_path) as save:
+        tables = read_businesses(spark, businesses_path, file_format), read_reviews(spark, reviews_path, file_format)
+        businesses, reviews = parsed_once(file_format, *tables)
+        documents = documents_of(reviews, businesses_in_scope(businesses, category, city))
+        train, heldout = train_test_split(documents, "review_id", SENTIMENT_SEED)
+        model, funnel, missing = concurrently(
+            spark,
+            lambda: train_classifier(train),
+            lambda: save("funnel", funnel_counts(businesses, reviews, category, city)),
+            lambda: save("missing_values", null_profile(reviews)),
+        )
+        saved_model, *results = concurrently(
+            spark,
+            lambda: model.save(f"{output_path}/model"),
+            lambda: save("phrases", model.phrases),
+            lambda: save("metrics", classification_metrics(model.predict(heldout, "label"))),
+            lambda: save("polar_terms", polar_terms(model.term_weights, k)),
+        )
+    return SentimentReport(saved_model, funnel, missing, *results)

@@ -5,16 +5,12 @@ A phrase table has the columns ``rank`` and ``phrase``. Documents carry normalis
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.text import contains_phrase, fuse_phrases, ngram_at, ngram_starts, tokenize
 from platewise.functions.values import array_literal
-from platewise.operators.joins import balanced_join, union_all
+from platewise.operators.joins import balanced_join, fits_broadcast, union_all
 from platewise.operators.ranking import dense_ids, first_rows
 from platewise.storage import materialize
 
@@ -22,9 +18,8 @@ PHRASE_WORDS = 3
 PHRASE_MIN_COUNT = 51
 PHRASE_COUNT = 40
 
-# A dictionary is inlined into the plan up to this many phrases, and broadcast up to this many characters.
+# A dictionary is inlined into the plan up to this many phrases.
 INLINE_PHRASES = 64
-BROADCAST_CHARACTERS = 4_000_000
 
 
 def ngram_occurrences(documents: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
@@ -57,17 +52,14 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, key: str = "review_i
     """Rewrite ``text`` with :func:`~platewise.functions.text.fuse_phrases`, taking phrases in rising rank.
 
     The dictionary's size decides how, with the same result. A short list is tried in full on every
-    text. A longer one is broadcast, and one scan of a text finds the phrases worth trying. One too
-    large to broadcast is joined to the texts, which needs their unique ``key``.
+    text. A longer one is joined to the texts, which needs their unique ``key``, and each text tries only
+    the phrases that it holds.
     """
     phrases = phrases.select("rank", "phrase").where(F.col("phrase").contains(" "))
     inlined = _inlined(phrases)
     if inlined is not None:
         return documents.withColumn("text", fuse_phrases("text", inlined))
 
-    if phrases.agg(F.sum(F.length("phrase"))).first()[0] <= BROADCAST_CHARACTERS:
-        return documents.withColumn("text", _fuse_by_automaton(phrases))
-
     documents = materialize(documents)
     found = _find_by_join(documents, phrases, key).groupBy(key)
     hits = found.agg(F.sort_array(F.collect_set(F.struct("rank", "phrase")))["phrase"].alias("hits"))
@@ -79,9 +71,8 @@ def find_phrases(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFr
     """Give ``keys`` and ``phrase`` once for every distinct phrase that is a substring of a document."""
     inlined = _inlined(phrases)
     if inlined is None:
-        unfused = phrases.where(~F.col("phrase").contains("_"))
-        found = _find_by_join(materialize(documents.select(*keys, "text")), unfused, *keys)
-        return found.select(*keys, "phrase").distinct()
+        found = _find_by_join(materialize(documents.select(*keys, "text")), phrases, *keys)
+        return found.where(~F.col("phrase").contains("_")).select(*keys, "phrase").distinct()
     contained = F.filter(F.array_distinct(inlined), lambda phrase: contains_phrase("text", phrase))
     return documents.select(*keys, F.explode(contained).alias("phrase"))
 
@@ -92,41 +83,8 @@ def _inlined(phrases: DataFrame) -> Column | None:
     return array_literal([row.phrase for row in head], "string") if len(head) <= INLINE_PHRASES else None
 
 
-def _fuse_by_automaton(phrases: DataFrame) -> Column:
-    """Fuse ``text`` in place after one Aho-Corasick scan, for which Spark has no expression."""
-    ranked = phrases.toArrow().sort_by([("rank", "ascending"), ("phrase", "ascending")])
-    shared = phrases.sparkSession.sparkContext.broadcast(ranked["phrase"].cast(pa.binary()).to_pylist())
-
-    def searchable(text: bytes) -> str:
-        return text.replace(b"_", b" ").decode("latin-1")
-
-    @F.arrow_udf("binary")
-    def fuse_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        dictionary = shared.value
-        automaton = ahocorasick.Automaton()
-        for turn, phrase in enumerate(dictionary):
-            automaton.add_word(searchable(phrase), (*automaton.get(searchable(phrase), ()), turn))
-        automaton.make_automaton()
-
-        def fuse(text: bytes) -> bytearray:
-            found = sorted((turn, last + 1) for last, turns in automaton.iter(searchable(text)) for turn in turns)
-            fused, resume_at = bytearray(text), (0, 0)
-            for turn, end in found:
-                phrase = dictionary[turn]
-                start = end - len(phrase)
-                if fused[start:end] == phrase and (turn, start) >= resume_at:
-                    fused[start:end] = phrase.replace(b" ", b"_")
-                    resume_at = (turn, end)
-            return fused
-
-        for batch in batches:
-            yield pa.array([text and fuse(text) for text in batch.to_pylist()], batch.type)
-
-    return fuse_batches(F.col("text").cast("binary")).cast("string")
-
-
 def _find_by_join(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFrame:
-    """Give ``keys, rank, phrase`` for each occurrence of a phrase of two or more words, by equi-joins.
+    """Give ``keys, rank, phrase`` for each occurrence of a phrase, by equi-joins.
 
     A phrase of n words can only lie within n consecutive words of a text, a window. Each distinct
     window is matched once, however many texts share it.
@@ -134,20 +92,48 @@ def _find_by_join(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataF
     phrases = phrases.select("rank", "phrase", _words("phrase").alias("words"))
     longest_word = F.max(F.array_max(F.transform("words", lambda word: F.length(word))))
     shapes = phrases.groupBy(F.size("words")).agg(longest_word).collect()
-    if any(n_words < 2 for n_words, _ in shapes):
-        raise ValueError(f"In a list of over {INLINE_PHRASES} phrases, each needs at least two words.")
 
     texts = documents.select(*keys, _words("text").alias("words"))
     found = []
     for n_words, longest in shapes:
-        starts = texts.withColumn("start", F.explode(ngram_starts("words", n_words)))
-        windows = starts.select(*keys, ngram_at("words", F.col("start"), n_words).alias("window"))
         same_size = phrases.where(F.size("words") == n_words)
-        matched = _match_windows(windows.select("window").distinct(), same_size, longest)
+        starts = texts.withColumn("start", F.explode(ngram_starts("words", n_words)))
+        windows = _plausible_windows(starts, same_size, n_words, keys)
+        match = _match_words if n_words == 1 else _match_windows
+        matched = match(windows.select("window").distinct(), same_size, longest)
         found.append(balanced_join(windows, materialize(matched), "window").drop("window"))
     return union_all(found)
 
 
+def _plausible_windows(starts: DataFrame, phrases: DataFrame, n_words: int, keys: tuple[str, ...]) -> DataFrame:
+    """Give ``keys, window``, without most of the windows that hold no phrase if that takes no shuffle.
+
+    A window and a phrase within it agree on the inner words and on the letter next to them on either side.
+    """
+
+    def core(start: Column) -> Column:
+        words = [F.get("words", start + place) for place in range(n_words)]
+        return F.xxhash64(F.right(words[0], F.lit(1)), *words[1:-1], F.left(words[-1], F.lit(1))).alias("core")
+
+    window = ngram_at("words", F.col("start"), n_words).alias("window")
+    has_open_end = (F.col("words")[0] == "") | (F.col("words")[n_words - 1] == "")
+    cores = phrases.select(core(F.lit(0)))
+    if n_words < 3 or not fits_broadcast(cores) or not phrases.where(has_open_end).isEmpty():
+        return starts.select(*keys, window)
+    plausible = starts.select("*", core(F.col("start"))).join(F.broadcast(cores), "core", "left_semi")
+    return materialize(plausible.select(*keys, window))
+
+
+def _match_words(windows: DataFrame, phrases: DataFrame, longest_word: int) -> DataFrame:
+    """Give ``window, rank, phrase`` where a one-word phrase is part of a one-word window."""
+    length = F.length("window")
+    parts = windows.withColumn("start", F.explode(F.sequence(F.lit(0), length)))
+    sizes = F.sequence(F.lit(0), F.least(length - F.col("start"), F.lit(longest_word)))
+    parts = parts.withColumn("n", F.explode(sizes))
+    parts = parts.select("window", F.substring("window", F.col("start") + 1, "n").alias("phrase"))
+    return balanced_join(parts, phrases.select("rank", "phrase"), "phrase").distinct()
+
+
 def _match_windows(windows: DataFrame, phrases: DataFrame, longest_word: int) -> DataFrame:
     """Give ``window, rank, phrase`` where cutting into a window's outer words leaves a phrase.
 

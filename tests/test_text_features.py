@@ -30,12 +30,12 @@ def random_phrases(seed):
 
 
 @pytest.mark.parametrize(
-    ("inline", "characters"), [(64, 0), (0, 10_000), (0, 0)], ids=["inlined", "broadcast", "joined"]
+    ("inline", "open_ends"), [(64, True), (0, False), (0, True)], ids=["inlined", "sifted-and-joined", "joined"]
 )
-def test_every_way_of_merging_equals_replacing_in_turn(table, monkeypatch, inline, characters):
+def test_every_way_of_merging_equals_replacing_in_turn(table, monkeypatch, inline, open_ends):
     monkeypatch.setattr(phrases, "INLINE_PHRASES", inline)
-    monkeypatch.setattr(phrases, "BROADCAST_CHARACTERS", characters)
-    texts, listed = random_texts(1), [*random_phrases(2), "ab", ""]
+    texts = random_texts(1)
+    listed = [phrase for phrase in [*random_phrases(2), "ab", ""] if open_ends or phrase == phrase.strip()]
     expected = texts
     for phrase in listed:
         expected = [value and value.replace(phrase, phrase.replace(" ", "_")) for value in expected]
@@ -45,13 +45,14 @@ def test_every_way_of_merging_equals_replacing_in_turn(table, monkeypatch, inlin
     assert_same_rows(merged, enumerate(expected))
 
 
-@pytest.mark.parametrize("inline", [64, 0], ids=["inlined", "joined"])
-def test_found_phrases_are_exactly_the_substrings(table, monkeypatch, inline):
-    monkeypatch.setattr(phrases, "INLINE_PHRASES", inline)
-    texts, listed = random_texts(3), random_phrases(4)
+@pytest.mark.parametrize("n_phrases", [phrases.INLINE_PHRASES, phrases.INLINE_PHRASES + 1], ids=["inlined", "joined"])
+def test_found_phrases_are_exactly_the_substrings(table, n_phrases):
+    texts = random_texts(3)
+    listed = ["b", "ba", "🍜", "", "absent", *random_phrases(4), *random_phrases(5), *random_phrases(6)][:n_phrases]
     dictionary = table(list(enumerate(listed)), "rank int, phrase string")
     found = phrases.find_phrases(table(list(enumerate(texts)), DOCUMENTS), dictionary, "review_id")
-    expected = {(key, phrase) for key, value in enumerate(texts) for phrase in listed if value and phrase in value}
+    present = [(key, value) for key, value in enumerate(texts) if value is not None]
+    expected = {(key, phrase) for key, value in present for phrase in listed if phrase in value}
     assert_same_rows(found, expected)
 
 
