@@ -6,9 +6,11 @@ import contextlib
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -47,15 +49,14 @@ def first_deliveries(reviews: DataFrame) -> DataFrame:
     """Pass each review once, however late it is delivered again. Only the ids are kept as state.
 
     Streaming deduplication shuffles before it drops anything. Copies are therefore thinned out first,
-    so that a review sent over and over does not flood one task.
+    so that a review sent over and over does not flood one task. Only the ids leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["review_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        return pc.equal(pc.index_in(ids, ids), np.arange(len(ids)))
 
-    return reviews.mapInArrow(thin_out, reviews.schema).dropDuplicates(["review_id"])
+    return reviews.where(is_first_in_batch.asNondeterministic()("review_id")).dropDuplicates(["review_id"])
 
 
 def start_query(
