@@ -6,7 +6,7 @@ import argparse
 import inspect
 from collections.abc import Sequence
 
-from platewise.jobs import baskets, follow, load, recommend, sentiment
+from platewise.jobs import baskets, follow, load, recommend, sentiment, tables
 from platewise.session import session_builder
 
 JOBS = {
@@ -14,8 +14,13 @@ JOBS = {
     "load-reviews": load.load_reviews,
     "load-users": load.load_users,
     "load-records": load.load_review_records,
+    "build-tables": tables.build_analysis_tables,
+    "derive-tables": tables.derive_analysis_tables,
     "recommend": recommend.run_recommender,
     "tune": recommend.run_tuning,
+    "tune-and-recommend": recommend.run_tuned_recommender,
+    "refresh-users": recommend.refresh_recommender,
+    "evaluate-lists": recommend.run_list_evaluation,
     "sentiment": sentiment.run_sentiment,
     "export-baskets": baskets.export_baskets,
     "export-city-baskets": baskets.export_city_baskets,
@@ -37,16 +42,24 @@ OPTIONS = {
     "output_path": ("--output", {"help": "folder to write, which must not exist"}),
     "inbox_path": ("--inbox", {"help": "folder in which Parquet files arrive"}),
     "state_path": ("--state", {"help": "folder of the stream's tables and checkpoint; reuse it to resume"}),
-    "model_path": ("--model", {"help": "folder of a saved classifier"}),
+    "model_path": ("--model", {"help": "folder of a saved model"}),
+    "typed_path": ("--typed", {"help": "folder of the typed tables that build-tables wrote"}),
     "table": ("--table", {"choices": list(follow.CITY_TABLES), "help": "the table to keep current"}),
     "interval": ("--interval", {"help": "time between batches, such as '1 minute'; catch up and stop if unset"}),
     "category": ("--category", {"help": "text that a business's categories must contain"}),
     "city": ("--city", {"help": "text that a business's city must contain"}),
     "k": ("--top", {"type": int, "help": "length of each list"}),
+    "rank": ("--rank", {"type": int, "help": "number of factors"}),
+    "reg": ("--reg", {"type": float, "help": "regularisation per rating"}),
+    "max_iter": ("--rounds", {"type": int, "help": "rounds of alternating least squares"}),
+    "user_ids": ("--for-users", {"nargs": "*", "help": "write the lists of these users only"}),
+    "business_ids": ("--for-restaurants", {"nargs": "*", "help": "write the lists of these restaurants only"}),
+    "since": ("--since", {"help": "first UTC day, as yyyy-MM-dd, on which a received review is new"}),
     "ranks": ("--ranks", {"type": int, "nargs": "+", "help": "numbers of factors to try"}),
     "regs": ("--regs", {"type": float, "nargs": "+", "help": "regularisations to try"}),
     "min_count": ("--min-count", {"type": int, "help": "baskets that a set needs; derived from the data if unset"}),
     "min_confidence_pct": ("--min-confidence", {"type": float, "help": "lowest confidence kept, in percent"}),
+    "max_set_size": ("--max-set-size", {"type": int, "help": "fail on a larger frequent set; no limit if unset"}),
     "resume": ("--resume", {"action": "store_true", "help": "mine a finished export instead of refusing it"}),
     "file_format": ("--format", {"choices": ["csv", "parquet"], "help": "format of the input tables"}),
 }

@@ -1,41 +1,42 @@
-"""From raw businesses, reviews and users to a tuned recommender, or to named top lists in both directions."""
+"""From raw businesses, reviews and users to named top lists in both directions, and the upkeep of their model."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.operators.metrics import regression_metrics
+from platewise.functions.reviews import LIKED_STARS
+from platewise.functions.values import is_missing, table_literal, utc_date
+from platewise.operators.baselines import most_rated_unvisited
+from platewise.operators.joins import union_all
+from platewise.operators.metrics import list_quality, regression_metrics
 from platewise.operators.profiling import count_by_city, joined_null_profile
 from platewise.operators.recommender import (
     GRID_RANKS,
     GRID_REGULARISATIONS,
+    ITERATIONS,
     LIST_LENGTH,
+    RANK,
+    REGULARISATION,
     Recommender,
     attach_names,
     fit_recommender,
     tune_recommender,
 )
-from platewise.operators.reviews import (
-    DEFAULT_CATEGORY,
-    DEFAULT_CITY,
-    businesses_in_scope,
-    filter_category,
-    filter_city,
-    ratings_of,
-)
+from platewise.operators.reviews import DEFAULT_CATEGORY, DEFAULT_CITY, filter_category, filter_city, ratings_of
 from platewise.operators.splits import RECOMMENDER_SEED, train_test_split
 from platewise.parallel import concurrently
-from platewise.sources.csv_tables import read_businesses, read_reviews, read_users
-from platewise.storage import require_new, save_table
+from platewise.sources.csv_tables import parsed_once, read_businesses, read_reviews, read_users
+from platewise.storage import job_output, materialize
 
 
 @dataclass(frozen=True)
 class RecommenderReport:
-    """What :func:`run_recommender` writes, each to the subfolder of the same name."""
+    """What a recommending job writes, each to the subfolder of the same name."""
 
     model: Recommender
     restaurants_per_city: DataFrame
@@ -45,6 +46,25 @@ class RecommenderReport:
     for_restaurants: DataFrame
 
 
+class _Inputs(NamedTuple):
+    in_category: DataFrame
+    restaurants: DataFrame
+    reviews: DataFrame
+    users: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, paths: Sequence[str], category: str, city: str, file_format: str) -> _Inputs:
+        readers = (read_businesses, read_reviews, read_users)
+        businesses, reviews, users = (read(spark, path, file_format) for read, path in zip(readers, paths))
+        # Of a text, these jobs only need to know whether it is there.
+        reviews = reviews.withColumn("text", F.when(~is_missing("text"), ""))
+        in_category, reviews, users = parsed_once(file_format, filter_category(businesses, category), reviews, users)
+        return cls(in_category, filter_city(in_category, city), reviews, users)
+
+    def ratings(self) -> DataFrame:
+        return ratings_of(self.reviews, self.restaurants, self.users)
+
+
 def run_recommender(
     spark: SparkSession,
     businesses_path: str,
@@ -54,42 +74,58 @@ def run_recommender(
     category: str = DEFAULT_CATEGORY,
     city: str = DEFAULT_CITY,
     k: int = LIST_LENGTH,
+    rank: int = RANK,
+    reg: float = REGULARISATION,
+    max_iter: int = ITERATIONS,
+    user_ids: Sequence[str] | None = None,
+    business_ids: Sequence[str] | None = None,
     file_format: str = "csv",
 ) -> RecommenderReport:
     """Train a recommender on four fifths of a city's ratings, score it on the rest, and write its lists.
 
-    Every user gets ``k`` restaurants and every restaurant ``k`` users, ordered by the list owner's name
-    and then by falling score. The held-out RMSE and R-squared leave out unseen users and restaurants.
+    Every user gets ``k`` restaurants and every restaurant ``k`` users, or only those named in ``user_ids`` and
+    ``business_ids`` do. Lists are ordered by their owner's name and then by falling score. The held-out RMSE
+    and R-squared leave out unseen users and restaurants.
     """
-    require_new(spark, output_path)
-    in_category = filter_category(read_businesses(spark, businesses_path, file_format), category)
-    restaurants = filter_city(in_category, city)
-    reviews = read_reviews(spark, reviews_path, file_format)
-    users = read_users(spark, users_path, file_format)
 
-    def save(name: str, table: DataFrame) -> DataFrame:
-        return save_table(table, f"{output_path}/{name}")
+    def train(ratings: DataFrame) -> tuple[Recommender, DataFrame]:
+        training, heldout = _split(ratings)
+        model = fit_recommender(training, rank, reg, max_iter)
+        return model, regression_metrics(model.predict(heldout))
 
-    def save_lists(name: str, lists: DataFrame, owner_name: str, owner_key: str) -> DataFrame:
-        named = attach_names(lists, users, restaurants)
-        return save(name, named.orderBy(owner_name, F.desc("score"), owner_key, "rank"))
+    with job_output(spark, output_path) as save:
+        inputs = _Inputs.read(spark, (businesses_path, reviews_path, users_path), category, city, file_format)
+        return _recommend(inputs, train, save, f"{output_path}/model", k, user_ids, business_ids)
 
-    ratings, per_city, missing = concurrently(
-        spark,
-        lambda: ratings_of(reviews, restaurants, users),
-        lambda: save("restaurants_per_city", count_by_city(in_category, "n_restaurants")),
-        lambda: save("missing_values", joined_null_profile(reviews, restaurants)),
-    )
-    train, heldout = train_test_split(ratings, "review_id", RECOMMENDER_SEED)
-    model = fit_recommender(train)
-    metrics, for_users, for_restaurants, _ = concurrently(
-        spark,
-        lambda: save("metrics", regression_metrics(model.predict(heldout))),
-        lambda: save_lists("for_users", model.recommend_for_users(k), "user_name", "user_id"),
-        lambda: save_lists("for_restaurants", model.recommend_for_restaurants(k), "restaurant_name", "business_id"),
-        lambda: model.save(f"{output_path}/model"),
-    )
-    return RecommenderReport(model, per_city, missing, metrics, for_users, for_restaurants)
+
+def run_tuned_recommender(
+    spark: SparkSession,
+    businesses_path: str,
+    reviews_path: str,
+    users_path: str,
+    output_path: str,
+    category: str = DEFAULT_CATEGORY,
+    city: str = DEFAULT_CITY,
+    k: int = LIST_LENGTH,
+    ranks: Sequence[int] = GRID_RANKS,
+    regs: Sequence[float] = GRID_REGULARISATIONS,
+    max_iter: int = ITERATIONS,
+    user_ids: Sequence[str] | None = None,
+    business_ids: Sequence[str] | None = None,
+    file_format: str = "csv",
+) -> RecommenderReport:
+    """Search the settings, fit the best one again to all ratings, and write that model's lists.
+
+    The output is that of :func:`run_recommender`, with the table of trials as its ``metrics``.
+    """
+
+    def train(ratings: DataFrame) -> tuple[Recommender, DataFrame]:
+        best, trials = tune_recommender(*_split(ratings), ranks, regs, max_iter)
+        return fit_recommender(ratings, best.rank, best.reg, max_iter), trials
+
+    with job_output(spark, output_path) as save:
+        inputs = _Inputs.read(spark, (businesses_path, reviews_path, users_path), category, city, file_format)
+        return _recommend(inputs, train, save, f"{output_path}/model", k, user_ids, business_ids)
 
 
 def run_tuning(
@@ -102,16 +138,114 @@ def run_tuning(
     city: str = DEFAULT_CITY,
     ranks: Sequence[int] = GRID_RANKS,
     regs: Sequence[float] = GRID_REGULARISATIONS,
+    max_iter: int = ITERATIONS,
     file_format: str = "csv",
 ) -> tuple[Recommender, DataFrame]:
     """Try every rank with every regularisation on one split, and keep the model with the lowest error.
 
     The winner and the table of trials are returned, and written to the subfolders ``model`` and ``trials``.
     """
-    require_new(spark, output_path)
-    restaurants = businesses_in_scope(read_businesses(spark, businesses_path, file_format), category, city)
-    reviews, users = read_reviews(spark, reviews_path, file_format), read_users(spark, users_path, file_format)
-    train, validation = train_test_split(ratings_of(reviews, restaurants, users), "review_id", RECOMMENDER_SEED)
-    best, trials = tune_recommender(train, validation, ranks, regs)
-    best.save(f"{output_path}/model")
-    return best, save_table(trials, f"{output_path}/trials")
+    with job_output(spark, output_path) as save:
+        inputs = _Inputs.read(spark, (businesses_path, reviews_path, users_path), category, city, file_format)
+        best, trials = tune_recommender(*_split(inputs.ratings()), ranks, regs, max_iter)
+        return best.save(f"{output_path}/model"), save("trials", trials)
+
+
+def run_list_evaluation(
+    spark: SparkSession,
+    businesses_path: str,
+    reviews_path: str,
+    users_path: str,
+    output_path: str,
+    category: str = DEFAULT_CATEGORY,
+    city: str = DEFAULT_CITY,
+    k: int = LIST_LENGTH,
+    rank: int = RANK,
+    reg: float = REGULARISATION,
+    file_format: str = "csv",
+) -> tuple[DataFrame, DataFrame]:
+    """Measure how many held-out likes the model's lists find, against lists of the most rated restaurants.
+
+    Only restaurants that training knows and the user has not rated there are listed or sought. The figures
+    of each user and each method's means are returned, and written to the subfolders ``per_user`` and ``summary``.
+    """
+    pair = ["user_id", "business_id"]
+    with job_output(spark, output_path) as save:
+        inputs = _Inputs.read(spark, (businesses_path, reviews_path, users_path), category, city, file_format)
+        training, heldout = _split(inputs.ratings())
+        model = fit_recommender(training, rank, reg)
+        liked = heldout.where(F.col("rating").isin(*LIKED_STARS)).select(pair).distinct()
+        targets = materialize(model.predict(liked).select(pair).subtract(training.select(pair).distinct()))
+        users = targets.select("user_id").distinct()
+        methods = {
+            "model": model.recommend_for_users(k, users, exclude=training),
+            "popular": most_rated_unvisited(training, users, k),
+        }
+        judged = (list_quality(methods[name], targets, k).select(F.lit(name).alias("method"), "*") for name in methods)
+        per_user = save("per_user", union_all(judged))
+        means = (F.avg(name).alias(name) for name in (f"precision_at_{k}", f"recall_at_{k}"))
+        return per_user, save("summary", per_user.groupBy("method").agg(F.count("*").alias("n_users"), *means))
+
+
+def refresh_recommender(
+    spark: SparkSession,
+    model_path: str,
+    reviews_path: str,
+    users_path: str,
+    output_path: str,
+    since: str,
+    file_format: str = "csv",
+) -> Recommender:
+    """Write a copy of a saved recommender in which the authors of newly received reviews have fresh factors.
+
+    The reviews need ``received_at`` and must include those authors' older ones. Restaurants keep their factors.
+    """
+    with job_output(spark, output_path):
+        model = Recommender.load(spark, model_path)
+        reviews, users = read_reviews(spark, reviews_path, file_format), read_users(spark, users_path, file_format)
+        reviews = reviews.drop("text").withColumn("received_at", F.col("received_at").try_cast("timestamp"))
+        reviews, users = parsed_once(file_format, reviews, users)
+        is_new = utc_date("received_at") >= F.to_date(F.lit(since))
+        return model.refreshed(ratings_of(reviews, model.restaurants, users, "received_at"), is_new).save(output_path)
+
+
+def _split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return train_test_split(ratings, "review_id", RECOMMENDER_SEED)
+
+
+def _recommend(
+    inputs: _Inputs,
+    train: Callable[[DataFrame], tuple[Recommender, DataFrame]],
+    save: Callable[[str, DataFrame], DataFrame],
+    model_path: str,
+    k: int,
+    user_ids: Sequence[str] | None,
+    business_ids: Sequence[str] | None,
+) -> RecommenderReport:
+    """Write the reports on the input, and the metrics and lists of the model that ``train`` makes of its ratings."""
+    spark = inputs.reviews.sparkSession
+
+    def save_in_order(name: str, table: DataFrame, *order) -> DataFrame:
+        return save(name, table.orderBy(*order)).orderBy(*order)
+
+    def save_lists(name: str, recommend: Callable, ids: Sequence[str] | None, key: str, owner_name: str) -> DataFrame:
+        chosen = None if ids is None else table_literal(spark, [(one,) for one in ids], f"{key} string")
+        named = attach_names(recommend(k, chosen), inputs.users, inputs.restaurants)
+        return save_in_order(name, named, owner_name, F.desc("score"), key, "rank")
+
+    cities = count_by_city(inputs.in_category, "n_restaurants")
+    (model, metrics), per_city, missing = concurrently(
+        spark,
+        lambda: train(inputs.ratings()),
+        lambda: save_in_order("restaurants_per_city", cities, F.desc("n_restaurants"), "city"),
+        lambda: save("missing_values", joined_null_profile(inputs.reviews, inputs.restaurants)),
+    )
+    for_restaurants = model.recommend_for_restaurants
+    saved_model, *results = concurrently(
+        spark,
+        lambda: model.save(model_path),
+        lambda: save("metrics", metrics),
+        lambda: save_lists("for_users", model.recommend_for_users, user_ids, "user_id", "user_name"),
+        lambda: save_lists("for_restaurants", for_restaurants, business_ids, "business_id", "restaurant_name"),
+    )
+    return RecommenderReport(saved_model, per_city, missing, *results)

@@ -68,18 +68,29 @@ def cold_start_outcomes(train: DataFrame, heldout: DataFrame) -> DataFrame:
 def best_rated_unvisited(
     ratings: DataFrame, users: DataFrame, k: int = 10, min_ratings: int = 5, page_size: int = POSITIONS_PER_PAGE
 ) -> DataFrame:
-    """List for each user the ``k`` best-rated restaurants that they have not rated.
-
-    The result has ``user_id, rank, business_id, mean_rating``. All users share one ranking, in which
-    someone with n visits finds ``k`` free places among the first n + k. The work is thus linear in users
-    and ratings. The ranking is read in pages, and only a user who has exhausted the first gets more.
-    """
-    page_size = max(page_size, k)
+    """List for each user the ``k`` best-rated restaurants they have not rated, with their ``mean_rating``."""
     means = ratings.groupBy("business_id").agg(F.avg("rating").alias("mean_rating"), F.count("*").alias("n"))
     order = [nine_decimals("mean_rating").desc(), "business_id"]
     ranking = dense_ids(means.where(F.col("n") >= min_ratings).drop("n"), order, "position", start=0)
+    return _first_unvisited(ranking, ratings, users, k, page_size)
+
+
+def most_rated_unvisited(ratings: DataFrame, users: DataFrame, k: int = 10) -> DataFrame:
+    """List for each user the ``k`` most often rated restaurants they have not rated, with their ``n_ratings``."""
+    counts = ratings.groupBy("business_id").agg(F.count("*").alias("n_ratings"))
+    ranking = dense_ids(counts, [F.desc("n_ratings"), "business_id"], "position", start=0)
+    return _first_unvisited(ranking, ratings, users, k, POSITIONS_PER_PAGE)
 
-    visits = balanced_join(ratings.select("user_id", "business_id"), ranking.drop("mean_rating"), "business_id")
+
+def _first_unvisited(ranking: DataFrame, ratings: DataFrame, users: DataFrame, k: int, page_size: int) -> DataFrame:
+    """Give ``user_id, rank`` and the columns of the first ``k`` restaurants of a ranking that a user has not rated.
+
+    Someone with n visits finds ``k`` free places among the first n + k, so the work is linear in users and
+    ratings. The ranking is read in pages, and only a user who has exhausted the first gets more.
+    """
+    page_size = max(page_size, k)
+    positions = ranking.select("business_id", "position")
+    visits = balanced_join(ratings.select("user_id", "business_id"), positions, "business_id")
     page = F.floor(F.col("position") / page_size).cast("int").alias("page")
     taken = materialize(visits.groupBy("user_id", page).agg(F.collect_set("position").alias("taken")))
 
@@ -92,7 +103,7 @@ def best_rated_unvisited(
     free = F.slice(F.array_except(looked_at, on_page), 1, k - F.col("n_found"))
     chosen = pages.select("user_id", "n_found", F.posexplode(free).alias("place", "position"))
     rank = (F.col("n_found") + F.col("place") + 1).alias("rank")
-    return balanced_join(chosen, ranking, "position").select("user_id", rank, "business_id", "mean_rating")
+    return balanced_join(chosen, ranking, "position").select("user_id", rank, *ranking.drop("position").columns)
 
 
 def _later_pages(taken: DataFrame, k: int, page_size: int) -> DataFrame:

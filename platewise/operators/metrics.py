@@ -27,6 +27,19 @@ def regression_metrics(predictions: DataFrame, *extra: Column) -> DataFrame:
     return predictions.agg(F.count("*").alias("n_scored"), rmse().alias("rmse"), r_squared().alias("r2"), *extra)
 
 
+def list_quality(lists: DataFrame, targets: DataFrame, k: int) -> DataFrame:
+    """Hold top-``k`` lists of ``user_id, rank, business_id`` against the distinct pairs that they should contain.
+
+    Gives ``user_id, n_targets, listed, n_hits, precision_at_<k>, recall_at_<k>`` for each user with a target.
+    """
+    marked = lists.join(targets.withColumn("is_hit", F.lit(True)), ["user_id", "business_id"], "left")
+    listed = F.sort_array(F.collect_list(F.struct("rank", "business_id")))["business_id"]
+    found = marked.groupBy("user_id").agg(listed.alias("listed"), F.count("is_hit").cast("int").alias("n_hits"))
+    wanted = targets.groupBy("user_id").agg(F.count("*").cast("int").alias("n_targets"))
+    scores = {f"precision_at_{k}": F.col("n_hits") / k, f"recall_at_{k}": F.col("n_hits") / F.col("n_targets")}
+    return wanted.join(found, "user_id", "left").fillna(0, ["n_hits"]).withColumns(scores)
+
+
 def classification_metrics(predictions: DataFrame, weight: str | None = None) -> DataFrame:
     """Give ``tp, fp, fn, tn, f1, auroc, aupr`` from a 0/1 ``prediction`` and ``label``.
 

@@ -1,4 +1,4 @@
-"""The recommender: non-negative user and restaurant factors, fitted by MLlib's alternating least squares.
+"""The recommender: non-negative user and restaurant factors, fitted by alternating least squares.
 
 Ratings are rows of ``user_id, business_id, rating``.
 """
@@ -9,18 +9,19 @@ import functools
 import itertools
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.values import table_literal
+from platewise.operators.least_squares import Setting, Side
 from platewise.operators.metrics import regression_metrics
 from platewise.operators.ranking import dense_ids
-from platewise.operators.reviews import join_businesses_and_users
-from platewise.operators.top_matches import approximate_top_matches, dot_product, top_matches
+from platewise.operators.reviews import join_businesses_and_users, reviews_in_scope
+from platewise.operators.top_matches import RECALL, approximate_top_matches, dot_product, top_matches
 from platewise.parallel import TaskSize, concurrently, task_count
-from platewise.storage import materialize
+from platewise.storage import materialize, save_table, scratch_scope
 
 RANK = 10
 REGULARISATION = 0.3
@@ -29,17 +30,21 @@ LIST_LENGTH = 10
 GRID_RANKS = (10, 20)
 GRID_REGULARISATIONS = (0.01, 0.3, 0.8)
 
-RATINGS_PER_ID = 250_000
-_RATINGS_PER_BLOCK = TaskSize(at_least=10_000, at_most=10_000_000)
+# A key with more ratings is summed in several tasks. This changes the plan, not the model.
+RATINGS_PER_PART = 100_000
+
+_FACTORS_PER_BLOCK = TaskSize(at_least=60_000, at_most=10_000_000)
+_ROUNDS_PER_TABLE = 2
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """A trained model as two tables of a key, its ``idx`` in the fit, ``n_ratings`` and ``factors``."""
+    """A trained model: its settings, and two tables of a key, its number ``idx``, ``n_ratings`` and ``factors``."""
 
     users: DataFrame
     restaurants: DataFrame
     rank: int
+    reg: float
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id, business_id``, dropping those the model never saw."""
@@ -60,95 +65,127 @@ class Recommender:
         """Give ``business_id, rank, user_id, score`` for all or the given ``restaurants``, likewise."""
         return _lists(self.restaurants, self.users, "business_id", "user_id", k, restaurants, exclude)
 
-    def recommend_approximately(self, k: int = LIST_LENGTH) -> DataFrame:
-        """Give every user nearly the list of :meth:`recommend_for_users`, at a fixed cost per user."""
+    def recommend_approximately(self, k: int = LIST_LENGTH, recall: float = RECALL) -> DataFrame:
+        """Give every user a list from a shortlist, with about the share ``recall`` of the exact lists' entries."""
         owners = self.users.withColumnRenamed("user_id", "owner_id")
         candidates = self.restaurants.withColumnRenamed("business_id", "match_id")
-        return approximate_top_matches(owners, candidates, k).toDF("user_id", "rank", "business_id", "score")
-
-    def save(self, path: str) -> None:
-        """Write both factor tables, with their keys and numbering, to a new folder."""
-        concurrently(
-            self.users.sparkSession,
-            lambda: self.users.write.parquet(f"{path}/users"),
-            lambda: self.restaurants.write.parquet(f"{path}/restaurants"),
+        return approximate_top_matches(owners, candidates, k, recall).toDF("user_id", "rank", "business_id", "score")
+
+    def refreshed(self, ratings: DataFrame, is_new: Column) -> Recommender:
+        """Fit the authors of new ratings anew, to all their ``ratings``, against the restaurants' fixed factors.
+
+        Ratings of unknown restaurants drop out. Both tables mark what was ``refreshed``, and new users are
+        numbered after the known ones.
+        """
+        ratings = materialize(reviews_in_scope(ratings, self.restaurants))
+        authors = materialize(ratings.where(is_new).select("user_id").distinct())
+        keys = self.restaurants.select("business_id"), authors
+        matrix = RatingMatrix.of(materialize(join_businesses_and_users(ratings, *keys, "left_semi")))
+        fresh = matrix.fit_users(self.restaurants, Setting(self.rank, self.reg)).drop("idx")
+
+        next_idx = (self.users.agg(F.max("idx")).first()[0] or 0) + 1
+        newcomers = dense_ids(fresh.join(self.users, "user_id", "left_anti"), ["user_id"], "idx", next_idx, "bigint")
+        fresh = fresh.join(self.users.select("user_id", "idx"), "user_id").unionByName(newcomers)
+        others = self.users.join(authors, "user_id", "left_anti").withColumn("refreshed", F.lit(False))
+        counts = ratings.groupBy("business_id").count()
+        restaurants = self.restaurants.join(counts, "business_id", "left").withColumns(
+            {"n_ratings": F.coalesce("count", "n_ratings"), "refreshed": F.lit(False)}
+        )
+        users = others.unionByName(fresh.withColumn("refreshed", F.lit(True)))
+        return replace(self, users=users, restaurants=restaurants.drop("count"))
+
+    def save(self, path: str) -> Recommender:
+        """Write the settings and both factor tables to a new folder, and return the written model."""
+        spark = self.users.sparkSession
+        settings = table_literal(spark, [(self.rank, self.reg)], "factor_rank int, reg double")
+        users, restaurants, _ = concurrently(
+            spark,
+            lambda: save_table(self.users, f"{path}/users"),
+            lambda: save_table(self.restaurants, f"{path}/restaurants"),
+            lambda: save_table(settings, f"{path}/settings"),
         )
+        return replace(self, users=users, restaurants=restaurants)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Recommender:
         """Read a model that :meth:`save` wrote."""
-        restaurants = spark.read.parquet(f"{path}/restaurants")
-        example = restaurants.select("factors").first()
-        return cls(spark.read.parquet(f"{path}/users"), restaurants, len(example.factors) if example else RANK)
+        settings = spark.read.parquet(f"{path}/settings").first()
+        return cls(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/restaurants"), *settings)
 
 
 @dataclass(frozen=True)
 class RatingMatrix:
-    """Ratings under the integer ids that ALS needs, with the tables that lead back to the keys.
-
-    ALS holds all ratings of an id in one task. A key with more than ``ratings_per_id`` ratings therefore
-    gets several ids, each with a random part of them. As regularisation is per rating, every part has
-    the same optimum as the whole up to sampling noise, and the parts' factors are averaged.
-    """
+    """The number and sum of the ratings of each pair under integer ids, with the tables that lead back to the keys."""
 
     cells: DataFrame
     users: DataFrame
     restaurants: DataFrame
-    n_ratings: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, ratings_per_id: int = RATINGS_PER_ID) -> RatingMatrix:
+    def of(cls, ratings: DataFrame, ratings_per_part: int = RATINGS_PER_PART) -> RatingMatrix:
         """Number the users and the restaurants of ``ratings`` from 1, in the order of their keys.
 
         This takes several passes, so ``ratings`` should be a stored table.
         """
 
         def number(key: str) -> DataFrame:
-            counts = ratings.groupBy(key).agg(F.count("*").alias("n_ratings"))
-            parts = counts.withColumn("n_parts", F.ceil(F.col("n_ratings") / ratings_per_id))
-            parts = parts.withColumn("part", F.explode(F.sequence(F.lit(1), "n_parts")))
-            return dense_ids(parts, [key, "part"], "idx")
+            return dense_ids(ratings.groupBy(key).agg(F.count("*").alias("n_ratings")), [key], "idx", 1, "bigint")
+
+        spark = ratings.sparkSession
+        users, restaurants = concurrently(spark, lambda: number("user_id"), lambda: number("business_id"))
+        place = F.struct("idx", F.ceil(F.col("n_ratings") / ratings_per_part).alias("n_parts"))
+        places = restaurants.select("business_id", place.alias("item")), users.select("user_id", place.alias("user"))
+        pairs = ratings.groupBy("user_id", "business_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+        cells = join_businesses_and_users(pairs, *places).select("user", "item", "n", "total")
+        return cls(materialize(cells), users, restaurants)
+
+    def factorize(self, settings: Sequence[Setting], max_iter: int = ITERATIONS, seed: int = 1) -> list[Recommender]:
+        """Fit one model per setting. All of them share each pass over the ratings."""
+        if max_iter < 1:
+            raise ValueError("A fit takes at least one round.")
+        by_user, by_item = self._sides(settings)
+        users = by_item.requests().withColumn("factors", F.concat(*(_first_guess(rank, seed) for rank, _ in settings)))
+        for rounds_left in reversed(range(max_iter)):
+            items = by_item.solve(users, settings)
+            if rounds_left % _ROUNDS_PER_TABLE == 0:
+                items = materialize(items)
+            users = by_user.solve(items, settings)
+        tables = concurrently(
+            self.cells.sparkSession, lambda: _by_key(self.users, users), lambda: _by_key(self.restaurants, items)
+        )
+        starts = itertools.accumulate((rank for rank, _ in settings), initial=1)
+        return [
+            Recommender(*(table.withColumn("factors", F.slice("factors", start, rank)) for table in tables), rank, reg)
+            for start, (rank, reg) in zip(starts, settings)
+        ]
 
-        def id_range(ids: DataFrame, key: str, side: str) -> DataFrame:
-            return ids.where(F.col("part") == 1).select(key, F.struct("idx", "n_parts").alias(side))
+    def fit_users(self, restaurants: DataFrame, setting: Setting) -> DataFrame:
+        """Give the users their best factors against the given ``business_id, factors`` of all their restaurants."""
+        by_user, _ = self._sides([setting])
+        fixed = self.restaurants.join(restaurants.select("business_id", "factors"), "business_id")
+        return _by_key(self.users, by_user.solve(fixed.join(by_user.requests(), "idx"), [setting]))
 
-        def drawn_id(side: str) -> Column:
-            draw = F.xxhash64(F.lit(side), F.monotonically_increasing_id())
-            return (F.col(f"{side}.idx") + F.pmod(draw, f"{side}.n_parts")).cast("int").alias(side)
+    def _sides(self, settings: Sequence[Setting]) -> tuple[Side, Side]:
+        n_cells, *most_parts = self.cells.agg(F.count("*"), F.max("user.n_parts"), F.max("item.n_parts")).first()
+        n_blocks = task_count(self.cells.sparkSession, n_cells * sum(rank for rank, _ in settings), _FACTORS_PER_BLOCK)
 
-        users, restaurants, n_ratings = concurrently(
-            ratings.sparkSession, lambda: number("user_id"), lambda: number("business_id"), ratings.count
-        )
-        ranges = id_range(restaurants, "business_id", "item"), id_range(users, "user_id", "user")
-        cells = join_businesses_and_users(ratings.select("user_id", "business_id", "rating"), *ranges)
-        cells = materialize(cells.select(drawn_id("user"), drawn_id("item"), "rating"))
-        return cls(cells, users, restaurants, n_ratings)
-
-    def factorize(
-        self, rank: int = RANK, reg: float = REGULARISATION, max_iter: int = ITERATIONS, seed: int = 1
-    ) -> Recommender:
-        """Fit ``rank`` non-negative factors per user and restaurant."""
-        spark = self.cells.sparkSession
-        if self.n_ratings == 0:
-            user_factors = item_factors = spark.createDataFrame([], "id int, features array<float>")
-        else:
-            als = ALS(rank=rank, regParam=reg, maxIter=max_iter, seed=seed, nonnegative=True)
-            als.setNumBlocks(task_count(spark, self.n_ratings, _RATINGS_PER_BLOCK))
-            model = als.fit(self.cells)
-            user_factors, item_factors = model.userFactors, model.itemFactors
-        users, restaurants = concurrently(
-            spark,
-            lambda: _factors_by_key(user_factors, self.users, "user_id", rank),
-            lambda: _factors_by_key(item_factors, self.restaurants, "business_id", rank),
-        )
-        return Recommender(users, restaurants, rank)
+        def block(own: str, other: str) -> Column:
+            part = F.pmod(F.xxhash64(f"{other}.idx"), f"{own}.n_parts")
+            return ((F.col(f"{own}.idx") + part) % n_blocks).cast("int")
+
+        def side(own: str, other: str, n_parts: int | None) -> Side:
+            ours = [block(own, other).alias("block"), f"{own}.idx", (F.col(f"{own}.n_parts") > 1).alias("is_split")]
+            theirs = [F.col(f"{other}.idx").alias("other"), block(other, own).alias("other_block")]
+            return Side(self.cells.select(*ours, *theirs, "n", "total"), n_blocks, (n_parts or 1) > 1)
+
+        return side("user", "item", most_parts[0]), side("item", "user", most_parts[1])
 
 
 def fit_recommender(
     ratings: DataFrame, rank: int = RANK, reg: float = REGULARISATION, max_iter: int = ITERATIONS, seed: int = 1
 ) -> Recommender:
-    """Fit a recommender. Repeated ratings of a pair all count."""
-    return RatingMatrix.of(ratings).factorize(rank, reg, max_iter, seed)
+    """Fit a recommender. Repeated ratings of a pair all count, and the order of the rows does not matter."""
+    return RatingMatrix.of(ratings).factorize([Setting(rank, float(reg))], max_iter, seed)[0]
 
 
 def tune_recommender(
@@ -157,26 +194,30 @@ def tune_recommender(
     ranks: Sequence[int] = GRID_RANKS,
     regs: Sequence[float] = GRID_REGULARISATIONS,
     max_iter: int = ITERATIONS,
+    fits_at_once: int = 6,
 ) -> tuple[Recommender, DataFrame]:
     """Fit every rank with every regularisation, and return the best model and a table of the trials.
 
     The lowest validation RMSE wins, and the earliest trial among equals. The table has ``trial,
-    factor_rank, reg, n_scored, rmse, is_best``. All trials share one numbering and run side by side.
+    factor_rank, reg, n_scored, rmse, is_best``. Up to ``fits_at_once`` trials share their passes over the
+    ratings, in tasks of unchanged size. The losing models are freed.
     """
     spark = train.sparkSession
-    matrix, validation = concurrently(spark, lambda: RatingMatrix.of(train), lambda: materialize(validation))
-
-    def run_trial(rank: int, reg: float) -> tuple[Recommender, int, float | None]:
-        model = matrix.factorize(rank, reg, max_iter)
-        scores = regression_metrics(model.predict(validation)).first()
-        return model, scores.n_scored, scores.rmse
-
-    grid = list(itertools.product(ranks, map(float, regs)))
-    models, counts, errors = zip(*concurrently(spark, *(functools.partial(run_trial, *cell) for cell in grid)))
-    best = min(range(len(grid)), key=lambda i: math.inf if errors[i] is None else errors[i])
-    rows = [(i + 1, *grid[i], counts[i], errors[i], i == best) for i in range(len(grid))]
+    grid = [Setting(rank, float(reg)) for rank, reg in itertools.product(ranks, regs)]
+    with scratch_scope(spark) as keep:
+        matrix, validation = concurrently(spark, lambda: RatingMatrix.of(train), lambda: materialize(validation))
+        batches = (grid[start : start + fits_at_once] for start in range(0, len(grid), fits_at_once))
+        models = [model for settings in batches for model in matrix.factorize(settings, max_iter)]
+
+        def score(model: Recommender) -> tuple[int, float | None]:
+            return regression_metrics(model.predict(validation)).first()[:2]
+
+        scores = concurrently(spark, *(functools.partial(score, model) for model in models))
+        best = min(range(len(grid)), key=lambda i: math.inf if scores[i][1] is None else scores[i][1])
+        tables = concurrently(spark, lambda: keep(models[best].users), lambda: keep(models[best].restaurants))
+    trials = [(i + 1, *grid[i], *scores[i], i == best) for i in range(len(grid))]
     schema = "trial int, factor_rank int, reg double, n_scored bigint, rmse double, is_best boolean"
-    return models[best], spark.createDataFrame(rows, schema)
+    return Recommender(*tables, *grid[best]), table_literal(spark, trials, schema)
 
 
 def attach_names(lists: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
@@ -186,13 +227,17 @@ def attach_names(lists: DataFrame, users: DataFrame, businesses: DataFrame) -> D
     return join_businesses_and_users(materialize(lists), restaurant_names, user_names)
 
 
-def _factors_by_key(factors: DataFrame, ids: DataFrame, key: str, rank: int) -> DataFrame:
-    """Store fitted factors under their keys, averaging the parts of a key that was split."""
-    keyed = ids.join(factors.toDF("idx", "factors"), "idx")
-    whole = keyed.where(F.col("n_parts") == 1).select(key, "idx", "n_ratings", "factors")
-    mean = F.array(*(F.avg(F.col("factors")[i]).cast("float") for i in range(rank)))
-    merged = keyed.where(F.col("n_parts") > 1).groupBy(key).agg(F.min("idx"), F.min("n_ratings"), mean)
-    return materialize(whole.union(merged))
+def _first_guess(rank: int, seed: int) -> Column:
+    """Draw positive factors from a hash of the key's number. Few are large, so that the keys start far apart."""
+
+    def draw(place: Column) -> Column:
+        return ((F.xxhash64(F.lit(seed), "idx", place) / 2.0**63) ** 4).cast("float")
+
+    return F.transform(F.sequence(F.lit(1), F.lit(rank)), draw)
+
+
+def _by_key(ids: DataFrame, factors: DataFrame) -> DataFrame:
+    return materialize(ids.join(factors, "idx").select(ids.columns[0], "idx", "n_ratings", "factors"))
 
 
 def _lists(

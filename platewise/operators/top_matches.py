@@ -1,16 +1,17 @@
 """For each owner, the candidates with the highest dot product, without scoring every pair.
 
-A score never exceeds the product of the two vectors' lengths, so candidates are visited from the longest
-down and an owner stops once no shorter one can beat its k-th best (Teflioudi et al., 2015). The longest
-candidates, the head, are broadcast and settle almost every owner. The remaining owners meet only those
-blocks of the other candidates that can still matter to them.
+A score never exceeds the product of the two vectors' lengths (Teflioudi et al., 2015), so the longest
+candidates, the head, are broadcast and settle most owners. The other candidates are cut into blocks by
+direction and length. An unsettled owner visits its most promising block, and then only those whose bound
+still beats its k-th best.
 
 Owners are ``owner_id, factors`` and candidates are ``match_id, factors``, both with string ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,100 +20,121 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.values import array_literal
+from platewise.operators.cones import SLACK, Catalogue, Cones, as_matrix, directions, nearest_axes, row_slices
 from platewise.operators.joins import balanced_join, fits_broadcast
 from platewise.operators.ranking import dense_ids, top_k_per_group
-from platewise.parallel import concurrently
 from platewise.storage import materialize
 
 BLOCK_SIZE = 8_192
+RECALL = 0.99
+PROBES = 1_000
 
-_SCAN_STEP = 256
-_LONGEST_FIRST = [("length", "descending"), ("match_id", "ascending")]
+_BLOCKS_PER_CONE = 2
+_MAX_CONES = 16_384
+_MAX_SHORTLISTED = 500_000
 _MATCHES = "owner_id string, rank int, match_id string, score double"
 
 
 def dot_product(left: str, right: str, rank: int) -> Column:
     """Multiply two columns of ``rank`` factors, in double precision."""
-    return sum(F.col(left)[i].cast("double") * F.col(right)[i] for i in range(rank))
+    return F.expr(" + ".join(f"double(`{left}`[{i}]) * `{right}`[{i}]" for i in range(rank)))
 
 
 def top_matches(
     owners: DataFrame, candidates: DataFrame, k: int, exclude: DataFrame | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Give each owner's exact ``k`` best candidates: ``owner_id, rank, match_id, score``.
+    """Give each owner's exact ``k`` best candidates: ``owner_id, rank, match_id, score``. Ties go by id.
 
     ``exclude`` lists ``owner_id, match_id`` pairs to leave out before the cut to ``k``.
     """
-    spark = owners.sparkSession
-    owners = owners.select("owner_id", "factors")
-    all_fit = fits_broadcast(candidates)
-    candidates = candidates.select("match_id", "factors", _length().alias("length"))
-    head = candidates if all_fit else candidates.orderBy(F.desc("length"), "match_id").limit(block_size)
-    head = head.toArrow().sort_by(_LONGEST_FIRST)
-    shared_head = spark.sparkContext.broadcast(head)
-
-    def search_head(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from _search(pa.Table.from_batches([batch]), shared_head.value, k).to_batches()
-
-    skipped = None
-    if exclude is not None:
-        head_ids = candidates.select("match_id") if all_fit else spark.createDataFrame(head.select(["match_id"]))
-        skipped = exclude.join(F.broadcast(head_ids), "match_id", "left_semi")
-    matches = _with_skips(owners, skipped, ["owner_id"]).mapInArrow(search_head, _MATCHES)
-    if all_fit or len(head) < block_size:
+    owners, candidates = owners.select("owner_id", "factors"), candidates.select("match_id", "factors")
+    if fits_broadcast(candidates):
+        return _search_head(owners, candidates, k, exclude)
+
+    # An owner of length zero ties everywhere, and so wants the first ids.
+    longest, first = candidates.orderBy(_length().desc(), "match_id"), candidates.orderBy("match_id")
+    head = materialize(longest.limit(block_size).union(first.limit(max(k, block_size // 8))).distinct())
+    matches = materialize(_search_head(owners, head, k, exclude))
+    tail = candidates.join(F.broadcast(head.select("match_id")), "match_id", "left_anti")
+    tail_length = tail.agg(F.max(_length())).first()[0]
+    if tail_length is None:
         return matches
 
-    last = head.slice(block_size - 1).to_pylist()[0]
-    length = F.col("length")
-    ties_after_head = (length == last["length"]) & (F.col("match_id") > last["match_id"])
-    tail = candidates.where((length < last["length"]) | ties_after_head)
-    matches = materialize(matches)
-    unsettled = materialize(_with_length_to_beat(owners, matches, k).where(F.col("to_beat") < last["length"]))
-    lowest = unsettled.agg(F.min("to_beat")).first()[0]
+    to_beat = F.when(F.col("floor") == -math.inf, -1.0).otherwise(F.try_divide("floor", _length() * (1 + SLACK)))
+    unsettled = materialize(_with_floor(owners, matches, k).where(to_beat < tail_length))
+    lowest = unsettled.agg(F.min(to_beat)).first()[0]
     if lowest is None:
         return matches
 
-    more = _search_tail(unsettled, tail.where(length > lowest), k, exclude, block_size)
-    contenders = matches.join(unsettled, "owner_id", "left_semi").unionByName(more)
-    revised = top_k_per_group(contenders, ["owner_id"], k, [F.desc("score"), "match_id"])
+    blocks, cones = _in_blocks(tail.where(_length() > lowest), block_size)
+    unsettled, skipped = unsettled.drop("floor"), None
+    if exclude is not None:
+        skipped = balanced_join(exclude, unsettled.select("owner_id"), "owner_id", "left_semi")
+        skipped = materialize(balanced_join(skipped, blocks.select("match_id", "block"), "match_id"))
+    revised = matches.join(unsettled, "owner_id", "left_semi")
+    for is_first in (True, False):
+        visits = _visits(_with_floor(unsettled, revised, k), cones, is_first)
+        more = _search_blocks(materialize(_with_skips(visits, skipped, ["owner_id", "block"])), blocks, k, block_size)
+        revised = materialize(top_k_per_group(revised.union(more), ["owner_id"], k, [F.desc("score"), "match_id"]))
     return matches.join(unsettled, "owner_id", "left_anti").unionByName(revised)
 
 
 def approximate_top_matches(
-    owners: DataFrame, candidates: DataFrame, k: int, n_anchors: int = 256, shortlist: int = 100
+    owners: DataFrame, candidates: DataFrame, k: int, recall: float = RECALL, n_anchors: int = 128
 ) -> DataFrame:
-    """Give each owner nearly its ``k`` best candidates, at a cost per owner that never grows.
+    """Give each owner nearly its ``k`` best candidates: about the share ``recall`` of all entries is right.
 
-    An owner's ranking depends only on the direction of its factors. ``n_anchors`` owners get exact lists
-    of ``shortlist`` candidates, and every owner is scored against the list of the anchor nearest in
-    direction. Listed scores are exact, but a better candidate may be missing.
+    An owner's ranking depends only on the direction of its factors. Some owners, the anchors, get exact
+    shortlists, and every owner is scored against the list of the anchor nearest in direction. Anchors and
+    shortlists are doubled until ``PROBES`` other owners, whose exact lists are known, reach the recall. If
+    the shortlists outgrow a broadcast first, the search is exact.
     """
-    spark = owners.sparkSession
-    owners = owners.select("owner_id", "factors")
-    anchors = materialize(owners.orderBy(F.xxhash64("owner_id"), "owner_id").limit(n_anchors))
-    listed = top_matches(anchors, candidates, max(shortlist, k)).join(candidates, "match_id")
-    lists = listed.select("owner_id", "match_id", "factors", _length().alias("length"))
-    shared = spark.sparkContext.broadcast((anchors.toArrow(), lists.toArrow().sort_by(_LONGEST_FIRST)))
-
-    def search_shortlists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor_rows, all_lists = shared.value
-        directions = _matrix(anchor_rows)
-        directions /= np.maximum(np.linalg.norm(directions, axis=1, keepdims=True), np.finfo(float).tiny)
-        shortlists = [all_lists.filter(pc.equal(all_lists["owner_id"], key)) for key in anchor_rows["owner_id"]]
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            nearest = (_matrix(table) @ directions.T).argmax(axis=1)
-            found = [_search(table.filter(nearest == anchor), shortlists[anchor], k) for anchor in np.unique(nearest)]
-            yield from pa.concat_tables(found).combine_chunks().to_batches()
-
-    return owners.mapInArrow(search_shortlists, _MATCHES)
+    owners, drawn = owners.select("owner_id", "factors"), F.xxhash64("owner_id")
+    probes = materialize(owners.orderBy(drawn.desc(), "owner_id").limit(PROBES))
+    exact, probe_rows = top_matches(probes, candidates, k).toArrow(), probes.toArrow()
+    floors = exact.group_by("owner_id").aggregate([("score", "min")])
+    shortlist = 8 * k
+    while len(exact) and n_anchors * shortlist <= _MAX_SHORTLISTED:
+        anchors = materialize(owners.orderBy(drawn, "owner_id").limit(n_anchors))
+        lists = top_matches(anchors, candidates, shortlist).join(candidates.select("match_id", "factors"), "match_id")
+        search = _shortlist_search(anchors.toArrow(), lists.toArrow(), k)
+        found = search(probe_rows).join(floors, "owner_id").filter(pc.field("score") >= pc.field("score_min"))
+        if len(found) >= recall * len(exact):
+            return _map_tables(owners, search)
+        n_anchors, shortlist = 2 * n_anchors, 2 * shortlist
+    return top_matches(owners, candidates, k)
 
 
 def _length() -> Column:
     return F.sqrt(F.aggregate("factors", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
 
 
+def _map_tables(owners: DataFrame, search: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from search(pa.table(batch)).combine_chunks().to_batches()
+
+    return owners.mapInArrow(search_batches, _MATCHES)
+
+
+def _search_head(owners: DataFrame, head: DataFrame, k: int, exclude: DataFrame | None) -> DataFrame:
+    """Search candidates whose size has been checked or cut, by sending them to every task."""
+    catalogue = Catalogue(head.toArrow())
+    skipped = None if exclude is None else exclude.join(F.broadcast(head.select("match_id")), "match_id", "left_semi")
+    return _map_tables(_with_skips(owners, skipped, ["owner_id"]), lambda rows: catalogue.search(rows, k))
+
+
+def _shortlist_search(anchors: pa.Table, lists: pa.Table, k: int) -> Callable[[pa.Table], pa.Table]:
+    axes = directions(as_matrix(anchors["factors"]))
+    catalogues = [Catalogue(lists.filter(pc.equal(lists["owner_id"], anchor))) for anchor in anchors["owner_id"]]
+
+    def search(owners: pa.Table) -> pa.Table:
+        nearest, _ = nearest_axes(as_matrix(owners["factors"]), axes)
+        return pa.concat_tables(catalogues[one].search(owners.filter(nearest == one), k) for one in np.unique(nearest))
+
+    return search
+
+
 def _with_skips(owners: DataFrame, skipped: DataFrame | None, keys: list[str]) -> DataFrame:
     """Add each owner's excluded candidates within the head or one block, which bounds their number."""
     if skipped is None:
@@ -120,93 +142,55 @@ def _with_skips(owners: DataFrame, skipped: DataFrame | None, keys: list[str]) -
     return owners.join(skipped.groupBy(*keys).agg(F.collect_set("match_id").alias("skips")), keys, "left")
 
 
-def _with_length_to_beat(owners: DataFrame, matches: DataFrame, k: int) -> DataFrame:
-    """Add ``to_beat``, the length that a candidate must exceed to enter the owner's list."""
-    last_scores = matches.where(F.col("rank") == k).select("owner_id", "score")
-    to_beat = F.coalesce(F.try_divide("score", _length()), F.lit(float("inf")))
-    return owners.join(last_scores, "owner_id", "left").select(
-        "owner_id", "factors", F.when(F.col("score").isNull(), -1.0).otherwise(to_beat).alias("to_beat")
-    )
+def _with_floor(owners: DataFrame, matches: DataFrame, k: int) -> DataFrame:
+    """Add ``floor``, the score that a candidate must reach to enter the owner's list."""
+    last_scores = matches.where(F.col("rank") == k).select("owner_id", F.col("score").alias("floor"))
+    return owners.join(last_scores, "owner_id", "left").fillna(-math.inf, ["floor"])
 
 
-def _search_tail(owners: DataFrame, tail: DataFrame, k: int, exclude: DataFrame | None, block_size: int) -> DataFrame:
-    """Search the tiles, one block of owners by one of candidates, in which a candidate is long enough."""
+def _in_blocks(tail: DataFrame, block_size: int) -> tuple[DataFrame, Cones]:
+    """Give each candidate a ``block`` of similar direction and length, and each block its cone."""
+    n_axes = min(math.ceil(tail.count() / (_BLOCKS_PER_CONE * block_size)), _MAX_CONES)
+    axes = directions(as_matrix(tail.orderBy(F.xxhash64("match_id"), "match_id").limit(n_axes).toArrow()["factors"]))
 
-    def in_blocks(df: DataFrame, order_by: list, name: str, bound: Column) -> tuple[DataFrame, np.ndarray]:
-        numbered = dense_ids(df, order_by, name, start=0, id_type="bigint")
-        blocks = numbered.withColumn(name, F.floor(F.col(name) / block_size).cast("int"))
-        return blocks, np.array([value for _, value in sorted(blocks.groupBy(name).agg(bound).collect())])
+    @F.arrow_udf("axis long, cosine double")
+    def place(factors: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(nearest_axes(as_matrix(factors), axes), ["axis", "cosine"])
 
-    def spread(df: DataFrame, own: str, other: str, n_partners: np.ndarray) -> DataFrame:
-        count = array_literal(n_partners.tolist(), "int")[F.col(own)]
-        return df.withColumn(other, F.explode(F.when(count > 0, F.sequence(F.lit(0), count - 1))))
+    placed = materialize(tail.withColumn("place", place("factors")).select("match_id", "factors", "place.*"))
+    numbered = dense_ids(placed, ["axis", _length().desc(), "match_id"], "number", start=0, id_type="bigint")
+    blocks = numbered.withColumn("block", (F.floor(F.col("number") / block_size) + F.col("axis")).cast("int"))
+    summary = blocks.groupBy("block", "axis").agg(F.min("cosine"), F.max(_length())).toArrow()
+    block, axis, cosine, length = (column.to_numpy() for column in summary.columns)
+    # A block number that is not in use gets the length 0, and so no visit.
+    cones = Cones(np.zeros((block.max() + 1, axes.shape[1])), np.ones(block.max() + 1), np.zeros(block.max() + 1))
+    cones.axes[block], cones.cosines[block], cones.lengths[block] = axes[axis], cosine, length
+    return blocks.select("block", "match_id", "factors"), cones
 
-    (owners, lowest), (tail, longest) = concurrently(
-        owners.sparkSession,
-        lambda: in_blocks(owners, ["to_beat", "owner_id"], "owner_block", F.min("to_beat")),
-        lambda: in_blocks(tail, [F.desc("length"), "match_id"], "match_block", F.max("length")),
-    )
-    skipped = None
-    if exclude is not None:
-        skipped = balanced_join(exclude, owners.select("owner_id"), "owner_id", "left_semi")
-        skipped = balanced_join(skipped, tail.select("match_id", "match_block"), "match_id")
-    owner_tiles = spread(owners, "owner_block", "match_block", np.searchsorted(-longest, -lowest))
-    owner_tiles = _with_skips(owner_tiles, skipped, ["owner_id", "match_block"])
-    match_tiles = spread(tail, "match_block", "owner_block", np.searchsorted(lowest, longest))
+
+def _visits(owners: DataFrame, cones: Cones, is_first: bool) -> DataFrame:
+    """Copy each owner to its most promising ``block``, or else to the others, if their bound beats its floor."""
+
+    @F.arrow_udf("array<int>")
+    def blocks_to_visit(factors: pa.Array, floors: pa.Array) -> pa.Array:
+        vectors, wanted = as_matrix(factors), []
+        for rows in row_slices(len(vectors), len(cones.axes)):
+            is_due = cones.most_promising(vectors[rows]) == is_first
+            wanted += map(np.flatnonzero, is_due & (cones.bounds(vectors[rows]) > floors.to_numpy()[rows, None]))
+        return pa.array(wanted, pa.list_(pa.int32()))
+
+    return owners.select("owner_id", "factors", F.explode(blocks_to_visit("factors", "floor")).alias("block"))
+
+
+def _search_blocks(visits: DataFrame, blocks: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Search each block with its visitors. A block is copied until no copy has over ``block_size`` of them."""
+    n_visitors = dict(visits.groupBy("block").count().collect())
+    copies = [math.ceil(n_visitors.get(block, 0) / block_size) for block in range(max(n_visitors, default=0) + 1)]
+    n_copies = F.get(array_literal(copies, "int"), F.col("block"))
+    owner_tiles = visits.withColumn("copy", F.pmod(F.hash("owner_id"), n_copies)).groupBy("block", "copy")
+    match_tiles = blocks.withColumn("copy", F.explode(F.when(n_copies > 0, F.sequence(F.lit(0), n_copies - 1))))
 
     def search_tile(owner_rows: pa.Table, match_rows: pa.Table) -> pa.Table:
-        return _search(owner_rows, match_rows.sort_by(_LONGEST_FIRST), k)
-
-    tile = ["owner_block", "match_block"]
-    return owner_tiles.groupBy(*tile).cogroup(match_tiles.groupBy(*tile)).applyInArrow(search_tile, _MATCHES)
-
-
-def _search(owners: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
-    """Find the owners' ``k`` best among candidates sorted by falling length, leaving out their ``skips``."""
-    owner_factors, match_factors = _matrix(owners), _matrix(candidates)
-    owner_lengths, match_lengths = np.linalg.norm(owner_factors, axis=1), candidates["length"].to_numpy()
-    skip_owner, skip_match = _skipped_cells(owners, candidates)
-    best = np.zeros((len(owners), k), np.int64)
-    best_scores = np.full((len(owners), k), -np.inf)
-
-    for start in range(0, len(candidates), _SCAN_STEP):
-        is_open = best_scores.min(axis=1) < owner_lengths * match_lengths[start]
-        if not is_open.any():
-            break
-        scores = owner_factors[is_open] @ match_factors[start : start + _SCAN_STEP].T
-        here = is_open[skip_owner] & (skip_match // _SCAN_STEP == start // _SCAN_STEP)
-        scores[(np.cumsum(is_open) - 1)[skip_owner[here]], skip_match[here] - start] = -np.inf
-        scores = np.hstack([best_scores[is_open], scores])
-        chosen = np.argpartition(scores, -k, axis=1)[:, -k:]
-        kept = np.take_along_axis(best[is_open], np.minimum(chosen, k - 1), axis=1)
-        best[is_open] = np.where(chosen < k, kept, start + chosen - k)
-        best_scores[is_open] = np.take_along_axis(scores, chosen, axis=1)
-
-    is_filled = best_scores > -np.inf
-    owner, match = np.nonzero(is_filled)[0], best[is_filled]
-    # Scoring the winners pair by pair gives a pair the same bits whichever side owns the list.
-    score = (owner_factors[owner] * match_factors[match]).sum(axis=1)
-    order = np.lexsort((match, -score, owner))
-    rank = np.arange(len(owner)) - np.searchsorted(owner, owner) + 1
-    return pa.table(
-        {
-            "owner_id": owners["owner_id"].take(owner),
-            "rank": rank.astype(np.int32),
-            "match_id": candidates["match_id"].take(match[order]),
-            "score": score[order],
-        }
-    )
-
-
-def _matrix(rows: pa.Table) -> np.ndarray:
-    values = pc.list_flatten(rows["factors"]).to_numpy().astype(np.float64)
-    return values.reshape(len(rows), -1 if len(rows) else 1)
-
-
-def _skipped_cells(owners: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """Give the row numbers of owner and candidate for each excluded pair."""
-    if "skips" not in owners.column_names:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    skips = owners["skips"].combine_chunks()
-    positions = pc.index_in(pc.list_flatten(skips), candidates["match_id"].combine_chunks())
-    return pc.list_parent_indices(skips).to_numpy(), positions.to_numpy()
+        return Catalogue(match_rows).search(owner_rows, k)
+
+    return owner_tiles.cogroup(match_tiles.groupBy("block", "copy")).applyInArrow(search_tile, _MATCHES)

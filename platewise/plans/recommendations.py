@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.functions.values import finite_number
+from platewise.functions.values import finite_number, utc_date
 from platewise.jobs.incremental import LatestRatings, UserIds, yearly_batches
-from platewise.jobs.recommend import run_tuning
+from platewise.jobs.recommend import refresh_recommender, run_list_evaluation, run_tuning
 from platewise.operators import baselines, metrics
 from platewise.operators.ranking import dense_ids
 from platewise.operators.recommender import Recommender, attach_names, fit_recommender
-from platewise.operators.reviews import join_businesses_and_users, numeric_ratings
+from platewise.operators.reviews import join_businesses_and_users, numeric_ratings, ratings_of
 from platewise.operators.splits import RECOMMENDER_SEED, train_test_split
 from platewise.parallel import concurrently
 from platewise.plans.dataset import Dataset
@@ -59,10 +61,27 @@ def merge_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on all ratings, export the factors for serving, and list the exported users and restaurants."""
-    model = _saved_and_loaded(spark, fit_recommender(Dataset(spark, data_dir).ratings))
-    users = model.users.select(F.lit("user"), "user_id", "n_ratings", "factors")
-    restaurants = model.restaurants.select(F.lit("restaurant"), "business_id", "n_ratings", "factors")
-    return users.union(restaurants).toDF("side", "owner_id", "n_ratings", "factors")
+    return _both_sides(_saved_and_loaded(spark, fit_recommender(Dataset(spark, data_dir).ratings)), "factors")
+
+
+def refresh_user_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save on all ratings but the latest month's, then give that month's authors fresh factors."""
+    data = Dataset(spark, data_dir)
+    ratings, received = ratings_of(data.reviews, data.restaurants, data.users, "received_at"), utc_date("received_at")
+    since = str(ratings.agg(F.trunc(F.max(received), "month")).first()[0] or datetime.date.max)
+    model_path = scratch_path(spark, "recommender")
+    fit_recommender(ratings.where(received < F.to_date(F.lit(since)))).save(model_path)
+    _, reviews_path, users_path = _input_paths(data)
+    output_path = scratch_path(spark, "refreshed")
+    model = refresh_recommender(spark, model_path, reviews_path, users_path, output_path, since, "parquet")
+    return _both_sides(model, "refreshed", "factors")
+
+
+def heldout_list_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each user's top-10 list by the held-out restaurants they liked, for the model and the most-rated list."""
+    inputs = _input_paths(Dataset(spark, data_dir))
+    per_user, _ = run_list_evaluation(spark, *inputs, scratch_path(spark, "list-quality"), file_format="parquet")
+    return per_user
 
 
 def heldout_rating_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +107,7 @@ def recommender_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tune_recommender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try two ranks with three regularisations on one split, and mark the setting with the lowest error."""
-    inputs = map(Dataset(spark, data_dir).path, ("businesses", "reviews", "reviewers"))
+    inputs = _input_paths(Dataset(spark, data_dir))
     _, trials = run_tuning(spark, *inputs, scratch_path(spark, "tuning"), file_format="parquet")
     return trials
 
@@ -110,7 +129,7 @@ def recommend_new_guests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every user nearly their ten best restaurants, from the shortlist of a user with similar tastes."""
+    """Give every user ten restaurants from the shortlist of a similar user; about 99% are among their ten best."""
     return fit_recommender(Dataset(spark, data_dir).ratings).recommend_approximately()
 
 
@@ -148,6 +167,16 @@ def baseline_rating_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.regression_metrics(baselines.mean_rating_predictions(*_split(Dataset(spark, data_dir).ratings)))
 
 
+def _input_paths(data: Dataset) -> list[str]:
+    return [data.path(table) for table in ("businesses", "reviews", "reviewers")]
+
+
+def _both_sides(model: Recommender, *columns: str) -> DataFrame:
+    users = model.users.select(F.lit("user"), "user_id", "n_ratings", *columns)
+    restaurants = model.restaurants.select(F.lit("restaurant"), "business_id", "n_ratings", *columns)
+    return users.union(restaurants).toDF("side", "owner_id", "n_ratings", *columns)
+
+
 def _split(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train_test_split(ratings, "review_id", RECOMMENDER_SEED)
 

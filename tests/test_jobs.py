@@ -1,5 +1,6 @@
 """The end-to-end jobs, from CSV files to their output folders."""
 
+import re
 import shutil
 
 import pytest
@@ -8,19 +9,21 @@ from pyspark.sql import functions as F
 from platewise import cli
 from platewise.jobs import baskets, load
 from platewise.jobs.incremental import LatestRatings, UserIds
-from platewise.jobs.recommend import run_recommender
+from platewise.jobs.recommend import run_recommender, run_tuned_recommender
 from platewise.jobs.sentiment import run_sentiment
+from platewise.jobs.tables import build_analysis_tables, derive_analysis_tables
 from platewise.operators.recommender import Recommender
-from platewise.operators.reviews import accepted_reviews
+from platewise.operators.reviews import accepted_reviews, businesses_in_scope, documents_of, likes_of, ratings_of
 from platewise.operators.rules import rules_as_text
 from platewise.operators.sentiment import SentimentModel
-from platewise.plans import baskets_sql, quality_sql, recommendations_sql
+from platewise.plans import baskets_sql, dataset_sql, quality_sql, recommendations_sql
 from platewise.plans.dataset import Dataset
 from platewise.sources.csv_tables import write_csv_table
+from platewise.storage import glob, scratch_path
 from platewise.streaming.baskets import PairRules
 from platewise.streaming.ingest import ReviewIngest
 from platewise.streaming.sentiment import SentimentScores
-from tests.support import assert_matches_sql, assert_same_rows, rows, run_sql, utc
+from tests.support import assert_matches_sql, assert_same_rows, recorded_plans, rows, run_sql, utc
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +36,37 @@ def exports(spark, data_dir, tmp_path_factory):
     return [str(folder / name) for name in tables]
 
 
-def test_the_recommender_job_writes_ordered_lists_and_reports(spark, data_dir, exports, tmp_path):
+@pytest.fixture
+def parses_reviews_once(spark, exports, no_broadcast):
+    """Check that a test's job reads the review files once, apart from their header, and frees its scratch tables."""
+    scratch = scratch_path(spark, "probe").rpartition("/")[0]
+    before = glob(spark, f"{scratch}/*")
+    with recorded_plans(spark) as plans:
+        yield
+    assert sum(len(re.findall(r"Scan csv *\nOutput.*stars#", plan)) for plan in plans) == 1
+    assert glob(spark, f"{scratch}/*") == before
+
+
+def assert_ordered_lists_of_good_matches(report, ratings):
+    """Check both returned lists for their order, and for matches that are rated above the mean."""
+    sides = (report.for_users, "user_name", "business_id"), (report.for_restaurants, "restaurant_name", "user_id")
+    for lists, owner_name, match in sides:
+        listed = lists.collect()
+        order = [(row[owner_name] is not None, row[owner_name] or "", -row.score) for row in listed]
+        assert order == sorted(order)
+        assert ratings.groupby(match).rating.mean()[[row[match] for row in listed]].mean() > ratings.rating.mean()
+    per_city = [row.n_restaurants for row in report.restaurants_per_city.collect()]
+    assert per_city == sorted(per_city, reverse=True)
+
+
+@pytest.fixture(scope="module")
+def ratings(data_dir):
+    """The sample ratings, in pandas."""
+    return run_sql(f"WITH {dataset_sql.RATINGS} FROM ratings", data_dir).to_pandas()
+
+
+@pytest.mark.usefixtures("parses_reviews_once")
+def test_the_recommender_job_writes_ordered_lists_and_reports(spark, data_dir, exports, ratings, tmp_path):
     report = run_recommender(spark, *exports, str(tmp_path / "out"), k=3)
     baseline = run_sql(recommendations_sql.BASELINE_RATING_METRICS, data_dir).to_pylist()[0]
     assert report.metrics.first().n_scored == baseline["n_scored"]
@@ -42,10 +75,37 @@ def test_the_recommender_job_writes_ordered_lists_and_reports(spark, data_dir, e
     assert report.restaurants_per_city.orderBy(F.desc("n_restaurants")).first().city == "Toronto"
     assert report.for_users.count() == 3 * report.model.users.count()
     assert report.for_restaurants.count() == 3 * report.model.restaurants.count()
-
-    written = [row for name in sorted(report.for_users.inputFiles()) for row in spark.read.parquet(name).collect()]
-    order = [(row.user_name is not None, row.user_name or "", -row.score) for row in written]
-    assert order == sorted(order)
+    assert_ordered_lists_of_good_matches(report, ratings)
+
+
+def test_the_tuned_job_refits_the_winner_to_all_ratings(spark, exports, ratings, tmp_path):
+    search = {"ranks": [3], "regs": [5, 0.3], "max_iter": 3}
+    report = run_tuned_recommender(spark, *exports, str(tmp_path / "all"), **search)
+    assert rows(report.metrics.select("reg", "is_best")) == [(0.3, True), (5, False)]
+    assert (report.model.rank, report.model.reg) == (3, 0.3)
+    assert dict(rows(report.model.users.select("user_id", "n_ratings"))) == dict(ratings.user_id.value_counts())
+    assert_ordered_lists_of_good_matches(report, ratings)
+
+    chosen = {"user_ids": [ratings.user_id[0], "unknown"], "business_ids": []}
+    some = run_tuned_recommender(spark, *exports, str(tmp_path / "some"), **search, **chosen)
+    assert_same_rows(some.for_users, report.for_users.where(F.col("user_id") == ratings.user_id[0]))
+    assert some.for_restaurants.isEmpty()
+
+
+def test_tables_derived_from_typed_ones_equal_those_from_raw_ones(spark, data_dir, exports, tmp_path):
+    data = Dataset(spark, data_dir)
+    by_city = {
+        "Toronto": build_analysis_tables(spark, *exports, str(tmp_path / "out")),
+        "East": derive_analysis_tables(spark, str(tmp_path / "out/typed"), str(tmp_path / "east"), city="East"),
+    }
+    for city, derived in by_city.items():
+        restaurants = businesses_in_scope(data.businesses, city=city).select("business_id", "name")
+        documents = documents_of(data.reviews, restaurants).withColumn("text", F.nullif("text", F.lit("")))
+        assert_same_rows(derived.ratings, ratings_of(data.reviews, restaurants, data.users))
+        assert_same_rows(derived.documents, documents)
+        assert_same_rows(derived.likes, likes_of(data.reviews, restaurants))
+        totals = derived.contributions.agg(F.count("*"), *map(F.sum, ("n_ratings", "n_documents", "n_likes"))).first()
+        assert list(totals) == [part.count() for part in (restaurants, derived.ratings, documents, derived.likes)]
 
 
 def test_tuning_saves_the_winning_model(spark, exports, tmp_path):
@@ -55,6 +115,7 @@ def test_tuning_saves_the_winning_model(spark, exports, tmp_path):
     assert Recommender.load(spark, str(tmp_path / "out/model")).rank == 4
 
 
+@pytest.mark.usefixtures("parses_reviews_once")
 def test_the_sentiment_job_writes_scores_terms_and_reports(spark, data_dir, exports, tmp_path):
     report = run_sentiment(spark, *exports[:2], str(tmp_path / "out"), k=5)
     assert_matches_sql(report.funnel, quality_sql.REVIEW_FUNNEL_COUNTS, data_dir)
@@ -65,6 +126,7 @@ def test_the_sentiment_job_writes_scores_terms_and_reports(spark, data_dir, expo
     assert rows(signs) == [("negative", -1, 5), ("positive", 1, 5)]
 
 
+@pytest.mark.usefixtures("parses_reviews_once")
 def test_the_export_writes_one_line_per_user_and_never_overwrites(spark, data_dir, exports, tmp_path):
     written = baskets.export_baskets(spark, *exports[:2], str(tmp_path / "out"))
     with pytest.raises(FileExistsError):
@@ -84,7 +146,9 @@ def test_typed_tables_feed_the_jobs_for_any_city(spark, exports, tmp_path):
     typed = [str(tmp_path / name) for name in ("businesses", "reviews", "users")]
     for loader, source, target in zip((load.load_businesses, load.load_reviews, load.load_users), exports, typed):
         loader(spark, source, target)
-    report = run_recommender(spark, *typed, str(tmp_path / "out"), city="East Toronto", file_format="parquet")
+    settings = {"rank": 2, "reg": 0.5, "max_iter": 2, "file_format": "parquet"}
+    report = run_recommender(spark, *typed, str(tmp_path / "out"), city="East Toronto", **settings)
+    assert (len(report.model.users.first().factors), report.model.reg) == (2, 0.5)
     listed = report.for_users.join(spark.read.parquet(typed[0]), "business_id")
     assert rows(listed.select("city").distinct()) == [("East Toronto",)]
 

@@ -9,13 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators.baselines import best_rated_unvisited
+from platewise.operators.least_squares import Setting, solve_non_negative
 from platewise.operators.metrics import regression_metrics
 from platewise.operators.recommender import RatingMatrix, Recommender, fit_recommender, tune_recommender
+from platewise.operators.reviews import ratings_of
+from platewise.operators.splits import RECOMMENDER_SEED, train_test_split
 from platewise.plans import recommendations as queries
 from platewise.plans.dataset import Dataset
 from tests.support import assert_same_rows, rows
 
 RATINGS = "user_id string, business_id string, rating double"
+PAIR = ("user_id", "business_id")
 
 
 def same_group(user, restaurant):
@@ -73,22 +77,58 @@ def test_a_saved_model_predicts_the_same(spark, model, planted, tmp_path):
     assert_same_rows(Recommender.load(spark, str(tmp_path / "model")).predict(planted[1]), model.predict(planted[1]))
 
 
-def test_splitting_a_hot_restaurant_keeps_all_ratings_and_the_fit(table, planted):
-    crowd = [(f"u{user}", "r0", 5.0 if user % 2 == 0 else 1.0) for user in range(60)] * 50
-    train = planted[0].union(table(crowd, RATINGS))
-    matrix = RatingMatrix.of(train, ratings_per_id=500)
-    per_id = [count for _, count in rows(matrix.cells.groupBy("item").count())]
-    assert sum(per_id) == 960 + len(crowd)
-    assert max(per_id) < 550
-
-    split, whole = matrix.factorize(), fit_recommender(train)
-    assert split.restaurants.count() == 20
-    errors = [regression_metrics(fitted.predict(table(crowd, RATINGS))).first().rmse for fitted in (split, whole)]
-    assert errors[0] == pytest.approx(errors[1], abs=0.05)
+def assert_optimal(factors, partners, ratings, reg=0.3):
+    """Check the conditions under which non-negative factors minimise the regularised squared error."""
+    factors, partners = np.array(factors), np.array(partners)
+    slope = partners.T @ (partners @ factors - ratings) / len(ratings) + reg * factors
+    assert np.abs(np.minimum(factors, slope)).max() < 1e-4
+
+
+def test_non_negative_solutions_are_optimal():
+    rng = np.random.default_rng(1)
+    partners, ratings = rng.normal(size=(300, 9, 12)), rng.normal(size=(300, 9))
+    gram = partners.transpose(0, 2, 1) @ partners + 0.001 * 9 * np.eye(12)
+    for problem in zip(solve_non_negative(gram, np.einsum("kpi,kp->ki", partners, ratings)), partners, ratings):
+        assert_optimal(*problem, reg=0.001)
+
+
+def test_splitting_hot_keys_and_reordering_the_rows_leave_the_model_as_it_is(table):
+    rng = random.Random(3)
+    pairs = [(rng.randrange(300), rng.choice([0, rng.randrange(80), rng.randrange(80)])) for _ in range(3_000)]
+    pairs += [(0, place) for place in range(80)]
+    ratings = [(f"u{user}", f"r{place}", rng.gauss(2 + (user + place) % 3, 1)) for user, place in pairs]
+    matrix = RatingMatrix.of(table(ratings[::-1], RATINGS).repartition(7), ratings_per_part=50)
+    settings = [Setting(40, 0.01), Setting(10, 0.3), Setting(40, 1)]
+    by_user, by_item = matrix._sides(settings)
+    assert by_user.has_split_keys
+    assert by_item.cells.where("idx = 1").select("block").distinct().count() == by_item.n_blocks > 1
+
+    split, whole = matrix.factorize(settings, max_iter=4)[1], fit_recommender(table(ratings, RATINGS), max_iter=4)
+    for ours, theirs in zip(rows(split.users) + rows(split.restaurants), rows(whole.users) + rows(whole.restaurants)):
+        assert ours[:3] == theirs[:3]
+        assert ours[3] == pytest.approx(theirs[3], abs=1e-5)
+    assert sorted(idx for _, idx, *_ in rows(split.restaurants)) == list(range(1, 81))
+    factors = {row[0]: row[-1] for row in rows(split.users) + rows(split.restaurants)}
+    assert_optimal(factors["u0"], *zip(*((factors[place], rating) for user, place, rating in ratings if user == "u0")))
+
+
+def test_a_refresh_refits_only_the_authors_of_new_ratings(table, model, planted):
+    new = [("u1", "r0", 5.0), ("u1", "r0", 5.0), ("newcomer", "r3", 4.0), ("u2", "unknown", 1.0)]
+    ratings = planted[0].withColumn("new", F.lit(False)).union(table(new, RATINGS).withColumn("new", F.lit(True)))
+    refreshed = model.refreshed(ratings, F.col("new"))
+    assert_same_rows(refreshed.users.where("NOT refreshed").drop("refreshed"), model.users.where("user_id != 'u1'"))
+    traits = dict(rows(refreshed.restaurants.select("business_id", "factors")))
+    assert traits == dict(rows(model.restaurants.select("business_id", "factors")))
+    fresh = rows(refreshed.users.where("refreshed"))
+    assert [row[:2] for row in fresh] == [("newcomer", 61), ("u1", 2)]
+    for user, _, n_ratings, factors, _ in fresh:
+        own = [(traits[place], rating) for author, place, rating, _ in rows(ratings) if author == user]
+        assert n_ratings == len(own)
+        assert_optimal(factors, *zip(*own))
 
 
 def test_tuning_returns_the_model_of_the_best_trial(planted):
-    best, trials = tune_recommender(*planted, ranks=(1, 3), regs=(2, 0.05), max_iter=5)
+    best, trials = tune_recommender(*planted, ranks=(1, 3), regs=(2, 0.05), max_iter=5, fits_at_once=3)
     listed = rows(trials)
     assert [trial[:4] for trial in listed] == [(1, 1, 2, 240), (2, 1, 0.05, 240), (3, 3, 2, 240), (4, 3, 0.05, 240)]
     assert [trial[-1] for trial in listed] == [False, False, False, True]
@@ -126,12 +166,26 @@ def rated(spark, data_dir):
     return rows(Dataset(spark, data_dir).ratings.select("user_id", "business_id", "rating"))
 
 
+def mean_ratings(rated, side):
+    """Map each user (side 0) or restaurant (side 1) to its mean rating."""
+    own = collections.defaultdict(list)
+    for row in rated:
+        own[row[side]].append(row[2])
+    return {key: statistics.fmean(ratings) for key, ratings in own.items()}
+
+
 def test_the_model_beats_the_mean_on_held_out_reviews(spark, data_dir, rated):
     scores = queries.recommender_metrics(spark, data_dir).first()
     assert scores.n_train + scores.n_heldout == len(rated)
     assert scores.n_scored == queries.baseline_rating_metrics(spark, data_dir).first().n_scored
     assert scores.rmse < scores.mean_rmse
 
+    trials = sorted(queries.tune_recommender(spark, data_dir).collect())
+    grid = [(rank, reg) for rank in (10, 20) for reg in (0.01, 0.3, 0.8)]
+    assert [trial[:4] for trial in trials] == [(n, *setting, scores.n_scored) for n, setting in enumerate(grid, 1)]
+    assert trials[1].rmse == pytest.approx(scores.rmse)
+    assert [trial for trial in trials if trial.is_best] == [min(trials, key=lambda trial: trial.rmse)]
+
 
 def test_each_held_out_review_is_predicted_once(spark, odd_dir):
     review_ids = [row[0] for row in rows(queries.heldout_rating_predictions(spark, odd_dir))]
@@ -154,6 +208,8 @@ def test_everyone_gets_ten_new_matches(spark, data_dir, rated, query, owner):
     listed = rows(query(spark, data_dir).select("user_id", "business_id"))
     assert not set(listed) & {row[:2] for row in rated}
     assert collections.Counter(pair[owner] for pair in set(listed)) == {row[owner]: 10 for row in rated}
+    means = mean_ratings(rated, 1 - owner)
+    assert np.mean([means[pair[1 - owner]] for pair in listed]) > np.mean([rating for *_, rating in rated])
 
 
 def test_users_without_ratings_get_the_fallback_list(spark, data_dir, rated):
@@ -170,7 +226,7 @@ def test_approximate_lists_nearly_equal_the_exact_ones(spark, data_dir):
         for lists in (queries.approx_top_recommendations(spark, data_dir), exact)
     )
     assert len(found) == len(wanted)
-    assert len(found & wanted) > 0.95 * len(wanted)
+    assert len(found & wanted) > 0.98 * len(wanted)
 
 
 def test_unreadable_ratings_get_plausible_estimates(spark, data_dir, rated):
@@ -178,3 +234,42 @@ def test_unreadable_ratings_get_plausible_estimates(spark, data_dir, rated):
     assert estimates.join(Dataset(spark, data_dir).ratings, "review_id").isEmpty()
     mean_rating = statistics.fmean(rating for *_, rating in rated)
     assert estimates.agg(F.avg("prediction")).first()[0] == pytest.approx(mean_rating, abs=1)
+    means, scored = mean_ratings(rated, 1), rows(estimates.select("business_id", "prediction"))
+    assert statistics.correlation(*zip(*((means[place], estimate) for place, estimate in scored))) > 0
+
+
+def test_the_latest_months_authors_get_optimal_factors(spark, data_dir):
+    data = Dataset(spark, data_dir)
+    ratings = ratings_of(data.reviews, data.restaurants, data.users, "received_at")
+    ratings = rows(ratings.select(*PAIR, "rating", "received_at"))
+    latest = max(row[3] for row in ratings).timetuple()[:2]
+    known = {place for _, place, _, received in ratings if received.timetuple()[:2] < latest}
+    remaining = [row for row in ratings if row[1] in known]
+    authors = {user for user, *_, received in remaining if received.timetuple()[:2] == latest}
+
+    result = {row.owner_id: row for row in queries.refresh_user_factors(spark, data_dir).collect()}
+    counts = collections.Counter(key for row in remaining for key in row[:2])
+    assert {key: row.n_ratings for key, row in result.items()} == counts
+    assert {key for key, row in result.items() if row.refreshed} == authors != set()
+    for user in authors:
+        own = [(result[place].factors, rating) for author, place, rating, _ in remaining if author == user]
+        assert_optimal(result[user].factors, *zip(*own))
+
+
+def test_lists_are_judged_by_the_held_out_likes(spark, data_dir):
+    sides = train_test_split(Dataset(spark, data_dir).ratings, "review_id", RECOMMENDER_SEED)
+    train, heldout = (rows(side.select(*PAIR, "rating")) for side in sides)
+    fitted, visited = fit_recommender(sides[0]), {row[:2] for row in train}
+    factors = {row[0]: row[-1] for row in rows(fitted.users) + rows(fitted.restaurants)}
+    counts = collections.Counter(place for _, place, _ in train)
+    liked = {row[:2] for row in heldout if row[2] in (3, 4, 5) and factors.keys() >= set(row[:2])} - visited
+
+    expected = []
+    for user, n_targets in collections.Counter(user for user, _ in liked).items():
+        by_model = {place: np.dot(factors[user], factors[place]) for place in counts}
+        for method, scores in (("model", by_model), ("popular", counts)):
+            unvisited = sorted((-score, place) for place, score in scores.items() if (user, place) not in visited)
+            listed = [place for _, place in unvisited[:10]]
+            n_hits = sum((user, place) in liked for place in listed)
+            expected.append((method, user, n_targets, listed, n_hits, n_hits / 10, n_hits / n_targets))
+    assert_same_rows(queries.heldout_list_quality(spark, data_dir), expected)

@@ -3,8 +3,10 @@
 import collections
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from platewise.operators.cones import Catalogue, directions
 from platewise.operators.top_matches import approximate_top_matches, top_matches
 from tests.support import rows
 
@@ -72,12 +74,35 @@ def test_short_supply_lists_every_candidate(vectors, block_size):
     assert_best(matches, owners @ candidates.T, k=10)
 
 
-def test_approximate_lists_hold_most_of_the_best(vectors):
-    owners, candidates = factors(8, 1_000)[1:], factors(9, 2_000)
+@pytest.mark.usefixtures("either_join")
+def test_equally_long_factors_equal_brute_force_with_ties_by_id(vectors):
+    owners, candidates = factors(10, 50), np.tile(directions(factors(11, 300)).astype(np.float32), (3, 1))
+    lists = lists_of(top_matches(vectors(owners, "owner_id"), vectors(candidates, "match_id"), k=5, block_size=30))
+    for owner, vector in enumerate(owners):
+        scores = (candidates * vector).sum(axis=1)
+        assert [match for match, _ in lists[owner]] == sorted(range(900), key=lambda one: (-scores[one], str(one)))[:5]
+
+
+def test_the_share_of_pairs_scored_falls_as_equally_long_candidates_grow():
+    rng, shares = np.random.default_rng(12), []
+    owners = pa.table({"owner_id": list(map(str, range(200))), "factors": list(rng.random((200, 6)) ** 3)})
+    for n in (2_000, 20_000, 200_000):
+        candidates = list(directions(rng.random((n, 6)) ** 3))
+        catalogue = Catalogue(pa.table({"match_id": list(map(str, range(n))), "factors": candidates}))
+        catalogue.search(owners, k=10)
+        shares.append(catalogue.n_scored / (200 * n))
+    assert shares[0] > 1.5 * shares[1] > 1.5**2 * shares[2]
+
+
+@pytest.mark.parametrize("recall", [0.96, 0.995])
+def test_approximate_lists_reach_the_stated_recall(vectors, recall):
+    owners, candidates = factors(8, 3_000)[1:], factors(9, 4_000)
     scores = owners @ candidates.T
-    matches = approximate_top_matches(vectors(owners, "owner_id"), vectors(candidates, "match_id"), 10, n_anchors=40)
+    tables = vectors(owners, "owner_id"), vectors(candidates, "match_id")
+    matches = approximate_top_matches(*tables, 10, recall, n_anchors=20)
     lists = lists_of(matches)
     tenth_best = np.sort(scores)[:, -10]
     assert [len(lists[owner]) for owner in range(len(owners))] == [10] * len(owners)
     assert all(score == pytest.approx(scores[owner, match]) for owner in lists for match, score in lists[owner])
-    assert np.mean([scores[owner, match] >= tenth_best[owner] for owner in lists for match, _ in lists[owner]]) > 0.95
+    is_right = [scores[owner, match] >= tenth_best[owner] for owner in lists for match, _ in lists[owner]]
+    assert np.mean(is_right) > recall - 0.003
