@@ -24,6 +24,7 @@ def remove_boilerplate(
     max_ratio: float = MAX_RATIO,
     min_pages: int = MIN_PAGES,
     *,
+    count_copies: bool = True,
     host_col: str = "source",
     text_col: str = "text",
     count_col: str = "n_lines_removed",
@@ -33,6 +34,8 @@ def remove_boilerplate(
     Lines end at line feeds, and are compared by a 64-bit hash without the spaces, tabs and carriage returns
     around them. Blank lines stay. Every row is a page, even a repeated one or one without text, and holds a
     line once however often it repeats it. A page without a host stays as it is, and null text stays null.
+    Without ``count_copies``, a host's pages with the same lines are one page, so that none is emptied merely
+    for being copied often.
 
     Gives all rows and columns, with the shorter text, and the lines removed in ``count_col``. Only hashes
     are shuffled for counting. A host has at most ``1 / max_ratio`` times as many boilerplate lines as its
@@ -43,7 +46,8 @@ def remove_boilerplate(
     lines = F.split(text_col, "\n")
     # Each page also counts once under the null line, which gives the host's total in the same pass.
     on_page = F.array_distinct(F.array_append(F.coalesce(F.transform(lines, _line_hash), F.array()), F.lit(None)))
-    held = docs.select(F.col(host_col).alias("host"), F.explode(on_page).alias("line"))
+    held = docs.select(F.col(host_col).alias("host"), on_page.alias("line"))
+    held = (held if count_copies else held.distinct()).withColumn("line", F.explode("line"))
     counts = materialize(held.groupBy("host", "line").count().where(F.col("count") >= min_pages))
     totals = counts.where(F.col("line").isNull()).select("host", F.col("count").alias("n_pages"))
     host_sizes = totals.toDF("host", "count")

@@ -83,6 +83,13 @@ class Packer:
         else:
             yield window
 
+    def drain(self) -> Iterator[list[Piece]]:
+        """Yield the open windows. Those with too much room are first poured together, which leaves one such."""
+        rest = Packer(self._capacity, 1, self._max_padding)
+        for window, room in zip(self.windows, self._rooms):
+            yield from [window] if room <= self._max_padding else itertools.chain(*map(rest.place, window))
+        yield from rest.windows
+
 
 def pack_documents(
     docs: DataFrame,
@@ -99,7 +106,7 @@ def pack_documents(
 
     A long document fills whole sequences first. What fits into one sequence is cut only to top up a window
     that would else be emitted with over ``max_padding`` ids of room, by default a 64th of the capacity. With
-    ``max_padding=capacity`` it is never cut. Only the last windows of each merge can have more room.
+    ``max_padding=capacity`` it is never cut. Only the last sequence of each merge can have more room.
 
     Gives a row per sequence: a unique ``sequence_id``; its unpadded ``tokens``, as little-endian 32-bit ids; and
     its ``pieces``, each with the integer ``doc_id``, its ``start`` in the document, ``length``, ``doc_tokens``
@@ -123,7 +130,7 @@ def pack_documents(
         packer = Packer(capacity, n_windows, max_padding)
         closed = [window for piece in _pieces_of(leftovers.sort_by("sequence_id")) for window in packer.place(piece)]
         sequence_ids = itertools.count(2 * key[0].as_py() + 1 << _COUNT_BITS)
-        return pa.table(_as_rows(closed + packer.windows, sequence_ids))
+        return pa.table(_as_rows([*closed, *packer.drain()], sequence_ids))
 
     schema = from_arrow_schema(_SEQUENCES)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), text_or_empty(text_col).alias("text"))
@@ -134,9 +141,10 @@ def pack_documents(
 
 
 def piece_rows(sequences: DataFrame) -> DataFrame:
-    """Give a row per piece of packed sequences, with its ``sequence_id`` and its own ``tokens``."""
+    """Give a row per piece of packed sequences, with its ``sequence_id``, its own ``tokens`` and their checksum."""
     own_tokens = F.substring("tokens", F.col("offset") * TOKEN.itemsize + 1, F.col("length") * TOKEN.itemsize)
-    return sequences.select("sequence_id", F.inline("pieces"), "tokens").withColumn("tokens", own_tokens)
+    pieces = sequences.select("sequence_id", F.inline("pieces"), "tokens").withColumn("tokens", own_tokens)
+    return pieces.withColumn("ids_crc32", F.crc32("tokens"))
 
 
 def _tokenised(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[list[Piece]]:

@@ -108,8 +108,7 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and say where each piece of a document went."""
     pieces = piece_rows(pack_documents(_table(spark, folder, "documents"), read_tokenizer(BYTE_TOKENIZER)))
-    checksum = F.crc32("tokens").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -41,6 +41,12 @@ def test_a_line_must_exceed_the_ratio_and_counts_once_per_page(table):
     assert_same_rows(remove_boilerplate(table(pages, PAGES), 0.5, 2), expected)
 
 
+def test_copies_can_count_as_one_page(table):
+    pages = [("a", "menu\ncopied")] * 50 + [("a", f"menu\nown {n}") for n in range(2)]
+    cleaned = remove_boilerplate(table(pages, PAGES), count_copies=False)
+    assert rows(cleaned.groupBy("text").count()) == [("copied", 50), ("own 0", 1), ("own 1", 1)]
+
+
 def test_very_many_boilerplate_lines_on_one_page_are_all_removed(table):
     shared = "\n".join(map(str, range(100_000)))
     cleaned = remove_boilerplate(table([("a", f"{shared}\nown {n}") for n in range(3)], PAGES))

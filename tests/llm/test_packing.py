@@ -52,8 +52,9 @@ def test_every_id_is_placed_once_within_the_bounds(lengths, n_windows, max_paddi
     packer = Packer(16, n_windows, max_padding)
     closed = closed_by(packer, lengths)
     assert len(packer.windows) <= n_windows
-    assert all(16 - max_padding <= sum(len(piece.ids) for piece in window) <= 16 for window in closed)
-    pieces = [piece for window in closed + packer.windows for piece in window]
+    closed += packer.drain()
+    assert all(16 - max_padding <= sum(len(piece.ids) for piece in window) <= 16 for window in closed[:-1])
+    pieces = [piece for window in closed for piece in window]
     assert all(piece.ids[0] == piece.start for piece in pieces)
     placed = sorted((piece.doc_id, token) for piece in pieces for token in piece.ids)
     assert placed == [(key, token) for key, n in enumerate(lengths) for token in range(n)]
