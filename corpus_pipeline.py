@@ -1,11 +1,15 @@
 """From raw documents to packed training sequences.
 
 Every stage takes a session, the documents that the stage before it kept and the folder of the input tables.
-All but the last return the columns that they were given.
+All but the last return the columns that they were given. To run them all::
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +21,8 @@ from platewise.llm.packing import pack_documents, piece_rows
 from platewise.llm.queries import BYTE_TOKENIZER
 from platewise.llm.secret_scan import find_secrets, redact_secrets
 from platewise.llm.tokens import read_tokenizer
-from platewise.storage import materialize, scratch_scope
+from platewise.session import session_builder
+from platewise.storage import materialize, require_new, save_table, scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,9 +31,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that a source repeats on many pages, and the documents that held nothing else."""
+    """Remove the lines that a source repeats on many pages, and the documents that held nothing else.
+
+    Copies count as one page here, as the next stage is to keep one of them.
+    """
     n_removed = unused_name(docs, "n_removed")
-    cleaned = remove_boilerplate(docs, count_col=n_removed)
+    cleaned = remove_boilerplate(docs, count_copies=False, count_col=n_removed)
     left = cleaned.where((F.col(n_removed) == 0) | F.col("text").rlike(r"\S"))
     return _measured(left.select(*map(quoted, docs.columns)))
 
@@ -57,15 +65,29 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents.parquet`` in a folder. Each result is stored before the next stage reads it."""
+def run(spark: SparkSession, sf_dir: str, output_path: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents.parquet`` in a folder. Each result is stored before the next stage reads it.
+
+    Only the last one is kept: in the new folder ``output_path``, or else as a scratch table.
+    """
+    if output_path:
+        require_new(spark, output_path)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *cleaning, (_, last) = STAGES
     with scratch_scope(spark) as keep:
         for _, stage in cleaning:
             docs = materialize(stage(spark, docs, sf_dir))
-        return keep(last(spark, docs, sf_dir))
+        packed = last(spark, docs, sf_dir)
+        return save_table(packed, output_path) if output_path else keep(packed)
 
 
 def _measured(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("long"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("sf_dir", metavar="TABLES", help="folder that holds documents.parquet")
+    parser.add_argument("output_path", metavar="OUTPUT", help="folder to write, which must not exist")
+    arguments = vars(parser.parse_args())
+    run(session_builder("corpus pipeline").getOrCreate(), **arguments)
