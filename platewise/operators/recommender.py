@@ -145,14 +145,16 @@ class RatingMatrix:
             raise ValueError("A fit takes at least one round.")
         by_user, by_item = self._sides(settings)
         users = by_item.requests().withColumn("factors", F.concat(*(_first_guess(rank, seed) for rank, _ in settings)))
-        for rounds_left in reversed(range(max_iter)):
-            items = by_item.solve(users, settings)
-            if rounds_left % _ROUNDS_PER_TABLE == 0:
-                items = materialize(items)
-            users = by_user.solve(items, settings)
-        tables = concurrently(
-            self.cells.sparkSession, lambda: _by_key(self.users, users), lambda: _by_key(self.restaurants, items)
-        )
+        spark = self.cells.sparkSession
+        with scratch_scope(spark) as keep:
+            for rounds_left in reversed(range(max_iter)):
+                items = by_item.solve(users, settings)
+                if rounds_left % _ROUNDS_PER_TABLE == 0:
+                    items = materialize(items)
+                users = by_user.solve(items, settings)
+            tables = concurrently(
+                spark, lambda: keep(_by_key(self.users, users)), lambda: keep(_by_key(self.restaurants, items))
+            )
         starts = itertools.accumulate((rank for rank, _ in settings), initial=1)
         return [
             Recommender(*(table.withColumn("factors", F.slice("factors", start, rank)) for table in tables), rank, reg)
@@ -163,7 +165,7 @@ class RatingMatrix:
         """Give the users their best factors against the given ``business_id, factors`` of all their restaurants."""
         by_user, _ = self._sides([setting])
         fixed = self.restaurants.join(restaurants.select("business_id", "factors"), "business_id")
-        return _by_key(self.users, by_user.solve(fixed.join(by_user.requests(), "idx"), [setting]))
+        return materialize(_by_key(self.users, by_user.solve(fixed.join(by_user.requests(), "idx"), [setting])))
 
     def _sides(self, settings: Sequence[Setting]) -> tuple[Side, Side]:
         n_cells, *most_parts = self.cells.agg(F.count("*"), F.max("user.n_parts"), F.max("item.n_parts")).first()
@@ -237,7 +239,7 @@ def _first_guess(rank: int, seed: int) -> Column:
 
 
 def _by_key(ids: DataFrame, factors: DataFrame) -> DataFrame:
-    return materialize(ids.join(factors, "idx").select(ids.columns[0], "idx", "n_ratings", "factors"))
+    return ids.join(factors, "idx").select(ids.columns[0], "idx", "n_ratings", "factors")
 
 
 def _lists(
