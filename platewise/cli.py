@@ -51,7 +51,7 @@ OPTIONS = {
     "k": ("--top", {"type": int, "help": "length of each list"}),
     "rank": ("--rank", {"type": int, "help": "number of factors"}),
     "reg": ("--reg", {"type": float, "help": "regularisation per rating"}),
-    "max_iter": ("--rounds", {"type": int, "help": "rounds of alternating least squares"}),
+    "max_iter": ("--iterations", {"type": int, "help": "iterations of alternating least squares"}),
     "user_ids": ("--for-users", {"nargs": "*", "help": "write the lists of these users only"}),
     "business_ids": ("--for-restaurants", {"nargs": "*", "help": "write the lists of these restaurants only"}),
     "since": ("--since", {"help": "first UTC day, as yyyy-MM-dd, on which a received review is new"}),

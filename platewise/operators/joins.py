@@ -74,8 +74,8 @@ def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     limit = _broadcast_threshold(table) if limit is None else limit
     if _estimated_bytes(table) > limit:
         return False
-    row_bytes = _unpacked_bytes(F.struct("*"), table.schema)
-    return (table.coalesce(1).agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    row_bytes = " + ".join(_unpacked_bytes(quoted(field.name), field.dataType) for field in table.schema)
+    return (table.coalesce(1).selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= limit
 
 
 def _broadcast_threshold(table: DataFrame) -> int:
@@ -86,21 +86,18 @@ def _estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _unpacked_bytes(value: Column, kind: DataType) -> Column:
-    """Give about the room that a value takes in one of Spark's rows."""
-    field = F.lit(_FIELD_BYTES).cast("long")
+def _unpacked_bytes(value: str, kind: DataType) -> str:
+    """Write, in SQL, about the room that a value takes in one of Spark's rows."""
     match kind:
-        case StringType() | BinaryType():
-            content = F.octet_length(value)
         case StructType():
-            return sum((_unpacked_bytes(value[part.name], part.dataType) for part in kind), F.lit(0))
+            return " + ".join(_unpacked_bytes(f"{value}.{quoted(part.name)}", part.dataType) for part in kind)
+        case StringType() | BinaryType() | MapType():
+            content = f"octet_length(string({value}))"
         case ArrayType(elementType=inner):
-            content = F.aggregate(value, field, lambda total, element: total + _unpacked_bytes(element, inner))
-        case MapType():
-            content = F.octet_length(value.cast("string"))
+            content = f"aggregate({value}, 0L, (total, element) -> total + {_unpacked_bytes('element', inner)})"
         case _:
-            return field
-    return field + F.coalesce(content, F.lit(0))
+            content = "0"
+    return f"{_FIELD_BYTES}L + coalesce({content}, 0)"
 
 
 def _salts_per_key(facts: DataFrame, keys: list[str], key_counts: DataFrame | None) -> Column | None:

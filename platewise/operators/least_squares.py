@@ -1,4 +1,4 @@
-"""One half of a round of alternating least squares: the best non-negative factors of one side, given the other's.
+"""One step of alternating least squares: the best non-negative factors of one side, given the other's.
 
 A key's factors depend on its ratings only through two sums. The ratings of a key that is too large for one
 task are therefore cut into parts, whose sums are added before the key is solved, once. The result is the

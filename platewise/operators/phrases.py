@@ -5,12 +5,12 @@ A phrase table has the columns ``rank`` and ``phrase``. Documents carry normalis
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.functions.text import contains_phrase, fuse_phrases, ngram_at, ngram_starts, tokenize
 from platewise.functions.values import array_literal
-from platewise.operators.joins import balanced_join, fits_broadcast, union_all
+from platewise.operators.joins import balanced_join, union_all
 from platewise.operators.ranking import dense_ids, first_rows
 from platewise.storage import materialize
 
@@ -18,8 +18,9 @@ PHRASE_WORDS = 3
 PHRASE_MIN_COUNT = 51
 PHRASE_COUNT = 40
 
-# A dictionary is inlined into the plan up to this many phrases.
+# A dictionary is inlined into the plan as a list up to this many phrases, and as a hash table up to that many.
 INLINE_PHRASES = 64
+HASHED_PHRASES = 20_000
 
 
 def ngram_occurrences(documents: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
@@ -52,13 +53,18 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, key: str = "review_i
     """Rewrite ``text`` with :func:`~platewise.functions.text.fuse_phrases`, taking phrases in rising rank.
 
     The dictionary's size decides how, with the same result. A short list is tried in full on every
-    text. A longer one is joined to the texts, which needs their unique ``key``, and each text tries only
-    the phrases that it holds.
+    text. Of a longer one, a text tries only the phrases that it may hold, which are looked up within
+    its row. The longest are joined to the texts, which needs their unique ``key``.
     """
     phrases = phrases.select("rank", "phrase").where(F.col("phrase").contains(" "))
-    inlined = _inlined(phrases)
-    if inlined is not None:
-        return documents.withColumn("text", fuse_phrases("text", inlined))
+    words = F.col("words")
+    core = F.when((F.get(words, 0) != "") & (F.get(words, 2) != ""), _core(words, F.lit(0)))
+    head = phrases.orderBy("rank", "phrase").limit(max(INLINE_PHRASES, HASHED_PHRASES) + 1)
+    head = head.withColumn("words", _words("phrase")).select("phrase", core.alias("core")).collect()
+    if len(head) <= INLINE_PHRASES:
+        return documents.withColumn("text", fuse_phrases("text", array_literal([row.phrase for row in head], "string")))
+    if len(head) <= HASHED_PHRASES and sum(row.core is None for row in head) <= INLINE_PHRASES:
+        return documents.withColumn("text", fuse_phrases("text", _plausible_phrases(head)))
 
     documents = materialize(documents)
     found = _find_by_join(documents, phrases, key).groupBy(key)
@@ -69,18 +75,37 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, key: str = "review_i
 
 def find_phrases(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFrame:
     """Give ``keys`` and ``phrase`` once for every distinct phrase that is a substring of a document."""
-    inlined = _inlined(phrases)
-    if inlined is None:
+    head = [row.phrase for row in phrases.take(INLINE_PHRASES + 1)]
+    if len(head) > INLINE_PHRASES:
         found = _find_by_join(materialize(documents.select(*keys, "text")), phrases, *keys)
         return found.where(~F.col("phrase").contains("_")).select(*keys, "phrase").distinct()
-    contained = F.filter(F.array_distinct(inlined), lambda phrase: contains_phrase("text", phrase))
+    contained = F.filter(array_literal(sorted(set(head)), "string"), lambda phrase: contains_phrase("text", phrase))
     return documents.select(*keys, F.explode(contained).alias("phrase"))
 
 
-def _inlined(phrases: DataFrame) -> Column | None:
-    """Give the ranked phrases as a constant array, unless there are too many."""
-    head = phrases.orderBy("rank", "phrase").limit(INLINE_PHRASES + 1).collect()
-    return array_literal([row.phrase for row in head], "string") if len(head) <= INLINE_PHRASES else None
+def _core(words: Column, start: Column) -> Column:
+    """Hash the second of three words with the letter on either side, which a phrase and its text must share."""
+    before, middle, after = (F.get(words, start + place) for place in range(3))
+    return F.xxhash64(F.substring(before, -1, 1), middle, F.substring(after, 1, 1))
+
+
+def _plausible_phrases(ranked: list[Row]) -> Column:
+    """List, in their order, the ``phrase, core`` rows whose core occurs in ``text`` or that have none."""
+    buckets: list[list[int]] = [[] for _ in range(2 * len(ranked))]
+    coreless: list[int] = []
+    for turn, (_, core) in enumerate(ranked):
+        (coreless if core is None else buckets[core % len(buckets)]).append(turn)
+    wordings, cores = (array_literal(values, kind) for values, kind in zip(zip(*ranked), ("string", "bigint")))
+
+    def turns_with(core: Column) -> Column:
+        bucket = array_literal(buckets, "array<int>")[F.pmod(core, len(buckets))]
+        return F.filter(bucket, lambda turn: cores[turn] == core)
+
+    def cores_of(words: Column) -> Column:
+        return F.transform(words, lambda _, start: _core(words, start))
+
+    found = F.flatten(F.transform(F.transform(F.array(_words("text")), cores_of)[0], turns_with))
+    return F.transform(F.sort_array(F.array_union(found, array_literal(coreless, "int"))), lambda turn: wordings[turn])
 
 
 def _find_by_join(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFrame:
@@ -98,32 +123,13 @@ def _find_by_join(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataF
     for n_words, longest in shapes:
         same_size = phrases.where(F.size("words") == n_words)
         starts = texts.withColumn("start", F.explode(ngram_starts("words", n_words)))
-        windows = _plausible_windows(starts, same_size, n_words, keys)
+        windows = starts.select(*keys, ngram_at("words", F.col("start"), n_words).alias("window"))
         match = _match_words if n_words == 1 else _match_windows
         matched = match(windows.select("window").distinct(), same_size, longest)
         found.append(balanced_join(windows, materialize(matched), "window").drop("window"))
     return union_all(found)
 
 
-def _plausible_windows(starts: DataFrame, phrases: DataFrame, n_words: int, keys: tuple[str, ...]) -> DataFrame:
-    """Give ``keys, window``, without most of the windows that hold no phrase if that takes no shuffle.
-
-    A window and a phrase within it agree on the inner words and on the letter next to them on either side.
-    """
-
-    def core(start: Column) -> Column:
-        words = [F.get("words", start + place) for place in range(n_words)]
-        return F.xxhash64(F.right(words[0], F.lit(1)), *words[1:-1], F.left(words[-1], F.lit(1))).alias("core")
-
-    window = ngram_at("words", F.col("start"), n_words).alias("window")
-    has_open_end = (F.col("words")[0] == "") | (F.col("words")[n_words - 1] == "")
-    cores = phrases.select(core(F.lit(0)))
-    if n_words < 3 or not fits_broadcast(cores) or not phrases.where(has_open_end).isEmpty():
-        return starts.select(*keys, window)
-    plausible = starts.select("*", core(F.col("start"))).join(F.broadcast(cores), "core", "left_semi")
-    return materialize(plausible.select(*keys, window))
-
-
 def _match_words(windows: DataFrame, phrases: DataFrame, longest_word: int) -> DataFrame:
     """Give ``window, rank, phrase`` where a one-word phrase is part of a one-word window."""
     length = F.length("window")

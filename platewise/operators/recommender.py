@@ -34,7 +34,7 @@ GRID_REGULARISATIONS = (0.01, 0.3, 0.8)
 RATINGS_PER_PART = 100_000
 
 _FACTORS_PER_BLOCK = TaskSize(at_least=60_000, at_most=10_000_000)
-_ROUNDS_PER_TABLE = 2
+_ITERATIONS_PER_TABLE = 5
 
 
 @dataclass(frozen=True)
@@ -142,14 +142,14 @@ class RatingMatrix:
     def factorize(self, settings: Sequence[Setting], max_iter: int = ITERATIONS, seed: int = 1) -> list[Recommender]:
         """Fit one model per setting. All of them share each pass over the ratings."""
         if max_iter < 1:
-            raise ValueError("A fit takes at least one round.")
+            raise ValueError("A fit takes at least one iteration.")
         by_user, by_item = self._sides(settings)
         users = by_item.requests().withColumn("factors", F.concat(*(_first_guess(rank, seed) for rank, _ in settings)))
         spark = self.cells.sparkSession
         with scratch_scope(spark) as keep:
-            for rounds_left in reversed(range(max_iter)):
+            for n_left in reversed(range(max_iter)):
                 items = by_item.solve(users, settings)
-                if rounds_left % _ROUNDS_PER_TABLE == 0:
+                if n_left % _ITERATIONS_PER_TABLE == 0:
                     items = materialize(items)
                 users = by_user.solve(items, settings)
             tables = concurrently(

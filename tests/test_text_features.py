@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platewise.functions.text import remove_stop_words, tokenize
 from platewise.operators import phrases, sketches, tfidf
 from platewise.plans import quality, quality_sql, text, text_sql
-from tests.support import assert_same_rows, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql
 
 DOCUMENTS = "review_id int, text string"
 WORDS = ["a", "a", "b", "ab", "ba", "é🍜", ""]
@@ -29,19 +29,18 @@ def random_phrases(seed):
     return ["a b a", "b_a a", "a b a", *drawn]
 
 
-@pytest.mark.parametrize(
-    ("inline", "open_ends"), [(64, True), (0, False), (0, True)], ids=["inlined", "sifted-and-joined", "joined"]
-)
-def test_every_way_of_merging_equals_replacing_in_turn(table, monkeypatch, inline, open_ends):
+@pytest.mark.parametrize(("inline", "hashed"), [(64, 0), (20, 10_000), (0, 0)], ids=["inlined", "hashed", "joined"])
+def test_every_way_of_merging_equals_replacing_in_turn(table, monkeypatch, inline, hashed):
     monkeypatch.setattr(phrases, "INLINE_PHRASES", inline)
-    texts = random_texts(1)
-    listed = [phrase for phrase in [*random_phrases(2), "ab", ""] if open_ends or phrase == phrase.strip()]
+    monkeypatch.setattr(phrases, "HASHED_PHRASES", hashed)
+    texts, listed = random_texts(1), [*random_phrases(2), "ab", ""]
     expected = texts
     for phrase in listed:
         expected = [value and value.replace(phrase, phrase.replace(" ", "_")) for value in expected]
 
     dictionary = table(list(enumerate(listed))[::-1], "rank int, phrase string")
     merged = phrases.merge_phrases(table(list(enumerate(texts)), DOCUMENTS), dictionary)
+    assert ("Join" in plan_of(merged)) == (inline == 0)
     assert_same_rows(merged, enumerate(expected))
 
 
