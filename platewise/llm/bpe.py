@@ -10,7 +10,6 @@ from __future__ import annotations
 import array
 import json
 import math
-import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -23,13 +22,10 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from platewise.functions.values import ColumnOrName, as_column
 from platewise.llm.batches import map_texts, runs_within
-from platewise.llm.tokens import ENCODE_SLICE_BYTES, WordCache, require_word_wise
+from platewise.llm.tokens import ENCODE_SLICE_BYTES, Splitter, WordCache, require_word_wise
 
 _DECODE_SLICE_TOKENS = 1 << 20
 
-# The Latin, Greek and Cyrillic letters that stay single letters in lower case. None combines with a neighbour.
-_PLAIN_LETTERS = "".join(chr(code) for code in (*range(0x250), *range(0x386, 0x500)) if chr(code).lower().isalpha())
-
 
 class MergeTable:
     """The merges of a vocabulary, arranged for finding the last token of a prefix that grows by one symbol."""
@@ -119,12 +115,7 @@ class BytePairCodec:
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
         require_word_wise(tokenizer)
         self._table = MergeTable(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self._normalizer, self._splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._added = {token["content"]: token["id"] for token in added}
-        longest_first = sorted(self._added, key=len, reverse=True)
-        self._around_added = re.compile("(" + "|".join([*map(re.escape, longest_first), "(?!)"]) + ")")
-        self._plain_symbols = self._symbols_of_plain_words()
-        self._plain_word = re.compile(f" ?[{_PLAIN_LETTERS}]+" if self._plain_symbols else "(?!)")
+        self._splitter = Splitter(tokenizer)
         self._vocab = tokenizer.get_vocab()
         self._restores_bytes = decoder is not None
 
@@ -160,34 +151,12 @@ class BytePairCodec:
         return F.make_valid_utf8(spell(F.coalesce(as_column(ids).cast("array<int>"), F.array())).cast("string"))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        pieces = [
-            (word.translate(self._plain_symbols),)
-            if self._plain_word.fullmatch(word)
-            else [piece for part in self._around_added.split(word) for piece in self._pieces(part)]
-            for word in words
-        ]
+        pieces = list(map(self._splitter.pieces, words))
         encodings = self._table.encode({piece for own in pieces for piece in own if isinstance(piece, str)})
-        encodings.update((token, [token]) for token in self._added.values())
+        encodings.update((token, [token]) for token in self._splitter.added.values())
         packed = {piece: array.array("I", tokens).tobytes() for piece, tokens in encodings.items()}
         return [b"".join(map(packed.__getitem__, own)) for own in pieces]
 
-    def _symbols_of_plain_words(self) -> dict[int, str]:
-        """Learn how a word of letters becomes one piece, letter by letter, which spares most words the library.
-
-        The table is empty if this tokenizer does not treat such words that way.
-        """
-        symbols = {ord(letter): "".join(map(str, self._pieces(letter))) for letter in _PLAIN_LETTERS}
-        symbols[ord(" ")] = "".join(map(str, self._pieces(" a"))).removesuffix(symbols[ord("a")])
-        probes = [_PLAIN_LETTERS, f" {_PLAIN_LETTERS[::-1]}", *(word for word in self._added if word.strip().isalpha())]
-        return symbols if all(self._pieces(probe) == [probe.translate(symbols)] for probe in probes) else {}
-
-    def _pieces(self, text: str) -> list[str | int]:
-        """Give the id of an added token, or else the strings of byte symbols that are merged separately."""
-        if text in self._added:
-            return [self._added[text]]
-        normalized = text if self._normalizer is None else self._normalizer.normalize_str(text)
-        return [piece for piece, _ in self._splitter.pre_tokenize_str(normalized)]
-
 
 def _join_spellings(lists: pa.ListArray, spellings: pa.Array, separator: pa.Scalar) -> pa.Array:
     """Join the spellings of each list's ids. The last spelling is null and stands for every unknown id."""

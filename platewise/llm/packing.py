@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
 from platewise.llm.batches import text_or_empty, text_slices
-from platewise.llm.tokens import ENCODE_SLICE_BYTES, TOKEN, WordCache, require_word_wise
+from platewise.llm.tokens import ENCODE_SLICE_BYTES, TOKEN, Splitter, WordCache, require_word_wise
 from platewise.storage import materialize
 
 # The leftovers of this many partitions are merged in one task.
@@ -149,11 +149,15 @@ def piece_rows(sequences: DataFrame) -> DataFrame:
 
 def _tokenised(batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, end_id: int) -> Iterator[list[Piece]]:
     """Turn ``doc_id, text`` into whole documents of ids, a slice at a time."""
+    splitter, model = Splitter(tokenizer), tokenizer.model
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [array.array("I", tokenizer.encode(word, add_special_tokens=False).ids).tobytes() for word in words]
+    def encode_word(word: str) -> bytes:
+        ids = array.array("I")
+        for part in splitter.pieces(word):
+            ids.fromlist([part] if isinstance(part, int) else [token.id for token in model.tokenize(part)])
+        return ids.tobytes()
 
-    cache = WordCache(encode_words)
+    cache = WordCache(lambda words: list(map(encode_word, words)))
     for batch in batches:
         for rows, texts in text_slices(batch["text"], ENCODE_SLICE_BYTES):
             ids, offsets = cache.encode(texts)

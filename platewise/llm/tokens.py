@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ _WORDS_AT_ONCE = 1 << 15
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # The first UTF-8 bytes of all white-space characters.
 _MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# The Latin, Greek and Cyrillic letters that stay single letters in lower case. None combines with a neighbour.
+_PLAIN_LETTERS = "".join(chr(code) for code in (*range(0x250), *range(0x386, 0x500)) if chr(code).lower().isalpha())
 _PROBE = "One, two.  It's été 42,\n \u00a0and so on. "
 
 
@@ -42,8 +45,11 @@ def read_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
 
 def require_word_wise(tokenizer: Tokenizer) -> None:
     """Refuse a tokenizer that encodes a text differently from its words, such as one that adds a prefix."""
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = _PROBE.join(["", *(f"{token} " for token in added), ""])
+    added = tokenizer.get_added_tokens_decoder().values()
+    is_literal = not any(token.single_word or token.lstrip or token.rstrip or token.normalized for token in added)
+    if tokenizer.pre_tokenizer is None or not is_literal:
+        raise ValueError("This tokenizer does not split words, or does not match its added tokens literally.")
+    probe = _PROBE.join(["", *(f"{token.content} " for token in added), ""])
     words, _ = cut_words(pa.array([probe]))
     whole, *parts = (tokenizer.encode(text, add_special_tokens=False).ids for text in [probe, *words.to_pylist()])
     if whole != [token for part in parts for token in part]:
@@ -66,6 +72,40 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return strings_from(data, starts), np.searchsorted(starts, offsets)
 
 
+class Splitter:
+    """Does what a tokenizer does ahead of its model: finding added tokens, normalising and splitting."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self.added = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+        self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
+        longest_first = sorted(self.added, key=len, reverse=True)
+        self._around_added = re.compile("(" + "|".join([*map(re.escape, longest_first), "(?!)"]) + ")")
+        self._plain_symbols = self._symbols_of_plain_words()
+        self._plain_word = re.compile(f" ?[{_PLAIN_LETTERS}]+" if self._plain_symbols else "(?!)")
+
+    def pieces(self, word: str) -> Sequence[str | int]:
+        """Give the strings that the model is to encode separately, and the ids of the added tokens among them."""
+        if self._plain_word.fullmatch(word):
+            return (word.translate(self._plain_symbols),)
+        return [piece for part in self._around_added.split(word) for piece in self._by_library(part)]
+
+    def _symbols_of_plain_words(self) -> dict[int, str]:
+        """Learn how a word of letters becomes one piece, letter by letter, which spares most words the library.
+
+        The table is empty if this tokenizer does not treat such words that way.
+        """
+        symbols = {ord(letter): "".join(map(str, self._by_library(letter))) for letter in _PLAIN_LETTERS}
+        symbols[ord(" ")] = "".join(map(str, self._by_library(" a"))).removesuffix(symbols[ord("a")])
+        probes = [_PLAIN_LETTERS, f" {_PLAIN_LETTERS[::-1]}", *(word for word in self.added if word.strip().isalpha())]
+        return symbols if all(self._by_library(probe) == [probe.translate(symbols)] for probe in probes) else {}
+
+    def _by_library(self, text: str) -> list[str | int]:
+        if text in self.added:
+            return [self.added[text]]
+        normalized = text if self._normalizer is None else self._normalizer.normalize_str(text)
+        return [piece for piece, _ in self._pre_tokenizer.pre_tokenize_str(normalized)]
+
+
 class WordCache:
     """Encodes texts with a function from words to packed ids, and remembers a bounded number of its answers."""
 
