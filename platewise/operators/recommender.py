@@ -34,7 +34,7 @@ GRID_REGULARISATIONS = (0.01, 0.3, 0.8)
 RATINGS_PER_PART = 100_000
 
 _FACTORS_PER_BLOCK = TaskSize(at_least=60_000, at_most=10_000_000)
-_ITERATIONS_PER_TABLE = 5
+_ITERATIONS_PER_TABLE = 2
 
 
 @dataclass(frozen=True)
