@@ -104,20 +104,21 @@ class Contest:
     classes: tuple[str, ...]
     duels: Mapping[tuple[str, str], np.ndarray]
 
-    def decide(self, profiles: Profiles) -> tuple[np.ndarray, np.ndarray]:
-        """Give each text the class that wins most duels, and that class's probability in its closest duel.
+    def decide(self, profiles: Profiles) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Give each text the class that wins most duels, and its probabilities in its closest and clearest duel.
 
-        A tie goes to the higher such probability, then to the first class.
+        A tie goes to the class that fares better in its closest duel, then to the first. Without duels, both
+        probabilities are NaN.
         """
         shape = len(self.classes), len(profiles.offsets) - 1
-        wins, closest = np.zeros(shape), np.ones(shape)
+        wins, closest, clearest = np.zeros(shape), np.full(shape, np.nan), np.full(shape, np.nan)
         for sides, weights in self.duels.items():
             first_wins = sigmoid(profiles.dot(weights).astype(np.float64))
             for side, chance in zip(map(self.classes.index, sides), (first_wins, 1 - first_wins)):
                 wins[side] += chance > 0.5
-                closest[side] = np.minimum(closest[side], chance)
-        winner = np.argmax(2 * wins + closest, axis=0)
-        return np.array(self.classes, object)[winner], closest[winner, np.arange(shape[1])]
+                closest[side], clearest[side] = np.fmin(closest[side], chance), np.fmax(clearest[side], chance)
+        winner = np.argmax(2 * wins + closest, axis=0), np.arange(shape[1])
+        return np.array(self.classes, object)[winner[0]], closest[winner], clearest[winner]
 
 
 @dataclass(frozen=True)
@@ -127,34 +128,37 @@ class LanguageModel:
     contests: Mapping[str, Contest]
 
     def identify(self, text: ColumnOrName) -> Column:
-        """Give a whole text's ``lang``, ``family`` and ``score``: the language's probability in its closest duel.
+        """Give a whole text's ``lang`` and ``family``, with the probabilities ``score`` and ``recognition``.
 
-        A text like none of the learned languages scores about 0.5. One that is null or has no letter is
-        ``und``, with no family and a score of 0, and so is every text if no language was learned.
+        The score comes from the language's closest duel, and is near 0.5 for a mix of two learned languages.
+        The recognition comes from its clearest, and is near 0.5 only for a text like none of them. A text that
+        is null or has no letter is ``und``, with no family and both at 0, as is every text if nothing was learned.
         """
-        return map_texts(text, self._identify, "lang string, family string, score double", _SLICE_BYTES)
+        fields = "lang string, family string, score double, recognition double"
+        return map_texts(text, self._identify, fields, _SLICE_BYTES)
 
-    def keep_identified(self, docs: DataFrame, min_score: float = 0.55, text_col: str = "text") -> DataFrame:
-        """Drop the rows that are ``und`` or score below ``min_score``; without languages, those with no letter."""
+    def keep_identified(self, docs: DataFrame, min_recognition: float = 0.6, text_col: str = "text") -> DataFrame:
+        """Drop the rows that are ``und`` or below ``min_recognition``; without languages, those with no letter."""
         if not self.contests:
             return docs.where(text_or_empty(text_col).rlike(r"\p{L}"))
-        verdict = F.array(self.identify(text_col))
-        return docs.where(F.exists(verdict, lambda found: found.family.isNotNull() & (found.score >= min_score)))
+        recognition = self.identify(text_col)["recognition"]
+        return docs.where(recognition >= min_recognition if min_recognition > 0 else recognition > 0)
 
     def _identify(self, texts: pa.Array) -> pa.Array:
         lang, family = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), None, object)
-        score = np.zeros(len(texts))
+        score, recognition = np.zeros((2, len(texts)))
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL"))
         if self.contests and len(lettered):
             profiles = Profiles.of(texts.take(lettered))
-            family[lettered], score[lettered] = self.contests[_AMONG_FAMILIES].decide(profiles)
+            family[lettered], score[lettered], recognition[lettered] = self.contests[_AMONG_FAMILIES].decide(profiles)
             for name in set(family[lettered]):
                 members = np.flatnonzero(family[lettered] == name)
                 rows = lettered[members]
-                lang[rows], within = self.contests[name].decide(profiles.take(members))
-                score[rows] = np.minimum(score[rows], within)
-        columns = [pa.array(lang, pa.string()), pa.array(family, pa.string()), pa.array(score)]
-        return pa.StructArray.from_arrays(columns, ["lang", "family", "score"])
+                lang[rows], closest, clearest = self.contests[name].decide(profiles.take(members))
+                score[rows], recognition[rows] = np.fmin(score[rows], closest), np.fmax(recognition[rows], clearest)
+        # The only language of a model has no rival.
+        columns = [pa.array(lang, pa.string()), pa.array(family, pa.string()), *np.fmin([score, recognition], 1)]
+        return pa.StructArray.from_arrays(columns, ["lang", "family", "score", "recognition"])
 
 
 def fit_language_model(

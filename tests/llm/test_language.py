@@ -67,9 +67,10 @@ def test_texts_without_letters_are_undetermined(model, odd_docs, odd_rows):
         assert (lang in SYLLABLES and 0 < score <= 1) if has_letter else (lang, score) == (UNDETERMINED, 0)
 
 
-def test_unknown_scripts_and_letterless_texts_are_rejected(documents, with_clashes, model):
-    docs = with_clashes(documents([samples(4, 1)[3][0], "拉面很好吃", "42", None]))
-    assert_same_rows(model.keep_identified(docs), docs.where("doc_id = 0"))
+def test_unknown_scripts_and_letterless_texts_are_rejected_but_not_mixed_ones(documents, with_clashes, model):
+    spanish, portuguese, _, german, _ = (text for text, _ in samples(4, 1))
+    docs = with_clashes(documents([german, f"{spanish} {portuguese}", "拉面很好吃", "42", None]))
+    assert_same_rows(model.keep_identified(docs), docs.where("doc_id < 2"))
 
 
 def test_copies_and_layout_do_not_change_a_sampled_model(table):
