@@ -26,7 +26,7 @@ from platewise.storage import materialize, require_new, save_table, scratch_scop
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or are not clearly in one of the corpus's labelled languages."""
+    """Drop the documents that have no letter, or are like none of the corpus's labelled languages."""
     return fit_language_model(docs).keep_identified(docs)
 
 
