@@ -42,7 +42,8 @@ def model(table):
 
 def identified(model, docs):
     """List ``text, lang, family, score``."""
-    return rows(docs.select("text", model.identify("text").alias("found")).select("text", "found.*"))
+    found = docs.select("text", model.identify("text").alias("found"))
+    return rows(found.select("text", "found.lang", "found.family", "found.score"))
 
 
 def test_close_languages_are_told_apart_within_their_family(table, model):
