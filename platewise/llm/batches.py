@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.functions.values import ColumnOrName, as_column
@@ -16,6 +16,17 @@ SLICE_BYTES = 1 << 19
 
 # Every row counts for this much more than its text, which bounds the rows of a slice as well.
 _ROW_BYTES = 128
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches() -> None:
+    """Have Spark send Python 4 MB at a time, unless the session says otherwise.
+
+    By default it is 64 MB, of which each task holds several copies outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "4m")
 
 
 def text_or_empty(text: ColumnOrName) -> Column:
@@ -27,6 +38,7 @@ def map_texts(
     text: ColumnOrName, kernel: Callable[[pa.Array], pa.Array], returns: str, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """Apply ``kernel``, which gives one value per text, to slices of a column. It never sees a null."""
+    limit_batches()
 
     @F.arrow_udf(returns)
     def on_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

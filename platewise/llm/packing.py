@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from platewise.llm.batches import text_or_empty, text_slices
+from platewise.llm.batches import limit_batches, text_or_empty, text_slices
 from platewise.llm.tokens import ENCODE_SLICE_BYTES, TOKEN, Splitter, WordCache, require_word_wise
 from platewise.storage import materialize
 
@@ -117,6 +117,7 @@ def pack_documents(
     if capacity < 1 or n_windows < 1:
         raise ValueError("Packing needs at least one window of at least one id.")
     require_word_wise(tokenizer)
+    limit_batches()
     max_padding = capacity // 64 if max_padding is None else max_padding
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
