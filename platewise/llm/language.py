@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from platewise.functions.values import ColumnOrName, array_literal
 from platewise.llm.batches import count_values, map_texts, offsets_of, ranges, raw_bytes, text_or_empty, text_slices
 from platewise.llm.calibration import fit_sigmoid, sigmoid
+from platewise.llm.sampling import lowest_draws
 from platewise.llm.words import letters_only
 from platewise.operators.ranking import top_k_per_group
 from platewise.storage import materialize, scratch_scope
@@ -40,7 +41,9 @@ FAMILIES = {
     "Austronesian": ("id", "jv", "ms", "su", "tl"),
 }
 
+# A duel has 256 KB of weights, so these bound the model that every task is sent.
 MAX_LANGUAGES = 256
+MAX_DUELS = 1024
 
 _NGRAM_SIZES = (2, 3, 4)
 _FEATURE_BITS = 16
@@ -180,12 +183,15 @@ def fit_language_model(
     labelled = docs.select(lang.alias("lang"), F.xxhash64(text).alias("draw"), text.alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     with scratch_scope(docs.sparkSession):
-        draws = labelled.select("lang", "draw").distinct()
-        draws = materialize(top_k_per_group(draws, ["lang"], examples_per_class, ["draw"]))
-        languages = sorted(row.lang for row in draws.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
+        draws = materialize(labelled.select("lang", "draw").distinct())
+        n_texts = dict(draws.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+        if len(n_texts) > MAX_LANGUAGES:
             raise ValueError(f"{lang_col} holds more than {MAX_LANGUAGES} languages.")
-        classes = _classes_by_contest(languages, families)
+        draws = materialize(lowest_draws(draws, "lang", n_texts, examples_per_class))
+        classes = _classes_by_contest(sorted(n_texts), families)
+        n_duels = sum(len(names) * (len(names) - 1) // 2 for names in classes.values())
+        if n_duels > MAX_DUELS:
+            raise ValueError(f"These languages need {n_duels} duels; sort more of them into families.")
         entries = _duel_entries(draws, classes, examples_per_class)
         examples = labelled.join(F.broadcast(draws), ["lang", "draw"], "left_semi").distinct()
 
@@ -195,7 +201,6 @@ def fit_language_model(
             weights = _fit_duel(duel["text"].cast(pa.large_string()).combine_chunks(), is_first, cost)
             return duel.select(["contest", "first", "second"])[:1].append_column("weights", [[weights.tobytes()]])
 
-        n_duels = sum(len(names) * (len(names) - 1) // 2 for names in classes.values())
         machines = (
             examples.join(entries, ["lang", "draw"])
             .repartition(4 * n_duels + 1, "contest", "first", "second")

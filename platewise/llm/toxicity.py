@@ -23,8 +23,8 @@ from platewise.functions.values import ColumnOrName
 from platewise.llm.batches import count_values, map_texts, offsets_of, ranges, text_or_empty
 from platewise.llm.block_max import BlockMaxIndex
 from platewise.llm.calibration import fit_sigmoid, sigmoid
+from platewise.llm.sampling import lowest_draws
 from platewise.llm.words import letters_only, split_words
-from platewise.operators.ranking import top_k_per_group
 from platewise.storage import materialize, scratch_scope
 
 # Any start of a word of so many letters may be its stem. The examples show which are, in any language with endings.
@@ -145,10 +145,11 @@ def fit_toxicity_model(
     marks = marks.where(F.col("id").isNotNull() & F.col("label").isin(0, 1))
     with scratch_scope(docs.sparkSession):
         marks = materialize(marks.groupBy("id").agg(F.max("label").alias("label")))
-        drawn = top_k_per_group(marks, ["label"], examples_per_label, [F.xxhash64("id")])
+        n_marks = dict(marks.groupBy("label").count().collect())
+        drawn = lowest_draws(marks.withColumn("draw", F.xxhash64("id")), "label", n_marks, examples_per_label)
         examples = texts.join(F.broadcast(drawn), "id").groupBy("text")
         examples = materialize(examples.agg(F.min("id").alias("id"), F.max("label").alias("label")))
-        n_examples = _count_labels(examples)
+        n_examples = np.array(examples.agg(*(F.count_if(F.col("label") == label) for label in (0, 1))).first())
         space = _term_space(_telling_terms(examples, n_examples, max_terms), texts)
         vectors = materialize(examples.select("id", "label", map_texts("text", space.vectors, _VECTOR).alias("vector")))
         model = _indexed(space, vectors.toArrow(), k)
@@ -161,7 +162,7 @@ def fit_toxicity_model(
 
         votes = vectors.select("id", "label", vote_of_others("vector", "id").alias("vote")).toArrow().sort_by("id")
         label = votes["label"].to_numpy()
-        stands_for = _count_labels(marks)[label] / n_examples[label]
+        stands_for = np.array([n_marks[own] for own in label]) / n_examples[label]
         slope, intercept = fit_sigmoid(votes["vote"].to_numpy(), label == 1, stands_for)
     return replace(model, slope=slope, intercept=intercept)
 
@@ -183,10 +184,6 @@ def _openings(terms: pa.Array) -> pa.Array:
     return pc.utf8_slice_codeunits(terms, 0, min(STEM_LETTERS))
 
 
-def _count_labels(labelled: DataFrame) -> np.ndarray:
-    return np.array(labelled.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1)).first())
-
-
 def _telling_terms(examples: DataFrame, n_examples: np.ndarray, max_terms: int) -> list[str]:
     """Choose the terms most surely tied to the toxic label, by the likelihood-ratio statistic G."""
     n_clean, n_toxic = map(int, n_examples)
