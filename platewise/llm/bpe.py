@@ -10,21 +10,22 @@ from __future__ import annotations
 import array
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from platewise.functions.values import ColumnOrName, as_column
-from platewise.llm.batches import map_texts, runs_within
+from platewise.llm.batches import map_texts
 from platewise.llm.tokens import ENCODE_SLICE_BYTES, Splitter, WordCache, require_word_wise
 
-_DECODE_SLICE_TOKENS = 1 << 20
+# The byte-level alphabet: a printable byte is its own symbol, and the others follow in order from U+0100.
+_ALPHABET = sorted(ByteLevel.alphabet())
+_BYTE_OF_SYMBOL = dict(zip(_ALPHABET, sorted(range(256), key=lambda byte: chr(byte) not in _ALPHABET)))
 
 
 class MergeTable:
@@ -110,7 +111,7 @@ class BytePairCodec:
             or any(model[option] for option in ("dropout", "continuing_subword_prefix", "ignore_merges"))
             or any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized"))
             or (decoder and decoder["type"] != "ByteLevel")
-            or not model["vocab"].keys() >= set(ByteLevel.alphabet())
+            or not model["vocab"].keys() >= set(_ALPHABET)
         ):
             raise ValueError("Only plain byte-level BPE tokenizers are supported.")
         require_word_wise(tokenizer)
@@ -134,21 +135,15 @@ class BytePairCodec:
 
         A tokenizer without a decoder gives its tokens' spellings, joined by spaces.
         """
-        spellings = [None] * (max(self._vocab.values()) + 2)
-        to_bytes = _bytes_of_symbols()
+        spellings = [""] * (max(self._vocab.values()) + 1)
         for token, number in self._vocab.items():
-            restorable = self._restores_bytes and to_bytes.keys() >= set(token)
-            spellings[number] = bytes(map(to_bytes.get, token)) if restorable else token.encode()
-        spellings = pa.array(spellings, pa.binary())
-        separator = pa.scalar(b"" if self._restores_bytes else b" ")
-
-        @F.arrow_udf("binary")
-        def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                for rows in runs_within(pc.list_value_length(lists).to_numpy(), _DECODE_SLICE_TOKENS):
-                    yield _join_spellings(lists[rows], spellings, separator)
-
-        return F.make_valid_utf8(spell(F.coalesce(as_column(ids).cast("array<int>"), F.array())).cast("string"))
+            spellings[number] = _as_latin_1(token) if self._restores_bytes else token
+        by_id = _string_literals(spellings)
+        tokens = F.transform(as_column(ids).cast("array<int>"), lambda token: F.get(by_id, token))
+        if not self._restores_bytes:
+            return F.concat_ws(" ", tokens if all(spellings) else F.array_remove(tokens, ""))
+        # A token may end within a character, so the bytes are only read as text once they are joined.
+        return F.make_valid_utf8(F.encode(F.concat_ws("", tokens), "ISO-8859-1").cast("string"))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         pieces = list(map(self._splitter.pieces, words))
@@ -158,18 +153,14 @@ class BytePairCodec:
         return [b"".join(map(packed.__getitem__, own)) for own in pieces]
 
 
-def _join_spellings(lists: pa.ListArray, spellings: pa.Array, separator: pa.Scalar) -> pa.Array:
-    """Join the spellings of each list's ids. The last spelling is null and stands for every unknown id."""
-    ids = lists.flatten().fill_null(-1).to_numpy().view(np.uint32)
-    tokens = spellings.take(np.minimum(ids, len(spellings) - 1))
-    offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    if tokens.null_count:
-        offsets = offsets - np.searchsorted(np.flatnonzero(tokens.is_null()), offsets)
-    return pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), tokens.drop_null()), separator)
+def _string_literals(strings: list[str]) -> Column:
+    """Build a long constant array in the JVM, where ``lit`` would send one element at a time."""
+    jvm, separator = SparkSession.active()._jvm, "\uffff"
+    values = jvm.java.util.regex.Pattern.compile(separator).split(separator.join(strings), -1)
+    return Column(jvm.org.apache.spark.sql.functions.lit(values))
 
 
-def _bytes_of_symbols() -> dict[str, int]:
-    """Map the byte-level alphabet back: a printable byte is itself, and the others follow in order from U+0100."""
-    alphabet = sorted(ByteLevel.alphabet())
-    printable = [ord(symbol) for symbol in alphabet if ord(symbol) < 256]
-    return dict(zip(alphabet, printable + sorted(set(range(256)) - set(printable))))
+def _as_latin_1(token: str) -> str:
+    """Write the bytes that a token stands for as one character each."""
+    is_symbols = _BYTE_OF_SYMBOL.keys() >= set(token)
+    return (bytes(map(_BYTE_OF_SYMBOL.get, token)) if is_symbols else token.encode()).decode("latin-1")
