@@ -6,7 +6,8 @@ reach a count calibrated to the wanted recall have their cosine computed.
 
 Even unrelated vectors collide on a third of the projections, so counting over the whole table would be
 quadratic. The work is therefore dealt out by the signs of further projections, into cells of about equal
-size, and that is repeated as often as the recall demands.
+size, and that is repeated as often as the recall demands. The close copies in a crowded cell are compared
+with one pivot only (see ``cores``).
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.llm.cores import CROWD_BLOCKS, SAFETY_MARGIN, find_cores, with_core
 from platewise.llm.links import collapse_copies, link_classes, link_tiles
 from platewise.llm.tiles import into_tiles
 from platewise.operators.joins import balanced_join
@@ -86,13 +88,18 @@ class CollisionSearch:
 
         rows, columns = np.flatnonzero(links.any(axis=1)), np.flatnonzero(links.any(axis=0))
         left, right = left[rows], right[columns]
-        verified = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= self.threshold
+        verified = _cosines(vectors[left], vectors[right]) >= self.threshold
         dealing = (tile["group"][0].as_py() >> _SIGN_BITS) % (1 << _DEALING_BITS)
         for ours, theirs in zip(self._signs(vectors[left], dealing).T, self._signs(vectors[right], dealing).T):
             verified &= ours[:, None] != theirs
         links[np.ix_(rows, columns)] &= verified
         return links
 
+    def within_half(self, tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Tell which pairs of a tile are at most half the threshold's angle apart."""
+        vectors = _as_matrix(tile["vector"])
+        return _cosines(vectors[left], vectors[right]) >= math.cos(math.acos(self.threshold) / 2) + SAFETY_MARGIN
+
     def _signs(self, vectors: np.ndarray, n_dealings: int) -> np.ndarray:
         """Give the signs of each vector in the first dealings, as one number per dealing."""
         positive = vectors @ self._directions(vectors.shape[1], n_dealings * self.n_signs, purpose=1).T > 0
@@ -138,12 +145,15 @@ def embedding_duplicates(
             return search.cell_keys(column)
 
         placed = materialize(copies.originals.select("id", "copies", "vector", cell_keys("vector").alias("cells")))
-        entries = placed.withColumn("group", F.explode("cells")).drop("cells")
-        block_size = 2 * cell_size
-        crowded = materialize(entries.groupBy("group").count().where(F.col("count") > block_size))
-        entries = balanced_join(entries, crowded, "group", "left", key_counts=crowded)
-        tiles = into_tiles(entries, F.ceil(F.coalesce("count", F.lit(1)) / block_size)).drop("count")
-        classes = link_classes(copies, link_tiles(tiles, search.find_links))
+        block_size, in_cells = 2 * cell_size, F.explode("cells").alias("group")
+        entries = placed.select("id", F.lit(1 / block_size).alias("weight"), in_cells)
+        sizes = materialize(entries.groupBy("group").count().where(F.col("count") > block_size))
+        crowds = sizes.where(F.col("count") > CROWD_BLOCKS * block_size)
+        cores = find_cores(entries, crowds, lambda _: placed.drop("cells"), search.within_half)
+
+        dealt = with_core(placed, cores).select("id", "copies", "core", "vector", in_cells)
+        tiles = into_tiles(balanced_join(dealt, sizes, "group", "left", key_counts=sizes), block_size)
+        classes = link_classes(copies, cores, link_tiles(tiles, search.find_links))
         return keep(classes.toDF(id_col, "n_links", "component_id", "kept"))
 
 
@@ -164,6 +174,10 @@ def count_collisions(queries: np.ndarray, points: np.ndarray, half_width: float)
     return counts
 
 
+def _cosines(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return first @ second.T / np.outer(np.linalg.norm(first, axis=1), np.linalg.norm(second, axis=1))
+
+
 def _as_matrix(vectors: pa.Array) -> np.ndarray:
     """Stack vectors of one length, each scaled by a power of two so that its square cannot overflow."""
     matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -7,7 +7,8 @@ verified on their whole texts.
 
 No pair ever becomes a row. Every candidate lives in a home block of bounded size, mostly with its own near
 copies, and pruning only reports which blocks it has to meet. So a text travels once per such block,
-however many bands and partners it has there.
+however many bands and partners it has there. The close copies in a crowd are compared with one pivot only
+(see ``cores``).
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from pyspark.sql import functions as F
 
 from platewise.functions.values import unused_name
 from platewise.llm.batches import map_texts, offsets_of, ranges, raw_bytes, run_starts, runs_within, text_or_empty
-from platewise.llm.links import collapse_copies, link_classes, link_tiles
-from platewise.llm.tiles import into_tiles, map_tiles, meeting
+from platewise.llm.cores import CROWD_BLOCKS, SAFETY_MARGIN, find_cores, with_core
+from platewise.llm.links import LinkFinder, collapse_copies, link_classes, link_tiles
+from platewise.llm.tiles import cores_of, into_tiles, map_tiles, meeting
 from platewise.llm.words import GOLDEN, SHINGLE_WORDS, mix, random_words, shingle_hashes
-from platewise.operators.joins import balanced_join
+from platewise.operators.joins import balanced_join, fits_broadcast
 from platewise.storage import materialize, scratch_scope
 
 N_HASHES = 128
@@ -82,9 +84,11 @@ class BayesianFilter:
         signatures = raw_bytes(tiles["signature"])[0].view(_VALUE).reshape(-1, N_HASHES)
         bands = signatures[:, : self.n_bands * self.band_size].reshape(-1, self.n_bands, self.band_size)
         band_keys = np.ascontiguousarray((bands @ random_words(self.band_size, 0)).T)
-        own_band = tiles["group"].to_numpy() & 0xFF
+        own_band, core = tiles["group"].to_numpy() & 0xFF, cores_of(tiles)
         homes, home_of = np.unique(tiles["home"].to_numpy(), return_inverse=True)
         for first, second in _pairs_in(tiles, offsets):
+            unsettled = core[first] != core[second]
+            first, second = first[unsettled], second[unsettled]
             # A pair is judged in the first band that it shares.
             for band, keys in enumerate(band_keys[: own_band[first].max(initial=0)]):
                 new = (keys[first] != keys[second]) | (own_band[first] <= band)
@@ -131,24 +135,31 @@ def jaccard_classes(
     texts = texts.withColumn("text_hash", F.xxhash64("text"))
     sketch = map_texts("text", lambda part: _sketch(part, shingle_words, seed), "digest array<long>, signature binary")
 
-    def verify(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return jaccard_matrix(*shingle_hashes(tile["text"], shingle_words), left, right) >= threshold
+    def reaching(similarity: float) -> LinkFinder:
+        return lambda tile, *sides: jaccard_matrix(*shingle_hashes(tile["text"], shingle_words), *sides) >= similarity
 
     with scratch_scope(docs.sparkSession) as keep:
         sketches = texts.select("id", "text_hash", F.octet_length("text").alias("n_bytes"), sketch.alias("sketch"))
         copies = collapse_copies(sketches.select("id", "text_hash", "n_bytes", "sketch.*"))
-        candidates = _candidates(copies.originals, bayes, block_size)
+        candidates, buckets = _candidates(copies.originals, bayes, block_size)
+        cores = find_cores(
+            entries=candidates.select("id", "weight", F.explode("buckets.group").alias("group")),
+            crowds=buckets.where(F.col("count") > CROWD_BLOCKS * block_size),
+            contents=lambda ids: _texts_of(texts, candidates, ids),
+            within_half=reaching((1 + threshold) / 2 + SAFETY_MARGIN),
+        )
+        housed = _with_homes(with_core(candidates, cores))
 
-        in_buckets = candidates.select("id", "home", "signature", F.inline("buckets"))
-        tiles = into_tiles(in_buckets, F.ceil(F.col("count") / (4 * block_size))).drop("count")
+        tiles = into_tiles(housed.select("id", "core", "home", "signature", F.inline("buckets")), 4 * block_size)
         meetings = map_tiles(tiles, "block", bayes.find_meetings, "id long, other long")
         meetings = meetings.groupBy("id").agg(F.collect_set("other").alias("others"))
-        meetings = materialize(meetings.join(candidates.select("id", "text_hash", "copies", "home"), "id"))
+        meetings = materialize(meetings.join(housed.select("id", "text_hash", "copies", "core", "home"), "id"))
 
         wanted = texts.join(meetings.hint("shuffle_hash"), ["id", "text_hash"]).dropDuplicates(["id", "text_hash"])
-        visits = wanted.select("id", "copies", "text", "home", F.explode("others").alias("other"))
+        visits = wanted.select("id", "copies", "core", "text", "home", F.explode("others").alias("other"))
         tiles = meeting(visits.withColumn("group", F.lit(0)), F.col("home")).drop("home")
-        return keep(link_classes(copies, link_tiles(tiles, verify)).toDF(id_col, "n_links", "class_id", "kept"))
+        classes = link_classes(copies, cores, link_tiles(tiles, reaching(threshold)))
+        return keep(classes.toDF(id_col, "n_links", "class_id", "kept"))
 
 
 def drop_near_duplicates(
@@ -208,24 +219,41 @@ def _sketch(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
     return pa.StructArray.from_arrays([digests, signatures], ["digest", "signature"])
 
 
-def _candidates(originals: DataFrame, bayes: BayesianFilter, block_size: int) -> DataFrame:
-    """Keep the documents that share a bucket, with those ``buckets`` and their sizes, and a ``home`` block.
+def _candidates(originals: DataFrame, bayes: BayesianFilter, block_size: int) -> tuple[DataFrame, DataFrame]:
+    """Give the documents that share a bucket, and each such bucket as ``group, count``.
 
-    Documents whose buckets have the same smallest id live together, in as many blocks as they need.
+    A document comes with those ``buckets`` and with its ``weight``, the share of a block that it takes.
     """
     entries = originals.select("id", F.explode(bayes.buckets("signature")).alias("group"))
     shared = entries.groupBy("group").agg(F.count("*").alias("count"), F.min("id").alias("leader"))
     shared = materialize(shared.where(F.col("count") > 1))
     buckets = balanced_join(entries, shared, "group", key_counts=shared).groupBy("id")
     buckets = buckets.agg(F.collect_list(F.struct("group", "count")).alias("buckets"), F.min("leader").alias("leader"))
-    candidates = materialize(originals.drop("digest").join(buckets, "id"))
+    weight = F.greatest(F.lit(1 / block_size), F.col("n_bytes") / _BLOCK_BYTES).alias("weight")
+    candidates = originals.select("id", "text_hash", "copies", "signature", weight).join(buckets, "id")
+    return materialize(candidates), shared.drop("leader")
+
+
+def _texts_of(texts: DataFrame, candidates: DataFrame, ids: DataFrame) -> DataFrame:
+    """Give ``id, copies, text`` once for each of some candidates."""
+    keys = ["id", "text_hash"]
+    wanted = materialize(candidates.select(*keys, "copies").join(ids.hint("shuffle_hash"), "id"))
+    wanted = F.broadcast(wanted) if fits_broadcast(wanted) else wanted.hint("shuffle_hash")
+    return texts.join(wanted, keys).dropDuplicates(keys).drop("text_hash")
 
-    n_blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("n_bytes") / _BLOCK_BYTES))
-    crowded = candidates.groupBy("leader").agg(F.count("*").alias("count"), n_blocks.alias("n_blocks"))
+
+def _with_homes(candidates: DataFrame) -> DataFrame:
+    """Give each candidate a ``home`` block.
+
+    The members of a core live together, in as many blocks as they need. So do other documents whose buckets
+    have the same smallest id.
+    """
+    related = candidates.withColumn("family", F.xxhash64(F.col("core").isNull(), F.coalesce("core", "leader")))
+    crowded = related.groupBy("family").agg(F.count("*").alias("count"), F.ceil(F.sum("weight")).alias("n_blocks"))
     crowded = materialize(crowded.where(F.col("n_blocks") > 1))
-    home = F.xxhash64("leader", F.pmod(F.xxhash64("id"), "n_blocks"))
-    housed = balanced_join(candidates, crowded, "leader", "left", key_counts=crowded)
-    return housed.select("id", "text_hash", "copies", "signature", "buckets", home.alias("home"))
+    home = F.xxhash64("family", F.pmod(F.xxhash64("id"), "n_blocks"))
+    housed = balanced_join(related, crowded, "family", "left", key_counts=crowded)
+    return housed.select("id", "text_hash", "copies", "signature", "buckets", "core", home.alias("home"))
 
 
 def _pairs_in(tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

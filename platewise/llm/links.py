@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.tiles import map_tiles
+from platewise.llm.tiles import cores_of, map_tiles
 from platewise.operators.joins import balanced_join
 from platewise.storage import materialize, scratch_scope
 
@@ -45,17 +45,18 @@ def link_tiles(rows: DataFrame, find_links: LinkFinder) -> DataFrame:
     """Find the links in tiles of originals, and give one row for each original and tile in which it has any.
 
     ``n_links`` counts the copies of the original's partners there, and ``parent`` is the smallest id that
-    it reaches within the tile. Those edges connect all that the links connect.
+    it reaches within the tile. Those edges connect all that the links connect. Links inside a ``core`` are
+    known already, and are left out.
     """
 
     def summarise(tiles: pa.RecordBatch, offsets: np.ndarray) -> Iterator[pa.RecordBatch]:
         ids, copies, block, low, high = (tiles[name].to_numpy() for name in ("id", "copies", "block", "low", "high"))
-        n_links, parent = np.zeros(len(ids), np.int64), ids.copy()
+        n_links, parent, core = np.zeros(len(ids), np.int64), ids.copy(), cores_of(tiles)
         for tile in itertools.starmap(slice, itertools.pairwise(offsets)):
             left, right = np.flatnonzero(block[tile] == low[tile]), np.flatnonzero(block[tile] == high[tile])
             if not len(left) or not len(right):
                 continue
-            linked = find_links(tiles[tile], left, right)
+            linked = find_links(tiles[tile], left, right) & (core[tile][left, None] != core[tile][right])
             if low[tile.start] == high[tile.start]:
                 linked = np.triu(linked, 1)
             first, second = np.nonzero(linked)
@@ -68,12 +69,13 @@ def link_tiles(rows: DataFrame, find_links: LinkFinder) -> DataFrame:
     return map_tiles(rows, "id", summarise, "id long, n_links long, parent long")
 
 
-def link_classes(copies: Copies, tile_links: DataFrame) -> DataFrame:
+def link_classes(copies: Copies, cores: DataFrame, tile_links: DataFrame) -> DataFrame:
     """Give every ``id`` its ``n_links``, its ``class_id`` (the smallest id it reaches) and whether it is ``kept``.
 
-    ``tile_links`` comes from ``link_tiles`` and must count each pair of originals in one tile only.
+    ``cores`` comes from ``find_cores``. ``tile_links`` comes from ``link_tiles`` and must count each other
+    pair of originals in one tile only.
     """
-    tile_links = materialize(tile_links)
+    tile_links = materialize(tile_links).unionByName(cores.withColumnRenamed("core", "parent"))
     roots = connected_components(tile_links.select("id", "parent"))
     linked = tile_links.groupBy("id").agg(F.sum("n_links").alias("n_links")).join(roots, "id", "left")
     n_links = F.coalesce("n_links", F.lit(0))

@@ -11,10 +11,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.batches import run_starts
+from platewise.operators.joins import balanced_join
+from platewise.storage import materialize
 
 # A tile is named by its group and its two blocks, which are equal for the pairs within one block.
 TILE = ("group", "low", "high")
@@ -22,10 +25,28 @@ TILE = ("group", "low", "high")
 TileKernel = Callable[[pa.RecordBatch, np.ndarray], Iterator[pa.RecordBatch]]
 
 
-def into_tiles(rows: DataFrame, n_blocks: Column) -> DataFrame:
-    """Deal the rows of each ``group`` to ``n_blocks`` blocks by ``id``, and copy each row to its block's tiles."""
-    block = F.pmod(F.xxhash64("id"), n_blocks)
-    return meeting(rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1))), block)
+def into_tiles(rows: DataFrame, block_size: int) -> DataFrame:
+    """Deal the rows of each ``group`` to blocks by ``id``, and copy each row to its block's tiles.
+
+    ``count`` is the size of a row's group, and may be null if that fits one block. Rows of one ``core``, where
+    that is not null, need not meet. So a group's largest core, if it fills a block, gets the last blocks to
+    itself, and these meet only the earlier ones.
+    """
+    cores = rows.where(F.col("core").isNotNull()).groupBy("group", "core").count().where(F.col("count") > block_size)
+    largest = materialize(cores.groupBy("group").agg(F.max(F.struct("count", "core")).alias("largest")))
+
+    core_size, in_core = F.coalesce("largest.count", F.lit(0)), F.col("core") == F.col("largest.core")
+    n_loose, n_core = (F.ceil(size / block_size) for size in (F.coalesce("count", F.lit(1)) - core_size, core_size))
+    block = F.when(in_core, n_loose + F.pmod(F.xxhash64("id"), n_core)).otherwise(F.pmod(F.xxhash64("id"), n_loose))
+    n_met = F.when(in_core, n_loose).otherwise(n_loose + n_core)
+    others = F.explode(F.when(n_met > 0, F.sequence(F.lit(0).cast("long"), n_met - 1)))
+    sized = balanced_join(rows, largest, "group", "left", key_counts=largest.select("group", "largest.count"))
+    return meeting(sized.withColumn("other", others), block).drop("count", "largest")
+
+
+def cores_of(tiles: pa.RecordBatch) -> np.ndarray:
+    """Give each row's ``core``. A row without one is its own."""
+    return pc.coalesce(tiles["core"], tiles["id"]).to_numpy()
 
 
 def meeting(rows: DataFrame, block: Column) -> DataFrame:

@@ -55,6 +55,16 @@ def test_chains_copies_and_a_crowd_over_many_tiles_equal_brute_force(table):
     assert_same_rows(found, brute_force(vectors))
 
 
+def test_two_cores_with_copies_and_a_fringe_equal_brute_force(table):
+    rng = np.random.default_rng(5)
+    first = unit(rng.normal(size=(1, 24)))
+    close = turned(rng, np.repeat(np.vstack([first, turned(rng, first, 0.905)]), 350, axis=0), 0.995)
+    fringe = [turned(rng, first, cosine) for cosine in np.linspace(0.85, 0.985, 40)]
+    vectors = rng.permutation(np.vstack([close, close[::9], *fringe, rng.normal(size=(100, 24))]))
+    found = embedding_duplicates(table(enumerate(vectors.tolist()), VECTORS), recall=1 - 1e-7, cell_size=16)
+    assert_same_rows(found, brute_force(vectors))
+
+
 def test_pairs_at_the_threshold_are_found_as_often_as_promised(table):
     rng = np.random.default_rng(4)
     alone = unit(rng.normal(size=(2_000, 64)))

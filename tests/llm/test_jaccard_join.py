@@ -54,6 +54,17 @@ def test_classes_and_links_equal_brute_force(documents, block_size):
     assert_same_rows(jaccard_classes(documents(texts).repartition(4), block_size=block_size), brute_force(texts))
 
 
+@pytest.mark.usefixtures("either_join")
+def test_two_cores_with_copies_and_a_fringe_equal_brute_force(documents):
+    first, second = prose(1, 400), edited(prose(1, 400), 0, 7)
+    close = [edited(text, seed, 1) for text in (first, second) for seed in range(1, 70)]
+    fringe = [edited(first, seed, 3 + seed % 8) for seed in range(100, 130)]
+    texts = [*close, *close[::9], *fringe]
+    random.Random(7).shuffle(texts)
+    docs = documents(texts)
+    assert_same_rows(jaccard_classes(docs.union(docs), block_size=6), brute_force(texts))
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(table, with_clashes, odd_rows):
     long_text = max((row[1] or "" for row in odd_rows), key=len)
     near_copy = (60, edited(long_text, 1, 500), None, None, None)
