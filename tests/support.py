@@ -7,6 +7,7 @@ import io
 import itertools
 import random
 import threading
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -102,6 +103,44 @@ def recorded_plans(spark):
     plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
 
 
+def despite_lost_shuffles(spark, action, tries=10):
+    """Give the result of ``action`` from a run in which Spark lost shuffle files and had to repeat a stage."""
+    status = spark.sparkContext.statusTracker()
+    for _ in range(tries):
+        with _losing_shuffles(spark) as struck:
+            result = action()
+        stage_ids = {stage for job in filter(None, map(status.getJobInfo, struck)) for stage in job.stageIds}
+        if any(stage.currentAttemptId for stage in filter(None, map(status.getStageInfo, stage_ids))):
+            return result
+    pytest.fail("No loss made a stage run again.")
+
+
+@contextlib.contextmanager
+def _losing_shuffles(spark):
+    """Drop all shuffle files again and again, as if their executor were lost. Gives the ids of the jobs struck.
+
+    A job is struck once only, since Spark gives up on a stage that fails four times in a row.
+    """
+    context = spark.sparkContext
+    status, executor = context.statusTracker(), context._jsc.sc().env()
+    struck, finished = set(), threading.Event()
+
+    def strike():
+        while not finished.wait(0.2):
+            running = set(status.getActiveJobsIds())
+            if running and running.isdisjoint(struck):
+                struck.update(running)
+                executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        striking = pool.submit(strike)
+        try:
+            yield struck
+        finally:
+            finished.set()
+        striking.result()
+
+
 def random_baskets(seed, n_baskets=60, n_items=12, longest=6):
     """Draw baskets in which a few items are popular, some repeat, and some baskets are empty."""
     rng = random.Random(seed)
