@@ -129,11 +129,12 @@ def move_slots(shards: Sequence[int], sizes: Sequence[int], n_shards: int) -> tu
 def with_positions(assigned: DataFrame, slots: SlotMap, id_col: str = "doc_id") -> DataFrame:
     """Add or replace ``position``: a shuffled but repeatable order within each shard, gapless from 0.
 
-    A shard is cut into runs by id, which are numbered side by side and shifted by the rows of the earlier
-    runs. So no task sorts a whole shard or group of copies. Rows that share an id get adjacent positions.
+    A shard is cut into runs by id and slot, which are numbered side by side and shifted by the rows of the
+    earlier runs. So no task sorts a whole shard, a group of copies or all rows without an id. Rows that share
+    both id and slot get adjacent positions.
     """
     runs_per_shard = len(slots.shards) // slots.n_shards
-    run, draw = unused_name(assigned, "run"), F.xxhash64(F.lit("position"), id_col)
+    run, draw = unused_name(assigned, "run"), F.xxhash64(F.lit("position"), id_col, "virtual_slot")
     in_runs = assigned.withColumn(run, (F.col("shard") * runs_per_shard + F.pmod(draw, runs_per_shard)).cast("int"))
     lengths = dict(in_runs.groupBy(run).count().collect())
     starts = [0] * (runs_per_shard * slots.n_shards)

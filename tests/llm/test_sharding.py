@@ -18,7 +18,7 @@ from platewise.llm.sharding import (
     write_shards,
 )
 from tests.llm.corpus import prose, read_rows
-from tests.support import assert_same_rows, plan_of, rows
+from tests.support import assert_same_rows, configured, plan_of, rows
 
 
 def shard_bytes(assigned):
@@ -76,6 +76,15 @@ def test_odd_rows_all_get_a_place_and_keep_their_columns(odd_docs, tmp_path):
     assert_gapless(rows(placed.select("shard", "position")))
 
 
+def test_rows_without_an_id_are_numbered_in_many_tasks(spark, documents, tmp_path):
+    docs = documents([prose(seed, 5) for seed in range(800)]).withColumn("doc_id", F.lit(None).cast("long"))
+    slots = rebalance(docs, str(tmp_path), 1)
+    with configured(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        placed = rows(with_positions(slots.assign(docs), slots).select("shard", "position", F.spark_partition_id()))
+    assert_gapless([(shard, position) for shard, position, _ in placed])
+    assert max(collections.Counter(task for *_, task in placed).values()) < 200
+
+
 def test_an_empty_table_gets_an_even_map(documents, tmp_path):
     slots = rebalance(documents([]), str(tmp_path), 4, n_slots=64)
     assert collections.Counter(slots.shards) == dict.fromkeys(range(4), 16)
