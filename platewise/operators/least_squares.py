@@ -3,26 +3,38 @@
 A key's factors depend on its ratings only through two sums. The ratings of a key that is too large for one
 task are therefore cut into parts, whose sums are added before the key is solved, once. The result is the
 same however the ratings are cut. MLlib's ``ALS`` is not used because it keeps all ratings of a key in one task.
+
+A key's factors travel to every block that holds one of its ratings, so fewer blocks mean less to shuffle. Each
+task therefore fits one setting to a large block, and blocks and factors travel as compressed arrays.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from platewise.operators.cones import as_matrix
+from platewise.operators.cones import as_matrix, row_slices
 from platewise.storage import materialize
 
-_SOLVED = "idx long, targets array<int>, factors array<float>, sums array<double>"
-_KEYS_AT_ONCE = 4_096
+_KEY_ARRAYS = {"steps": np.int64, "sizes": np.int32, "is_split": np.bool_}
+_PAIR_ARRAYS = {"partner": np.int32, "other_block": np.int32, "n": np.int64, "total": np.float64}
+_BLOCK_ARRAYS = _KEY_ARRAYS | _PAIR_ARRAYS
+
+# Keys, as ``steps`` from one to the next, with their factors, or else with their sums in the block ``part``.
+# Many factors are zero, so a bit for each tells whether it ``is_set`` and stands among the ``values``.
+_PARCEL = pa.schema(
+    {"task": pa.int32(), "is_result": pa.bool_(), "part": pa.int32()}
+    | dict.fromkeys(("steps", "is_set", "values"), pa.binary())
+)
+_KEYS_PER_PARCEL = 4_096
 _FULL_EXCHANGES = 8
 
 
@@ -35,39 +47,109 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class Side:
-    """The rated pairs as one side sees them, dealt to ``n_blocks`` tasks.
+    """The rated pairs as one side sees them, dealt to ``n_blocks`` blocks, with a task per block and setting.
 
     ``cells`` has ``block, idx, is_split, other, other_block, n, total``: a pair's number and sum of ratings,
-    and the block that holds it on either side. Factors are rows of ``idx, targets, factors``, where ``targets``
-    are the other side's blocks that need them. With several settings, their factors stand side by side.
+    and the block that holds it on either side. ``blocks`` has the same as one row of arrays per block. Factors
+    pass from one side to the other in parcels, each addressed to a task.
     """
 
     cells: DataFrame
+    blocks: DataFrame
     n_blocks: int
     has_split_keys: bool
+    settings: Sequence[Setting]
+
+    @classmethod
+    def of(cls, cells: DataFrame, n_blocks: int, has_split_keys: bool, settings: Sequence[Setting]) -> Side:
+        """Sort and store each block, once for all steps."""
+        schema = ", ".join(["block int", *(f"{name} binary" for name in _BLOCK_ARRAYS)])
+        blocks = cells.repartitionById(n_blocks, "block").groupBy("block").applyInArrow(_as_block, schema)
+        return cls(cells, materialize(blocks), n_blocks, has_split_keys, settings)
+
+    @property
+    def n_tasks(self) -> int:
+        """The number of tasks in a step. Those of one setting are numbered in a row."""
+        return self.n_blocks * len(self.settings)
 
     def requests(self) -> DataFrame:
-        """Give ``idx, targets`` for the keys of the other side."""
-        return self.cells.groupBy(F.col("other").alias("idx")).agg(F.collect_set("block").alias("targets"))
+        """Give ``block, idx`` for the keys of the other side that each block needs."""
+        wanted = self.cells.select("block", F.col("other").alias("idx"))
+        return wanted.repartition(self.n_tasks, "idx").distinct()
+
+    def parcels(self, answers: DataFrame) -> DataFrame:
+        """Pack the requests, given with the ``factors`` of all settings side by side."""
+        n_blocks, ends = self.n_blocks, list(itertools.accumulate(rank for rank, _ in self.settings))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                batch = batch.sort_by("idx")
+                keys, factors = batch["idx"].to_numpy(), as_matrix(batch["factors"]).astype(np.float32)
+                parcels = [
+                    parcel
+                    for block, rows in _places_by_value(batch["block"].to_numpy())
+                    for number, own in enumerate(np.hsplit(factors[rows], ends[:-1]))
+                    for parcel in _parcels(number * n_blocks + block, keys[rows], own)
+                ]
+                yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
+
+        return answers.select("block", "idx", "factors").mapInArrow(pack, from_arrow_schema(_PARCEL))
+
+    def solve(self, others: DataFrame, *, onward: bool = True, as_result: bool = False) -> DataFrame:
+        """Turn the other side's parcels into this side's: for the next step if ``onward``, and for :meth:`factors`."""
+        n_blocks, settings, has_split_keys = self.n_blocks, self.settings, self.has_split_keys
 
-    def solve(self, others: DataFrame, settings: Sequence[Setting]) -> DataFrame:
-        """Give this side's factors from those of the other side."""
+        def solve_block(blocks: pa.Table, sent: pa.Table) -> pa.Table:
+            if not len(blocks):
+                return _PARCEL.empty_table()
+            (row,) = blocks.to_pylist()
+            number, own_block = divmod(row["task"], n_blocks)
+            block = {name: _unpacked(row[name], kind) for name, kind in _BLOCK_ARRAYS.items()}
+            keys, is_split = block["steps"].cumsum(), block["is_split"]
+            factors, sums = _solve_block(block, _received(sent, settings[number].rank)[1], settings[number])
+            first_task, parcels = number * n_blocks, []
+            if onward:
+                owner = np.repeat(np.arange(len(keys)), block["sizes"])
+                for target, pairs in _places_by_value(block["other_block"]):
+                    wanted = owner[pairs]
+                    wanted = wanted[(np.diff(wanted, prepend=-1) > 0) & ~is_split[wanted]]
+                    parcels += _parcels(first_task + target, keys[wanted], factors[wanted])
+            if onward and has_split_keys:
+                for target in range(n_blocks):
+                    parcels += _parcels(first_task + target, keys[is_split], sums, own_block)
+            if as_result:
+                parcels += _parcels(row["task"], keys[~is_split], factors[~is_split], is_result=True)
+                for home, some in _places_by_value(keys[is_split] % n_blocks):
+                    parcels += _parcels(first_task + home, keys[is_split][some], sums[some], own_block, is_result=True)
+            return pa.Table.from_pylist(parcels, _PARCEL)
 
-        def solve_block(cells: pa.Table, sent: pa.Table) -> pa.Table:
-            return _solve_block(cells, sent, settings)
+        tasks = F.sequence("block", F.lit(self.n_tasks - 1), F.lit(n_blocks))
+        blocks, sent = self.blocks.withColumn("task", F.explode(tasks)), others.where(~F.col("is_result"))
+        return self._by_task(blocks).cogroup(self._by_task(sent)).applyInArrow(solve_block, from_arrow_schema(_PARCEL))
 
-        def add_and_solve(parts: pa.Table) -> pa.Table:
-            factors = _solve_all(as_matrix(parts["sums"]).sum(axis=0, keepdims=True), settings)
-            targets = pc.unique(pc.list_flatten(parts["targets"]))
-            return _solved(parts["idx"][:1], pa.ListArray.from_arrays([0, len(targets)], targets), factors, [None])
+    def factors(self, solved: DataFrame) -> DataFrame:
+        """Give ``idx, setting, factors`` from a step solved ``as_result``. Settings are numbered from 0."""
+        n_blocks, settings = self.n_blocks, self.settings
 
-        sent = others.select(F.explode("targets").alias("block"), "idx", "factors")
-        cells, sent = (rows.repartitionById(self.n_blocks, "block").groupBy("block") for rows in (self.cells, sent))
-        solved = cells.cogroup(sent).applyInArrow(solve_block, _SOLVED)
-        if not self.has_split_keys:
-            return solved
-        solved, is_part = materialize(solved), F.col("sums").isNotNull()
-        return solved.where(~is_part).union(solved.where(is_part).groupBy("idx").applyInArrow(add_and_solve, _SOLVED))
+        def unpack(parcels: pa.Table) -> pa.Table:
+            number = parcels["task"][0].as_py() // n_blocks
+            keys, factors = _received(parcels, settings[number].rank)
+            offsets = np.arange(0, factors.size + 1, factors.shape[1], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(offsets, factors.ravel())
+            return pa.table({"idx": keys, "setting": np.full(len(keys), number, np.int32), "factors": lists})
+
+        def unpack_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for row in range(len(batch)):
+                    yield from unpack(pa.table(batch.slice(row, 1))).to_batches()
+
+        results, schema = solved.where("is_result"), "idx long, setting int, factors array<float>"
+        if self.has_split_keys:
+            return self._by_task(results).applyInArrow(unpack, schema)
+        return results.mapInArrow(unpack_each, schema)
+
+    def _by_task(self, rows: DataFrame) -> GroupedData:
+        return rows.repartitionById(self.n_tasks, "task").groupBy("task")
 
 
 def solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -95,44 +177,91 @@ def solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.maximum(solution, 0)
 
 
-def _solve_block(cells: pa.Table, sent: pa.Table, settings: Sequence[Setting]) -> pa.Table:
-    """Solve the keys of a block. A key with parts in other blocks also hands on its ``sums``."""
-    cells, sent = cells.sort_by([("idx", "ascending"), ("other", "ascending")]), sent.sort_by("idx")
+def _as_block(cells: pa.Table) -> pa.Table:
+    """List a block's keys, and their pairs key by key. A ``partner`` is a place among the sorted keys received."""
+    cells = cells.sort_by([("idx", "ascending"), ("other", "ascending")])
     keys, starts, sizes = np.unique(cells["idx"], return_index=True, return_counts=True)
-    vectors, partner = as_matrix(sent["factors"]), np.searchsorted(sent["idx"], cells["other"])
-    n, total, is_split = (cells[name].to_numpy() for name in ("n", "total", "is_split"))
-
-    factors, open_sums = np.empty((len(keys), vectors.shape[1])), [None] * len(keys)
-    for some in np.split(np.argsort(sizes), range(_KEYS_AT_ONCE, len(keys), _KEYS_AT_ONCE)):
-        same_sized = (starts[some[sizes[some] == size], None] + np.arange(size) for size in np.unique(sizes[some]))
-        sums = np.vstack([_sums(vectors[partner[rows]], n[rows], total[rows], settings) for rows in same_sized])
-        factors[some] = _solve_all(sums, settings)
-        for place in np.flatnonzero(is_split[starts[some]]):
-            open_sums[some[place]] = sums[place].copy()
-
-    routes = np.unique(np.repeat(np.arange(len(keys)), sizes) << 32 | cells["other_block"].to_numpy())
-    offsets = np.searchsorted(routes >> 32, np.arange(len(keys) + 1)).astype(np.int32)
-    return _solved(keys, pa.ListArray.from_arrays(offsets, routes.astype(np.int32)), factors, open_sums)
-
-
-def _sums(vectors: np.ndarray, n: np.ndarray, total: np.ndarray, settings: Sequence[Setting]) -> np.ndarray:
-    """Give each key, of equally many pairs, its normal equations under every setting as one flat row."""
-    equations = []
-    ends = list(itertools.accumulate(rank for rank, _ in settings))
-    for (rank, reg), own in zip(settings, np.split(vectors, ends[:-1], axis=2)):
-        sums = own.transpose(0, 2, 1) @ np.concatenate([own * n[:, :, None], total[:, :, None]], axis=2)
-        sums[:, range(rank), range(rank)] += reg * n.sum(axis=1, keepdims=True)
-        equations.append(sums.reshape(len(sums), -1))
-    return np.hstack(equations)
-
-
-def _solve_all(sums: np.ndarray, settings: Sequence[Setting]) -> np.ndarray:
-    ends = list(itertools.accumulate(rank * (rank + 1) for rank, _ in settings))
-    systems = (own.reshape(-1, rank, rank + 1) for (rank, _), own in zip(settings, np.hsplit(sums, ends[:-1])))
-    return np.hstack([solve_non_negative(system[:, :, :-1], system[:, :, -1]) for system in systems])
-
-
-def _solved(keys: Sequence[int], targets: pa.Array, factors: np.ndarray, sums: list[np.ndarray | None]) -> pa.Table:
-    offsets = np.arange(0, factors.size + 1, factors.shape[1], dtype=np.int32)
-    lists = pa.ListArray.from_arrays(offsets, factors.astype(np.float32).ravel())
-    return pa.table({"idx": keys, "targets": targets, "factors": lists, "sums": pa.array(sums, pa.list_(pa.float64()))})
+    arrays = {name: cells[name].to_numpy() for name in ("other_block", "n", "total")}
+    arrays |= {"steps": np.diff(keys, prepend=0), "sizes": sizes, "is_split": cells["is_split"].to_numpy()[starts]}
+    arrays["partner"] = np.unique(cells["other"], return_inverse=True)[1]
+    packed = {name: [_packed(arrays[name].astype(kind))] for name, kind in _BLOCK_ARRAYS.items()}
+    return pa.table({"block": cells["block"][:1], **packed})
+
+
+def _solve_block(block: dict[str, np.ndarray], vectors: np.ndarray, setting: Setting) -> tuple[np.ndarray, np.ndarray]:
+    """Give the factors of a block's keys, and the sums of those that have parts in other blocks."""
+    (rank, reg), sizes, is_split = setting, block["sizes"], block["is_split"]
+    starts = sizes.cumsum() - sizes
+
+    def pairs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        rows = starts[keys, None] + np.arange(sizes[keys[0]])
+        return vectors[block["partner"][rows]].astype(np.float64), block["n"][rows], block["total"][rows]
+
+    factors = np.empty((len(sizes), rank), np.float32)
+    for size, keys in _places_by_value(sizes):
+        for some in row_slices(len(keys), rank * (size + rank)):
+            factors[keys[some]] = _solve_sums(_sums(*pairs_of(keys[some]), reg))
+    return factors, np.array([_sums(*pairs_of(key), reg)[0] for key in np.argwhere(is_split)])
+
+
+def _sums(vectors: np.ndarray, n: np.ndarray, total: np.ndarray, reg: float) -> np.ndarray:
+    """Give each key, of equally many pairs, its normal equations with their right side as the last column."""
+    rank = vectors.shape[2]
+    sums = vectors.transpose(0, 2, 1) @ np.concatenate([vectors * n[:, :, None], total[:, :, None]], axis=2)
+    sums[:, range(rank), range(rank)] += reg * n.sum(axis=1, keepdims=True)
+    return sums
+
+
+def _solve_sums(sums: np.ndarray) -> np.ndarray:
+    return solve_non_negative(sums[:, :, :-1], sums[:, :, -1])
+
+
+def _parcels(
+    task: int, keys: np.ndarray, values: np.ndarray, part: int | None = None, is_result: bool = False
+) -> Iterator[dict]:
+    for start in range(0, len(keys), _KEYS_PER_PARCEL):
+        own_keys, own = keys[start : start + _KEYS_PER_PARCEL], values[start : start + _KEYS_PER_PARCEL]
+        content = {"steps": np.diff(own_keys, prepend=0), "is_set": np.packbits(own != 0), "values": own[own != 0]}
+        yield {"task": task, "is_result": is_result, "part": part} | {name: _packed(content[name]) for name in content}
+
+
+def _received(parcels: pa.Table, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give the sorted keys and their factors. Parts are added in a fixed order, so that all tasks agree."""
+    listed = [_unpacked(steps.as_py(), np.int64).cumsum() for steps in parcels["steps"]]
+    keys, parts = np.unique(np.concatenate(listed)), parcels["part"].fill_null(-1).to_numpy()
+
+    def values(number: int, kind: type, *shape: int) -> np.ndarray:
+        dense = np.zeros((len(listed[number]), *shape), kind)
+        is_set = np.unpackbits(_unpacked(parcels["is_set"][number].as_py(), np.uint8), count=dense.size)
+        dense[is_set.view(bool).reshape(dense.shape)] = _unpacked(parcels["values"][number].as_py(), kind)
+        return dense
+
+    factors, sums = np.empty((len(keys), rank), np.float32), {}
+    for number in np.argsort(parts).tolist():
+        places = np.searchsorted(keys, listed[number])
+        if parts[number] < 0:
+            factors[places] = values(number, np.float32, rank)
+        else:
+            for place, part in zip(places, values(number, np.float64, rank, rank + 1)):
+                sums[place] = sums.get(place, 0) + part
+    if sums:
+        factors[list(sums)] = _solve_sums(np.array(list(sums.values())))
+    return keys, factors
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Give each different value with the places that hold it, in rising order."""
+    order = np.argsort(values, kind="stable")
+    different, starts = np.unique(values[order], return_index=True)
+    return zip(different.tolist(), np.split(order, starts[1:]))
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Compress numbers without loss. Their first bytes come first, and so on, as those resemble each other."""
+    planes = values.ravel().view(np.uint8).reshape(-1, values.itemsize).T
+    return b"".join(pa.compress(plane.tobytes(), "zstd", asbytes=True) for plane in planes)
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(pa.input_stream(pa.py_buffer(packed), "zstd").read(), np.uint8)
+    return np.stack(planes.reshape(np.dtype(kind).itemsize, -1), axis=1).ravel().view(kind)

@@ -20,7 +20,7 @@ from platewise.operators.metrics import regression_metrics
 from platewise.operators.ranking import dense_ids
 from platewise.operators.reviews import join_businesses_and_users, reviews_in_scope
 from platewise.operators.top_matches import RECALL, approximate_top_matches, dot_product, top_matches
-from platewise.parallel import TaskSize, concurrently, task_count
+from platewise.parallel import TaskSize, concurrently
 from platewise.storage import materialize, save_table, scratch_scope
 
 RANK = 10
@@ -33,8 +33,9 @@ GRID_REGULARISATIONS = (0.01, 0.3, 0.8)
 # A key with more ratings is summed in several tasks. This changes the plan, not the model.
 RATINGS_PER_PART = 100_000
 
-_FACTORS_PER_BLOCK = TaskSize(at_least=60_000, at_most=10_000_000)
-_ITERATIONS_PER_TABLE = 2
+# A task holds the factors that it is sent in single precision, so about 200 MB of them at most.
+_FACTORS_PER_BLOCK = TaskSize(at_least=60_000, at_most=48_000_000)
+_ITERATIONS_PER_TABLE = 4
 
 
 @dataclass(frozen=True)
@@ -135,41 +136,47 @@ class RatingMatrix:
         users, restaurants = concurrently(spark, lambda: number("user_id"), lambda: number("business_id"))
         place = F.struct("idx", F.ceil(F.col("n_ratings") / ratings_per_part).alias("n_parts"))
         places = restaurants.select("business_id", place.alias("item")), users.select("user_id", place.alias("user"))
-        pairs = ratings.groupBy("user_id", "business_id").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-        cells = join_businesses_and_users(pairs, *places).select("user", "item", "n", "total")
+        placed = join_businesses_and_users(ratings.select("user_id", "business_id", "rating"), *places)
+        cells = placed.groupBy("user", "item").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
         return cls(materialize(cells), users, restaurants)
 
     def factorize(self, settings: Sequence[Setting], max_iter: int = ITERATIONS, seed: int = 1) -> list[Recommender]:
         """Fit one model per setting. All of them share each pass over the ratings."""
         if max_iter < 1:
             raise ValueError("A fit takes at least one iteration.")
-        by_user, by_item = self._sides(settings)
-        users = by_item.requests().withColumn("factors", F.concat(*(_first_guess(rank, seed) for rank, _ in settings)))
+        guesses = F.concat(*(_first_guess(rank, seed) for rank, _ in settings))
         spark = self.cells.sparkSession
         with scratch_scope(spark) as keep:
+            by_user, by_item = self._sides(settings)
+            users = by_item.parcels(by_item.requests().withColumn("factors", guesses))
             for n_left in reversed(range(max_iter)):
-                items = by_item.solve(users, settings)
+                items = by_item.solve(users, as_result=n_left == 0)
                 if n_left % _ITERATIONS_PER_TABLE == 0:
                     items = materialize(items)
-                users = by_user.solve(items, settings)
+                users = by_user.solve(items, onward=n_left > 0, as_result=n_left == 0)
             tables = concurrently(
-                spark, lambda: keep(_by_key(self.users, users)), lambda: keep(_by_key(self.restaurants, items))
+                spark,
+                lambda: keep(_by_key(self.users, by_user.factors(users))),
+                lambda: keep(_by_key(self.restaurants, by_item.factors(items))),
             )
-        starts = itertools.accumulate((rank for rank, _ in settings), initial=1)
         return [
-            Recommender(*(table.withColumn("factors", F.slice("factors", start, rank)) for table in tables), rank, reg)
-            for start, (rank, reg) in zip(starts, settings)
+            Recommender(*(table.where(F.col("setting") == number).drop("setting") for table in tables), rank, reg)
+            for number, (rank, reg) in enumerate(settings)
         ]
 
     def fit_users(self, restaurants: DataFrame, setting: Setting) -> DataFrame:
         """Give the users their best factors against the given ``business_id, factors`` of all their restaurants."""
         by_user, _ = self._sides([setting])
         fixed = self.restaurants.join(restaurants.select("business_id", "factors"), "business_id")
-        return materialize(_by_key(self.users, by_user.solve(fixed.join(by_user.requests(), "idx"), [setting])))
+        solved = by_user.solve(by_user.parcels(fixed.join(by_user.requests(), "idx")), onward=False, as_result=True)
+        return materialize(_by_key(self.users, by_user.factors(solved)).drop("setting"))
 
-    def _sides(self, settings: Sequence[Setting]) -> tuple[Side, Side]:
+    def _sides(self, settings: Sequence[Setting]) -> list[Side]:
+        spark, ranks = self.cells.sparkSession, [rank for rank, _ in settings]
         n_cells, *most_parts = self.cells.agg(F.count("*"), F.max("user.n_parts"), F.max("item.n_parts")).first()
-        n_blocks = task_count(self.cells.sparkSession, n_cells * sum(rank for rank, _ in settings), _FACTORS_PER_BLOCK)
+        cores_per_setting = max(2, math.ceil(spark.sparkContext.defaultParallelism / len(settings)))
+        busy_cores = min(cores_per_setting, n_cells * sum(ranks) // _FACTORS_PER_BLOCK.at_least)
+        n_blocks = max(1, busy_cores, math.ceil(n_cells * max(ranks) / _FACTORS_PER_BLOCK.at_most))
 
         def block(own: str, other: str) -> Column:
             part = F.pmod(F.xxhash64(f"{other}.idx"), f"{own}.n_parts")
@@ -178,9 +185,10 @@ class RatingMatrix:
         def side(own: str, other: str, n_parts: int | None) -> Side:
             ours = [block(own, other).alias("block"), f"{own}.idx", (F.col(f"{own}.n_parts") > 1).alias("is_split")]
             theirs = [F.col(f"{other}.idx").alias("other"), block(other, own).alias("other_block")]
-            return Side(self.cells.select(*ours, *theirs, "n", "total"), n_blocks, (n_parts or 1) > 1)
+            return Side.of(self.cells.select(*ours, *theirs, "n", "total"), n_blocks, (n_parts or 1) > 1, settings)
 
-        return side("user", "item", most_parts[0]), side("item", "user", most_parts[1])
+        sides = lambda: side("user", "item", most_parts[0]), lambda: side("item", "user", most_parts[1])
+        return concurrently(spark, *sides)
 
 
 def fit_recommender(
@@ -239,7 +247,7 @@ def _first_guess(rank: int, seed: int) -> Column:
 
 
 def _by_key(ids: DataFrame, factors: DataFrame) -> DataFrame:
-    return ids.join(factors, "idx").select(ids.columns[0], "idx", "n_ratings", "factors")
+    return ids.join(factors, "idx").select(ids.columns[0], "idx", "n_ratings", "setting", "factors")
 
 
 def _lists(

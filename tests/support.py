@@ -103,6 +103,19 @@ def recorded_plans(spark):
     plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
 
 
+def shuffled_bytes(spark, action):
+    """Run ``action`` and give the bytes that its tasks wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far():
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def despite_lost_shuffles(spark, action, tries=10):
     """Give the result of ``action`` from a run in which Spark lost shuffle files and had to repeat a stage."""
     status = spark.sparkContext.statusTracker()

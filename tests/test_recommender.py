@@ -16,7 +16,7 @@ from platewise.operators.reviews import ratings_of
 from platewise.operators.splits import RECOMMENDER_SEED, train_test_split
 from platewise.plans import recommendations as queries
 from platewise.plans.dataset import Dataset
-from tests.support import assert_same_rows, rows
+from tests.support import assert_same_rows, rows, shuffled_bytes
 
 RATINGS = "user_id string, business_id string, rating double"
 PAIR = ("user_id", "business_id")
@@ -112,6 +112,18 @@ def test_splitting_hot_keys_and_reordering_the_rows_leave_the_model_as_it_is(tab
     assert_optimal(factors["u0"], *zip(*((factors[place], rating) for user, place, rating in ratings if user == "u0")))
 
 
+def test_an_iteration_of_a_search_shuffles_few_copies_of_the_factors(spark, table, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 12)
+    rng = random.Random(4)
+    ratings = [(f"u{n % 2_000}", f"r{rng.randrange(500)}", float(rng.randint(1, 5))) for n in range(16_000)]
+    matrix = RatingMatrix.of(table(ratings, RATINGS))
+    settings = [Setting(rank, reg) for rank in (10, 20) for reg in (0.01, 0.3, 0.8)]
+    once = shuffled_bytes(spark, lambda: matrix.factorize(settings, max_iter=1))
+    twice = shuffled_bytes(spark, lambda: matrix.factorize(settings, max_iter=2))
+    one_copy = (2_000 + 500) * sum(rank for rank, _ in settings) * 4
+    assert 0 < twice - once < 2.5 * one_copy
+
+
 def test_a_refresh_refits_only_the_authors_of_new_ratings(table, model, planted):
     new = [("u1", "r0", 5.0), ("u1", "r0", 5.0), ("newcomer", "r3", 4.0), ("u2", "unknown", 1.0)]
     ratings = planted[0].withColumn("new", F.lit(False)).union(table(new, RATINGS).withColumn("new", F.lit(True)))
