@@ -20,12 +20,10 @@ def null_profile(df: DataFrame) -> DataFrame:
     """Count each column's null or ``NaN`` values in one pass: ``column_name, n_rows, n_missing``."""
 
     def profile(name: str, data_type: str) -> Column:
-        column = F.col(f"`{name}`")
-        missing = is_missing(column) if data_type in _CAN_HOLD_NAN else column.isNull()
         return F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("n_rows"),
-            F.count_if(missing).alias("n_missing"),
+            F.count_if(_lacks_value(name, data_type)).alias("n_missing"),
         )
 
     profiles = F.array(*(profile(name, data_type) for name, data_type in df.dtypes if name != VOTES_FLAG))
@@ -34,8 +32,14 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 def joined_null_profile(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Profile reviews joined to their businesses. Where column names clash, the review's is profiled."""
+
+    def marked(df: DataFrame) -> DataFrame:
+        """Keep the key, and of other values only whether they are there, which is all that need be shuffled."""
+        marks = {name: F.when(~_lacks_value(name, kind), True) for name, kind in df.dtypes if name != "business_id"}
+        return df.withColumns(marks)
+
     clashes = [name for name in reviews.columns if name != "business_id"]
-    return null_profile(join_businesses(reviews, businesses.drop(*clashes)))
+    return null_profile(join_businesses(marked(reviews), marked(businesses.drop(*clashes))))
 
 
 def count_by_city(df: DataFrame, out: str = "count") -> DataFrame:
@@ -115,3 +119,8 @@ def _named_counts(df: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
     """Compute several aggregates in one pass and give a row for each, with 0 for an empty table."""
     totals = df.agg(*(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()))
     return totals.unpivot([], list(counts), "name", "count")
+
+
+def _lacks_value(name: str, data_type: str) -> Column:
+    column = F.col(f"`{name}`")
+    return is_missing(column) if data_type in _CAN_HOLD_NAN else column.isNull()

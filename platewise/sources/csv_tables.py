@@ -38,9 +38,9 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, multiline
     return spark.read.csv(path, layout, multiLine=multiline, enforceSchema=False, **_DIALECT)
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files that :func:`read_csv_table` reads back unchanged."""
-    df.write.csv(path, **_DIALECT)
+def write_csv_table(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """Write a new folder of CSV files, plain or such as ``gzip``, that :func:`read_csv_table` reads back unchanged."""
+    df.write.csv(path, compression=compression, **_DIALECT)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators.joins import balanced_join, fits_broadcast
+from platewise.operators.profiling import joined_null_profile
 from platewise.operators.ranking import dense_ids, first_distinct_rows, first_rows, running_totals, top_k_per_group
 from platewise.operators.splits import train_test_split
 from platewise.plans.dataset import Dataset
 from platewise.storage import checkpoint_folder, materialize
-from tests.support import assert_same_rows, configured, plan_of, rows
+from tests.support import assert_same_rows, configured, plan_of, rows, shuffled_bytes
 
 
 @pytest.fixture
@@ -123,3 +124,13 @@ def test_a_split_depends_only_on_seed_and_key(spark):
     assert 350 < len(heldout) < 450
     assert rows(train_test_split(keys.union(keys).repartition(5), "id", seed=1)[1].distinct()) == heldout
     assert rows(train_test_split(keys, "id", seed=2)[1]) != heldout
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_profiling_joined_reviews_does_not_shuffle_their_values(spark, table):
+    rng, profile = random.Random(8), []
+    texts = [None, " nan", *(rng.randbytes(500).hex() for _ in range(500))]
+    reviews = table([("b", text) for text in texts] + [("unknown", None)], "business_id string, text string")
+    businesses = table([("b", float("nan"))], "business_id string, latitude double")
+    assert 0 < shuffled_bytes(spark, lambda: profile.extend(rows(joined_null_profile(reviews, businesses)))) < 50_000
+    assert profile == [("business_id", 502, 0), ("latitude", 502, 502), ("text", 502, 2)]

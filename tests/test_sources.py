@@ -183,3 +183,12 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
         storage.checkpoint_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_compressed_csv_is_read_back_unchanged(spark, table, tmp_path):
+    texts = table([(str(key), text) for key, text in enumerate(AWKWARD_TEXTS)], "id string, text string")
+    for name, compression in {"plain": None, "packed": "gzip"}.items():
+        csv_tables.write_csv_table(texts, f"{tmp_path}/{name}", compression)
+    assert {path.suffix for path in tmp_path.glob("packed/part-*")} == {".gz"}
+    packed, plain = (csv_tables.read_csv_table(spark, f"{tmp_path}/{one}", texts.schema) for one in ("packed", "plain"))
+    assert_same_rows(packed, plain)
