@@ -5,12 +5,16 @@ A phrase table has the columns ``rank`` and ``phrase``. Documents carry normalis
 
 from __future__ import annotations
 
+import collections
+import itertools
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from platewise.functions.text import contains_phrase, fuse_phrases, ngram_at, ngram_starts, tokenize
-from platewise.functions.values import array_literal
-from platewise.operators.joins import balanced_join, union_all
+from platewise.functions.values import array_literal, unused_name
+from platewise.operators.joins import balanced_join, fits_broadcast, union_all
 from platewise.operators.ranking import dense_ids, first_rows
 from platewise.storage import materialize
 
@@ -22,6 +26,9 @@ PHRASE_COUNT = 40
 INLINE_PHRASES = 64
 HASHED_PHRASES = 20_000
 
+# A larger dictionary is joined to batches of at most this many texts.
+TEXTS_PER_BATCH = 32_768
+
 
 def ngram_occurrences(documents: DataFrame, n: int = PHRASE_WORDS) -> DataFrame:
     """Give one ``ngram`` row for every run of ``n`` tokens, stop words included."""
@@ -49,12 +56,12 @@ def phrase_dictionary(
     return ranked.select("rank", "phrase", "n_occurrences")
 
 
-def merge_phrases(documents: DataFrame, phrases: DataFrame, key: str = "review_id") -> DataFrame:
+def merge_phrases(documents: DataFrame, phrases: DataFrame) -> DataFrame:
     """Rewrite ``text`` with :func:`~platewise.functions.text.fuse_phrases`, taking phrases in rising rank.
 
     The dictionary's size decides how, with the same result. A short list is tried in full on every
     text. Of a longer one, a text tries only the phrases that it may hold, which are looked up within
-    its row. The longest are joined to the texts, which needs their unique ``key``.
+    its row. The longest are joined to batches of texts, each of which is sent only the phrases that it holds.
     """
     phrases = phrases.select("rank", "phrase").where(F.col("phrase").contains(" "))
     words = F.col("words")
@@ -65,12 +72,7 @@ def merge_phrases(documents: DataFrame, phrases: DataFrame, key: str = "review_i
         return documents.withColumn("text", fuse_phrases("text", array_literal([row.phrase for row in head], "string")))
     if len(head) <= HASHED_PHRASES and sum(row.core is None for row in head) <= INLINE_PHRASES:
         return documents.withColumn("text", fuse_phrases("text", _plausible_phrases(head)))
-
-    documents = materialize(documents)
-    found = _find_by_join(documents, phrases, key).groupBy(key)
-    hits = found.agg(F.sort_array(F.collect_set(F.struct("rank", "phrase")))["phrase"].alias("hits"))
-    fused = fuse_phrases("text", F.coalesce("hits", F.array()))
-    return documents.join(hits, key, "left").withColumn("text", fused).select(documents.columns)
+    return _merge_by_join(documents, phrases)
 
 
 def find_phrases(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFrame:
@@ -108,28 +110,71 @@ def _plausible_phrases(ranked: list[Row]) -> Column:
     return F.transform(F.sort_array(F.array_union(found, array_literal(coreless, "int"))), lambda turn: wordings[turn])
 
 
+def _merge_by_join(documents: DataFrame, phrases: DataFrame) -> DataFrame:
+    """Look up each batch's different windows, so that a phrase is shuffled per batch and not per occurrence."""
+    batch = unused_name(documents, "batch")
+    batched = materialize(documents.withColumn(batch, F.expr(f"monotonically_increasing_id() div {TEXTS_PER_BATCH}")))
+    texts = batched.select(F.col(batch).alias("batch"), "text")
+    found = union_all(
+        _match_windows(materialize(_windows(texts, n_words, "batch").distinct()), same_size, longest)
+        for n_words, longest, same_size in _by_size(phrases)
+    )
+
+    def fuse_batch(rows: pa.Table, matches: pa.Table) -> pa.Table:
+        fused = pa.array(_fused(rows["text"].to_pylist(), matches), rows["text"].type)
+        return rows.set_column(rows.column_names.index("text"), "text", fused).drop_columns(batch)
+
+    return batched.groupBy(batch).cogroup(found.groupBy("batch")).applyInArrow(fuse_batch, documents.schema)
+
+
+def _fused(texts: list[str | None], matches: pa.Table) -> list[str | None]:
+    """Fuse in each text, by rising rank, the phrases that ``window, rank, phrase`` rows list for its windows."""
+    matches = matches.sort_by([("rank", "ascending"), ("phrase", "ascending")], null_placement="at_start")
+    turns, turns_by_window = {}, collections.defaultdict(list)
+    for window, *ranked in zip(*(matches[name].to_pylist() for name in ("window", "rank", "phrase"))):
+        turns_by_window[tuple(window.split(" "))].append(turns.setdefault(tuple(ranked), len(turns)))
+    changes = [(phrase, phrase.replace(" ", "_")) for _, phrase in turns]
+    sizes = set(map(len, turns_by_window))
+
+    def fuse(text: str) -> str:
+        words = text.replace("_", " ").split(" ")
+        windows = itertools.chain(*(zip(*(words[start:] for start in range(size))) for size in sizes))
+        for turn in sorted(set().union(*filter(None, map(turns_by_window.get, windows)))):
+            text = text.replace(*changes[turn])
+        return text
+
+    return [text and fuse(text) for text in texts]
+
+
 def _find_by_join(documents: DataFrame, phrases: DataFrame, *keys: str) -> DataFrame:
     """Give ``keys, rank, phrase`` for each occurrence of a phrase, by equi-joins.
 
-    A phrase of n words can only lie within n consecutive words of a text, a window. Each distinct
-    window is matched once, however many texts share it.
+    Each distinct window is matched once, however many texts share it.
     """
-    phrases = phrases.select("rank", "phrase", _words("phrase").alias("words"))
-    longest_word = F.max(F.array_max(F.transform("words", lambda word: F.length(word))))
-    shapes = phrases.groupBy(F.size("words")).agg(longest_word).collect()
-
-    texts = documents.select(*keys, _words("text").alias("words"))
     found = []
-    for n_words, longest in shapes:
-        same_size = phrases.where(F.size("words") == n_words)
-        starts = texts.withColumn("start", F.explode(ngram_starts("words", n_words)))
-        windows = starts.select(*keys, ngram_at("words", F.col("start"), n_words).alias("window"))
+    for n_words, longest, same_size in _by_size(phrases):
+        windows = _windows(documents, n_words, *keys)
         match = _match_words if n_words == 1 else _match_windows
         matched = match(windows.select("window").distinct(), same_size, longest)
         found.append(balanced_join(windows, materialize(matched), "window").drop("window"))
     return union_all(found)
 
 
+def _by_size(phrases: DataFrame) -> list[tuple[int, int, DataFrame]]:
+    """Give each number of words with the length of the longest word and the ``rank, phrase, words`` of that size."""
+    phrases = phrases.select("rank", "phrase", _words("phrase").alias("words"))
+    longest_word = F.max(F.array_max(F.transform("words", lambda word: F.length(word))))
+    shapes = phrases.groupBy(F.size("words")).agg(longest_word).collect()
+    return [(n_words, longest, phrases.where(F.size("words") == n_words)) for n_words, longest in shapes]
+
+
+def _windows(documents: DataFrame, n_words: int, *keys: str) -> DataFrame:
+    """Give ``keys, window`` for every ``n_words`` consecutive words, within which a phrase of that size must lie."""
+    texts = documents.select(*keys, _words("text").alias("words"))
+    starts = texts.withColumn("start", F.explode(ngram_starts("words", n_words)))
+    return starts.select(*keys, ngram_at("words", F.col("start"), n_words).alias("window"))
+
+
 def _match_words(windows: DataFrame, phrases: DataFrame, longest_word: int) -> DataFrame:
     """Give ``window, rank, phrase`` where a one-word phrase is part of a one-word window."""
     length = F.length("window")
@@ -141,7 +186,7 @@ def _match_words(windows: DataFrame, phrases: DataFrame, longest_word: int) -> D
 
 
 def _match_windows(windows: DataFrame, phrases: DataFrame, longest_word: int) -> DataFrame:
-    """Give ``window, rank, phrase`` where cutting into a window's outer words leaves a phrase.
+    """Add ``rank, phrase`` where cutting into a ``window``'s outer words leaves a phrase.
 
     The first word is cut and checked before the last, so their cuts add up rather than multiply.
     """
@@ -156,16 +201,20 @@ def _match_windows(windows: DataFrame, phrases: DataFrame, longest_word: int) ->
     first, last = words[0], F.element_at(words, -1)
     openings = windows.withColumn("words", _words("window")).withColumn("kept", cuts(first))
     openings = openings.select(
-        "window",
+        *windows.columns,
         last.alias("last_word"),
         F.substr(without_last_word(words), F.length(first) - kept + 1).alias("opening"),
     )
-    known_openings = phrases.select(without_last_word(words).alias("opening")).distinct()
-    opened = balanced_join(openings, known_openings, "opening", "left_semi")
+    known_openings = materialize(phrases.select(F.xxhash64(without_last_word(words)).alias("hash")).distinct())
+    opened = balanced_join(openings.withColumn("hash", F.xxhash64("opening")), known_openings, "hash", "left_semi")
     candidates = opened.withColumn("kept", cuts(F.col("last_word"))).select(
-        "window", F.concat_ws(" ", "opening", F.left("last_word", kept)).alias("wording")
+        *windows.columns, F.concat_ws(" ", "opening", F.left("last_word", kept)).alias("wording")
     )
     wordings = phrases.select("rank", "phrase", F.array_join(words, " ").alias("wording"))
+    # The hashes may fit a broadcast where the phrases do not, and then keep most cuts out of the shuffle.
+    hashes = wordings.select(F.xxhash64("wording").alias("hash"))
+    if fits_broadcast(hashes):
+        candidates = candidates.join(F.broadcast(hashes), F.xxhash64("wording") == F.col("hash"), "left_semi")
     return balanced_join(candidates, wordings, "wording").drop("wording")
 
 

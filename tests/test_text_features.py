@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from platewise.functions.text import remove_stop_words, tokenize
 from platewise.operators import phrases, sketches, tfidf
 from platewise.plans import quality, quality_sql, text, text_sql
-from tests.support import assert_same_rows, plan_of, rows, run_sql
+from tests.support import assert_same_rows, plan_of, rows, run_sql, shuffled_bytes
 
 DOCUMENTS = "review_id int, text string"
 WORDS = ["a", "a", "b", "ab", "ba", "é🍜", ""]
@@ -44,6 +44,22 @@ def test_every_way_of_merging_equals_replacing_in_turn(table, monkeypatch, inlin
     assert_same_rows(merged, enumerate(expected))
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_joined_dictionary_is_not_shuffled_per_occurrence(spark, table, monkeypatch):
+    for name, value in {"INLINE_PHRASES": 0, "HASHED_PHRASES": 0, "TEXTS_PER_BATCH": 1_500}.items():
+        monkeypatch.setattr(phrases, name, value)
+    rng, words = random.Random(7), ["soup", "was", "very", "good", "and", "hot"]
+    texts = [" ".join(rng.choices(words, k=100)) for _ in range(4_000)]
+    listed = [" ".join(rng.choices(words, k=3)) for _ in range(100)]
+    documents = table([(key % 7 or None, value) for key, value in enumerate(texts)], DOCUMENTS).coalesce(1)
+    dictionary, merged = table(list(enumerate(listed)), "rank int, phrase string"), []
+    n_bytes = shuffled_bytes(spark, lambda: merged.extend(rows(phrases.merge_phrases(documents, dictionary))))
+    assert 0 < n_bytes < sum(map(len, texts))
+    for phrase in listed:
+        texts = [value.replace(phrase, phrase.replace(" ", "_")) for value in texts]
+    assert_same_rows(merged, [(key % 7 or None, value) for key, value in enumerate(texts)])
+
+
 @pytest.mark.parametrize("n_phrases", [phrases.INLINE_PHRASES, phrases.INLINE_PHRASES + 1], ids=["inlined", "joined"])
 def test_found_phrases_are_exactly_the_substrings(table, n_phrases):
     texts = random_texts(3)
