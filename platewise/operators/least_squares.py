@@ -11,7 +11,7 @@ task therefore fits one setting to a large block, and blocks and factors travel
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -153,27 +153,62 @@ class Side:
 
 
 def solve_non_negative(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """Minimise ``x @ gram @ x / 2 - target @ x`` over ``x >= 0`` for a stack of positive definite problems.
+    """Minimise ``x @ gram @ x / 2 - target @ x`` over ``x >= 0`` for a stack of positive definite problems."""
+    identity = np.eye(target.shape[1])
+    gram = gram + identity * _guard(np.einsum("kii->k", gram))[:, None, None]
+
+    def optimum(which: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own, wanted = gram[which], target[which]
+        system = own if free.all() else np.where(free[:, :, None] & free[:, None, :], own, identity)
+        guess = np.linalg.solve(system, (wanted * free)[:, :, None])
+        return guess[:, :, 0], (own @ guess)[:, :, 0] - wanted
+
+    return _pivot(optimum, target)
+
+
+def solve_few_pairs(vectors: np.ndarray, n: np.ndarray, total: np.ndarray, reg: float) -> np.ndarray:
+    """Give the non-negative factors of keys with equally many pairs, from their partners' ``vectors``.
+
+    With ``reg`` above zero, a key's free factors are a weighted sum of its partners'. The weights take one
+    equation per pair rather than one per factor, and most users have rated only a few places.
+    """
+    rows, ratings = vectors * np.sqrt(n)[:, :, None], (total / np.sqrt(n))[:, :, None]
+    ridge = reg * n.sum(axis=1)
+    ridge = ridge + _guard(np.einsum("kpi,kpi->k", rows, rows) + rows.shape[2] * ridge)
+
+    def optimum(which: np.ndarray, free: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        own, penalty = rows[which], ridge[which, None]
+        system = (own * free[:, None, :]) @ own.transpose(0, 2, 1) + penalty[:, :, None] * np.eye(own.shape[1])
+        mix = np.einsum("kp,kpi->ki", np.linalg.solve(system, ratings[which])[:, :, 0], own)
+        return np.where(free, mix, 0), -penalty * mix
+
+    return _pivot(optimum, np.einsum("kp,kpi->ki", total, vectors))
+
+
+def _guard(trace: np.ndarray) -> np.ndarray:
+    """Give what is added to a diagonal so that a system stays solvable without regularisation."""
+    return 1e-12 * trace + 1e-30
+
+
+def _pivot(optimum: Callable[..., tuple[np.ndarray, np.ndarray]], target: np.ndarray) -> np.ndarray:
+    """Solve problems, given the ``optimum`` of some of them over their free variables and the others' slope there.
 
     This is block principal pivoting (Kim and Park, 2011): variables that break the conditions for an optimum
     change between free and zero, at first all at once and then, which cannot cycle, one at a time.
     """
     n, rank = target.shape
-    identity = np.eye(rank)
-    gram = gram + identity * (1e-12 * np.einsum("kii->k", gram) + 1e-30)[:, None, None]
+    noise = 1e-10 * np.abs(target).max(axis=1, keepdims=True)
     solution, unsolved, free = np.zeros((n, rank)), np.arange(n), np.ones((n, rank), bool)
     for attempt in range(_FULL_EXCHANGES + 10 * rank**2):
-        system = np.where(free[:, :, None] & free[:, None, :], gram, identity)
-        guess = np.linalg.solve(system, (target * free)[:, :, None])
-        solution[unsolved] = guess[:, :, 0]
-        slope = (gram @ guess)[:, :, 0] - target
-        wrong = np.where(free, guess[:, :, 0] < 0, slope < -1e-10 * np.abs(target).max(axis=1, keepdims=True))
+        guess, slope = optimum(unsolved, free)
+        solution[unsolved] = guess
+        wrong = np.where(free, guess < 0, slope < -noise[unsolved])
         if attempt >= _FULL_EXCHANGES:
             wrong &= np.cumsum(wrong, axis=1) == 1
         again = wrong.any(axis=1)
         if not again.any():
             break
-        unsolved, gram, target, free = unsolved[again], gram[again], target[again], (free ^ wrong)[again]
+        unsolved, free = unsolved[again], (free ^ wrong)[again]
     return np.maximum(solution, 0)
 
 
@@ -200,7 +235,8 @@ def _solve_block(block: dict[str, np.ndarray], vectors: np.ndarray, setting: Set
     factors = np.empty((len(sizes), rank), np.float32)
     for size, keys in _places_by_value(sizes):
         for some in row_slices(len(keys), rank * (size + rank)):
-            factors[keys[some]] = _solve_sums(_sums(*pairs_of(keys[some]), reg))
+            problem, has_few = (*pairs_of(keys[some]), reg), size < rank and reg > 0
+            factors[keys[some]] = solve_few_pairs(*problem) if has_few else _solve_sums(_sums(*problem))
     return factors, np.array([_sums(*pairs_of(key), reg)[0] for key in np.argwhere(is_split)])
 
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from platewise.operators.baselines import best_rated_unvisited
-from platewise.operators.least_squares import Setting, solve_non_negative
+from platewise.operators.least_squares import Setting, solve_few_pairs, solve_non_negative
 from platewise.operators.metrics import regression_metrics
 from platewise.operators.recommender import RatingMatrix, Recommender, fit_recommender, tune_recommender
 from platewise.operators.reviews import ratings_of
@@ -92,6 +92,18 @@ def test_non_negative_solutions_are_optimal():
         assert_optimal(*problem, reg=0.001)
 
 
+@pytest.mark.parametrize("n_pairs", [1, 4, 19])
+def test_few_pairs_are_solved_exactly_with_one_equation_each(monkeypatch, n_pairs):
+    rng, sizes, solve = np.random.default_rng(2), set(), np.linalg.solve
+    partners, n = rng.random((200, n_pairs, 20)) ** 4, rng.integers(1, 4, (200, n_pairs))
+    partners[0], total = 0, n * rng.uniform(-1, 5, n.shape)
+    gram = np.einsum("kpi,kp,kpj->kij", partners, n, partners) + 0.01 * n.sum(axis=1)[:, None, None] * np.eye(20)
+    expected = solve_non_negative(gram, np.einsum("kpi,kp->ki", partners, total))
+    monkeypatch.setattr(np.linalg, "solve", lambda system, right: sizes.add(system.shape[1]) or solve(system, right))
+    assert solve_few_pairs(partners, n, total, 0.01) == pytest.approx(expected, abs=1e-9)
+    assert sizes == {n_pairs}
+
+
 def test_splitting_hot_keys_and_reordering_the_rows_leave_the_model_as_it_is(table):
     rng = random.Random(3)
     pairs = [(rng.randrange(300), rng.choice([0, rng.randrange(80), rng.randrange(80)])) for _ in range(3_000)]
