@@ -40,7 +40,8 @@ def letters_only(texts: pa.Array) -> pa.Array:
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Split texts at white space. Give all their words in a row, and the number of words of each text."""
-    lists = pc.utf8_split_whitespace(texts)
+    # After white space at the end of a text, Arrow looks at the next bytes, and does not split if they are no UTF-8.
+    lists = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
     data, offsets = raw_bytes(lists.flatten())
     filled = np.diff(offsets) > 0
     words = strings_from(data, np.append(offsets[:-1][filled], len(data)))
