@@ -68,7 +68,7 @@ def approx_ngram_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phrase_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the 40 commonest trigrams of the restaurants' reviews, which the features treat as terms."""
-    return phrases.phrase_dictionary(normalized(Dataset(spark, data_dir).documents))
+    return phrases.phrase_dictionary(materialize(normalized(Dataset(spark, data_dir).documents.select("text"))))
 
 
 def merge_curated_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
