Count restaurant_keywords in tasks of bounded size

Symptom: restaurant_keywords spilled to disk once its reviews outgrew the session's shuffle partitions.
Evidence: On 0.08 GB, all 3.4 million pairs of restaurant and term passed through two hash aggregations (84 and 50 MB in a task) and the sorts around the join to the weights (102 MB), for 125,928 result rows.
Fix: Shuffle the texts by restaurant to a number of tasks that follows their size, large restaurants in parts, and drop there the common terms that cannot reach the top ten; the result is the same.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1394 -> 1110 s, shuffle 4.42 -> 1.46 GB, spill 1.05 -> 0.00 GB, read 1.78 -> 1.82 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 679 -> 144 MB; at 6 GB of input CPU 5690 -> 3642 s, shuffle 36.31 -> 15.60 GB, spill 6.26 -> 0.00 GB, read 10.85 -> 10.90 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 948 -> 508 MB; with hot keys, at 1 GB of input CPU 1138 -> 1048 s, shuffle 3.87 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.63 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 608 -> 144 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +12,20 @@ from platewise.operators import tfidf
 from platewise.operators.joins import balanced_join
 from platewise.operators.phrases import find_phrases
 from platewise.operators.ranking import first_rows, top_k_per_group
-from platewise.parallel import concurrently
+from platewise.parallel import concurrently, shuffle_partitions
 from platewise.storage import materialize
 
 POLAR_TERMS = 25
 
+# These bound what is broadcast and what a task holds while keywords are counted. None changes the result.
+COMMON_TERMS = 20_000
+SPLIT_GROUPS = 10_000
+TEXT_BYTES_PER_PART = 2**20
+TEXT_BYTES_PER_TASK = 8 * 2**20
+
+# Such a task counts, weighs and sorts at once, so it takes less than one of the session's shuffle partitions.
+_TASKS_PER_PARTITION = 4
+
 
 def top_negative_terms(weights: DataFrame, k: int = POLAR_TERMS, by: Column | None = None) -> DataFrame:
     """Rank the ``k`` terms with the lowest ``weight``, or the lowest value of ``by``; ties go by term."""
@@ -45,14 +56,22 @@ def share_differences(documents: DataFrame) -> DataFrame:
 
 
 def group_keywords(documents: DataFrame, group: str, k: int = 10) -> DataFrame:
-    """Rank each group's ``k`` terms of highest total TF-IDF: ``group, rank, term, weight``."""
-    statistics = materialize(tfidf.term_statistics(tfidf.term_frequencies(documents, group), group))
-    idf = tfidf.inverse_document_frequency(F.sum("df"), tfidf.count_documents(statistics))
-    term_weights = materialize(statistics.groupBy("term").agg(idf.alias("idf")))
-    weighed = balanced_join(statistics.select(group, "term", "n_occurrences"), term_weights, "term")
-    weighed = weighed.select(group, "term", (F.col("n_occurrences") * F.col("idf")).alias("weight"))
-    ranked = top_k_per_group(weighed, [group], k, [nine_decimals("weight").desc(), "term"])
-    return ranked.select(group, "rank", "term", "weight")
+    """Rank each group's ``k`` terms of highest total TF-IDF: ``group, rank, term, weight``.
+
+    The pairs of a group and a term take many times the room of the texts. So the texts are shuffled instead,
+    to tasks of a bounded size, and only the pairs that can still win leave those tasks.
+    """
+    texts = materialize(documents.select(F.col(group).alias("group"), "text"))
+    statistics = materialize(tfidf.term_statistics(tfidf.term_frequencies(texts)))
+    idf = tfidf.inverse_document_frequency(F.col("df"), tfidf.count_documents(statistics))
+    terms = statistics.dropna(subset="term").withColumn("idf", idf)
+    common = tfidf.rank_terms(terms, COMMON_TERMS).select("term", "idf")
+    contenders = materialize(_contenders(_gather_groups(texts), common, k))
+
+    whole = contenders.where(~F.col("is_split")).drop("is_split")
+    totals = whole.unionByName(contenders.where("is_split").groupBy("group", "term").agg(F.sum("count").alias("count")))
+    weighed = balanced_join(totals, terms.select("term", "idf"), "term", key_counts=contenders.groupBy("term").count())
+    return _heaviest(weighed, ["group"], k).select(F.col("group").alias(group), "rank", "term", "weight")
 
 
 def phrase_sentiment(documents: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -67,3 +86,34 @@ def phrase_sentiment(documents: DataFrame, phrases: DataFrame) -> DataFrame:
         )
     )
     return phrases.join(usage, "phrase", "left").fillna(0, ["n_documents", "n_positive"])
+
+
+def _gather_groups(texts: DataFrame) -> DataFrame:
+    """Bring each group's texts to one task. The largest groups go by ``part``, which is null for all others."""
+    texts = texts.where(F.col("text") != "")
+    sizes = materialize(texts.groupBy(F.col("group").alias("key")).agg(F.sum(F.octet_length("text")).alias("size")))
+    n_bytes = sizes.agg(F.sum("size")).first()[0] or 1
+    n_shares = _TASKS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
+    n_tasks = max(min(n_shares, n_bytes // TEXT_BYTES_PER_PART), math.ceil(n_bytes / TEXT_BYTES_PER_TASK))
+    part_bytes = min(TEXT_BYTES_PER_PART, math.ceil(n_bytes / n_shares))
+
+    large = sizes.where(F.col("size") > part_bytes).orderBy(F.desc("size"), "key").limit(SPLIT_GROUPS)
+    sized = texts.join(F.broadcast(large), F.col("group").eqNullSafe(F.col("key")), "left")
+    # The input partition spreads equal texts, and is the same when a lost task runs again.
+    part = F.pmod(F.hash(F.spark_partition_id(), "text"), F.ceil(F.col("size") / part_bytes))
+    return sized.select("group", part.alias("part"), "text").repartition(n_tasks, "group", "part")
+
+
+def _contenders(gathered: DataFrame, common: DataFrame, k: int) -> DataFrame:
+    """Give ``group, term, count, is_split`` per part. A whole group keeps only its ``k`` heaviest ``common`` terms."""
+    counts = tfidf.term_occurrences(gathered, "group", "part").groupBy("group", "part", "term").count()
+    weighed = counts.join(F.broadcast(common), "term", "left").withColumn("is_split", F.col("part").isNotNull())
+    # A term whose weight or total count is not known in this task competes only with itself, and so stays.
+    weighed = weighed.withColumn("undecided", F.when(F.col("idf").isNull() | F.col("is_split"), F.col("term")))
+    return _heaviest(weighed, ["group", "part", "undecided"], k).select("group", "term", "count", "is_split")
+
+
+def _heaviest(counts: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Add ``weight``, a term's ``count`` times its ``idf``, and rank each key's ``k`` heaviest; ties go by term."""
+    weighed = counts.withColumn("weight", F.col("count") * F.col("idf"))
+    return top_k_per_group(weighed, keys, k, [nine_decimals("weight").desc(), "term"])

@@ -7,6 +7,7 @@ import io
 import itertools
 import random
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -103,6 +104,21 @@ def recorded_plans(spark):
     plans += [execution.get().physicalPlanDescription() for execution in executions if execution.isDefined()]
 
 
+@contextlib.contextmanager
+def recorded_stages(spark):
+    """Gather the counters of every stage that Spark runs during a block."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    status, store = context.statusTracker(), context._jsc.sc().statusStore()
+    ids = {stage for job in status.getJobIdsForGroup(group) for stage in status.getJobInfo(job).stageIds}
+    stages += [stage for stage in map(store.lastStageAttempt, sorted(ids)) if stage.numCompleteTasks()]
+
+
 def shuffled_bytes(spark, action):
     """Run ``action`` and give the bytes that its tasks wrote to shuffles."""
     context = spark.sparkContext._jsc.sc()
