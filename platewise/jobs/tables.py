@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions.reviews import VOTES_FLAG, has_votes
 from platewise.jobs.load import load_businesses, load_reviews, load_users
 from platewise.operators.reviews import (
     DEFAULT_CATEGORY,
@@ -15,10 +17,11 @@ from platewise.operators.reviews import (
     documents_of,
     likes_of,
     ratings_of,
+    reviews_in_scope,
 )
 from platewise.parallel import concurrently
 from platewise.sources.csv_tables import read_businesses, read_reviews, read_users
-from platewise.storage import job_output, require_new
+from platewise.storage import job_output, materialize, require_new
 
 
 @dataclass(frozen=True)
@@ -64,25 +67,30 @@ def derive_analysis_tables(
         restaurants = restaurants.select("business_id", "name")
         reviews = read_reviews(spark, f"{typed_path}/reviews", "parquet")
         users = read_users(spark, f"{typed_path}/users", "parquet")
+        counts = materialize(reviews.groupBy("business_id").count())
+        # Ratings and likes share the city's rows. Only the documents need the texts, which are therefore not copied.
+        is_complete = has_votes(reviews.columns).alias(VOTES_FLAG)
+        visits = reviews.select("review_id", "user_id", "business_id", "stars", is_complete)
+        visits = materialize(reviews_in_scope(visits, restaurants, counts))
         tables = concurrently(
             spark,
-            lambda: save("ratings", ratings_of(reviews, restaurants, users)),
-            lambda: save("documents", documents_of(reviews, restaurants)),
-            lambda: save("likes", likes_of(reviews, restaurants)),
+            lambda: ratings_of(visits, None, users, store=functools.partial(save, "ratings")),
+            lambda: save("documents", documents_of(reviews, restaurants, business_counts=counts)),
+            lambda: save("likes", likes_of(visits, restaurants, business_counts=counts)),
         )
-        return AnalysisTables(*tables, save("contributions", _contributions(restaurants, reviews, *tables)))
+        return AnalysisTables(*tables, save("contributions", _contributions(restaurants, counts, *tables)))
 
 
 def _contributions(
-    restaurants: DataFrame, reviews: DataFrame, ratings: DataFrame, documents: DataFrame, likes: DataFrame
+    restaurants: DataFrame, review_counts: DataFrame, ratings: DataFrame, documents: DataFrame, likes: DataFrame
 ) -> DataFrame:
     """Count each table per restaurant before the joins, so that a much-reviewed one is a single row in them."""
     figures = [
-        (reviews, {"n_reviews": F.count("*")}),
         (ratings, {"n_ratings": F.count("*"), "mean_rating": F.avg("rating")}),
         (documents, {"n_documents": F.count("*"), "n_positive": F.sum("label")}),
         (likes, {"n_likes": F.count("*"), "n_fans": F.count_distinct("user_id")}),
     ]
+    restaurants = restaurants.join(review_counts.withColumnRenamed("count", "n_reviews"), "business_id", "left")
     for table, columns in figures:
         per_restaurant = table.groupBy("business_id").agg(*(figure.alias(name) for name, figure in columns.items()))
         restaurants = restaurants.join(per_restaurant, "business_id", "left")

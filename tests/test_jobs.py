@@ -12,18 +12,19 @@ from platewise.jobs.incremental import LatestRatings, UserIds
 from platewise.jobs.recommend import run_recommender, run_tuned_recommender
 from platewise.jobs.sentiment import run_sentiment
 from platewise.jobs.tables import build_analysis_tables, derive_analysis_tables
+from platewise.operators import joins
 from platewise.operators.recommender import Recommender
 from platewise.operators.reviews import accepted_reviews, businesses_in_scope, documents_of, likes_of, ratings_of
 from platewise.operators.rules import rules_as_text
 from platewise.operators.sentiment import SentimentModel
 from platewise.plans import baskets_sql, dataset_sql, quality_sql, recommendations_sql
 from platewise.plans.dataset import Dataset
-from platewise.sources.csv_tables import write_csv_table
+from platewise.sources.csv_tables import typed_businesses, typed_reviews, typed_users, write_csv_table
 from platewise.storage import glob, scratch_path
 from platewise.streaming.baskets import PairRules
 from platewise.streaming.ingest import ReviewIngest
 from platewise.streaming.sentiment import SentimentScores
-from tests.support import assert_matches_sql, assert_same_rows, recorded_plans, rows, run_sql, utc
+from tests.support import assert_matches_sql, assert_same_rows, recorded_plans, recorded_stages, rows, run_sql, utc
 
 
 @pytest.fixture(scope="module")
@@ -108,6 +109,42 @@ def test_tables_derived_from_typed_ones_equal_those_from_raw_ones(spark, data_di
         assert list(totals) == [part.count() for part in (restaurants, derived.ratings, documents, derived.likes)]
 
 
+@pytest.fixture(scope="module")
+def odd_typed(spark, odd_dir, tmp_path_factory):
+    """A folder with the awkward tables in their typed form."""
+    data, folder = Dataset(spark, odd_dir), tmp_path_factory.mktemp("typed")
+    typed_businesses(data.businesses).write.parquet(str(folder / "businesses"))
+    typed_reviews(data.reviews).write.parquet(str(folder / "reviews"))
+    typed_users(data.users).write.parquet(str(folder / "users"))
+    return str(folder)
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("city", ["Toronto", "Nowhere"])
+def test_derived_tables_keep_nulls_repeats_and_their_columns(spark, odd_dir, odd_typed, tmp_path, monkeypatch, city):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
+    data, derived = Dataset(spark, odd_dir), derive_analysis_tables(spark, odd_typed, str(tmp_path / "out"), city=city)
+    restaurants = businesses_in_scope(data.businesses, city=city).select("business_id", "name")
+    for found, expected in (
+        (derived.ratings, ratings_of(data.reviews, restaurants, data.users)),
+        (derived.documents, documents_of(data.reviews, restaurants)),
+        (derived.likes, likes_of(data.reviews, restaurants)),
+    ):
+        assert found.dtypes == expected.dtypes
+        assert_same_rows(found, expected)
+    reviewed = rows(data.reviews.select("business_id"))
+    counted = [(key, name, reviewed.count((key,))) for key, name in rows(restaurants)]
+    assert_same_rows(derived.contributions.select("business_id", "name", "n_reviews"), counted)
+
+
+@pytest.mark.usefixtures("either_join")
+def test_deriving_scans_all_reviews_three_times_and_writes_the_ratings_once(spark, odd_typed, tmp_path):
+    with recorded_plans(spark) as plans, recorded_stages(spark) as stages:
+        derived = derive_analysis_tables(spark, odd_typed, str(tmp_path / "out"))
+    assert sum(f"{odd_typed}/reviews]" in plan for plan in plans) == 3
+    assert [stage.outputRecords() for stage in stages].count(derived.ratings.count()) == 1
+
+
 def test_tuning_saves_the_winning_model(spark, exports, tmp_path):
     inputs = [part for pair in zip(("--businesses", "--reviews", "--users"), exports) for part in pair]
     cli.main(["tune", *inputs, "--output", str(tmp_path / "out"), "--ranks", "4", "--regs", "5", "0.3"])
