Find the reviews of restaurant_keywords without sorting them

Symptom: With too many restaurants to broadcast and little memory a task, restaurant_keywords still spilled while it picked their reviews.
Evidence: On 0.08 GB the merge join sorted 571,213 reviews with their texts, up to 70 MB in a task, only to look each up among 12,600 ids.
Fix: reviews_in_scope, which other queries use too, hashes each task's share of the ids and lets the reviews stream past; it sorts as before if that share could exceed 64 MB or outweigh the reviews.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1394 -> 1110 s, shuffle 4.42 -> 1.46 GB, spill 1.05 -> 0.00 GB, read 1.78 -> 1.82 GB, longest task 46 -> 12 s, peak JVM execution memory of a task 679 -> 144 MB; at 6 GB of input CPU 5690 -> 3642 s, shuffle 36.31 -> 15.60 GB, spill 6.26 -> 0.00 GB, read 10.85 -> 10.90 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 948 -> 508 MB; with hot keys, at 1 GB of input CPU 1138 -> 1048 s, shuffle 3.87 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.68 -> 1.63 GB, longest task 33 -> 10 s, peak JVM execution memory of a task 608 -> 144 MB.

@@ -17,6 +17,10 @@ SALTED_KEYS = 100
 ROWS_PER_SALT = 1_000
 STREAM_SALTS = 16
 
+# A hash table cannot spill, and can take this many times the room of the compressed files that Spark estimates it by.
+_UNPACKING_FACTOR = 50
+HASHED_BYTES_PER_TASK = 64 * 2**20
+
 _SALTS_PER_PARTITION = 4
 _FIELD_BYTES = 8
 
@@ -29,6 +33,7 @@ def balanced_join(
     *,
     broadcast_bytes: int | None = None,
     key_counts: DataFrame | None = None,
+    prefer_hash: bool = False,
 ) -> DataFrame:
     """Join ``facts``, in which a key may hold any share of the rows, to the smaller ``table``.
 
@@ -39,6 +44,9 @@ def balanced_join(
     ``key_counts`` already gives the key columns with a ``count``, which may be an estimate. A stream
     cannot be counted ahead, so all its keys are spread ``STREAM_SALTS`` ways.
 
+    With ``prefer_hash``, shuffled facts are not sorted but looked up as they pass, provided that a task's
+    share of ``table`` is small, both in itself and beside the facts.
+
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Filter ``facts`` before the call:
     Spark does not push later filters through the salt.
     """
@@ -47,7 +55,9 @@ def balanced_join(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table, broadcast_bytes):
         return facts.join(F.broadcast(table), keys, how)
-    if _estimated_bytes(table) <= _broadcast_threshold(table):
+    if prefer_hash and _fits_hash_join(facts, table):
+        table = table.hint("shuffle_hash")
+    elif _estimated_bytes(table) <= _broadcast_threshold(table):
         # Spark would broadcast the table for its compressed size.
         table = table.hint("merge")
 
@@ -78,6 +88,13 @@ def fits_broadcast(table: DataFrame, limit: int | None = None) -> bool:
     return (table.coalesce(1).selectExpr(f"sum({row_bytes})").collect()[0][0] or 0) <= limit
 
 
+def _fits_hash_join(facts: DataFrame, table: DataFrame) -> bool:
+    if facts.isStreaming:
+        return False
+    limit = min(HASHED_BYTES_PER_TASK * shuffle_partitions(facts.sparkSession), _estimated_bytes(facts))
+    return _estimated_bytes(table) * _UNPACKING_FACTOR <= limit
+
+
 def _broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 

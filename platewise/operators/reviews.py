@@ -89,7 +89,7 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
 def reviews_in_scope(reviews: DataFrame, businesses: DataFrame, business_counts: DataFrame | None = None) -> DataFrame:
     """Keep the reviews of the given businesses, without adding columns."""
     keys = businesses.select("business_id")
-    return balanced_join(reviews, keys, "business_id", "left_semi", key_counts=business_counts)
+    return balanced_join(reviews, keys, "business_id", "left_semi", key_counts=business_counts, prefer_hash=True)
 
 
 def join_businesses(reviews: DataFrame, businesses: DataFrame, business_counts: DataFrame | None = None) -> DataFrame:

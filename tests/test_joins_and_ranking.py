@@ -6,9 +6,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from platewise.operators import joins
 from platewise.operators.joins import balanced_join, fits_broadcast
 from platewise.operators.profiling import joined_null_profile
 from platewise.operators.ranking import dense_ids, first_distinct_rows, first_rows, running_totals, top_k_per_group
+from platewise.operators.reviews import reviews_in_scope
 from platewise.operators.splits import train_test_split
 from platewise.plans.dataset import Dataset
 from platewise.storage import checkpoint_folder, materialize
@@ -66,6 +68,32 @@ def test_a_table_that_is_only_small_when_compressed_is_not_broadcast(spark):
         assert fits_broadcast(lookup.select("key"))
 
 
+@pytest.fixture(scope="module")
+def reviews_and_scope(table):
+    """Stored reviews with a hot, a null and unknown businesses, and a scope with a null and a repeated id."""
+    rng, keys = random.Random(4), ["hot"] * 3_000 + [None] * 1_500 + [f"b{number}" for number in range(300)]
+    # The texts are made up, and random so that they do not compress.
+    reviews = [(key, rng.randbytes(50).hex()) for key in keys] + [("hot", None), ("b2", "")] * 2
+    scope = table([(key,) for key in ("hot", "hot", None, "b2", "unreviewed")], "business_id string")
+    return materialize(table(reviews, "business_id string, text string")), materialize(scope.coalesce(1))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_reviews_are_not_sorted_to_find_those_in_scope(reviews_and_scope):
+    reviews, scope = reviews_and_scope
+    in_scope = reviews_in_scope(reviews, scope)
+    assert "Sort" not in plan_of(in_scope)
+    assert_same_rows(in_scope, reviews.where("business_id IN ('hot', 'b2')"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_a_scope_that_is_large_for_its_reviews_or_for_a_task_is_not_hashed(reviews_and_scope, monkeypatch):
+    reviews, scope = reviews_and_scope
+    assert "SortMergeJoin" in plan_of(reviews_in_scope(reviews.limit(3), scope))
+    monkeypatch.setattr(joins, "HASHED_BYTES_PER_TASK", 10)
+    assert "SortMergeJoin" in plan_of(reviews_in_scope(reviews, scope))
+
+
 def test_joins_that_would_repeat_salted_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full join"):
         balanced_join(spark.range(1), spark.range(1), "id", "full")
